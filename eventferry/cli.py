@@ -1,0 +1,265 @@
+"""Run the stages of the chain, table maintenance and reports from the command line."""
+
+import argparse
+import inspect
+import sys
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from eventferry.catalog import jobs
+from eventferry.operators.offsets import group_offsets
+from eventferry.plans import csv_export, csv_load, live, maintenance, replicate, topic_tools
+from eventferry.schemas import CHANGE, COMMIT, EVENT, WAREHOUSE_EVENT
+from eventferry.session import build_session
+from eventferry.sources.csv_files import read_lines, stream_lines
+from eventferry.sources.tables import Table
+from eventferry.sources.topics import FolderTopic, KafkaTopic, Topic, stream_parquet
+from eventferry.streaming import csv_watch, dead_letters, ingest, ledger, redeliveries, relay
+from eventferry.streaming.runs import StreamRun
+from eventferry.workspace import discard_workspaces
+
+Args = argparse.Namespace
+FILES_STOPPED = 3
+_ROWS_SHOWN = 20
+
+
+def seed_command(spark: SparkSession, args: Args) -> None:
+    """Export invented events as CSV."""
+    csv_export.seed_csv_folder(spark, args.output, args.rows, args.seed).show(5, truncate=False)
+    print(f"exported {args.rows} rows of {len(EVENT)} columns to {args.output}")
+
+
+def export_command(spark: SparkSession, args: Args) -> None:
+    """Export an operational table as CSV, in place of the folder's previous export."""
+    export = csv_export.export_events(Table(spark, args.table, EVENT).open().read(), args.output)
+    print(f"exported {export.n_rows} rows of {export.n_columns} columns to {export.path}")
+
+
+def load_command(spark: SparkSession, args: Args) -> int | None:
+    """Recreate the operational table from a folder of CSV files."""
+    table = Table(spark, args.table, EVENT)
+    if args.multiline:
+        return csv_load.load_export(args.input, table)
+    if args.quarantine:
+        quarantine = csv_load.quarantine_table(spark, args.quarantine)
+        return csv_load.load_lines_with_quarantine(read_lines(spark, args.input), table, quarantine)
+    return _report_stopped(csv_load.load_csv_folder(spark, args.input, args.table))
+
+
+def watch_command(spark: SparkSession, args: Args) -> None:
+    """Append CSV files to the operational table as they arrive, each once."""
+    table, manifest = Table(spark, args.table, EVENT), csv_watch.manifest_table(spark, args.manifest)
+    _follow(csv_watch.start_csv_watch(stream_lines(spark, args.input), table, manifest, _run(args)))
+
+
+def relay_command(spark: SparkSession, args: Args) -> None:
+    """Publish the rows inserted into the operational table to the topic."""
+    topic = _topic(spark, args.topic)
+    if args.changes:
+        changes = stream_parquet(spark, args.changes, CHANGE)
+        _follow(relay.start_change_relay(changes, topic, _run(args), args.key))
+    else:
+        inserts = Table(spark, args.source, EVENT).open().stream()
+        _follow(relay.start_relay(inserts, topic, _run(args), key=args.key))
+
+
+def ingest_command(spark: SparkSession, args: Args) -> None:
+    """Stream the topic into the warehouse table."""
+    topic, table, run = _topic(spark, args.topic), Table(spark, args.table, WAREHOUSE_EVENT), _run(args)
+    messages = topic.stream() if args.start == "earliest" else ingest.subscribe_at_end(spark, topic, run)
+    if args.dead_letters:
+        rejected = Table(spark, args.dead_letters, dead_letters.DEAD_LETTER)
+        _follow(dead_letters.start_validating_ingest(messages, table, rejected, run))
+    elif args.ledger:
+        _follow(ledger.start_ledgered_ingest(messages, table, Table(spark, args.ledger, ledger.LEDGER), run))
+    elif args.deduplicate:
+        _follow(redeliveries.start_deduplicating_ingest(messages, table, run))
+    else:
+        _follow(ingest.start_ingest(messages, table, run))
+
+
+def recover_command(spark: SparkSession, args: Args) -> None:
+    """Repair dead letters into the warehouse table."""
+    rejected = Table(spark, args.dead_letters, dead_letters.DEAD_LETTER).open().stream()
+    unrecoverable = Table(spark, args.unrecoverable, dead_letters.DEAD_LETTER)
+    table = Table(spark, args.table, WAREHOUSE_EVENT)
+    _follow(dead_letters.start_recovery(rejected, table, unrecoverable, _run(args)))
+
+
+def replicate_command(spark: SparkSession, args: Args) -> int | None:
+    """Run load, relay and ingest in turn. Without --input, only finish relay and ingest."""
+    topic = _topic(spark, args.topic)
+    if args.input is None:
+        source, warehouse = Table(spark, args.source, EVENT).open(), Table(spark, args.table, WAREHOUSE_EVENT)
+        return replicate.forward_inserts(source, topic, warehouse, args.checkpoint)
+    stopped = replicate.replicate_csv_folder(spark, args.input, args.source, topic, args.table, args.checkpoint)
+    return _report_stopped(stopped)
+
+
+def replay_command(spark: SparkSession, args: Args) -> None:
+    """Show the topic's messages as text, from a group's committed offsets or from the earliest."""
+    start = None
+    if args.commits:
+        start = group_offsets(spark.read.schema(COMMIT).parquet(args.commits), args.group)
+    _deliver(topic_tools.replay(_topic(spark, args.topic), start), args.output)
+
+
+def live_command(spark: SparkSession, args: Args) -> None:
+    """Run relay and ingest against configured endpoints until interrupted."""
+    with live.replicating(spark, live.read_config(args.config)) as queries:
+        _follow(*queries)
+
+
+def backfill_command(spark: SparkSession, args: Args) -> None:
+    """Append the operational rows that never reached the warehouse table or the topic."""
+    table, source = Table(spark, args.table, WAREHOUSE_EVENT).open(), Table(spark, args.source, EVENT).open()
+    appended = maintenance.backfill(table, source.read(), _topic(spark, args.topic).read())
+    print(f"appended {appended.count()} rows")
+
+
+def repair_command(spark: SparkSession, args: Args) -> None:
+    """Restore the warehouse table's damaged event times from the operational table."""
+    table, source = Table(spark, args.table, WAREHOUSE_EVENT).open(), Table(spark, args.source, EVENT).open()
+    print(f"repaired {maintenance.repair_times(table, source.read()).where('repaired').count()} rows")
+
+
+def compact_command(spark: SparkSession, args: Args) -> None:
+    """Rewrite the warehouse table by day, without copies and all-null rows."""
+    compacted = maintenance.compact_by_day(Table(spark, args.table, WAREHOUSE_EVENT).open())
+    print(f"{compacted.count()} rows remain")
+
+
+def run_command(spark: SparkSession, args: Args) -> None:
+    """Run one job over a data folder."""
+    try:
+        _deliver(jobs()[args.job](spark, args.data), args.output)
+    finally:
+        discard_workspaces(spark)
+
+
+def _run(args: Args) -> StreamRun:
+    return StreamRun(args.checkpoint, args.every)
+
+
+def _topic(spark: SparkSession, address: str) -> Topic:
+    if not address.startswith("kafka://"):
+        return FolderTopic(spark, address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(spark, servers, name)
+
+
+def _follow(*queries: StreamingQuery) -> None:
+    """Wait until one of the queries ends or fails, or for an interrupt; then stop them all."""
+    try:
+        with suppress(KeyboardInterrupt):
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _report_stopped(stopped_files: DataFrame) -> int | None:
+    status = None
+    for file in stopped_files.toLocalIterator():
+        print(f"{file.file_id}:{file.line_no}: stopped at bad {file.reason}: {file.line_text}", file=sys.stderr)
+        status = FILES_STOPPED
+    return status
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(_ROWS_SHOWN, truncate=False)
+
+
+_HELP = {
+    "input": "folder of CSV files",
+    "output": "folder to write to",
+    "table": "the table, as namespace.name",
+    "source": "the operational table, as namespace.name",
+    "manifest": "table that describes every file seen",
+    "dead-letters": "table of rejected messages",
+    "unrecoverable": "table for the messages that cannot be repaired",
+    "topic": "a folder, or kafka://SERVERS/NAME",
+    "checkpoint": "folder in which the job keeps its position",
+    "config": "TOML file naming the endpoints",
+    "data": "folder of <table>.parquet files",
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="eventferry", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
+
+    def command(handler: Callable, *required: str, streams: bool = False) -> argparse.ArgumentParser:
+        name = handler.__name__.removesuffix("_command")
+        sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        sub.set_defaults(handler=handler)
+        for option in (*required, *(["checkpoint"] if streams else [])):
+            sub.add_argument(f"--{option}", required=True, help=_HELP[option])
+        if streams:
+            sub.add_argument("--every", help="keep running at this pace, such as '10 seconds'")
+        return sub
+
+    seed = command(seed_command, "output")
+    seed.add_argument("--rows", type=int, default=10_000, help="number of events (default: %(default)s)")
+    seed.add_argument("--seed", type=int, default=42, help="equal seeds give equal events (default: %(default)s)")
+    command(export_command, "table", "output")
+
+    manner = command(load_command, "input", "table").add_mutually_exclusive_group()
+    manner.add_argument("--quarantine", metavar="TABLE", help="set bad records aside instead of stopping the file")
+    manner.add_argument("--multiline", action="store_true", help="trust the files; allow line breaks in fields")
+    command(watch_command, "input", "table", "manifest", streams=True)
+
+    relaying = command(relay_command, "topic", streams=True)
+    relaying.add_argument("--key", choices=EVENT.names, help="field to key messages by (default: a constant)")
+    origin = relaying.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help=_HELP["source"])
+    origin.add_argument("--changes", help="folder of the change feed")
+
+    ingesting = command(ingest_command, "topic", "table", streams=True)
+    ingesting.add_argument(
+        "--start", choices=["latest", "earliest"], default="latest", help="for a first start (default: %(default)s)"
+    )
+    variant = ingesting.add_mutually_exclusive_group()
+    variant.add_argument("--dead-letters", metavar="TABLE", help="set invalid messages aside")
+    variant.add_argument("--ledger", metavar="TABLE", help="record each batch's offsets")
+    variant.add_argument("--deduplicate", action="store_true", help="land a redelivered event once")
+    command(recover_command, "dead-letters", "table", "unrecoverable", streams=True)
+
+    command(replicate_command, "source", "topic", "table", "checkpoint").add_argument("--input", help=_HELP["input"])
+    replaying = command(replay_command, "topic")
+    replaying.add_argument("--commits", help="Parquet log of committed offsets")
+    replaying.add_argument("--group", default=topic_tools.DEBUG_GROUP, help="consumer group (default: %(default)s)")
+    command(live_command, "config")
+
+    command(backfill_command, "table", "source", "topic")
+    command(repair_command, "table", "source")
+    command(compact_command, "table")
+
+    running = command(run_command, "data")
+    running.add_argument("job", choices=sorted(jobs()), metavar="JOB", help="a name from the jobs command")
+    for sub in (replaying, running):
+        sub.add_argument("--output", help=f"write all rows here as Parquet instead of showing {_ROWS_SHOWN}")
+    commands.add_parser("jobs", help="List the jobs that run over a data folder.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status, which is 3 if a bad record stopped a CSV file."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if any("=" not in setting for setting in args.conf):
+        parser.error("--conf takes KEY=VALUE")
+    if args.name == "jobs":
+        for name, job in sorted(jobs().items()):
+            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        return 0
+    spark = spark or build_session(dict(setting.split("=", 1) for setting in args.conf))
+    return args.handler(spark, args) or 0

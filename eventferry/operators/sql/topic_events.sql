@@ -5,7 +5,8 @@ SELECT partition_id, msg_offset, msg_time, msg_value, is_utf8, object,
     member_text[list_position(member_keys, 'event_time')] AS time_text,
     member_text[list_position(member_keys, 'event_id')] AS event_id,
     member_text[list_position(member_keys, 'name')] AS name,
-    replace(member_text[list_position(member_keys, 'event_name')], '_', ' ') AS event_name,
+    member_text[list_position(member_keys, 'event_name')] AS sent_label,
+    replace(sent_label, '_', ' ') AS event_name,
     member_text[list_position(member_keys, 'category')] AS category,
     member_text[list_position(member_keys, 'item_id')] AS item_id,
     CASE WHEN regexp_full_match(quantity_json, '-?\d+')

@@ -7,7 +7,7 @@ from eventferry.operators.csv_records import classify_records, column_types, fir
 from eventferry.schemas import EVENT, EVENT_FIELDS, EXPORT_LINE, joined
 from eventferry.scratch import materialize
 from eventferry.sources.connectors import JdbcTable
-from eventferry.sources.csv_files import read_lines
+from eventferry.sources.csv_files import read_csv, read_lines
 from eventferry.sources.datasets import read_dataset
 from eventferry.sources.tables import Table
 from eventferry.workspace import Workspace
@@ -29,6 +29,12 @@ def load_csv_folder(spark: SparkSession, folder: str, table_name: str) -> DataFr
     return load_lines(read_lines(spark, folder), Table(spark, table_name, EVENT))
 
 
+def load_export(folder: str, table: Table | JdbcTable) -> None:
+    """Recreate ``table`` from a well-formed export, whose quoted fields may hold line breaks."""
+    records = read_csv(table.spark, folder, table.schema)
+    table.reset().append(records)
+
+
 def quarantine_table(spark: SparkSession, name: str, id_type: str = "string") -> Table:
     """One row per bad record. ``id_type`` is the type of the file ids, by default paths."""
     return Table(spark, name, f"file_id {id_type}, line_no bigint, reason string, raw_line string")

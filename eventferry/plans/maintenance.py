@@ -42,10 +42,11 @@ def repair_times(table: Table, source: DataFrame) -> DataFrame:
             F.when(repaired, mended[name]).otherwise(F.col(name)).alias(name) if name in mended else name
             for name in rows.columns
         ),
-        repaired.alias("repaired"),
+        repaired.alias("_repaired"),
     )
     folders_by = "event_date" if "event_date" in rows.columns else None
-    return table.replace(fixed, folders_by=folders_by, check=_accounts_for(rows.count(), F.count("*")))
+    written = table.replace(fixed, folders_by=folders_by, check=_accounts_for(rows.count(), F.count("*")))
+    return written.withColumnRenamed("_repaired", "repaired")
 
 
 def _true_times(rows: DataFrame, source: DataFrame) -> DataFrame:

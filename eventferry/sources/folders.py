@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 _GENERATION = "generation-"
+_VISIBLE = "[^_.]*"
 
 
 class Folder:
@@ -39,10 +40,13 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def names(self, pattern: str = "[^_.]*") -> list[str]:
-        """The sorted names of the entries that match a glob; by default all that are not hidden."""
-        file_system, path = (self / pattern)._resolve()
-        return sorted(status.getPath().getName() for status in file_system.globStatus(path) or ())
+    def names(self) -> list[str]:
+        """The sorted names of the entries that are not hidden."""
+        return [status.getPath().getName() for status in self._glob(_VISIBLE)]
+
+    def count(self, pattern: str = _VISIBLE) -> int:
+        """The number of entries that match a glob, without fetching them one by one."""
+        return len(self._glob(pattern))
 
     def size_in_bytes(self) -> int:
         file_system, path = self._resolve()
@@ -83,8 +87,8 @@ class Folder:
 
     def current_generation(self) -> Folder | None:
         """The newest complete version of contents that are replaced as a whole, if there is one."""
-        names = self.names(f"{_GENERATION}*")
-        return self / names[-1] if names else None
+        generations = self._glob(f"{_GENERATION}*")
+        return self / generations[-1].getPath().getName() if generations else None
 
     def add_generation(self, write: Callable[[Folder], None]) -> Folder:
         """Supersede the current generation. If ``write`` fails, the current one stays in force."""
@@ -96,7 +100,7 @@ class Folder:
         return generation
 
     def any_generation_holds(self, name: str) -> bool:
-        return bool(self.names(f"{_GENERATION}*/{name}"))
+        return self.count(f"{_GENERATION}*/{name}") > 0
 
     def temporary_child(self, prefix: str) -> Folder:
         """Make a new, uniquely named folder in this one, to be removed when the application ends."""
@@ -106,6 +110,11 @@ class Folder:
         file_system.deleteOnExit(path)
         return Folder(self.spark, file_system.makeQualified(path).toString())
 
+    def _glob(self, pattern: str) -> Sequence[Any]:
+        """Hadoop's status objects for the matching entries, in the order of their paths."""
+        file_system, path = (self / pattern)._resolve()
+        return file_system.globStatus(path) or ()
+
     def _resolve(self) -> tuple[Any, Any]:
         """Hadoop's file system and path objects; PySpark has no file API of its own."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -107,6 +107,12 @@ class Table:
         self._point_at(self.folder)
         return self
 
+    def open(self) -> Self:
+        """Like :meth:`ensure` for a table that must exist, so that a mistyped name is not taken for empty."""
+        if self.root.current_generation() is None:
+            raise LookupError(f"there is no table {self.name} in {self.root.path}")
+        return self.ensure()
+
     def reset(self) -> Self:
         """Drop the table and create it again, empty."""
         if self.spark.catalog.tableExists(self.name):
@@ -148,8 +154,8 @@ class Table:
         """Swap the table's contents for ``rows``, which may derive from it; return them as stored.
 
         ``check`` sees the written rows and may raise to keep the old contents. ``folders_by``
-        names a column whose every value gets its own folder. Columns that the table lacks are
-        stored and returned, but do not become part of it.
+        names a column whose every value gets its own folder. Columns whose names start with an
+        underscore are stored and returned, but never become part of the table.
         """
         loads_before = self.loads()
 
@@ -197,10 +203,10 @@ class Table:
 
     def _register(self, generation: Folder) -> None:
         schema = self.schema
-        if generation.names("*/*.parquet") or generation.names("*/*/*.parquet"):
+        if generation.count("*/*.parquet") or generation.count("*/*/*.parquet"):
             # Without a metastore the catalog forgets tables; the files remember added columns.
             reader = self.spark.read.options(recursiveFileLookup="true", mergeSchema="true")
-            stored = reader.parquet(generation.path).schema
+            stored = StructType([f for f in reader.parquet(generation.path).schema if f.name[0] != "_"])
             schema = joined(stored, self._absent_from(stored))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({column_ddl(schema)}) USING parquet "

@@ -80,7 +80,7 @@ class FolderTopic:
         the topic through one task. Positions are unique as long as one job publishes at a time.
         """
         if "msg_offset" not in messages.columns:
-            first_offset = len(self.folder.names()) << _OFFSET_BITS_PER_LOAD
+            first_offset = self.folder.count() << _OFFSET_BITS_PER_LOAD
             messages = messages.withColumns(
                 {
                     "partition_id": F.spark_partition_id().cast("long"),
