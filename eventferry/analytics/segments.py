@@ -24,24 +24,32 @@ def behaviour_segments(events: DataFrame, n_segments: int = 4) -> DataFrame:
     """:func:`behaviour_counts` with a k-means ``segment``, numbered from the least active up.
 
     Clustering runs on the logarithms of the counts. Most shoppers share their counts with many
-    others, so it sees each distinct point once, with a weight. The best of a few starts is kept.
+    others, so it sees each distinct point once, with a weight.
     """
     shoppers = materialize(behaviour_counts(events))
-    points = materialize(shoppers.groupBy(*_COUNTS).agg(F.count("*").alias("weight")))
-    if points.isEmpty():
-        return shoppers.withColumn("segment", F.lit(0))
     coordinates = [F.log1p(count) for count in _COUNTS]
-    training = points.select(array_to_vector(F.array(*coordinates)).alias("features"), "weight")
-    fits = [KMeans(k=n_segments, seed=seed, weightCol="weight", maxIter=30).fit(training) for seed in _SEEDS]
-    centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+    points = shoppers.groupBy(*_COUNTS).agg(F.array(*coordinates).alias("point"), F.count("*").alias("weight"))
+    centres = _centres(materialize(points.select("point", "weight")), n_segments)
+    if not centres:
+        return shoppers.withColumn("segment", F.lit(0))
 
     def squared_distance(centre: list[float]) -> Column:
-        return sum((coordinate - float(value)) ** 2 for coordinate, value in zip(coordinates, centre))
+        return sum((coordinate - value) ** 2 for coordinate, value in zip(coordinates, centre))
 
     distances = F.array(*map(squared_distance, sorted(centres, key=sum)))
     return shoppers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
+def _centres(points: DataFrame, k: int) -> list[list[float]]:
+    """The best of a few k-means runs; or the points themselves, if there are no more than ``k``."""
+    first_points = [row.point for row in points.take(k + 1)]
+    if len(first_points) <= k:
+        return first_points
+    training = points.select(array_to_vector("point").alias("features"), "weight")
+    fits = [KMeans(k=k, seed=seed, weightCol="weight", maxIter=30).fit(training) for seed in _SEEDS]
+    return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
+
+
 def segment_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's shoppers in four behaviour segments."""
     return behaviour_segments(read_dataset(spark, data_dir, "warehouse_events"))

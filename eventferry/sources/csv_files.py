@@ -12,10 +12,11 @@ from eventferry.schemas import columns
 from eventferry.scratch import materialize
 from eventferry.sources.folders import Folder
 
-# Spark's defaults escape quotes with a backslash and trim white space when writing.
+# Spark's defaults escape quotes with a backslash, drop NUL from quoted fields and trim white space.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

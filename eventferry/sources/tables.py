@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Protocol, Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,7 @@ def table_root(spark: SparkSession, name: str) -> Folder:
     namespace, _, table = checked_name(name).rpartition(".")
     namespace = namespace or spark.catalog.currentDatabase()
     ensure_namespace(spark, namespace)
-    described = dict(spark.sql(f"DESCRIBE DATABASE {namespace}").collect())
-    return Folder(spark, described["Location"]) / table.lower()
+    return Folder(spark, unquote(spark.catalog.getDatabase(namespace).locationUri)) / table.lower()
 
 
 def checked_name(name: str) -> str:

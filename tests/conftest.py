@@ -2,12 +2,24 @@ import os
 import uuid
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from eventferry.session import build_session
 from eventferry.workspace import Workspace
 from tests.awkward_data import write_awkward_tables, write_empty_tables
 
+# Every example is a Spark job over many rows, so a few examples go far, and shrinking is too slow.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

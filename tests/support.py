@@ -1,15 +1,22 @@
-"""Comparing results: with SQL in DuckDB, with each other, and with plain Python values."""
+"""Building inputs, interrupting jobs, and comparing results with SQL or plain Python values."""
 
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 
 from eventferry.catalog import with_shared_relations
+from eventferry.sources.datasets import SCHEMAS
+from eventferry.sources.folders import Folder
+from tests.awkward_data import ARROW_SCHEMAS
 
 
 def run_sql(data_dir, sql):
@@ -42,7 +49,7 @@ def assert_same_rows(actual, expected):
     actual, expected = (rows if isinstance(rows, list) else tuples(rows) for rows in (actual, expected))
 
     def exact_part(row):
-        return tuple(float if isinstance(value, float) else value for value in row)
+        return tuple(float if isinstance(v, float) else tuple(v) if isinstance(v, list) else v for v in row)
 
     def floats(row):
         return [value for value in row if isinstance(value, float)]
@@ -86,3 +93,56 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for the process dying."""
+
+
+@contextmanager
+def stopping_after_each_write():
+    """Let every durable write succeed, and then die before anything else can happen."""
+    write_once = Folder.write_once
+
+    def write_and_stop(folder, write):
+        if write_once(folder, write):
+            raise Stop(folder.path)
+        return False
+
+    with patch.object(Folder, "write_once", write_and_stop):
+        yield
+
+
+def finish_despite_stops(work, max_stops=5):
+    """Call ``work`` again and again, stopping it after its next durable write; return the number of stops."""
+    for stops in range(max_stops):
+        try:
+            with stopping_after_each_write():
+                work()
+            return stops
+        except Stop:
+            pass
+        except StreamingQueryException as error:
+            if "support.Stop" not in str(error):
+                raise
+    work()
+    return max_stops
+
+
+def drop_file(folder, name, rows):
+    """Let rows of the data-folder table ``name`` arrive in ``folder`` as one more Parquet file."""
+    folder = Path(folder)
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir()))
+    pq.write_table(pa.Table.from_pylist(rows, ARROW_SCHEMAS[name]), folder / f"arrival-{number}.parquet")
+
+
+def message(offset, value, partition=0, sent=datetime(2024, 3, 1, tzinfo=UTC)):
+    """A row of the topic. A dict is sent as JSON."""
+    payload = json.dumps(value).encode() if isinstance(value, dict) else value
+    return {"partition_id": partition, "msg_offset": offset, "msg_time": sent, "msg_key": None, "msg_value": payload}
+
+
+def frame(spark, name, rows):
+    """A DataFrame with the schema of the data-folder table ``name``; fields left out are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, ARROW_SCHEMAS[name]), SCHEMAS[name])
