@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventferry.analytics.journeys import VISIT_GAP
 from eventferry.functions.record import CLICK, PURCHASE, all_present, labelled
 from eventferry.operators.graphs import connected_components, page_rank
+from eventferry.operators.joins import lookup
 from eventferry.operators.pairs import shared_buyer_pairs
 from eventferry.operators.timeline import consecutive_steps
 from eventferry.scratch import materialize
@@ -18,22 +19,20 @@ def pair_lift(events: DataFrame, min_buyers: int = 2) -> DataFrame:
     buyers = materialize(purchases.groupBy("item_id").agg(F.count("*").alias("n_buyers")))
     all_buyers = purchases.agg(F.count_distinct("name")).scalar()
     lift = F.col("n_both").cast("double") * all_buyers / (F.col("n_a").cast("double") * F.col("n_b"))
-    return (
-        shared_buyer_pairs(purchases, min_buyers)
-        .join(buyers.toDF("item_a", "n_a"), "item_a")
-        .join(buyers.toDF("item_b", "n_b"), "item_b")
-        .select("item_a", "item_b", "n_both", "n_a", "n_b", lift.alias("lift"))
-    )
+    pairs = materialize(shared_buyer_pairs(purchases, min_buyers))
+    with_a = lookup(pairs, buyers.toDF("item_a", "n_a"), ["item_a"])
+    return lookup(with_a, buyers.toDF("item_b", "n_b"), ["item_b"], keys_like=pairs).withColumn("lift", lift)
 
 
 def assortments(events: DataFrame, min_buyers: int = 3) -> DataFrame:
     """Each bought item's group, named after its lowest item; sharing ``min_buyers`` links two items."""
     purchases = _who_bought_what(events)
     roots = connected_components(shared_buyer_pairs(purchases, min_buyers).select("item_a", "item_b"))
-    sizes = materialize(roots.groupBy(F.col("root").alias("group_item")).agg((F.count("*") + 1).alias("group_size")))
-    items = purchases.select("item_id").distinct().join(roots.toDF("item_id", "root"), "item_id", "left")
-    grouped = items.select("item_id", F.coalesce("root", "item_id").alias("group_item"))
-    return grouped.join(sizes, "group_item", "left").select(*grouped.columns, "group_size").fillna({"group_size": 1})
+    sizes = materialize(roots.groupBy("root").agg((F.count("*") + 1).alias("group_size")))
+    lowest = purchases.select(F.col("item_id").alias("node")).distinct().join(roots, "node", "left_anti")
+    grouped = roots.union(lowest.select("node", "node"))
+    sized = lookup(grouped, sizes, ["root"], "left", keys_like=roots).fillna({"group_size": 1})
+    return sized.toDF("item_id", "group_item", "group_size")
 
 
 def navigation_rank(events: DataFrame, iterations: int = 20) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventferry.functions.record import CLICK, DESCRIPTION, LABELS, PURCHASE, REVIEW, all_present, labelled
-from eventferry.functions.times import HOUR, MINUTE, SECOND, time_slot
-from eventferry.operators.keys import join_on_keys
+from eventferry.functions.record import CLICK, DESCRIPTION, PURCHASE, REVIEW, all_present, labelled
+from eventferry.functions.times import MINUTE, SECOND
+from eventferry.operators.joins import lookup
 from eventferry.operators.timeline import consecutive_steps, count_earlier
+from eventferry.scratch import materialize
 from eventferry.sources.datasets import read_dataset
 
 VISIT_GAP = 30 * MINUTE
@@ -16,26 +17,24 @@ _JOURNEY = ["name", "item_id", "category"]
 def purchase_funnel(events: DataFrame) -> DataFrame:
     """Per category, the journeys of a shopper with an item that reach click, description, purchase, review.
 
-    Following the stages one by one would take a join each. Two bounds are enough: with the first
+    Following the stages one by one would take a join each. One is enough: with the first
     description after the first click, and the last purchase before the last review, the journey
-    is complete exactly if that description does not follow that purchase. The bounds reach a
-    journey's rows hour by hour, which spreads a busy journey over many tasks.
+    is complete exactly if that description does not follow that purchase.
     """
     time = F.col("event_time")
 
     def time_of(label: str, condition: Column | bool = True) -> Column:
         return F.when(labelled(label) & condition, time)
 
-    steps = events.where(labelled(*LABELS) & all_present("name", "item_id", "event_time")).select(
-        *_JOURNEY, time_slot(time, HOUR).alias("hour"), "event_name", time
-    )
-    journey = Window.partitionBy(*_JOURNEY)
-    bounds = steps.groupBy(*_JOURNEY, "hour").agg(
-        F.min(F.min(time_of(CLICK))).over(journey).alias("first_click"),
-        F.max(F.max(time_of(REVIEW))).over(journey).alias("last_review"),
+    steps = events.where(all_present("name", "item_id", "event_time")).select(*_JOURNEY, "event_name", time)
+    bounds = materialize(
+        steps.where(labelled(CLICK, REVIEW))
+        .groupBy(*_JOURNEY)
+        .agg(F.min(time_of(CLICK)).alias("first_click"), F.max(time_of(REVIEW)).alias("last_review"))
+        .where(all_present("first_click"))
     )
-    journeys = (
-        join_on_keys(steps, bounds.where(all_present("first_click")), [*_JOURNEY, "hour"])
+    middles = (
+        lookup(steps.where(labelled(DESCRIPTION, PURCHASE)), bounds, _JOURNEY, nulls_match=True)
         .groupBy(*_JOURNEY)
         .agg(
             F.min(time_of(DESCRIPTION, time >= F.col("first_click"))).alias("described"),
@@ -43,8 +42,8 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
             F.max(time_of(PURCHASE, time <= F.col("last_review"))).alias("purchased_before_review"),
         )
     )
-    funnel = journeys.groupBy("category").agg(
-        F.count("*").alias("n_clicked"),
+    funnel = bounds.unionByName(middles, allowMissingColumns=True).groupBy("category").agg(
+        F.count("first_click").alias("n_clicked"),
         F.count("described").alias("n_described"),
         F.count_if(F.col("described") <= F.col("purchased")).alias("n_purchased"),
         F.count_if(F.col("described") <= F.col("purchased_before_review")).alias("n_reviewed"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventferry.functions.record import CLICK, PURCHASE, all_present, labelled
 from eventferry.functions.times import HOUR, shifted
+from eventferry.operators.joins import lookup
 from eventferry.operators.timeline import count_recent
 from eventferry.scratch import materialize
 from eventferry.sources.datasets import read_dataset
@@ -35,7 +36,8 @@ class PurchaseModel:
         scored = clicks.withColumn("probability", F.lit(self.base_rate))
         for column, factors in self.factors.items():
             adjusted = F.col("probability") * F.coalesce("factor", F.lit(1.0))
-            scored = scored.join(factors, column, "left").withColumn("probability", adjusted).drop("factor")
+            with_factor = lookup(scored, factors, [column], "left", keys_like=clicks)
+            scored = with_factor.withColumn("probability", adjusted).drop("factor")
         return scored.withColumn("probability", F.least("probability", F.lit(_MAX_PROBABILITY)))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventferry.analytics.propensity import TRAINED_UNTIL
 from eventferry.functions.record import all_present
+from eventferry.operators.joins import lookup
 from eventferry.operators.keys import top_per_key
 from eventferry.operators.running import sum_before, with_running
 from eventferry.scratch import materialize
@@ -30,14 +31,14 @@ def recommend(events: DataFrame, cut_off: datetime, top: int = 10) -> DataFrame:
     history = events.where(all_present("name", "item_id") & (F.col("event_time") < F.lit(cut_off)))
     met = materialize(history.groupBy("name", "item_id").agg(F.min("event_time").alias("first_met")))
     shoppers = materialize(met.groupBy("name").agg(F.count("*").alias("n_met")))
-    known = met.join(shoppers, "name")
+    known = lookup(met, shoppers, ["name"])
     popularity = _popularity(met)
-    related = materialize(_related_items(known).join(popularity.drop("place"), "candidate"))
+    related = _related_items(known, popularity)
 
-    by_relation = known.join(related, "item_id").select(
+    by_relation = lookup(known, related, ["item_id"], keys_like=met).select(
         "name", "candidate", (F.col("relatedness") / F.col("n_met")).alias("affinity"), "attention"
     )
-    by_popularity = _places_to_consider(shoppers, top).join(popularity, "place")
+    by_popularity = lookup(_places_to_consider(shoppers, top), popularity, ["place"])
     candidates = (
         by_relation.union(by_popularity.select("name", "candidate", F.lit(0.0), "attention"))
         .groupBy("name", F.col("candidate").alias("item_id"))
@@ -56,10 +57,11 @@ def _popularity(met: DataFrame) -> DataFrame:
     return materialize(placed.fillna({"place": 0}).drop("serial"))
 
 
-def _related_items(known: DataFrame) -> DataFrame:
-    """``item_id, candidate, relatedness``. A shopper who meets many items says less about each pair.
+def _related_items(known: DataFrame, popularity: DataFrame) -> DataFrame:
+    """For each ``item_id``, the related ``candidate`` items with their ``relatedness`` and popularity.
 
-    A long history is dealt into trails of bounded length, so no window holds a whole shared account.
+    A shopper who meets many items says less about each pair. A long history is dealt into trails
+    of bounded length, so no window holds a whole shared account.
     """
     trail = F.pmod(F.xxhash64("name", "item_id"), F.ceil(F.col("n_met") / _ITEMS_PER_TRAIL))
     along_trail = Window.partitionBy("name", trail).orderBy("first_met", "item_id")
@@ -73,8 +75,9 @@ def _related_items(known: DataFrame) -> DataFrame:
     )
     totals = materialize(ties.groupBy("item_id").agg(F.sum("weight").alias("total_weight")))
     relatedness = (F.col("weight") / F.col("total_weight")).alias("relatedness")
-    shares = ties.join(totals, "item_id").select("item_id", "candidate", relatedness)
-    return shares.where(F.col("relatedness") >= _MIN_RELATEDNESS)
+    shares = lookup(ties, totals, ["item_id"]).select("item_id", "candidate", relatedness)
+    related = shares.where(F.col("relatedness") >= _MIN_RELATEDNESS)
+    return materialize(lookup(related, popularity, ["candidate"], keys_like=ties))
 
 
 def _places_to_consider(shoppers: DataFrame, top: int) -> DataFrame:

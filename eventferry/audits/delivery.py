@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventferry.functions.record import has_event_id
 from eventferry.functions.times import utc_date
 from eventferry.operators.delivery import DELIVERED, LOST, PENDING, UNTRACEABLE, with_delivery
+from eventferry.operators.joins import lookup
 from eventferry.operators.keys import latest_per_key
 from eventferry.operators.messages import to_warehouse_form
 from eventferry.operators.running import max_before, with_running
@@ -93,9 +94,8 @@ def field_mismatches(source: DataFrame, warehouse: DataFrame) -> DataFrame:
             F.count_if(is_mismatched & F.col(f"{field}_null")).alias("n_nulled"),
         )
 
-    # Grouping by row_seq, not by the join key, leaves Spark free to split a hot id in the join.
     per_id = (
-        warehouse.join(expected, "event_id")
+        lookup(warehouse, expected, ["event_id"])
         .groupBy("row_seq", utc_date(F.col("expected.event_time")).alias("event_date"))
         .agg(*(column for field in _COMPARED_FIELDS for column in verdict(field)))
     )

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventferry.functions.record import has_event_id
+from eventferry.operators.joins import lookup
 from eventferry.operators.messages import read_events
 from eventferry.schemas import POSITION_FIELDS
+from eventferry.scratch import materialize
 from eventferry.sources.datasets import read_dataset
 from eventferry.sources.tables import Table
 from eventferry.workspace import Workspace
@@ -35,7 +37,7 @@ def screen_ids(events: DataFrame, summary: Table) -> DataFrame:
     any_word = words.select("n_words").first()
     probes = events.where(has_event_id()).select("*", _word_no(any_word.n_words if any_word else _MIN_WORDS))
     is_covered = F.coalesce(F.col("bits").bitwiseAND(_id_bits()) == _id_bits(), F.lit(False))
-    return probes.join(words, "word_no", "left").select(*events.columns, is_covered.alias("maybe_loaded"))
+    return lookup(probes, words, ["word_no"], "left").select(*events.columns, is_covered.alias("maybe_loaded"))
 
 
 def _word_no(n_words: int) -> Column:
@@ -56,4 +58,4 @@ def approx_screen_loaded_events(spark: SparkSession, data_dir: str) -> DataFrame
     summary = Workspace(spark).table("loaded_ids", ID_SUMMARY)
     summarize_ids(read_dataset(spark, data_dir, "warehouse_events"), summary)
     messages = read_dataset(spark, data_dir, "topic_messages")
-    return screen_ids(read_events(messages, "event_id", keep=POSITION_FIELDS), summary)
+    return screen_ids(materialize(read_events(messages, "event_id", keep=POSITION_FIELDS)), summary)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventferry.functions.json_text import decode_text
 from eventferry.functions.record import all_present, total
 from eventferry.functions.times import HOUR, SECOND, time_slot, utc_date
+from eventferry.operators.joins import lookup
 from eventferry.operators.messages import read_events
 from eventferry.operators.offsets import committed_offsets
 from eventferry.operators.running import max_before, with_running
@@ -32,7 +33,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     cuts = offsets.groupBy("partition_id").agg(F.collect_set("next_offset").alias("cuts"))
     segment = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
     segments = materialize(
-        messages.join(materialize(cuts), "partition_id", "left")
+        lookup(messages, materialize(cuts), ["partition_id"], "left")
         .groupBy("partition_id", segment.alias("segment"))
         .agg(
             F.count("*").alias("n_messages"),

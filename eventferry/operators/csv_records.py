@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from eventferry.functions.csv_text import is_decimal_number, parse_field, split_fields
+from eventferry.operators.joins import lookup
 from eventferry.operators.messages import evaluate_once
 from eventferry.schemas import EVENT
 from eventferry.scratch import materialize
@@ -26,17 +27,20 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return materialize(first.withColumn("header", split_fields(F.col("header"))))
 
 
-def classify_records(lines: DataFrame, schema: StructType = EVENT) -> DataFrame:
+def classify_records(
+    lines: DataFrame, schema: StructType = EVENT, headers: DataFrame | None = None
+) -> DataFrame:
     """One row per record: its line, the typed columns of ``schema``, and the ``reason`` why it is bad.
 
     Headers bind columns whatever their case and order; absent columns and empty fields are null.
     The reason is null for a good record, else the first of ``header`` (an unknown or repeated
     name), ``shape`` (broken quoting or a wrong field count) and the first unreadable column.
+    Passing the :func:`file_headers` saves a scan.
     """
     names = F.transform("header", lambda name: F.lower(name))
     is_known = F.size(F.array_intersect(names, F.lit([n.lower() for n in schema.names]))) == F.size(names)
     places = F.array(*(F.array_position(names, n.lower()).cast("int") - 1 for n in schema.names))
-    headers = file_headers(lines).withColumns(
+    headers = (file_headers(lines) if headers is None else headers).withColumns(
         {"header_is_known": F.col("header").isNotNull() & is_known, "places": places}
     )
 
@@ -58,11 +62,11 @@ def first_bad_records(records: DataFrame) -> DataFrame:
     return first.select("file_id", "first.*")
 
 
-def records_before(records: DataFrame, stops: DataFrame) -> DataFrame:
-    """The records that precede their file's line in ``stops``; all records of other files."""
+def lines_before(lines: DataFrame, stops: DataFrame) -> DataFrame:
+    """The lines that precede their file's line in ``stops``; all lines of other files."""
     limits = stops.select("file_id", F.col("line_no").alias("stop_line_no"))
     is_before = F.col("stop_line_no").isNull() | (F.col("line_no") < F.col("stop_line_no"))
-    return records.join(limits, "file_id", "left").where(is_before).drop("stop_line_no")
+    return lookup(lines, limits, ["file_id"], "left").where(is_before).drop("stop_line_no")
 
 
 def column_types(lines: DataFrame) -> DataFrame:
@@ -100,7 +104,7 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 def _split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The non-empty lines after the header, with their ``fields`` and whether those fit it."""
-    with_header = lines.where(F.col("line_text") != "").join(headers, "file_id")
+    with_header = lookup(lines.where(F.col("line_text") != ""), headers, ["file_id"])
     records = with_header.where(F.col("line_no") > F.col("header_line_no"))
     split = evaluate_once(records, "fields", split_fields(F.col("line_text")))
     fits = F.array_size("fields") == F.array_size("header")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.functions.record import has_event_id
+from eventferry.operators.joins import lookup
 from eventferry.operators.messages import read_events
 from eventferry.scratch import materialize
 
@@ -23,12 +24,12 @@ def undelivered_ids(source: DataFrame, warehouse: DataFrame, messages: DataFrame
     )
     reached = in_source.union(in_topic).union(in_warehouse).groupBy("event_id").agg(F.max("stage").alias("stage"))
     delivery = F.get(F.lit([LOST, PENDING, DELIVERED]), F.col("stage")).alias("delivery")
-    return materialize(reached.select("event_id", delivery).where(F.col("delivery") != DELIVERED))
+    return reached.select("event_id", delivery).where(F.col("delivery") != DELIVERED)
 
 
 def with_delivery(source: DataFrame, warehouse: DataFrame, messages: DataFrame) -> DataFrame:
     """Add ``delivery`` to operational rows: ``untraceable``, ``delivered``, ``pending`` or ``lost``."""
-    traced = source.join(undelivered_ids(source, warehouse, messages), "event_id", "left")
+    traced = lookup(source, materialize(undelivered_ids(source, warehouse, messages)), ["event_id"], "left")
     delivery = F.when(has_event_id(), F.coalesce("delivery", F.lit(DELIVERED))).otherwise(UNTRACEABLE)
     return traced.withColumn("delivery", delivery)
 
@@ -36,4 +37,4 @@ def with_delivery(source: DataFrame, warehouse: DataFrame, messages: DataFrame)
 def lost_rows(source: DataFrame, warehouse: DataFrame, messages: DataFrame) -> DataFrame:
     """The operational rows whose id is neither in the warehouse nor on its way there."""
     lost_ids = undelivered_ids(source, warehouse, messages).where(F.col("delivery") == LOST)
-    return source.join(lost_ids, "event_id", "left_semi").select(*source.columns)
+    return lookup(source, materialize(lost_ids), ["event_id"], "left_semi")

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eventferry.scratch import materialize
+from eventferry.operators.joins import lookup
+from eventferry.scratch import cached, materialize
+
+_EDGES_PER_SALT = 20_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Move the lower end of every edge to that end's lowest neighbour."""
-    moved = edges.join(lowest.select(F.col("node").alias("root"), "lowest"), "root")
+    moved = lookup(edges, lowest.select(F.col("node").alias("root"), "lowest"), ["root"])
     return moved.select("node", F.col("lowest").alias("root")).distinct()
 
 
@@ -36,33 +39,51 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and all its lower neighbours, to the lowest of them."""
     lowest = materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")))
     upper_end = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lowest, "node").select(upper_end.alias("node"), F.col("lowest").alias("root")).distinct()
+    tied = lookup(edges, lowest, ["node"])
+    return tied.select(upper_end.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``nodes`` with their ``score``, given edges ``source, target, weight`` between values of ``node``.
 
     A node without edges shares its score among all nodes. That share and the teleport term are the
-    same for everyone, so they travel as one number, ``base``, and only what flows along edges is stored.
+    same for everyone, so they travel as one number, ``base``, and only what flows along edges is
+    stored. The edges are partitioned once; an iteration shuffles nothing but scores.
     """
     n_nodes = nodes.count()
     if not n_nodes:
         return nodes.withColumn("score", F.lit(0.0))
-    outgoing = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total_weight")))
-    share = (damping * F.col("weight") / F.col("total_weight")).alias("share")
-    shares = materialize(edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", share))
-
-    def with_score(rows: DataFrame) -> DataFrame:
-        return rows.join(received, "node", "left").withColumn("score", base + F.coalesce("flow", F.lit(0.0)))
-
-    base, received = 1 / n_nodes, nodes.select("node", F.lit(0.0).alias("flow")).limit(0)
-    for _ in range(iterations):
-        flows = with_score(shares).groupBy(F.col("target").alias("node"))
-        received, passed_on = _materialize_observing(
-            flows.agg(F.sum(F.col("score") * F.col("share")).alias("flow")), F.sum("flow")
-        )
-        base = (1 - (passed_on or 0.0)) / n_nodes
-    return with_score(nodes).drop("flow")
+    base = 1 / n_nodes
+    received = nodes.select("node", F.lit(1).alias("n_salts"), F.lit(0.0).alias("flow")).limit(0)
+    with cached(_partitioned_shares(edges)) as shares:
+        for _ in range(iterations):
+            salted = received.select("node", F.explode(F.sequence(F.lit(1), "n_salts")).alias("salt"), "flow")
+            flow = F.sum(damping * F.col("share") * (base + F.coalesce("flow", F.lit(0.0)))).alias("flow")
+            by_target = shares.join(salted, ["node", "salt"], "left").groupBy("target", "target_salts")
+            received, passed_on = _materialize_observing(by_target.agg(flow).toDF(*received.columns), F.sum("flow"))
+            base = (1 - (passed_on or 0.0)) / n_nodes
+    score = (base + F.coalesce("flow", F.lit(0.0))).alias("score")
+    return nodes.join(received, "node", "left").select(*nodes.columns, score)
+
+
+def _partitioned_shares(edges: DataFrame) -> DataFrame:
+    """Each edge's ``share`` of its source ``node``, with a ``salt`` that spreads a node with many edges.
+
+    An edge also knows its target's number of salts, so that a score finds all its edges without a lookup.
+    """
+    n_salts = F.ceil(F.count("*") / _EDGES_PER_SALT).cast("int").alias("n_salts")
+    sources = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total_weight"), n_salts))
+    targets = sources.select(F.col("source").alias("target"), F.col("n_salts").alias("target_salts"))
+    shares = lookup(lookup(edges, sources, ["source"]), targets, ["target"], "left", keys_like=edges).select(
+        F.col("source").alias("node"),
+        (F.pmod(F.hash("target"), F.col("n_salts")) + 1).alias("salt"),
+        (F.col("weight") / F.col("total_weight")).alias("share"),
+        "target",
+        F.coalesce("target_salts", F.lit(1)).alias("target_salts"),
+    )
+    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(most_tasks, 1 + edges.count() // _EDGES_PER_SALT)
+    return materialize(shares).repartition(n_tasks, "node", "salt").sortWithinPartitions("node", "salt")
 
 
 def _materialize_observing(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, float | None]:

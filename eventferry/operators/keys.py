@@ -1,4 +1,4 @@
-"""Choosing and matching rows by key. Null equals null, and no key's rows are gathered in one task."""
+"""Choosing rows per key. Null is a key like any other, and no key's rows are gathered in one task."""
 
 from collections.abc import Sequence
 
@@ -19,20 +19,3 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
-
-
-def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join like ``rows.join(other, keys, how)``, except that null keys match each other."""
-    renamed = {key: f"other_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
-    return rows.join(other.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
-
-
-def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``, which should not repeat a key very often."""
-    return join_on_keys(rows, other.select(*keys), keys, "left_semi")
-
-
-def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``, which should not repeat a key very often."""
-    return join_on_keys(rows, other.select(*keys), keys, "left_anti")

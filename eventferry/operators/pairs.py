@@ -9,6 +9,7 @@ largest basket thus proposes nothing, and the next only within what it shares wi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventferry.operators.joins import lookup
 from eventferry.operators.keys import top_per_key
 from eventferry.scratch import materialize
 
@@ -23,22 +24,23 @@ def shared_buyer_pairs(purchases: DataFrame, min_buyers: int) -> DataFrame:
     if min_buyers < 2:
         raise ValueError("with one shared buyer, the result is every pair of every basket")
     baskets = materialize(purchases.groupBy("name").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    ranked = purchases.join(baskets, "name").select("item_id", F.struct("size", "name").alias("buyer"))
+    ranked = lookup(purchases, baskets, ["name"]).select("item_id", F.struct("size", "name").alias("buyer"))
     set_aside = materialize(
         top_per_key(ranked, ["item_id"], [F.desc("buyer")], min_buyers - 1, "place")
         .groupBy("item_id")
         .agg(F.sort_array(F.collect_list("buyer")).alias("largest"))
     )
-    proposers = ranked.join(set_aside, "item_id").where(F.col("buyer") < F.col("largest")[0])
+    is_proposer = F.col("buyer") < F.col("largest")[0]
+    proposers = lookup(ranked, set_aside, ["item_id"], keys_like=purchases).where(is_proposer)
     proposed = _pairs_per_buyer(materialize(proposers.select("buyer.name", "item_id")))
-    counted = _with_set_aside_buyers(proposed, set_aside, purchases, min_buyers - 1)
+    counted = _with_set_aside_buyers(materialize(proposed), set_aside, purchases, min_buyers - 1)
     return counted.where(F.col("n_both") >= min_buyers)
 
 
 def _pairs_per_buyer(proposers: DataFrame) -> DataFrame:
     """Count the pairs that buyers propose. A long list is dealt into blocks, which meet two at a time."""
     n_blocks = F.ceil(F.count("*") / _ITEMS_PER_BLOCK).alias("n_blocks")
-    dealt = proposers.join(materialize(proposers.groupBy("name").agg(n_blocks)), "name").select(
+    dealt = lookup(proposers, materialize(proposers.groupBy("name").agg(n_blocks)), ["name"]).select(
         "name",
         "item_id",
         F.pmod(F.xxhash64("item_id"), F.col("n_blocks")).alias("own_block"),
@@ -57,18 +59,18 @@ def _with_set_aside_buyers(pairs: DataFrame, set_aside: DataFrame, purchases: Da
     Of the two items, take the one whose set-aside buyers reach further down the ranking. Every
     common buyer below them has proposed the pair, so only they are looked up for the other item.
     """
-    both = pairs.join(set_aside.toDF("item_a", "largest_a"), "item_a").join(
-        set_aside.toDF("item_b", "largest_b"), "item_b"
-    )
+    with_a = lookup(pairs, set_aside.toDF("item_a", "largest_a"), ["item_a"])
+    both = lookup(with_a, set_aside.toDF("item_b", "largest_b"), ["item_b"], keys_like=pairs)
     a_reaches_further = F.col("largest_a")[0] <= F.col("largest_b")[0]
-    pending = both.select(
-        *pairs.columns,
-        F.when(a_reaches_further, F.col("largest_a.name")).otherwise(F.col("largest_b.name")).alias("names"),
-        F.when(a_reaches_further, F.col("item_b")).otherwise(F.col("item_a")).alias("item_id"),
+    names = F.when(a_reaches_further, F.col("largest_a.name")).otherwise(F.col("largest_b.name"))
+    other_item = F.when(a_reaches_further, F.col("item_b")).otherwise(F.col("item_a"))
+    buyers = [f"buyer_{index}" for index in range(n_aside)]
+    questions = materialize(
+        both.select(*pairs.columns, other_item.alias("item_id"), *(names[i].alias(b) for i, b in enumerate(buyers)))
     )
-    for index in range(n_aside):
-        looked_up = pending.withColumn("name", F.col("names")[index]).join(
-            purchases.withColumn("found", F.lit(1)), ["name", "item_id"], "left"
-        )
-        pending = looked_up.withColumn("n_both", F.col("n_both") + F.coalesce("found", F.lit(0))).drop("found")
-    return pending.select(*pairs.columns)
+    counted = questions
+    for buyer in buyers:
+        bought = purchases.select(F.col("name").alias(buyer), "item_id", F.lit(1).alias("found"))
+        answered = lookup(counted, bought, [buyer, "item_id"], "left", keys_like=questions)
+        counted = answered.withColumn("n_both", F.col("n_both") + F.coalesce("found", F.lit(0))).drop("found")
+    return counted.select(*pairs.columns)

@@ -18,13 +18,11 @@ _GAPS_PER_SLOT = 16
 def count_earlier(probes: DataFrame, events: DataFrame, keys: Sequence[str], *, inclusive: bool) -> DataFrame:
     """For each distinct key and time of ``probes``: ``n_matches`` earlier events, and the ``last_match``.
 
-    ``inclusive`` also counts events at the probe's own time. An event with a ``weight`` column
-    counts that many times.
+    ``inclusive`` also counts events at the probe's own time.
     """
-    weight = F.col("weight") if "weight" in events.columns else F.lit(1)
     moments = (
         probes.select(*keys, "event_time", F.lit(True).alias("is_probe"), F.lit(0).alias("n"))
-        .union(events.select(*keys, "event_time", F.lit(False), weight))
+        .union(events.select(*keys, "event_time", F.lit(False), F.lit(1)))
         .groupBy(*keys, "event_time")
         .agg(F.max("is_probe").alias("is_probe"), F.sum("n").alias("n"))
     )

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventferry.operators.csv_records import classify_records, column_types, first_bad_records, records_before
+from eventferry.operators.csv_records import (
+    classify_records,
+    column_types,
+    file_headers,
+    first_bad_records,
+    lines_before,
+)
 from eventferry.schemas import EVENT, EVENT_FIELDS, EXPORT_LINE, joined
 from eventferry.scratch import materialize
 from eventferry.sources.connectors import JdbcTable
@@ -18,9 +24,9 @@ def load_lines(lines: DataFrame, table: Table | JdbcTable) -> DataFrame:
 
     Returns one row per file that was stopped: ``file_id, line_no, reason, line_text``.
     """
-    records = classify_records(lines)
-    stopped_files = materialize(first_bad_records(records))
-    table.reset().append(records_before(records, stopped_files))
+    headers = file_headers(lines)
+    stopped_files = materialize(first_bad_records(classify_records(lines, table.schema, headers)))
+    table.reset().append(classify_records(lines_before(lines, stopped_files), table.schema, headers))
     return stopped_files
 
 

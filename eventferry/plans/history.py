@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, TimestampType
 
 from eventferry.operators.changes import known_changes
-from eventferry.operators.keys import latest_per_key, matching
+from eventferry.operators.joins import lookup, matching
+from eventferry.operators.keys import latest_per_key
+from eventferry.operators.ranges import within_ranges_of
 from eventferry.operators.running import Running, max_before, min_after, sum_before, with_running
 from eventferry.schemas import EVENT, EVENT_FIELDS, columns, joined
 from eventferry.scratch import materialize
@@ -31,7 +33,7 @@ _CHANGE_SLICES = (16,)
 def history_table(spark: SparkSession, name: str) -> KeyedTable:
     """Row versions, each with the ``change_id`` that last opened or closed it."""
     schema = joined(ROW_VERSION, columns(change_id=LongType()))
-    return KeyedTable(spark, name, schema, keys=["row_seq", "version_no"])
+    return KeyedTable(spark, name, schema, keys=["row_seq", "version_no"], cluster_by="row_seq")
 
 
 def seed_history(history: KeyedTable, snapshot: DataFrame) -> None:
@@ -47,8 +49,8 @@ def record_changes(history: KeyedTable, changes: DataFrame) -> None:
     nothing. For the same reason a row's changes must not be applied out of order across calls.
     """
     changes = known_changes(changes)
-    changed_rows = changes.select("row_seq").distinct()
-    stored = history.read(lambda versions: matching(versions, changed_rows, ["row_seq"]))
+    changed_rows, nearby = changes.select("row_seq").distinct(), within_ranges_of(changes, "row_seq")
+    stored = history.read(lambda versions: matching(versions.where(nearby), changed_rows, ["row_seq"]))
     newest = materialize(latest_per_key(stored, ["row_seq"], ["version_no"]))
     history.merge(_versions(materialize(_turning_points(newest, changes))))
 
@@ -58,7 +60,7 @@ def _turning_points(newest: DataFrame, changes: DataFrame) -> DataFrame:
     fields = F.struct(*EVENT_FIELDS)
     recorded = newest.select("row_seq", F.col("change_id").alias("recorded"))
     is_unrecorded = F.col("recorded").isNull() | (F.col("change_id") > F.col("recorded"))
-    new = changes.join(recorded, "row_seq", "left").where(is_unrecorded)
+    new = lookup(changes, recorded, ["row_seq"], "left").where(is_unrecorded)
     timeline = newest.select(
         "row_seq",
         F.lit(_BEFORE_ANY_CHANGE).alias("change_id"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventferry.functions.record import has_event_id, is_all_null, total
 from eventferry.functions.times import MILLISECOND, as_instant, slot_start, utc_date
 from eventferry.operators.delivery import lost_rows
+from eventferry.operators.joins import lookup
 from eventferry.operators.messages import to_warehouse_form
 from eventferry.schemas import WAREHOUSE_EVENT
 from eventferry.scratch import materialize
@@ -37,14 +38,14 @@ def repair_times(table: Table, source: DataFrame) -> DataFrame:
     is_cut = (stored != true_time) & (stored == slot_start(true_time, MILLISECOND))
     repaired = true_time.isNotNull() & (stored.isNull() | is_cut)
     mended = {"event_time": true_time, "event_date": utc_date(true_time)}
-    fixed = rows.join(_true_times(rows, source), "event_id", "left").select(
+    fixed = lookup(rows, _true_times(rows, source), ["event_id"], "left").select(
         *(
             F.when(repaired, mended[name]).otherwise(F.col(name)).alias(name) if name in mended else name
             for name in rows.columns
         ),
         repaired.alias("_repaired"),
     )
-    folders_by = "event_date" if "event_date" in rows.columns else None
+    folders_by = F.col("event_date") if "event_date" in rows.columns else None
     written = table.replace(fixed, folders_by=folders_by, check=_accounts_for(rows.count(), F.count("*")))
     return written.withColumnRenamed("_repaired", "repaired")
 
@@ -75,7 +76,7 @@ def compact_by_day(table: Table) -> DataFrame:
     distinct = rows.groupBy(*fields).agg(utc_date("event_time").alias("event_date"), F.sum(copies).alias("n_copies"))
     table.replace(
         distinct.hint("rebalance", "event_date"),
-        folders_by="event_date",
+        folders_by=F.col("event_date"),
         check=_accounts_for(rows.agg(total(copies)).first()[0], total("n_copies")),
     )
     return table.widen("event_date date, n_copies bigint").read()

@@ -2,22 +2,38 @@
 
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from eventferry.sources.folders import Folder
+from eventferry.sources.folders import Folder, TemporaryFolder
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+# By application id: the folder for scratch data of the whole application, and of the innermost scope.
+_lasting: dict[str, TemporaryFolder] = {}
+_scoped: ContextVar[dict[str, TemporaryFolder]] = ContextVar("scoped")
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    context = spark.sparkContext
-    if context not in _application_folders:
-        _application_folders[context] = Folder(spark, shared_root(spark)).temporary_child("eventferry").path
-    return Folder(spark, _application_folders[context]) / uuid.uuid4().hex
+    """A new path under ``spark.checkpoint.dir``. It lasts as long as its scope, or else the application."""
+    homes, application = _scoped.get(_lasting), spark.sparkContext.applicationId
+    if application not in homes:
+        homes[application] = TemporaryFolder(Folder(spark, shared_root(spark)))
+    return Folder(spark, homes[application].path) / uuid.uuid4().hex
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end what is materialized inside, so that an endless stream leaves nothing behind."""
+    homes: dict[str, TemporaryFolder] = {}
+    token = _scoped.set(homes)
+    try:
+        yield
+    finally:
+        _scoped.reset(token)
+        for home in homes.values():
+            home.remove()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,10 +49,19 @@ def shared_root(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` once and read them back.
 
-    Besides cutting the lineage, this gives the planner their true size. A join with them is then
-    a broadcast only if they are small, and otherwise a plain shuffle whose hot keys adaptive
-    execution can split, which it cannot do for a join that reuses an aggregate's partitioning.
+    Besides cutting the lineage, this gives the planner their true size, so that a join broadcasts
+    them exactly if they are small.
     """
     path = scratch_folder(rows.sparkSession).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while they are read several times. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -2,7 +2,7 @@
 
 Every durable write in the library goes to a hidden sibling first and is then renamed into place.
 A folder's existence is therefore its commit record: a retry skips work that finished, and readers
-never see work that did not. Nothing is overwritten or removed.
+never see work that did not. Nothing is overwritten, and only scratch folders are ever removed.
 """
 
 from __future__ import annotations
@@ -102,14 +102,6 @@ class Folder:
     def any_generation_holds(self, name: str) -> bool:
         return self.count(f"{_GENERATION}*/{name}") > 0
 
-    def temporary_child(self, prefix: str) -> Folder:
-        """Make a new, uniquely named folder in this one, to be removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        file_system, path = child._resolve()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return Folder(self.spark, file_system.makeQualified(path).toString())
-
     def _glob(self, pattern: str) -> Sequence[Any]:
         """Hadoop's status objects for the matching entries, in the order of their paths."""
         file_system, path = (self / pattern)._resolve()
@@ -119,3 +111,19 @@ class Folder:
         """Hadoop's file system and path objects; PySpark has no file API of its own."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder, which is removed when the application ends at the latest."""
+
+    def __init__(self, parent: Folder):
+        file_system, path = (parent / f"eventferry-{uuid.uuid4().hex}")._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        super().__init__(parent.spark, file_system.makeQualified(path).toString())
+        self._made = file_system, path
+
+    def remove(self) -> None:
+        file_system, path = self._made
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)

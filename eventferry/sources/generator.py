@@ -10,6 +10,7 @@ from eventferry.functions.record import CATEGORIES, MAX_PURCHASE_QUANTITY, SOURC
 
 DEFAULT_START = datetime(2024, 1, 1)
 DEFAULT_STEP_MICROS = 1_009
+_ROWS_PER_TASK = 2_000_000
 
 _FIRST_NAMES = "Alba Bram Cleo Davi Enid Faro Gita Hugo Ines Joss Kira Lev Mina Noor Otis Pia".split()
 _SURNAME_STARTS = "Ash Birch Cold Dun Elder Fen Gar Hollow Iron Kes Lark Mar Nor Oak Pen Quill".split()
@@ -30,30 +31,31 @@ def generate_events(
     however the work is split or retried.
     """
 
-    def drawn_for(purpose: str) -> Column:
-        return F.concat(F.lit(f"{seed}:{purpose}:"), F.col("id").cast("string"))
+    def bits(purpose: str) -> Column:
+        return F.xxhash64(F.lit(f"{seed}:{purpose}"), "id")
 
-    def draw(place: int, choices: int) -> Column:
-        bits = F.conv(F.substring("draws", 1 + 8 * place, 8), 16, 10).cast("long")
-        return (bits % choices).cast("int")
+    def draw(purpose: str, choices: int) -> Column:
+        return F.pmod(bits(purpose), F.lit(choices)).cast("int")
 
-    def pick(place: int, values: Sequence[str]) -> Column:
-        return F.get(F.lit(list(values)), draw(place, len(values)))
+    def pick(purpose: str, values: Sequence[str]) -> Column:
+        return F.get(F.lit(list(values)), draw(purpose, len(values)))
 
-    hashed = spark.range(n_rows).withColumns(
-        {"draws": F.sha2(drawn_for("draws"), 256), "id_digits": F.md5(drawn_for("event"))}
-    )
-    label = pick(0, SOURCE_LABELS)
-    surname = F.concat(pick(4, _SURNAME_STARTS), pick(5, _SURNAME_ENDS))
+    def hex_digits(purpose: str, n_words: int) -> Column:
+        return F.lower(F.concat(*(F.lpad(F.hex(bits(f"{purpose} {n}")), 16, "0") for n in range(n_words))))
+
+    label = pick("label", SOURCE_LABELS)
+    surname = F.concat(pick("surname start", _SURNAME_STARTS), pick("surname end", _SURNAME_ENDS))
     first_time = F.lit(start.isoformat()).cast("timestamp_ntz")
-    return hashed.select(
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+    numbered = spark.range(0, n_rows, numPartitions=n_tasks).withColumn("id_digits", hex_digits("event", 2))
+    return numbered.select(
         F.col("id").alias("row_no"),
-        _uuid4(F.col("id_digits"), variant=pick(6, "89ab")).alias("event_id"),
-        F.concat_ws(" ", pick(3, _FIRST_NAMES), surname).alias("name"),
+        _uuid4(F.col("id_digits"), variant=pick("variant", "89ab")).alias("event_id"),
+        F.concat_ws(" ", pick("first name", _FIRST_NAMES), surname).alias("name"),
         label.alias("event_name"),
-        pick(1, categories).alias("category"),
-        F.sha1(drawn_for("item")).alias("item_id"),
-        purchase_quantity(label, 1 + draw(2, MAX_PURCHASE_QUANTITY)).alias("item_quantity"),
+        pick("category", categories).alias("category"),
+        hex_digits("item", 3).substr(1, 40).alias("item_id"),
+        purchase_quantity(label, 1 + draw("quantity", MAX_PURCHASE_QUANTITY)).alias("item_quantity"),
         F.timestamp_add("MICROSECOND", F.col("id") * step_micros, first_time).alias("event_time"),
     )
 

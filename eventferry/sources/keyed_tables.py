@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
-from eventferry.operators.keys import latest_per_key, matching, not_matching
+from eventferry.operators.joins import lookup, matching, not_matching
+from eventferry.operators.keys import latest_per_key
 from eventferry.schemas import as_schema, columns, joined
 from eventferry.sources.tables import REWRITE_LOAD, SEED_LOAD, Table
 
@@ -26,7 +27,8 @@ class KeyedTable:
     """The newest row per ``keys``. SQL readers find it as the view ``name`` over ``name_log``.
 
     Of two rows with the same key, the one with the greater ``version`` columns wins, whenever it
-    was merged; without such columns the later merge wins. Null equals null in keys.
+    was merged; without such columns the later merge wins. Null equals null in keys. Files are
+    sorted by ``cluster_by``, so that a filter on that column skips most of them.
     """
 
     def __init__(
@@ -36,6 +38,7 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         version: Sequence[str] = (),
+        cluster_by: str | None = None,
         fold_every: int = 32,
     ):
         self.spark = spark
@@ -43,6 +46,7 @@ class KeyedTable:
         self.schema = as_schema(schema)
         self.keys = list(keys)
         self.version = list(version)
+        self.cluster_by = cluster_by
         self.fold_every = fold_every
         self._log = Table(spark, f"{name}_log", joined(self.schema, _BOOKKEEPING))
 
@@ -74,11 +78,13 @@ class KeyedTable:
         self._fold_if_due()
         if "is_deleted" not in changes.columns:
             changes = changes.withColumn("is_deleted", F.lit(False))
-        return self._log.append(changes.withColumn("merge_no", F.lit(len(self._log.loads()) + 1)), load_id)
+        if self.cluster_by:
+            changes = changes.sortWithinPartitions(self.cluster_by)
+        return self._log.append(changes.withColumn("merge_no", F.lit(self._log.folder.count() + 1)), load_id)
 
     def is_new(self) -> bool:
         """Whether nothing was seeded or merged yet."""
-        return not self._log.loads()
+        return not self._log.folder.count()
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. See :meth:`entries` for ``narrow``."""
@@ -103,13 +109,20 @@ class KeyedTable:
         rivals = changes.unionByName(matching(base, changes, self.keys)) if base_may_win else changes
         if base_may_win or len(merges) > 1:
             rivals = latest_per_key(rivals, self.keys, [*self.version, "merge_no"])
-        return not_matching(base, changes, self.keys).unionByName(rivals) if base_loads else rivals
+        if not base_loads:
+            return rivals
+        if narrow:
+            return not_matching(base, changes, self.keys).unionByName(rivals)
+        changed_keys = changes.select(*self.keys)
+        return lookup(base, changed_keys, self.keys, "left_anti", nulls_match=True).unionByName(rivals)
 
     def fold(self) -> None:
         """Rewrite the log as its newest entries. Versioned deletions stay, to keep older changes out."""
         entries = self.entries()
         if not self.version:
             entries = entries.where(~F.col("is_deleted"))
+        if self.cluster_by:
+            entries = entries.orderBy(self.cluster_by)
         self._log.replace(entries.withColumn("merge_no", F.lit(0)))
 
     def _fold_if_due(self) -> None:

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 from typing import Protocol, Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,7 @@ from eventferry.sources.folders import Folder
 
 SEED_LOAD = "seed"
 REWRITE_LOAD = "rewrite"
+_FOLDER_KEY = "period"
 
 
 class Sink(Protocol):
@@ -75,6 +76,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
+def _write(rows: DataFrame, folder: Folder, folders_by: Column | None = None) -> None:
+    if folders_by is None:
+        rows.write.parquet(folder.path)
+    else:
+        rows.withColumn(_FOLDER_KEY, folders_by).write.partitionBy(_FOLDER_KEY).parquet(folder.path)
+
+
 class Table:
     """An append-only table of rows with at least the columns of ``schema``."""
 
@@ -129,43 +137,39 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({column_ddl(missing)})")
         return wider
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
-        """Add ``rows`` atomically, unless a load with this id was added before; tell whether it did."""
+    def append(self, rows: DataFrame, load_id: str | None = None, *, folders_by: Column | None = None) -> bool:
+        """Add ``rows`` atomically, unless a load with this id was added before; tell whether it did.
+
+        Every value of ``folders_by`` gets its own folder, which :meth:`read_folders` can pick out.
+        """
         if load_id is not None and self.has_load(load_id):
             return False
         load = self.folder / (load_id or uuid.uuid4().hex)
-        return load.write_once(lambda incoming: conform(rows, self.schema).write.parquet(incoming.path))
+        return load.write_once(lambda incoming: _write(conform(rows, self.schema), incoming, folders_by))
 
     def seed(self, rows: DataFrame) -> Self:
         """Give a new table its first rows. A table that was loaded before stays as it is."""
-        if not self.ensure().loads():
-            (self.folder / SEED_LOAD).write_once(
-                lambda incoming: conform(rows, self.schema).write.parquet(incoming.path)
-            )
+        folder = self.ensure().folder
+        if not folder.count():
+            (folder / SEED_LOAD).write_once(lambda incoming: _write(conform(rows, self.schema), incoming))
         return self
 
     def replace(
         self,
         rows: DataFrame,
         *,
-        folders_by: str | None = None,
+        folders_by: Column | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Swap the table's contents for ``rows``, which may derive from it; return them as stored.
 
-        ``check`` sees the written rows and may raise to keep the old contents. ``folders_by``
-        names a column whose every value gets its own folder. Columns whose names start with an
-        underscore are stored and returned, but never become part of the table.
+        ``check`` sees the written rows and may raise to keep the old contents. Columns whose names
+        start with an underscore are stored and returned, but never become part of the table.
         """
         loads_before = self.loads()
 
         def write(incoming: Folder) -> None:
-            writer = rows.write
-            if folders_by:
-                # partitionBy takes its column out of the files, so it gets a copy.
-                folder_key = f"by_{folders_by}"
-                writer = rows.withColumn(folder_key, F.col(folders_by)).write.partitionBy(folder_key)
-            writer.parquet((incoming / REWRITE_LOAD).path)
+            _write(rows, incoming / REWRITE_LOAD, folders_by)
             if check:
                 check(self._scan(rows.schema, incoming))
             if self.loads() != loads_before:
@@ -190,6 +194,12 @@ class Table:
         folder = self.folder
         return self._scan(self.schema, *(folder / load_id for load_id in load_ids))
 
+    def read_folders(self, values: Collection[object]) -> DataFrame:
+        """The rows written under these values of ``folders_by``; no other file is opened."""
+        pattern = f"*/{_FOLDER_KEY}={{{','.join(map(str, values))}}}"
+        folder = self.folder
+        return self._scan(self.schema, *([folder / pattern] if values and folder.count(pattern) else []))
+
     def stream(self) -> DataFrame:
         """Every row appended to the current generation, once."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")

@@ -140,7 +140,9 @@ class KafkaTopic:
         return json.dumps({self.name: {p: given.get(p, _KAFKA_EARLIEST) for p in range(self.partitions)}})
 
     def _load(self, reader, starting_offsets: str) -> DataFrame:
-        options = {**self.options, "subscribe": self.name, "startingOffsets": starting_offsets}
+        # Without minPartitions one task would read each partition, however crowded it is.
+        options = {"minPartitions": str(self.spark.sparkContext.defaultParallelism), **self.options}
+        options |= {"subscribe": self.name, "startingOffsets": starting_offsets}
         records = reader.format(self.source_format).options(**options).load()
         return records.select(
             F.col("partition").cast("long").alias("partition_id"),

@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.functions.record import CLICK, DESCRIPTION, all_present, labelled, total
 from eventferry.functions.times import HOUR, MINUTE, slot_start
-from eventferry.operators.keys import matching, top_per_key
+from eventferry.operators.joins import matching
+from eventferry.operators.keys import top_per_key
 from eventferry.operators.messages import read_events
+from eventferry.scratch import cached
 from eventferry.sources.datasets import dataset_topic
 from eventferry.sources.keyed_tables import KeyedTable
 from eventferry.sources.tables import Sink
-from eventferry.streaming.runs import StreamRun, cached
+from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
 CLOSED_WINDOW = "window_start timestamp, category string, n_events bigint"

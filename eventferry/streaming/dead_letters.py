@@ -13,9 +13,10 @@ from eventferry.functions.record import has_event_id
 from eventferry.functions.times import as_wall_clock, format_message_time, parse_zoned_time
 from eventferry.operators.messages import clean_events, evaluate_once, flatten_payload, with_payload
 from eventferry.schemas import EVENT_FIELDS, MESSAGE, POSITION_FIELDS, POSITIONED_EVENT, columns, joined
+from eventferry.scratch import cached
 from eventferry.sources.datasets import dataset_topic
 from eventferry.sources.tables import Sink
-from eventferry.streaming.runs import StreamRun, cached
+from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
 DEAD_LETTER = joined(MESSAGE, columns(reason=StringType()))

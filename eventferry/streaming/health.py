@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eventferry.functions.times import HOUR
 from eventferry.operators.messages import read_events
 from eventferry.operators.timeline import slot_spans
+from eventferry.scratch import cached
 from eventferry.sources.datasets import dataset_topic
 from eventferry.sources.tables import Table
-from eventferry.streaming.runs import StreamRun, cached
+from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
 SILENCE = "partition_id bigint, silent_from timestamp, silent_until timestamp"

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from eventferry.functions.record import is_all_null, total
 from eventferry.operators.messages import read_events
 from eventferry.schemas import POSITION_FIELDS
+from eventferry.scratch import cached
 from eventferry.sources.tables import Sink
-from eventferry.streaming.runs import StreamRun, cached
+from eventferry.streaming.runs import StreamRun
 
 LEDGER = (
     "load_id string, partition_id bigint, first_offset bigint, last_offset bigint, "

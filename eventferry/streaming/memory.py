@@ -1,78 +1,49 @@
-"""Looking up, from a micro-batch, the stored rows that it can affect.
+"""Looking up, from a micro-batch, the earlier events that it can affect.
 
 A job in which late events must count cannot let a watermark discard anything. It keeps what it
-has seen in a table, and each batch reads back only the periods and keys around its own rows.
+has seen in a table, filed by week, and each batch reads back only the weeks and keys around its
+own rows.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventferry.functions.times import WEEK, time_slot
+from eventferry.operators.joins import lookup
+from eventferry.operators.ranges import Range, overlaps_any, periods_around
+from eventferry.sources.folders import Folder
 from eventferry.sources.keyed_tables import KeyedTable
 from eventferry.sources.tables import Table
 
-_MAX_RANGES = 32
-
-
-def value_ranges(rows: DataFrame, value: Column, width: int) -> list[tuple[int, int]]:
-    """A few closed ranges that together cover an integer column: one per ``width`` that has values.
-
-    Its plain minimum and maximum would do, but one clock stuck in 1970 would then cover everything.
-    They are the fallback when the values are too scattered.
-    """
-    bounds = [F.min(value), F.max(value)]
-    present = rows.where(value.isNotNull())
-    ranges = present.groupBy(F.floor(value / width).alias("range")).agg(*bounds).drop("range")
-    found = ranges.limit(_MAX_RANGES + 1).collect()
-    return [tuple(row) for row in (found if len(found) <= _MAX_RANGES else present.agg(*bounds).collect())]
-
-
-def within_ranges_of(rows: DataFrame, column: str, width: int) -> Column:
-    """A filter of literals, which Parquet can skip files by, that admits at least ``column``'s values."""
-    ranges = value_ranges(rows, F.col(column), width)
-    return reduce(or_, (F.col(column).between(low, high) for low, high in ranges), F.lit(False))
-
-
-def overlaps_times_of(
-    rows: DataFrame, time: str, margin: int, start: str = "event_time", end: str = "event_time"
-) -> Column:
-    """Such a filter for periods from ``start`` to ``end`` that come within ``margin`` of a row's ``time``."""
-
-    def overlaps(low: int, high: int) -> Column:
-        earliest, latest = (F.timestamp_micros(F.lit(micros)) for micros in (low - margin, high + margin))
-        return (F.col(end) >= earliest) & (F.col(start) <= latest)
-
-    ranges = value_ranges(rows, F.unix_micros(time), WEEK)
-    return reduce(or_, (overlaps(low, high) for low, high in ranges), F.lit(False))
+# Beyond this many weeks, naming each folder costs more than filtering all of them.
+_MAX_WEEKS_NAMED = 200
+_READING = "reading.json"
 
 
+@dataclass(frozen=True)
 class Neighbourhood:
     """The ``events`` that share a key with one of ``centres`` and lie in or next to its slot of time.
 
     Without centres, it is all of the events.
     """
 
-    def __init__(self, events: DataFrame, centres: DataFrame | None, keys: Sequence[str], slot_width: int):
-        self._events = events
-        self._centres = centres
-        self._keys = list(keys)
-        self._slot = time_slot("event_time", slot_width)
-        if centres is not None:
-            self._events = events.where(overlaps_times_of(centres, "event_time", margin=2 * slot_width))
+    events: DataFrame
+    centres: DataFrame | None
+    keys: Sequence[str]
+    slot_width: int
 
     def within(self, *shifts: int) -> DataFrame:
         """The events that are ``shifts`` slots, each -1, 0 or 1, after the slot of a centre."""
-        if self._centres is None:
-            return self._events
-        shifted_slots = F.explode(F.array(*(self._slot + shift for shift in shifts))).alias("slot")
-        cells = self._centres.select(*self._keys, shifted_slots).distinct()
-        slotted = self._events.withColumn("slot", self._slot)
-        return slotted.join(cells, [*self._keys, "slot"], "left_semi").select(*self._events.columns)
+        if self.centres is None:
+            return self.events
+        slot = time_slot("event_time", self.slot_width)
+        shifted_slots = F.explode(F.array(*(slot + shift for shift in shifts))).alias("slot")
+        cells = self.centres.select(*self.keys, shifted_slots).distinct()
+        return lookup(self.events.withColumn("slot", slot), cells, cells.columns, "left_semi").drop("slot")
 
 
 class EventMemory:
@@ -85,25 +56,34 @@ class EventMemory:
 
     def remember(self, batch: DataFrame, load_id: str) -> Neighbourhood:
         """Store a batch, and return its surroundings, which include the batch itself."""
-        self.table.append(batch, load_id)
-        is_first = self.table.loads() == [load_id]
-        return self.around(None if is_first else self.table.read_loads([load_id]))
+        self.table.append(batch, load_id, folders_by=time_slot("event_time", WEEK))
+        stored = self.table.read_loads([load_id])
+        if self.table.folder.count() == 1:
+            return Neighbourhood(stored, None, self._keys, self._slot_width)
+        return self.around(stored)
+
+    def around(self, centres: DataFrame) -> Neighbourhood:
+        periods = periods_around(centres, "event_time", margin=2 * self._slot_width)
+        return Neighbourhood(self.during(periods), centres, self._keys, self._slot_width)
 
-    def around(self, centres: DataFrame | None) -> Neighbourhood:
-        return Neighbourhood(self.table.read(), centres, self._keys, self._slot_width)
+    def during(self, periods: Sequence[Range]) -> DataFrame:
+        weeks = {week for low, high in periods for week in range(low // WEEK, high // WEEK + 1)}
+        events = self.table.read_folders(weeks) if len(weeks) <= _MAX_WEEKS_NAMED else self.table.read()
+        return events.where(overlaps_any(periods, "event_time", "event_time"))
 
 
 class EventClock:
-    """The greatest event time that the job behind the table ``owner`` has seen, kept in ``<owner>_clock``."""
+    """The greatest event time that a job has seen, kept in the folder ``store``."""
 
-    def __init__(self, owner: KeyedTable):
-        schema = "clock string, previous_micros bigint, current_micros bigint"
-        self._table = KeyedTable(owner.spark, f"{owner.name}_clock", schema, keys=["clock"]).ensure()
+    def __init__(self, store: Folder):
+        self._store = store
 
     def advance(self, batch: DataFrame, load_id: str) -> tuple[int | None, int | None]:
         """The clock before and after a batch, in microseconds; a retried batch gets the same answer."""
-        previous = self._table.read().select(F.col("current_micros").alias("previous_micros"), "current_micros")
-        readings = previous.union(batch.select(F.lit(None), F.unix_micros("event_time")))
-        advanced = readings.agg(*(F.max(name).alias(name) for name in readings.columns))
-        self._table.merge(advanced.withColumn("clock", F.lit("event_time")), load_id)
-        return tuple(self._table.read().select(*readings.columns).first())
+        last = self._store.current_generation()
+        reading = (last / _READING).read_json() if last else {"load_id": None, "after": None}
+        if reading["load_id"] != load_id:
+            newest = F.greatest(F.max(F.unix_micros("event_time")), F.lit(reading["after"]).cast("long"))
+            reading = {"load_id": load_id, "before": reading["after"], "after": batch.agg(newest).first()[0]}
+            self._store.add_generation(lambda incoming: (incoming / _READING).write_json(reading))
+        return reading["before"], reading["after"]

@@ -4,21 +4,22 @@ A stream-stream join would need a watermark, and would pair every click of a bus
 with every purchase. These jobs count along the timeline instead.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.functions.record import CLICK, DESCRIPTION, PURCHASE, all_present, labelled
 from eventferry.functions.times import DAY, HOUR, shifted
+from eventferry.operators.joins import lookup
 from eventferry.operators.messages import read_events
 from eventferry.operators.timeline import count_earlier, count_recent
 from eventferry.schemas import EVENT_FIELDS, POSITION_FIELDS
-from eventferry.scratch import materialize
+from eventferry.scratch import cached, materialize
 from eventferry.sources.datasets import dataset_topic, read_dataset
 from eventferry.sources.keyed_tables import KeyedTable
 from eventferry.sources.tables import Sink
 from eventferry.streaming.memory import EventClock, EventMemory
-from eventferry.streaming.runs import StreamRun, cached
+from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
 _PAIR = ["name", "item_id"]
@@ -45,7 +46,7 @@ def start_attribution(messages: DataFrame, table: KeyedTable, run: StreamRun, sp
         affected = nearby.within(0, 1).where(labelled(PURCHASE) & all_present(*_MOMENT))
         clicks = count_recent(affected, nearby.within(-1, 0, 1).where(is_click), _PAIR, span)
         unmatchable = memory.table.read_loads([load_id]).where(~all_present(*_MOMENT))
-        purchases = affected.join(clicks, _MOMENT).unionByName(unmatchable, allowMissingColumns=True)
+        purchases = lookup(affected, clicks, _MOMENT).unionByName(unmatchable, allowMissingColumns=True)
         names = {"event_time": "purchase_time", "n_matches": "n_clicks", "last_match": "last_click_time"}
         table.merge(purchases.fillna({"n_matches": 0}).withColumnsRenamed(names), load_id)
 
@@ -65,24 +66,23 @@ def start_reminders(messages: DataFrame, table: KeyedTable, run: StreamRun, pati
     """
     events = read_events(messages, "event_name", *_MOMENT).where(all_present("event_time"))
     memory = EventMemory(table.ensure(), events.schema, _PAIR, slot_width=patience)
-    clock = EventClock(table)
-
-    def is_due(now: int | None) -> Column:
-        return F.lit(False) if now is None else F.col("event_time") < F.timestamp_micros(F.lit(now - patience))
+    clock = EventClock(run.store(table.spark, "clock"))
 
     def merge(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
             relevant = batch.where(labelled(DESCRIPTION, PURCHASE) & all_present(*_PAIR))
             nearby = memory.remember(relevant, load_id)
             before, now = clock.advance(batch, load_id)
+        if now is None:
+            return
+        is_due_view = labelled(DESCRIPTION) & (F.unix_micros("event_time") < now - patience)
         if before is None:
-            views = purchases = memory.table.read()
+            views, purchases = memory.table.read().where(is_due_view), memory.table.read()
         else:
-            newly_due = memory.table.read().where(is_due(now) & ~is_due(before))
-            views = materialize(nearby.within(-1, 0).union(newly_due).where(labelled(DESCRIPTION) & is_due(now)))
+            newly_due = memory.during([(before - patience, now - patience)])
+            views = materialize(nearby.within(-1, 0).union(newly_due).where(is_due_view))
             purchases = memory.around(views).within(0, 1)
-        due_views = views.where(labelled(DESCRIPTION) & is_due(now))
-        table.merge(_decide_views(due_views, purchases.where(labelled(PURCHASE)), patience), load_id)
+        table.merge(_decide_views(views, purchases.where(labelled(PURCHASE)), patience), load_id)
 
     return run.write_batches(events, merge)
 
@@ -116,9 +116,10 @@ def start_purchase_enrichment(messages: DataFrame, warehouse: DataFrame, table:
 
     def append(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
-            buyers_history = history.join(batch.select("name").distinct(), "name", "left_semi")
+            buyers_history = lookup(history, batch.select("name").distinct(), ["name"], "left_semi")
             earlier = count_earlier(batch, buyers_history, ["name"], inclusive=False)
-            enriched = batch.join(earlier, ["name", "event_time"]).join(first_bought, _PAIR, "left")
+            counted = lookup(batch, earlier, ["name", "event_time"])
+            enriched = lookup(counted, first_bought, _PAIR, "left", keys_like=batch)
             buyer_kind = (
                 F.when(F.col("n_matches") == 0, "new")
                 .when(F.col("first_bought") < F.col("event_time"), "repeat_item")

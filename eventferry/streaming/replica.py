@@ -7,18 +7,18 @@ from pyspark.sql.types import LongType
 
 from eventferry.functions.record import SOURCE_PURCHASE, activity_totals, summed_activity
 from eventferry.operators.changes import deciding_changes
-from eventferry.operators.keys import matching
+from eventferry.operators.joins import matching
 from eventferry.operators.messages import to_warehouse_form
+from eventferry.operators.ranges import within_ranges_of
 from eventferry.schemas import SOURCE_ROW, columns, joined, warehouse_schema
+from eventferry.scratch import cached
 from eventferry.sources.datasets import read_dataset, stream_dataset
 from eventferry.sources.keyed_tables import KeyedTable
-from eventferry.streaming.memory import within_ranges_of
-from eventferry.streaming.runs import StreamRun, cached
+from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
 _GROUP = ["event_date", "category"]
 _COUNTED = [*_GROUP, "event_name", "item_quantity"]
-_ROWS_PER_RANGE = 1 << 24
 
 
 def replica_table(spark: SparkSession, name: str) -> KeyedTable:
@@ -51,13 +51,13 @@ def start_totals(snapshot: DataFrame, changes: DataFrame, totals: KeyedTable, ru
     schema = (
         "row_seq bigint, change_id bigint, event_date date, category string, event_name string, item_quantity int"
     )
-    counted = KeyedTable(totals.spark, f"{totals.name}_rows", schema, keys=["row_seq"], version=["change_id"])
+    counted = KeyedTable(totals.spark, f"{totals.name}_rows", schema, ["row_seq"], ["change_id"], "row_seq")
     counted.seed(_dated(snapshot))
     totals.seed(_weighted_totals(_dated(snapshot).withColumn("weight", F.lit(1))))
 
     def merge(batch: DataFrame, load_id: str) -> None:
         with cached(deciding_changes(batch)) as deciding:
-            nearby = within_ranges_of(deciding, "row_seq", _ROWS_PER_RANGE)
+            nearby = within_ranges_of(deciding, "row_seq")
             before = counted.entries(lambda rows: matching(rows.where(nearby), deciding, ["row_seq"]))
             with cached(_weighted_totals(_corrections(deciding, before))) as differences:
                 current = totals.read(lambda rows: matching(rows, differences, _GROUP))

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eventferry.functions.record import CLICK, DESCRIPTION, PURCHASE, REVIEW, labelled
 from eventferry.operators.messages import read_events
 from eventferry.schemas import EVENT_FIELDS, POSITION_FIELDS, POSITIONED_EVENT
+from eventferry.scratch import cached
 from eventferry.sources.datasets import dataset_topic
 from eventferry.sources.tables import Sink
-from eventferry.streaming.runs import StreamRun, cached
+from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
 ROUTES = {"browsing": (CLICK, DESCRIPTION), "purchases": (PURCHASE,), "reviews": (REVIEW,)}

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventferry.scratch import scratch_scope
 from eventferry.sources.folders import Folder
 
 # Used for a stream unless its session says otherwise: state on disk instead of the heap, uploaded
@@ -60,23 +61,15 @@ class StreamRun:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             stream_id = self.store(spark, "metadata").read_json()["id"]
-            if write(batch, f"{stream_id}-{batch_id:010d}") is False:
+            with scratch_scope():
+                was_read = write(batch, f"{stream_id}-{batch_id:010d}") is not False
+            if not was_read:
                 # Streaming state only moves on when the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
         return self.start(spark, stream.writeStream.outputMode(mode).foreachBatch(write_batch))
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it feeds several writes. Lost blocks are recomputed from the source."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need only be set that long."""

@@ -10,13 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.functions.record import activity_totals, all_present, has_event_id, summed_activity
 from eventferry.functions.times import MINUTE, slot_start
-from eventferry.operators.keys import matching
+from eventferry.operators.joins import matching
 from eventferry.operators.messages import read_events
+from eventferry.operators.ranges import overlaps_any, periods_around
 from eventferry.operators.timeline import slot_spans, with_run_start
+from eventferry.scratch import cached
 from eventferry.sources.datasets import dataset_topic
 from eventferry.sources.keyed_tables import KeyedTable
-from eventferry.streaming.memory import EventMemory, overlaps_times_of
-from eventferry.streaming.runs import StreamRun, cached
+from eventferry.streaming.memory import EventMemory
+from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
 
@@ -50,7 +52,7 @@ def sessions_table(spark: SparkSession, name: str) -> KeyedTable:
         "name string, session_start timestamp, session_end timestamp, "
         "n_events bigint, n_purchases bigint, units bigint"
     )
-    return KeyedTable(spark, name, schema, keys=["name", "session_start"])
+    return KeyedTable(spark, name, schema, keys=["name", "session_start"], cluster_by="session_start")
 
 
 def start_sessions(messages: DataFrame, table: KeyedTable, run: StreamRun, max_gap: int = 30 * MINUTE) -> StreamingQuery:
@@ -69,7 +71,7 @@ def start_sessions(messages: DataFrame, table: KeyedTable, run: StreamRun, max_g
             table.merge(_session_changes(spans, max_gap), load_id)
             return
         with cached(spans):
-            nearby = overlaps_times_of(spans, "span_start", 2 * max_gap, "session_start", "session_end")
+            nearby = overlaps_any(periods_around(spans, "span_start", 2 * max_gap), "session_start", "session_end")
             stored = table.read(lambda rows: matching(rows.where(nearby), spans.select("name").distinct(), ["name"]))
             as_spans = stored.withColumnsRenamed({"session_start": "span_start", "session_end": "span_end"})
             together = spans.unionByName(as_spans.withColumn("is_stored", F.lit(True)))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventferry.analytics import audience
-from eventferry.analytics.items import rank_items_by_navigation
+from eventferry.analytics.items import navigation_rank, rank_items_by_navigation
 from eventferry.audits import screening
 from eventferry.audits.topic_health import approx_delivery_latency
 from eventferry.plans.csv_export import seed_csv_folder, seed_event_table
@@ -22,7 +22,7 @@ from eventferry.sources.generator import generate_events
 from eventferry.sources.topics import FolderTopic
 from eventferry.streaming import health
 from eventferry.streaming.archive import archive_raw_topic
-from tests.support import assert_same_rows, drop_file, message, query, stored_rows, tuples
+from tests.support import assert_same_rows, drop_file, message, query, settings, stored_rows, tuples
 
 
 def test_latency_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
@@ -182,3 +182,11 @@ def test_same_seed_gives_the_same_events_however_they_are_split(spark, tmp_path)
     assert_same_rows(exported, generate_events(spark, 5_000, seed=5).where("row_no < 500"))
     assert_same_rows(read_csv(spark, str(tmp_path), EVENT), exported.drop("row_no"))
     assert exported.join(generate_events(spark, 500, seed=6), "event_id").isEmpty()
+
+
+def test_navigation_rank_is_the_same_with_salted_edges(spark, awkward_dir, monkeypatch):
+    events = read_dataset(spark, awkward_dir, "warehouse_events")
+    unsalted = tuples(navigation_rank(events, iterations=3))
+    monkeypatch.setattr("eventferry.operators.graphs._EDGES_PER_SALT", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(navigation_rank(events, iterations=3), unsalted)

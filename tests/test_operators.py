@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from eventferry.operators import pairs
 from eventferry.operators.graphs import connected_components
+from eventferry.operators.ranges import value_ranges
 from eventferry.operators.running import max_before, min_after, sum_before, with_running
 from eventferry.operators.timeline import consecutive_steps, count_earlier, count_recent, slot_spans, with_run_start
-from eventferry.streaming.memory import value_ranges
 from tests.support import assert_same_rows, tuples
 
 MOMENTS = st.lists(st.tuples(st.sampled_from("ab"), st.integers(-70, 70)), min_size=25, max_size=60)

@@ -129,7 +129,7 @@ def test_later_merge_wins_and_deletes(spark, namespace, fold_every):
 @pytest.mark.parametrize("fold_every", [1, 32])
 def test_greater_version_wins_whenever_it_came(spark, namespace, fold_every):
     schema = f"{SCHEMA}, version int"
-    keyed = KeyedTable(spark, f"{namespace}.keyed", schema, ["id"], ["version"], fold_every).ensure()
+    keyed = KeyedTable(spark, f"{namespace}.keyed", schema, ["id"], ["version"], "id", fold_every).ensure()
     for changes in ([(1, "new", 5, False), (2, None, 5, True)], [(1, "old", 4, False), (2, "revived", 4, False)]):
         keyed.merge(spark.createDataFrame(changes, f"{schema}, is_deleted boolean"))
     assert_same_rows(keyed.read(), [(1, "new", 5)])
