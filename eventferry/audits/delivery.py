@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventferry.functions.record import has_event_id
-from eventferry.functions.times import utc_date
+from eventferry.functions.times import HOUR, slot_start, utc_date
 from eventferry.operators.delivery import DELIVERED, LOST, PENDING, UNTRACEABLE, with_delivery
 from eventferry.operators.joins import lookup
 from eventferry.operators.keys import latest_per_key
@@ -20,16 +20,38 @@ LOAD_CUT_OFF = datetime(2024, 2, 12, tzinfo=UTC)
 _COMPARED_FIELDS = [field for field in EVENT_FIELDS if field != "event_id"]
 
 
+def _due_records(source: DataFrame, warehouse: DataFrame, cut_off: datetime) -> DataFrame:
+    """Both sides in warehouse form, told apart by ``in_source``, without the events from ``cut_off`` on."""
+    ours = to_warehouse_form(source).select(*EVENT_FIELDS, F.lit(True).alias("in_source"))
+    both = ours.union(warehouse.select(*EVENT_FIELDS, F.lit(False)))
+    return both.where(F.col("event_time").isNull() | (F.col("event_time") < F.lit(cut_off)))
+
+
+def hourly_checksums(source: DataFrame, warehouse: DataFrame, cut_off: datetime) -> DataFrame:
+    """Per event hour, each side's row count and whether the two bags of records ``agree``.
+
+    Only sums of row hashes are shuffled, so this is the cheap first pass that tells which hours
+    need :func:`reconcile`.
+    """
+    in_source = F.col("in_source")
+    # xxhash64 skips nulls, which would let a value move to a neighbouring field unnoticed.
+    row_hash = F.xxhash64(*(part for field in EVENT_FIELDS for part in (F.isnull(field), F.col(field))))
+    signed_hash = row_hash.cast("decimal(20, 0)") * F.when(in_source, 1).otherwise(-1)
+    by_hour = _due_records(source, warehouse, cut_off).groupBy(slot_start("event_time", HOUR).alias("hour_start"))
+    return by_hour.agg(
+        F.count_if(in_source).alias("n_source"),
+        F.count_if(~in_source).alias("n_warehouse"),
+        (F.sum(signed_hash) == 0).alias("agree"),
+    )
+
+
 def reconcile(source: DataFrame, warehouse: DataFrame, cut_off: datetime) -> DataFrame:
     """Compare both sides as bags of records, leaving out events from ``cut_off`` on, which are not due.
 
     One row per record whose counts differ, with the ``finding``: ``missing``, ``unexpected``,
     ``too_few`` or ``too_many``. Both sides go through a single aggregate; nothing is joined.
     """
-    both = to_warehouse_form(source).select(*EVENT_FIELDS, F.lit(True).alias("in_source")).union(
-        warehouse.select(*EVENT_FIELDS, F.lit(False))
-    )
-    due = both.where(F.col("event_time").isNull() | (F.col("event_time") < F.lit(cut_off)))
+    due = _due_records(source, warehouse, cut_off)
     counts = due.groupBy(*EVENT_FIELDS).agg(
         F.count_if("in_source").alias("n_source"), F.count_if(~F.col("in_source")).alias("n_warehouse")
     )
@@ -124,6 +146,11 @@ def reconcile_source_with_warehouse(spark: SparkSession, data_dir: str) -> DataF
     return reconcile(*read_datasets(spark, data_dir, "source_events", "warehouse_events"), LOAD_CUT_OFF)
 
 
+def compare_hourly_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which hours the warehouse equals the operational table, found without shuffling any row."""
+    return hourly_checksums(*read_datasets(spark, data_dir, "source_events", "warehouse_events"), LOAD_CUT_OFF)
+
+
 def trace_daily_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, how many rows have reached the warehouse, still wait in the topic, or are lost."""
     return daily_delivery(_traced(spark, data_dir))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from eventferry.operators.keys import latest_per_key
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
+# The change id under which a row's starting state sorts ahead of its changes.
+BEFORE_ANY_CHANGE = -(2**63)
 
 
 def inserted_rows(changes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventferry.operators.joins import lookup
 from eventferry.scratch import cached, materialize
+from eventferry.session import shuffle_partitions
 
 _EDGES_PER_SALT = 20_000
 
@@ -81,8 +82,7 @@ def _partitioned_shares(edges: DataFrame) -> DataFrame:
         "target",
         F.coalesce("target_salts", F.lit(1)).alias("target_salts"),
     )
-    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(most_tasks, 1 + edges.count() // _EDGES_PER_SALT)
+    n_tasks = min(shuffle_partitions(edges.sparkSession), 1 + edges.count() // _EDGES_PER_SALT)
     return materialize(shares).repartition(n_tasks, "node", "salt").sortWithinPartitions("node", "salt")
 
 

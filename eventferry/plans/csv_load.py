@@ -19,20 +19,27 @@ from eventferry.sources.tables import Table
 from eventferry.workspace import Workspace
 
 
-def load_lines(lines: DataFrame, table: Table | JdbcTable) -> DataFrame:
+def load_lines(lines: DataFrame, table: Table | JdbcTable, report_name: str) -> DataFrame:
     """Recreate ``table`` and load each file up to its first bad record.
 
-    Returns one row per file that was stopped: ``file_id, line_no, reason, line_text``.
+    The files that were stopped, with that record's ``line_no, reason, line_text``, are stored as
+    the catalog table ``report_name`` and returned.
     """
     headers = file_headers(lines)
-    stopped_files = materialize(first_bad_records(classify_records(lines, table.schema, headers)))
+    stops = first_bad_records(classify_records(lines, table.schema, headers))
+    stopped_files = Table(table.spark, report_name, stops.schema).ensure().replace(stops)
     table.reset().append(classify_records(lines_before(lines, stopped_files), table.schema, headers))
     return stopped_files
 
 
+def load_catalog_table(lines: DataFrame, table: Table) -> DataFrame:
+    """:func:`load_lines` with the report kept beside the table, as ``<table>_stopped_files``."""
+    return load_lines(lines, table, f"{table.name}_stopped_files")
+
+
 def load_csv_folder(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
-    """:func:`load_lines` for the CSV files in a folder and a catalog table."""
-    return load_lines(read_lines(spark, folder), Table(spark, table_name, EVENT))
+    """:func:`load_catalog_table` for the CSV files in a folder."""
+    return load_catalog_table(read_lines(spark, folder), Table(spark, table_name, EVENT))
 
 
 def load_export(folder: str, table: Table | JdbcTable) -> None:
@@ -57,7 +64,7 @@ def load_lines_with_quarantine(lines: DataFrame, table: Table | JdbcTable, quara
 def load_csv_into_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting exports into a new operational table; a file's first bad record stops that file."""
     table = Workspace(spark).table("source_events", EVENT)
-    load_lines(read_dataset(spark, data_dir, "export_lines"), table)
+    load_catalog_table(read_dataset(spark, data_dir, "export_lines"), table)
     return table.read()
 
 

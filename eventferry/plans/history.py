@@ -1,10 +1,12 @@
 """Every version of each operational row with the period in which it held, for audits and as-of questions."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, TimestampType
 
-from eventferry.operators.changes import known_changes
+from eventferry.operators.changes import BEFORE_ANY_CHANGE, known_changes
 from eventferry.operators.joins import lookup, matching
 from eventferry.operators.keys import latest_per_key
 from eventferry.operators.ranges import within_ranges_of
@@ -25,7 +27,6 @@ ROW_VERSION = joined(
     ),
     EVENT,
 )
-_BEFORE_ANY_CHANGE = -(2**63)
 # A single row has far fewer changes than the feed, so one level of slices is enough.
 _CHANGE_SLICES = (16,)
 
@@ -63,7 +64,7 @@ def _turning_points(newest: DataFrame, changes: DataFrame) -> DataFrame:
     new = lookup(changes, recorded, ["row_seq"], "left").where(is_unrecorded)
     timeline = newest.select(
         "row_seq",
-        F.lit(_BEFORE_ANY_CHANGE).alias("change_id"),
+        F.lit(BEFORE_ANY_CHANGE).alias("change_id"),
         F.col("valid_from").alias("committed_at"),
         F.when(F.col("is_current"), fields).alias("state"),
         F.col("version_no").alias("stored_version"),
@@ -102,6 +103,13 @@ def _is_stored() -> Column:
     return F.col("stored_version").isNotNull()
 
 
+def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The operational table as it stood at ``moment``. It takes a filter on the history, and no replay."""
+    has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(moment))
+    has_ended = F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.lit(moment))
+    return versions.where(has_begun & ~has_ended).select("row_seq", "version_no", *EVENT_FIELDS)
+
+
 def build_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of the operational table from its snapshot and change feed."""
     history = history_table(spark, Workspace(spark).name("row_history"))

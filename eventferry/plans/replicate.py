@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventferry.functions import record
 from eventferry.operators.messages import to_messages
-from eventferry.plans.csv_load import load_lines
+from eventferry.plans.csv_load import load_catalog_table
 from eventferry.schemas import EVENT, WAREHOUSE_EVENT, warehouse_schema
 from eventferry.sources.csv_files import read_lines
 from eventferry.sources.datasets import read_dataset
@@ -38,7 +38,7 @@ def replicate_lines(lines: DataFrame, source: Table, topic: Topic, warehouse: Si
     Loading again inserts again, so the warehouse gets the rows again. To finish a run that was
     interrupted after its load, call :func:`forward_inserts`.
     """
-    stopped_files = load_lines(lines, source)
+    stopped_files = load_catalog_table(lines, source)
     forward_inserts(source, topic, warehouse, checkpoint)
     return stopped_files
 

@@ -30,7 +30,10 @@ def snapshot_messages(rows: DataFrame, partitions: int) -> DataFrame:
 
 
 def publish_snapshot(rows: DataFrame, topic: Topic, partitions: int = SNAPSHOT_PARTITIONS) -> None:
-    """Publish the rows that were there before the relay started. A folder topic takes them only once."""
+    """Publish the rows that were there before the relay started.
+
+    A folder topic takes them once, at these offsets. Kafka keeps the partitions but assigns its own offsets.
+    """
     topic.publish(snapshot_messages(rows, partitions), load_id="snapshot")
 
 

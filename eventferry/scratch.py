@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventferry.session import is_local
 from eventferry.sources.folders import Folder, TemporaryFolder
 
 # By application id: the folder for scratch data of the whole application, and of the innermost scope.
@@ -41,7 +42,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
 

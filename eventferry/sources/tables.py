@@ -144,8 +144,14 @@ class Table:
         """
         if load_id is not None and self.has_load(load_id):
             return False
-        load = self.folder / (load_id or uuid.uuid4().hex)
-        return load.write_once(lambda incoming: _write(conform(rows, self.schema), incoming, folders_by))
+        generation = self.folder
+
+        def write(incoming: Folder) -> None:
+            _write(conform(rows, self.schema), incoming, folders_by)
+            if self.folder.name != generation.name:
+                raise RuntimeError(f"{self.name} was rewritten during an append; repeat the append")
+
+        return (generation / (load_id or uuid.uuid4().hex)).write_once(write)
 
     def seed(self, rows: DataFrame) -> Self:
         """Give a new table its first rows. A table that was loaded before stays as it is."""

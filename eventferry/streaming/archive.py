@@ -1,5 +1,7 @@
 """Keeping the raw messages by day, so that a load can be replayed after the broker has expired them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,8 +9,10 @@ from pyspark.sql.types import DateType
 
 from eventferry.functions.record import total
 from eventferry.functions.times import utc_date
-from eventferry.schemas import MESSAGE, columns, joined
+from eventferry.operators.messages import read_events
+from eventferry.schemas import MESSAGE, POSITION_FIELDS, POSITIONED_EVENT, columns, joined
 from eventferry.sources.datasets import dataset_topic
+from eventferry.sources.day_tables import DayTable, day_key
 from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
@@ -43,9 +47,30 @@ def archive_manifest(archived: DataFrame) -> DataFrame:
     )
 
 
+def reload_days(archived: DataFrame, table: DayTable, first: date = date.min, last: date = date.max) -> None:
+    """Parse the messages sent from ``first`` to ``last`` again, and replace those days in ``table``.
+
+    This is how days that a faulty loader wrote are put right. Other days are neither read nor written.
+    """
+    days = archived.where(F.col("msg_date").between(first.isoformat(), last.isoformat()))
+    events = read_events(days, keep=[*POSITION_FIELDS, "msg_date"])
+    table.ensure().replace_days(events.withColumn("day_key", day_key(F.col("msg_date"))))
+
+
 def archive_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic by day, and show the manifest of what was stored."""
+    return archive_manifest(_archived_topic(Workspace(spark), data_dir))
+
+
+def reload_days_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic, then build a table of events by day sent from the archive alone."""
     workspace = Workspace(spark)
+    table = DayTable(spark, workspace.name("events_by_day_sent"), POSITIONED_EVENT)
+    reload_days(_archived_topic(workspace, data_dir), table)
+    return table.read()
+
+
+def _archived_topic(workspace: Workspace, data_dir: str) -> DataFrame:
     folder = workspace.path("archive")
-    start_archive(dataset_topic(spark, data_dir).stream(), folder, workspace.run()).awaitTermination()
-    return archive_manifest(read_archive(spark, folder))
+    start_archive(dataset_topic(workspace.spark, data_dir).stream(), folder, workspace.run()).awaitTermination()
+    return read_archive(workspace.spark, folder)

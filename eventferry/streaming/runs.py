@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventferry.scratch import scratch_scope
+from eventferry.session import is_local, shuffle_partitions
 from eventferry.sources.folders import Folder
 
 # Used for a stream unless its session says otherwise: state on disk instead of the heap, uploaded
@@ -21,6 +23,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_starting = threading.Lock()
 
 BatchWriter = Callable[[DataFrame, str], bool | None]
 
@@ -73,11 +76,16 @@ class StreamRun:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need only be set that long."""
-    unset = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STREAM_DEFAULTS[key])
-    try:
-        yield
-    finally:
+    # Adaptive execution cannot resize a stateful shuffle, so its size follows the cores. A cluster
+    # may still be growing, and keeps at least Spark's default.
+    n_tasks = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else shuffle_partitions(spark))
+    defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(n_tasks)}
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

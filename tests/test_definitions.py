@@ -1,5 +1,7 @@
 """Every job that has a definition in SQL returns exactly that, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from eventferry.catalog import definition, jobs
@@ -8,7 +10,22 @@ from tests.support import assert_matches_sql
 DEFINED_JOBS = {name: job for name, job in jobs().items() if definition(job)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, running side by side: one small job leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name, tables):
+        job = DEFINED_JOBS[name]
+        assert_matches_sql(job(spark, folders[tables]), folders[tables], definition(job))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_returns_what_its_sql_says(spark, data_dir, name):
-    job = DEFINED_JOBS[name]
-    assert_matches_sql(job(spark, data_dir), data_dir, definition(job))
+def test_job_returns_what_its_sql_says(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -25,10 +25,10 @@ def database():
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
-def test_csv_load_recreates_a_database_table(spark, database, awkward_dir):
+def test_csv_load_recreates_a_database_table(spark, namespace, database, awkward_dir):
     table = JdbcTable(spark, database, "events", EVENT, connections=2)
     for _ in range(2):
-        load_lines(read_dataset(spark, awkward_dir, "export_lines"), table)
+        load_lines(read_dataset(spark, awkward_dir, "export_lines"), table, f"{namespace}.stopped_files")
     assert_same_rows(table.ensure().read(), query(awkward_dir, "FROM loaded_records"))
 
 

@@ -1,18 +1,21 @@
 """Multi-stage and maintenance jobs: what a rerun, a second instalment or an interruption does."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from eventferry.catalog import definition
+from eventferry.functions.times import utc_date
+from eventferry.operators.changes import apply_changes, deciding_changes
 from eventferry.plans import day_copy, history, maintenance, replicate
 from eventferry.plans.capture import CursorCapture, PolledFrame
-from eventferry.schemas import EVENT, WAREHOUSE_EVENT, columns
+from eventferry.schemas import EVENT, POSITIONED_EVENT, WAREHOUSE_EVENT, columns
 from eventferry.sources.datasets import read_dataset, read_datasets
+from eventferry.sources.day_tables import DayTable
 from eventferry.sources.topics import FolderTopic
-from eventferry.streaming import activity, dead_letters, ingest
+from eventferry.streaming import activity, archive, dead_letters, ingest
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -132,6 +135,24 @@ def test_history_built_in_overlapping_instalments(spark, workspace, awkward_dir)
     assert_matches_sql(table.read().drop("change_id"), awkward_dir, definition(history.build_row_history))
 
 
+def test_history_as_of_a_moment_equals_replaying_the_feed_up_to_it(spark, sample_dir):
+    snapshot, changes = read_datasets(spark, sample_dir, "source_events", "source_changes")
+    [(moment,)] = query(sample_dir, "SELECT quantile_disc(committed_at, 0.5) FROM source_changes")
+    replayed = apply_changes(snapshot, deciding_changes(changes.where(F.col("committed_at") <= F.lit(moment))))
+    versions = history.build_row_history(spark, sample_dir)
+    assert_same_rows(history.as_of(versions, moment).drop("version_no"), replayed)
+
+
+def test_reloading_one_archived_day_leaves_the_others(spark, workspace, awkward_dir):
+    archived = read_dataset(spark, awkward_dir, "topic_messages").withColumn("msg_date", utc_date("msg_time"))
+    table = DayTable(spark, workspace.name("by_day"), POSITIONED_EVENT)
+    archive.reload_days(archived, table)
+    before = table.day_folders()
+    archive.reload_days(archived, table, date(2024, 2, 25), date(2024, 2, 25))
+    assert [day for day, folder in table.day_folders().items() if folder != before[day]] == ["2024-02-25"]
+    assert table.read().count() == archived.count()
+
+
 def test_day_copy_moves_only_the_days_it_reports(spark, workspace, awkward_dir):
     snapshot, changes = read_datasets(spark, awkward_dir, "source_events", "source_changes")
     copy = day_copy.create_day_copy(workspace.name("by_day"), snapshot)

@@ -80,6 +80,19 @@ def test_rewrite_gives_way_to_a_concurrent_append(spark, table):
     assert_same_rows(table.read(), [*ROWS, (2, "b")])
 
 
+def test_append_gives_way_to_a_concurrent_rewrite(spark, table, monkeypatch):
+    def rewrite_meanwhile(rows, schema):
+        table.replace(table.read())
+        return rows
+
+    rows = spark.createDataFrame([(2, "b")], SCHEMA)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="repeat the append"):
+        patched.setattr("eventferry.sources.tables.conform", rewrite_meanwhile)
+        table.append(rows, "load-1")
+    assert table.append(rows, "load-1")
+    assert_same_rows(table.read(), [*ROWS, (2, "b")])
+
+
 def test_next_start_completes_a_rewrite_that_stopped_before_the_switch(spark, table):
     with pytest.raises(Stop), stopping_after_each_write():
         table.replace(table.read().distinct())
