@@ -25,12 +25,15 @@ def hourly_forecast(
     """Learn from ``history_days`` after ``start``; give ``forecast`` and ``actual`` for the days that follow.
 
     The forecast is the category's mean, times the shape of the day, times the weekday's level.
-    Both are pooled over categories. A weekday's level is a median, so one sale does not recur in
-    the forecast every week. After the first aggregate, all work is on one row per category and hour.
+    Both are pooled over categories. Extreme hours are capped and a weekday's level is a median, so
+    neither a replay nor a sale recurs in the forecast. After the first aggregate, all work is on
+    one row per category and hour.
     """
-    hours = _hourly_counts(events, start, history_days + horizon_days, categories).withColumns(
-        {"day": F.floor(F.col("hour") / 24), "seen": F.when(F.col("hour") < 24 * history_days, F.col("actual"))}
-    )
+    is_history = F.col("hour") < 24 * history_days
+    busy_hour = F.percentile(F.when(is_history, F.col("actual")), 0.99).over(Window.partitionBy("category"))
+    seen = F.when(is_history, F.least("actual", 2 * busy_hour + 1))
+    counts = _hourly_counts(events, start, history_days + horizon_days, categories)
+    hours = counts.withColumns({"day": F.floor(F.col("hour") / 24), "seen": seen})
     levels = hours.withColumns(
         {
             "category_mean": F.avg("seen").over(Window.partitionBy("category")),

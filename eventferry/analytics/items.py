@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventferry.analytics.journeys import VISIT_GAP
-from eventferry.functions.record import CLICK, PURCHASE, all_present, labelled
+from eventferry.functions.record import CLICK, PURCHASE, VISIT_GAP, all_present, labelled
 from eventferry.operators.graphs import connected_components, page_rank
 from eventferry.operators.joins import lookup
 from eventferry.operators.pairs import shared_buyer_pairs

@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventferry.functions.record import CLICK, DESCRIPTION, PURCHASE, REVIEW, all_present, labelled
-from eventferry.functions.times import MINUTE, SECOND
+from eventferry.functions.record import CLICK, DESCRIPTION, PURCHASE, REVIEW, VISIT_GAP, all_present, labelled
+from eventferry.functions.times import SECOND
 from eventferry.operators.joins import lookup
 from eventferry.operators.timeline import consecutive_steps, count_earlier
 from eventferry.scratch import materialize
 from eventferry.sources.datasets import read_dataset
 
-VISIT_GAP = 30 * MINUTE
 _JOURNEY = ["name", "item_id", "category"]
 
 

@@ -51,7 +51,8 @@ def recommend(events: DataFrame, cut_off: datetime, top: int = 10) -> DataFrame:
 
 def _popularity(met: DataFrame) -> DataFrame:
     """Each ``candidate`` item's share of ``attention``, and its ``place`` by that share, from 0."""
-    items = met.groupBy(F.col("item_id").alias("candidate")).agg((F.count("*") / max(met.count(), 1)).alias("attention"))
+    attention = (F.count("*") / max(met.count(), 1)).alias("attention")
+    items = met.groupBy(F.col("item_id").alias("candidate")).agg(attention)
     ordered = items.orderBy(F.desc("attention"), "candidate").withColumn("serial", F.monotonically_increasing_id())
     placed = with_running(materialize(ordered), [], F.col("serial"), {"place": sum_before(F.lit(1))})
     return materialize(placed.fillna({"place": 0}).drop("serial"))

@@ -46,7 +46,7 @@ def _centres(points: DataFrame, k: int) -> list[list[float]]:
     if len(first_points) <= k:
         return first_points
     training = points.select(array_to_vector("point").alias("features"), "weight")
-    fits = [KMeans(k=k, seed=seed, weightCol="weight", maxIter=30).fit(training) for seed in _SEEDS]
+    fits = [KMeans(k=k, seed=seed, weightCol="weight", tol=0.01).fit(training) for seed in _SEEDS]
     return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
 
 

@@ -1,5 +1,6 @@
 WITH delays AS (
-    SELECT max(epoch_us(event_time)) OVER (PARTITION BY partition_id ORDER BY msg_offset) - epoch_us(event_time) AS micros
+    SELECT max(epoch_us(event_time)) OVER (PARTITION BY partition_id ORDER BY msg_offset)
+        - epoch_us(event_time) AS micros
     FROM topic_events WHERE event_time IS NOT NULL
 )
 SELECT *, n_late / nullif(n_events, 0) AS late_share

@@ -63,7 +63,8 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between neighbouring messages of a partition."""
     previous = {"previous": max_before(F.struct("msg_offset", "msg_time"))}
-    linked = with_running(messages.select(*POSITION_FIELDS, "msg_time"), ["partition_id"], F.col("msg_offset"), previous)
+    positions = messages.select(*POSITION_FIELDS, "msg_time")
+    linked = with_running(positions, ["partition_id"], F.col("msg_offset"), previous)
     first_missing = F.col("previous.msg_offset") + 1
     return linked.where(first_missing < F.col("msg_offset")).select(
         "partition_id",

@@ -1,10 +1,9 @@
-"""Run the stages of the chain, table maintenance and reports from the command line."""
+"""What each command does with its parsed options. A command's docstring is its help text."""
 
-import argparse
-import inspect
 import sys
-from collections.abc import Callable, Sequence
+from argparse import Namespace as Args
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,18 +11,49 @@ from pyspark.sql.streaming import StreamingQuery
 from eventferry.catalog import jobs
 from eventferry.operators.offsets import group_offsets
 from eventferry.plans import csv_export, csv_load, live, maintenance, replicate, topic_tools
-from eventferry.schemas import CHANGE, COMMIT, EVENT, WAREHOUSE_EVENT
-from eventferry.session import build_session
+from eventferry.schemas import CHANGE, COMMIT, EVENT, SOURCE_ROW, WAREHOUSE_EVENT
 from eventferry.sources.csv_files import read_lines, stream_lines
 from eventferry.sources.tables import Table
 from eventferry.sources.topics import FolderTopic, KafkaTopic, Topic, stream_parquet
-from eventferry.streaming import csv_watch, dead_letters, ingest, ledger, redeliveries, relay
+from eventferry.streaming import (
+    activity,
+    archive,
+    csv_watch,
+    dead_letters,
+    health,
+    ingest,
+    ledger,
+    purchases,
+    redeliveries,
+    relay,
+    replica,
+    routing,
+    shoppers,
+)
 from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import discard_workspaces
 
-Args = argparse.Namespace
 FILES_STOPPED = 3
-_ROWS_SHOWN = 20
+ROWS_SHOWN = 20
+
+# The tables that can be kept current, each with how to open it and how to start its job.
+TOPIC_VIEWS = {
+    "latest-events": (redeliveries.events_by_id, redeliveries.start_upsert),
+    "hourly-activity": (activity.hourly_activity_table, activity.start_hourly_activity),
+    "closed-windows": (partial(Table, schema=activity.CLOSED_WINDOW), activity.start_closed_windows),
+    "trending": (activity.trending_table, activity.start_trending),
+    "profiles": (shoppers.profiles_table, shoppers.start_profiles),
+    "sessions": (shoppers.sessions_table, shoppers.start_sessions),
+    "bursts": (shoppers.bursts_table, shoppers.start_burst_alerts),
+    "attribution": (purchases.attribution_table, purchases.start_attribution),
+    "reminders": (purchases.reminders_table, purchases.start_reminders),
+    "silences": (partial(Table, schema=health.SILENCE), health.start_silence_alerts),
+    "hot-values": (partial(Table, schema=health.HOT_VALUE), health.start_hot_value_watch),
+}
+FEED_VIEWS = {
+    "replica": (replica.replica_table, replica.start_replica),
+    "totals": (replica.totals_table, replica.start_totals),
+}
 
 
 def seed_command(spark: SparkSession, args: Args) -> None:
@@ -52,7 +82,7 @@ def load_command(spark: SparkSession, args: Args) -> int | None:
 def watch_command(spark: SparkSession, args: Args) -> None:
     """Append CSV files to the operational table as they arrive, each once."""
     table, manifest = Table(spark, args.table, EVENT), csv_watch.manifest_table(spark, args.manifest)
-    _follow(csv_watch.start_csv_watch(stream_lines(spark, args.input), table, manifest, _run(args)))
+    _await(csv_watch.start_csv_watch(stream_lines(spark, args.input), table, manifest, _run(args)))
 
 
 def relay_command(spark: SparkSession, args: Args) -> None:
@@ -60,10 +90,10 @@ def relay_command(spark: SparkSession, args: Args) -> None:
     topic = _topic(spark, args.topic)
     if args.changes:
         changes = stream_parquet(spark, args.changes, CHANGE)
-        _follow(relay.start_change_relay(changes, topic, _run(args), args.key))
+        _await(relay.start_change_relay(changes, topic, _run(args), args.key))
     else:
         inserts = Table(spark, args.source, EVENT).open().stream()
-        _follow(relay.start_relay(inserts, topic, _run(args), key=args.key))
+        _await(relay.start_relay(inserts, topic, _run(args), key=args.key))
 
 
 def ingest_command(spark: SparkSession, args: Args) -> None:
@@ -72,13 +102,16 @@ def ingest_command(spark: SparkSession, args: Args) -> None:
     messages = topic.stream() if args.start == "earliest" else ingest.subscribe_at_end(spark, topic, run)
     if args.dead_letters:
         rejected = Table(spark, args.dead_letters, dead_letters.DEAD_LETTER)
-        _follow(dead_letters.start_validating_ingest(messages, table, rejected, run))
+        _await(dead_letters.start_validating_ingest(messages, table, rejected, run))
     elif args.ledger:
-        _follow(ledger.start_ledgered_ingest(messages, table, Table(spark, args.ledger, ledger.LEDGER), run))
+        _await(ledger.start_ledgered_ingest(messages, table, Table(spark, args.ledger, ledger.LEDGER), run))
+    elif args.route:
+        tables = {name: Table(spark, f"{args.table}_{name}", WAREHOUSE_EVENT) for name in routing.DESTINATIONS}
+        _await(routing.start_routing(messages, tables, run))
     elif args.deduplicate:
-        _follow(redeliveries.start_deduplicating_ingest(messages, table, run))
+        _await(redeliveries.start_deduplicating_ingest(messages, table, run))
     else:
-        _follow(ingest.start_ingest(messages, table, run))
+        _await(ingest.start_ingest(messages, table, run))
 
 
 def recover_command(spark: SparkSession, args: Args) -> None:
@@ -86,7 +119,25 @@ def recover_command(spark: SparkSession, args: Args) -> None:
     rejected = Table(spark, args.dead_letters, dead_letters.DEAD_LETTER).open().stream()
     unrecoverable = Table(spark, args.unrecoverable, dead_letters.DEAD_LETTER)
     table = Table(spark, args.table, WAREHOUSE_EVENT)
-    _follow(dead_letters.start_recovery(rejected, table, unrecoverable, _run(args)))
+    _await(dead_letters.start_recovery(rejected, table, unrecoverable, _run(args)))
+
+
+def archive_command(spark: SparkSession, args: Args) -> None:
+    """Store the topic's raw messages by day."""
+    _await(archive.start_archive(_topic(spark, args.topic).stream(), args.output, _run(args)))
+
+
+def track_command(spark: SparkSession, args: Args) -> None:
+    """Keep a table, such as sessions or alerts, current with the topic."""
+    open_table, start = TOPIC_VIEWS[args.view]
+    _await(start(_topic(spark, args.topic).stream(), open_table(spark, args.table), _run(args)))
+
+
+def follow_command(spark: SparkSession, args: Args) -> None:
+    """Keep a replica, or daily totals, current with the operational table's change feed."""
+    open_table, start = FEED_VIEWS[args.view]
+    snapshot = spark.read.schema(SOURCE_ROW).parquet(args.snapshot)
+    _await(start(snapshot, stream_parquet(spark, args.changes, CHANGE), open_table(spark, args.table), _run(args)))
 
 
 def replicate_command(spark: SparkSession, args: Args) -> int | None:
@@ -110,7 +161,7 @@ def replay_command(spark: SparkSession, args: Args) -> None:
 def live_command(spark: SparkSession, args: Args) -> None:
     """Run relay and ingest against configured endpoints until interrupted."""
     with live.replicating(spark, live.read_config(args.config)) as queries:
-        _follow(*queries)
+        _await(*queries)
 
 
 def backfill_command(spark: SparkSession, args: Args) -> None:
@@ -151,7 +202,7 @@ def _topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, servers, name)
 
 
-def _follow(*queries: StreamingQuery) -> None:
+def _await(*queries: StreamingQuery) -> None:
     """Wait until one of the queries ends or fails, or for an interrupt; then stop them all."""
     try:
         with suppress(KeyboardInterrupt):
@@ -174,92 +225,4 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(_ROWS_SHOWN, truncate=False)
-
-
-_HELP = {
-    "input": "folder of CSV files",
-    "output": "folder to write to",
-    "table": "the table, as namespace.name",
-    "source": "the operational table, as namespace.name",
-    "manifest": "table that describes every file seen",
-    "dead-letters": "table of rejected messages",
-    "unrecoverable": "table for the messages that cannot be repaired",
-    "topic": "a folder, or kafka://SERVERS/NAME",
-    "checkpoint": "folder in which the job keeps its position",
-    "config": "TOML file naming the endpoints",
-    "data": "folder of <table>.parquet files",
-}
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="eventferry", description=__doc__)
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
-
-    def command(handler: Callable, *required: str, streams: bool = False) -> argparse.ArgumentParser:
-        name = handler.__name__.removesuffix("_command")
-        sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        sub.set_defaults(handler=handler)
-        for option in (*required, *(["checkpoint"] if streams else [])):
-            sub.add_argument(f"--{option}", required=True, help=_HELP[option])
-        if streams:
-            sub.add_argument("--every", help="keep running at this pace, such as '10 seconds'")
-        return sub
-
-    seed = command(seed_command, "output")
-    seed.add_argument("--rows", type=int, default=10_000, help="number of events (default: %(default)s)")
-    seed.add_argument("--seed", type=int, default=42, help="equal seeds give equal events (default: %(default)s)")
-    command(export_command, "table", "output")
-
-    manner = command(load_command, "input", "table").add_mutually_exclusive_group()
-    manner.add_argument("--quarantine", metavar="TABLE", help="set bad records aside instead of stopping the file")
-    manner.add_argument("--multiline", action="store_true", help="trust the files; allow line breaks in fields")
-    command(watch_command, "input", "table", "manifest", streams=True)
-
-    relaying = command(relay_command, "topic", streams=True)
-    relaying.add_argument("--key", choices=EVENT.names, help="field to key messages by (default: a constant)")
-    origin = relaying.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--source", help=_HELP["source"])
-    origin.add_argument("--changes", help="folder of the change feed")
-
-    ingesting = command(ingest_command, "topic", "table", streams=True)
-    ingesting.add_argument(
-        "--start", choices=["latest", "earliest"], default="latest", help="for a first start (default: %(default)s)"
-    )
-    variant = ingesting.add_mutually_exclusive_group()
-    variant.add_argument("--dead-letters", metavar="TABLE", help="set invalid messages aside")
-    variant.add_argument("--ledger", metavar="TABLE", help="record each batch's offsets")
-    variant.add_argument("--deduplicate", action="store_true", help="land a redelivered event once")
-    command(recover_command, "dead-letters", "table", "unrecoverable", streams=True)
-
-    command(replicate_command, "source", "topic", "table", "checkpoint").add_argument("--input", help=_HELP["input"])
-    replaying = command(replay_command, "topic")
-    replaying.add_argument("--commits", help="Parquet log of committed offsets")
-    replaying.add_argument("--group", default=topic_tools.DEBUG_GROUP, help="consumer group (default: %(default)s)")
-    command(live_command, "config")
-
-    command(backfill_command, "table", "source", "topic")
-    command(repair_command, "table", "source")
-    command(compact_command, "table")
-
-    running = command(run_command, "data")
-    running.add_argument("job", choices=sorted(jobs()), metavar="JOB", help="a name from the jobs command")
-    for sub in (replaying, running):
-        sub.add_argument("--output", help=f"write all rows here as Parquet instead of showing {_ROWS_SHOWN}")
-    commands.add_parser("jobs", help="List the jobs that run over a data folder.")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status, which is 3 if a bad record stopped a CSV file."""
-    parser = build_parser()
-    args = parser.parse_args(argv)
-    if any("=" not in setting for setting in args.conf):
-        parser.error("--conf takes KEY=VALUE")
-    if args.name == "jobs":
-        for name, job in sorted(jobs().items()):
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return 0
-    spark = spark or build_session(dict(setting.split("=", 1) for setting in args.conf))
-    return args.handler(spark, args) or 0
+        result.show(ROWS_SHOWN, truncate=False)

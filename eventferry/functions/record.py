@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventferry.functions.times import MINUTE
 from eventferry.schemas import EVENT_FIELDS
 
 # The labels and categories as the shop writes them. "Eletronic" is the stored spelling.
@@ -19,6 +20,9 @@ SOURCE_CLICK, SOURCE_DESCRIPTION, SOURCE_PURCHASE, SOURCE_REVIEW = SOURCE_LABELS
 LABELS = tuple(label.replace("_", " ") for label in SOURCE_LABELS)
 CLICK, DESCRIPTION, PURCHASE, REVIEW = LABELS
 
+# A shopper's visit ends when they are idle for longer than this.
+VISIT_GAP = 30 * MINUTE
+
 
 def normalize_label(label: Column) -> Column:
     """Turn every underscore into a space; case and everything else stay."""

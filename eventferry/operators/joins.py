@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventferry.jvm import is_small_enough_to_broadcast
 from eventferry.session import shuffle_partitions
 
 _HOT_KEYS = 100
@@ -29,7 +30,7 @@ def lookup(
 
     ``keys_like`` stands in for ``rows`` in the sketch when it has the same keys and is cheaper to read.
     """
-    if _is_broadcast(answers):
+    if is_small_enough_to_broadcast(answers):
         return _join(rows, answers, keys, how, nulls_match)
     n_salts = shuffle_partitions(rows.sparkSession)
     is_hot = _is_among_commonest(rows if keys_like is None else keys_like, keys, n_salts)
@@ -67,9 +68,3 @@ def _is_among_commonest(rows: DataFrame, keys: Sequence[str], n_groups: int) ->
     leaders = placed.groupBy("group").agg(sketched.alias("leaders")).select(F.inline("leaders"))
     totals = leaders.groupBy("item").agg(F.sum("count").alias("n")).where(F.col("n") > 1)
     return fingerprint.isin([row.item for row in totals.orderBy(F.desc("n")).take(_HOT_KEYS)])
-
-
-def _is_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner will broadcast ``rows`` of its own accord; PySpark does not expose either number."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -11,7 +11,6 @@ from eventferry.operators.csv_records import (
     lines_before,
 )
 from eventferry.schemas import EVENT, EVENT_FIELDS, EXPORT_LINE, joined
-from eventferry.scratch import materialize
 from eventferry.sources.connectors import JdbcTable
 from eventferry.sources.csv_files import read_csv, read_lines
 from eventferry.sources.datasets import read_dataset

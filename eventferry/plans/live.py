@@ -103,7 +103,7 @@ def start_configured_relay(spark: SparkSession, section: Config, topic: Topic, r
 def replicating(spark: SparkSession, config: Config) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
     """Start relay and ingest, yield them in that order, and stop both on the way out."""
     run = StreamRun(config["run"]["checkpoint"], config["run"].get("every", "5 seconds"))
-    topic, ingest_run = open_topic(spark, config["topic"]), run.stage("ingest")
+    topic, ingest_run = open_topic(spark, config["topic"]).ensure(), run.stage("ingest")
     start = config["topic"].get("start", "latest")
     if start not in ("earliest", "latest"):
         raise ValueError("a topic's start is 'earliest' or 'latest'")

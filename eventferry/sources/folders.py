@@ -14,8 +14,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventferry.jvm import hadoop_path
+
 _GENERATION = "generation-"
-_VISIBLE = "[^_.]*"
+VISIBLE = "[^_.]*"
 
 
 class Folder:
@@ -42,9 +44,9 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries that are not hidden."""
-        return [status.getPath().getName() for status in self._glob(_VISIBLE)]
+        return [status.getPath().getName() for status in self._glob(VISIBLE)]
 
-    def count(self, pattern: str = _VISIBLE) -> int:
+    def count(self, pattern: str = VISIBLE) -> int:
         """The number of entries that match a glob, without fetching them one by one."""
         return len(self._glob(pattern))
 
@@ -108,9 +110,7 @@ class Folder:
         return file_system.globStatus(path) or ()
 
     def _resolve(self) -> tuple[Any, Any]:
-        """Hadoop's file system and path objects; PySpark has no file API of its own."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return hadoop_path(self.spark, self.path)
 
 
 class TemporaryFolder(Folder):

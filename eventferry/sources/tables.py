@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventferry.jvm import forget_file_listing
 from eventferry.schemas import as_schema, joined
-from eventferry.sources.folders import Folder
+from eventferry.sources.folders import VISIBLE, Folder
 
 SEED_LOAD = "seed"
 REWRITE_LOAD = "rewrite"
@@ -52,7 +53,7 @@ def table_root(spark: SparkSession, name: str) -> Folder:
 
 def checked_name(name: str) -> str:
     """Refuse names that could not stand in SQL text or in a path as they are."""
-    if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
+    if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
         raise ValueError(f"{name!r} is not a plain table or namespace name")
     return name
 
@@ -144,20 +145,12 @@ class Table:
         """
         if load_id is not None and self.has_load(load_id):
             return False
-        generation = self.folder
-
-        def write(incoming: Folder) -> None:
-            _write(conform(rows, self.schema), incoming, folders_by)
-            if self.folder.name != generation.name:
-                raise RuntimeError(f"{self.name} was rewritten during an append; repeat the append")
-
-        return (generation / (load_id or uuid.uuid4().hex)).write_once(write)
+        return self._add_load(rows, load_id or uuid.uuid4().hex, folders_by)
 
     def seed(self, rows: DataFrame) -> Self:
         """Give a new table its first rows. A table that was loaded before stays as it is."""
-        folder = self.ensure().folder
-        if not folder.count():
-            (folder / SEED_LOAD).write_once(lambda incoming: _write(conform(rows, self.schema), incoming))
+        if not self.ensure().folder.count():
+            self._add_load(rows, SEED_LOAD)
         return self
 
     def replace(
@@ -211,6 +204,18 @@ class Table:
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(self.folder.path)
 
+    def _add_load(self, rows: DataFrame, load_id: str, folders_by: Column | None = None) -> bool:
+        generation = self.folder
+
+        def write(incoming: Folder) -> None:
+            _write(conform(rows, self.schema), incoming, folders_by)
+            if self.folder.name != generation.name:
+                raise RuntimeError(f"{self.name} was rewritten during an append; repeat the append")
+
+        was_added = (generation / load_id).write_once(write)
+        forget_file_listing(self.spark, self.name)
+        return was_added
+
     def _scan(self, schema: StructType, *folders: Folder) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
@@ -219,7 +224,7 @@ class Table:
 
     def _register(self, generation: Folder) -> None:
         schema = self.schema
-        if generation.count("*/*.parquet") or generation.count("*/*/*.parquet"):
+        if generation.count(f"{VISIBLE}/{VISIBLE}"):
             # Without a metastore the catalog forgets tables; the files remember added columns.
             reader = self.spark.read.options(recursiveFileLookup="true", mergeSchema="true")
             stored = StructType([f for f in reader.parquet(generation.path).schema if f.name[0] != "_"])

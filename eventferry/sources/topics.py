@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
-from typing import Protocol
+from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from eventferry.operators.offsets import end_offsets, from_offsets
@@ -26,6 +27,9 @@ _KAFKA_EARLIEST = -2
 
 
 class Topic(Protocol):
+    def ensure(self) -> Self:
+        """Make the topic readable before anything is published to it."""
+
     def read(self) -> DataFrame:
         """Everything the topic holds now."""
 
@@ -43,6 +47,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stream the Parquet files under ``path``, which may also be a single file."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"there is nothing to stream at {path}")
     parent, separator, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **(options or {}))
     # A file stream refuses the plain path of one file, but takes a glob that matches only it.
@@ -60,6 +66,11 @@ class FolderTopic:
         self.folder = Folder(spark, path)
         self.options = dict(options or {})
 
+    def ensure(self) -> Self:
+        if not self.folder.exists():
+            self.folder.create()
+        return self
+
     def read(self, schema: StructType = MESSAGE) -> DataFrame:
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.folder.path)
 
@@ -68,9 +79,7 @@ class FolderTopic:
         return messages if start is None else from_offsets(messages, start)
 
     def stream_new(self, position_store: Folder) -> DataFrame:
-        if not self.folder.exists():
-            self.folder.create()
-        return self.stream(position_store.store_once(lambda: end_offsets(self.read())))
+        return self.ensure().stream(position_store.store_once(lambda: end_offsets(self.read())))
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Store the messages with any further columns they carry.
@@ -114,6 +123,10 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
         self.source_format = source_format
 
+    def ensure(self) -> Self:
+        """Creating topics is left to the broker and its administrators."""
+        return self
+
     def read(self) -> DataFrame:
         return self._load(self.spark.read, "earliest")
 
@@ -139,7 +152,7 @@ class KafkaTopic:
         given = dict(known.select("partition_id", "next_offset").collect())
         return json.dumps({self.name: {p: given.get(p, _KAFKA_EARLIEST) for p in range(self.partitions)}})
 
-    def _load(self, reader, starting_offsets: str) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, starting_offsets: str) -> DataFrame:
         # Without minPartitions one task would read each partition, however crowded it is.
         options = {"minPartitions": str(self.spark.sparkContext.defaultParallelism), **self.options}
         options |= {"subscribe": self.name, "startingOffsets": starting_offsets}

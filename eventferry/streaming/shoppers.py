@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventferry.functions.record import activity_totals, all_present, has_event_id, summed_activity
+from eventferry.functions.record import VISIT_GAP, activity_totals, all_present, has_event_id, summed_activity
 from eventferry.functions.times import MINUTE, slot_start
 from eventferry.operators.joins import matching
 from eventferry.operators.messages import read_events
@@ -55,7 +55,7 @@ def sessions_table(spark: SparkSession, name: str) -> KeyedTable:
     return KeyedTable(spark, name, schema, keys=["name", "session_start"], cluster_by="session_start")
 
 
-def start_sessions(messages: DataFrame, table: KeyedTable, run: StreamRun, max_gap: int = 30 * MINUTE) -> StreamingQuery:
+def start_sessions(messages: DataFrame, table: KeyedTable, run: StreamRun, max_gap: int = VISIT_GAP) -> StreamingQuery:
     """Keep each shopper's sessions, which end after more than ``max_gap`` without an event.
 
     Spark's ``session_window`` needs a watermark and sorts a whole name in one task. Here the table

@@ -44,6 +44,7 @@ LABELS = ["Click_item", "Click_item_description", "Purchase_item", "Review_item"
 CATEGORIES = ["Food", "Game"] * 4 + ["Clothes", "Eletronic", "Home_garden", "", None]
 ITEMS = [letter * 40 for letter in "aaaabbcdef"] + ["", "😀", "ｚ", None]
 QUANTITIES = [0, 0, 0, 1, 2, 5, 6, -2, None, 2**31 - 1, -(2**31)]
+ODD_PRICES = [None, 0.1, -0.0, 5e-324, 1.7976931348623157e308, float("nan"), float("inf"), float("-inf")]
 DAYS = [datetime(2024, *day) for day in ((1, 7), (1, 8), (1, 28), (1, 29), (2, 11), (2, 12), (3, 9), (3, 10))]
 ODD_TIMES = [None, None, datetime(1970, 1, 1, 0, 0, 5), datetime(1969, 12, 31, 23, 59, 59, 999_500)]
 
@@ -73,7 +74,8 @@ ODD_PAYLOADS = [
     b'{"event_id":"time as number","event_time":2024}', b'{"event_id":"extra","channel":"app","":0,"deep":{"a":[{}]}}',
     b'{"event_id":"latin","name":"Ren\xe9e \xc3\xa9"}', b'{"event_id":"surrogate","name":"\xed\xa0\x80\xf0\x9f"}',
     b'[{"event_id":"in array","item_quantity":"4"}]', b'[{"event_id":"a"},{"event_id":"b"}]',
-    b'[[{"event_id":"too deep"}]]', b'["{\\"event_id\\":\\"twice wrapped\\"}"]', b'[{"NAME":"Ren\xe9e","EVENT_ID":"all"}]',
+    b'[[{"event_id":"too deep"}]]', b'["{\\"event_id\\":\\"twice wrapped\\"}"]',
+    b'[{"NAME":"Ren\xe9e","EVENT_ID":"all"}]',
     b'"{\\"event_id\\":\\"in string\\"}"', b'"{\\"event_id\\":\\"in string\\"} more"', b'"[{\\"event_id\\":\\"x\\"}]"',
     *(b'{"event_id":"q","name":"kept","item_quantity":%s}' % text.encode() for text in ODD_QUANTITY_JSON),
     *(json.dumps({"event_id": "t", "event_time": text}).encode() for text in ODD_TIME_TEXTS),
@@ -146,9 +148,7 @@ def write_awkward_tables(folder, seed=7):
         ],
         "orders": [
             dict(zip(ARROW_SCHEMAS["orders"].names, (2**63 - 1 - n, -(2**63) + n, text, price, _time(rng), "A_b")))
-            for n, (text, price) in enumerate(
-                zip(ODD_TEXTS, [None, 0.1, -0.0, 5e-324, 1.7976931348623157e308, *map(float, ("nan", "inf", "-inf"))] * 3)
-            )
+            for n, (text, price) in enumerate(zip(ODD_TEXTS, ODD_PRICES * 3))
         ],
     }
     for rows in tables.values():

@@ -40,7 +40,8 @@ def event_of_object(members):
     quantity = members.get("item_quantity")
     if type(quantity) is not int or not -(2**31) <= quantity < 2**31:
         quantity = None
-    return event_id, name, label and label.replace("_", " "), category, item_id, quantity, instant(members.get("event_time"))
+    time = instant(members.get("event_time"))
+    return event_id, name, label and label.replace("_", " "), category, item_id, quantity, time
 
 
 def compact_json(value):
@@ -56,9 +57,10 @@ def valid_event(members):
     """The event of a parsed message, or None if validation rejects it."""
     if not isinstance(members, dict):
         return None
-    event = event_of_object(members)
-    unreadable = [members.get(key) is not None and event[i] is None for i, key in ((5, "item_quantity"), (6, "event_time"))]
-    return event if event[0] and not any(unreadable) else None
+    event = event_id, *_, quantity, time = event_of_object(members)
+    read = {"item_quantity": quantity, "event_time": time}
+    is_unreadable = any(members.get(key) is not None and value is None for key, value in read.items())
+    return event if event_id and not is_unreadable else None
 
 
 def utf8(value):

@@ -2,13 +2,15 @@
 
 import pytest
 
-from eventferry.cli import FILES_STOPPED, main
+from eventferry.catalog import definition, jobs
+from eventferry.cli import main
+from eventferry.cli.commands import FILES_STOPPED
 from eventferry.operators.messages import to_warehouse_form
 from eventferry.schemas import WAREHOUSE_EVENT
 from eventferry.sources.generator import generate_events
 from eventferry.sources.tables import Table
 from tests.awkward_data import GOOD_LINE, HEADER
-from tests.support import assert_same_rows, query
+from tests.support import assert_matches_sql, assert_same_rows, query
 
 
 @pytest.fixture
@@ -69,6 +71,22 @@ def test_dead_letters_are_set_aside_and_recovered(cli, awkward_dir):
     assert cli.events().count() > accepted
 
 
+@pytest.mark.parametrize(
+    ("command", "job"),
+    [
+        ("track sessions --topic {0}/topic_messages.parquet", "stream_shopper_sessions"),
+        ("track silences --topic {0}/topic_messages.parquet", "stream_silent_partitions"),
+        (
+            "follow totals --snapshot {0}/source_events.parquet --changes {0}/source_changes.parquet",
+            "maintain_totals_from_changes",
+        ),
+    ],
+)
+def test_live_tables_can_be_read_with_plain_sql(spark, cli, namespace, awkward_dir, command, job):
+    assert cli(f"{command.format(awkward_dir)} --table shop.live --checkpoint ~/position") == 0
+    assert_matches_sql(spark.sql(f"SELECT * FROM {namespace}.live"), awkward_dir, definition(jobs()[job]))
+
+
 def test_jobs_are_listed_and_run_by_name(spark, cli, sample_dir, tmp_path, capsys):
     cli("jobs")
     assert "report_table_shapes: The size and the newest time" in capsys.readouterr().out

@@ -90,7 +90,7 @@ def test_folder_load_is_a_full_refresh_that_names_each_stopped_file(spark, names
     by_name = {Path(path).name: rest for path, *rest in tuples(stopped)}
     assert by_name["export-02.csv"] == [4, "time", "x,Cy,1"]
     assert by_name["export-05.csv"][:2] == [2, "header"]
-    assert [(len(by_name),)] == query(awkward_dir, "SELECT count(DISTINCT file_id) FROM export_records WHERE reason > ''")
+    assert len(by_name) == len(query(awkward_dir, "SELECT DISTINCT file_id FROM export_records WHERE reason NOT NULL"))
 
 
 def test_rerun_with_quarantine_replaces_both_tables(spark, namespace, exports, awkward_dir):
@@ -106,12 +106,14 @@ def test_watch_loads_each_file_once_and_knows_a_copy_across_restarts(spark, work
     table, manifest = workspace.table("source", EVENT).ensure(), manifest_table(spark, workspace.name("files")).ensure()
     original = [HEADER, GOOD_LINE, "bad", GOOD_LINE]
     waves = [{"m": original, "n": original}, {"a": original, "z": [HEADER, "bad", GOOD_LINE, GOOD_LINE]}, {}]
+
+    def watch():
+        start_csv_watch(stream_lines(spark, str(tmp_path)), table, manifest, workspace.run()).awaitTermination()
+
     for wave in waves:
         for name, lines in wave.items():
             (tmp_path / name).write_text("\n".join(lines))
-        finish_despite_stops(
-            lambda: start_csv_watch(stream_lines(spark, str(tmp_path)), table, manifest, workspace.run()).awaitTermination()
-        )
+        finish_despite_stops(watch)
     described = [(os.path.basename(row[0]), row[1] and row[1][-1], *row[2:5]) for row in tuples(manifest.read())]
     assert sorted(described) == [("a", "m", 3, 1, 0), ("m", None, 3, 1, 2), ("n", "m", 3, 1, 0), ("z", None, 3, 1, 2)]
     assert table.read().count() == 4

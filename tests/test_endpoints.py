@@ -55,7 +55,8 @@ def test_live_run_from_a_database_to_a_connector_skips_the_topics_backlog(spark,
     )
     config = live.read_config(str(tmp_path / "live.toml"))
     drop_file(tmp_path / "topic", "topic_messages", [message(5, {"event_id": "backlog"})])
-    source, warehouse = JdbcTable(spark, database, "events", SOURCE_ROW), live.open_warehouse(spark, config["warehouse"])
+    source = JdbcTable(spark, database, "events", SOURCE_ROW)
+    warehouse = live.open_warehouse(spark, config["warehouse"])
     source.append(frame(spark, "source_events", [{"row_seq": 1, "event_id": "before the start"}]))
 
     with live.replicating(spark, config) as queries:

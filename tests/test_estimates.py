@@ -173,8 +173,12 @@ def test_generated_events_follow_the_record_and_are_uniform(spark):
     assert all(re.fullmatch("[A-Z][a-z]+ [A-Z][a-z]+", name) for name in names)
     assert times[0] == datetime(2024, 1, 1) and list(times) == sorted(times)
     assert all((quantity > 0) == (label == "Purchase_item") for label, quantity in zip(labels, quantities))
-    for counts, kinds, share in ((Counter(zip(labels, categories)), 16, 1 / 16), (Counter(filter(None, quantities)), 5, 1 / 20)):
-        assert list(counts.values()) == pytest.approx([n * share] * kinds, abs=5 * math.sqrt(n * share * (1 - share)))
+
+    def about(share):
+        return pytest.approx(n * share, abs=5 * math.sqrt(n * share * (1 - share)))
+
+    assert list(Counter(zip(labels, categories)).values()) == [about(1 / 16)] * 16
+    assert list(Counter(filter(None, quantities)).values()) == [about(1 / 20)] * 5
 
 
 def test_same_seed_gives_the_same_events_however_they_are_split(spark, tmp_path):

@@ -36,7 +36,8 @@ def parsed(spark, values):
 
 
 def test_message_is_a_compact_object_under_the_constant_key(spark):
-    row = {"event_id": "e/1", "name": 'Zoë "Z"\t\\', "item_quantity": 3, "event_time": datetime(2024, 1, 2, 3, 4, 50, 120000)}
+    time = datetime(2024, 1, 2, 3, 4, 50, 120000)
+    row = {"event_id": "e/1", "name": 'Zoë "Z"\t\\', "item_quantity": 3, "event_time": time}
     expected = (
         '{"event_id":"e/1","name":"Zoë \\"Z\\"\\t\\\\","event_name":null,"category":null,"item_id":null,'
         '"item_quantity":3,"event_time":"2024-01-02T03:04:50.12"}'

@@ -27,7 +27,8 @@ def test_every_later_click_is_scored_beside_its_outcome(spark, data_dir):
 
 
 def test_purchase_probability_ranks_buyers_first(spark, sample_dir):
-    *_, purchased, probability = map(pd.Series, zip(*tuples(propensity.predict_purchase_after_click(spark, sample_dir))))
+    scored = tuples(propensity.predict_purchase_after_click(spark, sample_dir))
+    *_, purchased, probability = map(pd.Series, zip(*scored))
     positives, negatives = purchased.sum(), (~purchased).sum()
     area = (probability.rank()[purchased].sum() - positives * (positives + 1) / 2) / (positives * negatives)
     assert area >= 0.7
@@ -37,7 +38,8 @@ def test_purchase_probability_ranks_buyers_first(spark, sample_dir):
 def test_purchase_probability_knows_nothing_of_later_purchases(spark, awkward_dir):
     events = read_dataset(spark, awkward_dir, "warehouse_events")
     blind = events.where((F.col("event_time") < F.lit(TRAINED_UNTIL)) | (F.col("event_name") == "Click item"))
-    assert_same_rows(*(propensity.score_later_clicks(rows, TRAINED_UNTIL).drop("purchased") for rows in (events, blind)))
+    informed, uninformed = (propensity.score_later_clicks(rows, TRAINED_UNTIL) for rows in (events, blind))
+    assert_same_rows(informed.drop("purchased"), uninformed.drop("purchased"))
 
 
 def items_by_name(data_dir, condition):
@@ -111,7 +113,8 @@ def test_fewer_distinct_shoppers_than_segments(spark):
 
 def test_forecast_covers_every_category_and_hour(spark, data_dir):
     sql = f"""SELECT category, date_trunc('hour', event_time), count(*) FROM warehouse_events
-        WHERE category IN {forecast.CATEGORIES} AND event_time::DATE BETWEEN '2024-02-05' AND '2024-02-11' GROUP BY ALL"""
+        WHERE category IN {forecast.CATEGORIES} AND event_time::DATE BETWEEN '2024-02-05' AND '2024-02-11'
+        GROUP BY ALL"""
     hours = tuples(forecast.forecast_hourly_events(spark, data_dir))
     assert len(hours) == len({row[:2] for row in hours}) == 672
     assert_same_rows([row[:3] for row in hours if row[2]], query(data_dir, sql))
@@ -119,11 +122,22 @@ def test_forecast_covers_every_category_and_hour(spark, data_dir):
 
 
 def test_forecast_beats_the_mean_without_seeing_the_week(spark, sample_dir):
-    sql = "SELECT category, count(*) / 840 FROM warehouse_events WHERE event_time::DATE BETWEEN '2024-01-01' AND '2024-02-04'"
-    means = dict(query(sample_dir, f"{sql} GROUP BY 1"))
+    sql = """SELECT category, count(*) / 840 FROM warehouse_events
+        WHERE event_time::DATE BETWEEN '2024-01-01' AND '2024-02-04' GROUP BY 1"""
+    means = dict(query(sample_dir, sql))
     events = read_dataset(spark, sample_dir, "warehouse_events")
     hours = tuples(forecast.hourly_forecast(events, forecast.HISTORY_START))
     error = sum((actual - predicted) ** 2 for _, _, actual, predicted in hours)
     assert error < 0.95 * sum((actual - means[category]) ** 2 for category, _, actual, _ in hours)
     blind = forecast.hourly_forecast(events.where("event_time < '2024-02-05 00:00:00Z'"), forecast.HISTORY_START)
     assert_same_rows(blind.drop("actual"), [(*row[:2], row[3]) for row in hours])
+
+
+def test_one_flooded_hour_hardly_moves_the_forecast(spark, sample_dir):
+    events = read_dataset(spark, sample_dir, "warehouse_events").select("category", "event_time")
+    flood = spark.range(50_000).select(F.lit("Food"), F.lit(TRAINED_UNTIL))
+    calm, flooded = (
+        forecast.hourly_forecast(rows, forecast.HISTORY_START).agg(F.sum("forecast")).first()[0]
+        for rows in (events, events.union(flood))
+    )
+    assert calm <= flooded < 1.02 * calm

@@ -66,6 +66,14 @@ def test_subscriber_skips_the_backlog_but_not_what_came_while_it_was_down(spark,
     assert_same_rows(table.read().select("event_id"), [("new",), ("other",)])
 
 
+def test_mistyped_topic_is_not_taken_for_an_empty_one(workspace):
+    topic, table = workspace.topic(), workspace.table("events", WAREHOUSE_EVENT)
+    with pytest.raises(FileNotFoundError):
+        topic.stream()
+    ingest.start_ingest(topic.ensure().stream(), table, workspace.run()).awaitTermination()
+    assert (table.read().schema, table.read().count()) == (WAREHOUSE_EVENT, 0)
+
+
 def test_added_field_is_read_from_the_restart_on(workspace, topic, tmp_path):
     table, run = workspace.table("events", WAREHOUSE_EVENT), workspace.run()
     drop_file(tmp_path, "topic_messages", [message(0, {"event_id": "before", "channel": "web"})])
@@ -105,7 +113,8 @@ def test_interrupted_poll_is_retried_with_its_own_range(spark, workspace):
     captured = workspace.table("captured", "row_seq bigint, poll_no int").ensure()
 
     def poll(n_rows, deliver=captured.append):
-        return CursorCapture(spark, workspace.path("cursor")).poll(PolledFrame(spark.range(n_rows).toDF("row_seq")), deliver)
+        source = PolledFrame(spark.range(n_rows).toDF("row_seq"))
+        return CursorCapture(spark, workspace.path("cursor")).poll(source, deliver)
 
     def deliver_and_stop(rows, load_id):
         captured.append(rows, load_id)

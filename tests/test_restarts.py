@@ -146,7 +146,8 @@ def test_ledger_records_each_batch_once(case, workspace, awkward_dir):
     case.feed(lambda: ledger.start_ledgered_ingest(case.topic.stream(), table, entries, case.run))
     case.check(table.read(), "ingest_topic_to_warehouse")
     sql = "SELECT partition_id, 3, min(msg_offset), max(msg_offset), count(*) FROM topic_messages GROUP BY 1"
-    assert_same_rows(ledger.summarize_ledger(entries.read()).drop("n_all_null", "total_quantity"), query(awkward_dir, sql))
+    summary = ledger.summarize_ledger(entries.read())
+    assert_same_rows(summary.drop("n_all_null", "total_quantity"), query(awkward_dir, sql))
 
 
 def test_routing_completes_the_tables_it_had_not_reached(case, workspace, awkward_dir):
@@ -172,7 +173,8 @@ def test_enrichment_keeps_the_history_of_its_first_start(case, workspace):
     histories = iter([history])
 
     def start():
-        return purchases.start_purchase_enrichment(case.topic.stream(), next(histories, history.limit(0)), table, case.run)
+        offered = next(histories, history.limit(0))
+        return purchases.start_purchase_enrichment(case.topic.stream(), offered, table, case.run)
 
     case.feed(start)
     case.check(table.read(), "stream_purchases_with_history")

@@ -23,7 +23,6 @@ def table(spark, namespace):
 
 
 def by_sql(spark, name):
-    spark.catalog.refreshTable(name)
     return spark.sql(f"SELECT * FROM {name}")
 
 
@@ -48,8 +47,9 @@ def test_location_may_hold_spaces_and_quotes(spark, namespace, tmp_path):
 
 
 def test_append_binds_by_name_and_widens_types(spark, table):
+    assert by_sql(spark, table.name).count() == 3
     table.append(spark.createDataFrame([("b", "ignored", 2)], "text string, extra string, id int"))
-    assert_same_rows(table.read(), [*ROWS, (2, "b")])
+    assert_same_rows(by_sql(spark, table.name), [*ROWS, (2, "b")])
 
 
 def test_load_is_applied_once_even_after_a_rewrite(spark, table):
@@ -70,6 +70,19 @@ def test_failed_writes_leave_no_trace(spark, table):
     assert_same_rows(by_sql(spark, table.name), ROWS)
 
 
+def test_files_that_a_dead_process_left_behind_are_ignored(spark, namespace):
+    table = Table(spark, f"{namespace}.rows", SCHEMA).ensure()
+
+    def write_and_die(incoming):
+        spark.createDataFrame(ROWS, SCHEMA).write.parquet(incoming.path)
+        raise Stop
+
+    with pytest.raises(Stop):
+        (table.folder / "load-1").write_once(write_and_die)
+    spark.sql(f"DROP TABLE {table.name}")
+    assert table.ensure().read().count() == by_sql(spark, table.name).count() == 0
+
+
 def test_reset_empties_the_table(spark, table):
     assert table.reset().read().count() == by_sql(spark, table.name).count() == 0
 
