@@ -2,11 +2,9 @@
 
 import sys
 from argparse import Namespace as Args
-from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.catalog import jobs
 from eventferry.operators.offsets import group_offsets
@@ -30,7 +28,7 @@ from eventferry.streaming import (
     routing,
     shoppers,
 )
-from eventferry.streaming.runs import StreamRun
+from eventferry.streaming.runs import StreamRun, supervise
 from eventferry.workspace import discard_workspaces
 
 FILES_STOPPED = 3
@@ -82,7 +80,7 @@ def load_command(spark: SparkSession, args: Args) -> int | None:
 def watch_command(spark: SparkSession, args: Args) -> None:
     """Append CSV files to the operational table as they arrive, each once."""
     table, manifest = Table(spark, args.table, EVENT), csv_watch.manifest_table(spark, args.manifest)
-    _await(csv_watch.start_csv_watch(stream_lines(spark, args.input), table, manifest, _run(args)))
+    supervise(csv_watch.start_csv_watch(stream_lines(spark, args.input), table, manifest, _run(args)))
 
 
 def relay_command(spark: SparkSession, args: Args) -> None:
@@ -90,10 +88,10 @@ def relay_command(spark: SparkSession, args: Args) -> None:
     topic = _topic(spark, args.topic)
     if args.changes:
         changes = stream_parquet(spark, args.changes, CHANGE)
-        _await(relay.start_change_relay(changes, topic, _run(args), args.key))
+        supervise(relay.start_change_relay(changes, topic, _run(args), args.key))
     else:
         inserts = Table(spark, args.source, EVENT).open().stream()
-        _await(relay.start_relay(inserts, topic, _run(args), key=args.key))
+        supervise(relay.start_relay(inserts, topic, _run(args), key=args.key))
 
 
 def ingest_command(spark: SparkSession, args: Args) -> None:
@@ -102,16 +100,16 @@ def ingest_command(spark: SparkSession, args: Args) -> None:
     messages = topic.stream() if args.start == "earliest" else ingest.subscribe_at_end(spark, topic, run)
     if args.dead_letters:
         rejected = Table(spark, args.dead_letters, dead_letters.DEAD_LETTER)
-        _await(dead_letters.start_validating_ingest(messages, table, rejected, run))
+        supervise(dead_letters.start_validating_ingest(messages, table, rejected, run))
     elif args.ledger:
-        _await(ledger.start_ledgered_ingest(messages, table, Table(spark, args.ledger, ledger.LEDGER), run))
+        supervise(ledger.start_ledgered_ingest(messages, table, Table(spark, args.ledger, ledger.LEDGER), run))
     elif args.route:
         tables = {name: Table(spark, f"{args.table}_{name}", WAREHOUSE_EVENT) for name in routing.DESTINATIONS}
-        _await(routing.start_routing(messages, tables, run))
+        supervise(routing.start_routing(messages, tables, run))
     elif args.deduplicate:
-        _await(redeliveries.start_deduplicating_ingest(messages, table, run))
+        supervise(redeliveries.start_deduplicating_ingest(messages, table, run))
     else:
-        _await(ingest.start_ingest(messages, table, run))
+        supervise(ingest.start_ingest(messages, table, run))
 
 
 def recover_command(spark: SparkSession, args: Args) -> None:
@@ -119,25 +117,25 @@ def recover_command(spark: SparkSession, args: Args) -> None:
     rejected = Table(spark, args.dead_letters, dead_letters.DEAD_LETTER).open().stream()
     unrecoverable = Table(spark, args.unrecoverable, dead_letters.DEAD_LETTER)
     table = Table(spark, args.table, WAREHOUSE_EVENT)
-    _await(dead_letters.start_recovery(rejected, table, unrecoverable, _run(args)))
+    supervise(dead_letters.start_recovery(rejected, table, unrecoverable, _run(args)))
 
 
 def archive_command(spark: SparkSession, args: Args) -> None:
     """Store the topic's raw messages by day."""
-    _await(archive.start_archive(_topic(spark, args.topic).stream(), args.output, _run(args)))
+    supervise(archive.start_archive(_topic(spark, args.topic).stream(), args.output, _run(args)))
 
 
 def track_command(spark: SparkSession, args: Args) -> None:
     """Keep a table, such as sessions or alerts, current with the topic."""
     open_table, start = TOPIC_VIEWS[args.view]
-    _await(start(_topic(spark, args.topic).stream(), open_table(spark, args.table), _run(args)))
+    supervise(start(_topic(spark, args.topic).stream(), open_table(spark, args.table), _run(args)))
 
 
 def follow_command(spark: SparkSession, args: Args) -> None:
     """Keep a replica, or daily totals, current with the operational table's change feed."""
     open_table, start = FEED_VIEWS[args.view]
     snapshot = spark.read.schema(SOURCE_ROW).parquet(args.snapshot)
-    _await(start(snapshot, stream_parquet(spark, args.changes, CHANGE), open_table(spark, args.table), _run(args)))
+    supervise(start(snapshot, stream_parquet(spark, args.changes, CHANGE), open_table(spark, args.table), _run(args)))
 
 
 def replicate_command(spark: SparkSession, args: Args) -> int | None:
@@ -161,7 +159,7 @@ def replay_command(spark: SparkSession, args: Args) -> None:
 def live_command(spark: SparkSession, args: Args) -> None:
     """Run relay and ingest against configured endpoints until interrupted."""
     with live.replicating(spark, live.read_config(args.config)) as queries:
-        _await(*queries)
+        supervise(*queries)
 
 
 def backfill_command(spark: SparkSession, args: Args) -> None:
@@ -202,17 +200,6 @@ def _topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, servers, name)
 
 
-def _await(*queries: StreamingQuery) -> None:
-    """Wait until one of the queries ends or fails, or for an interrupt; then stop them all."""
-    try:
-        with suppress(KeyboardInterrupt):
-            while not any(query.awaitTermination(1) for query in queries):
-                pass
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def _report_stopped(stopped_files: DataFrame) -> int | None:
     status = None
     for file in stopped_files.toLocalIterator():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import signal
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -73,6 +74,27 @@ class StreamRun:
         return self.start(spark, stream.writeStream.outputMode(mode).foreachBatch(write_batch))
 
 
+def supervise(*queries: StreamingQuery) -> None:
+    """Wait until a query ends or fails, or the process is asked to stop; then stop them all.
+
+    Call it from the main thread. PySpark's own interrupt handler is set aside meanwhile, because
+    it talks to the JVM over the very connection that is waiting.
+    """
+    received: list[int] = []
+    handlers = {
+        number: signal.signal(number, lambda number, _: received.append(number))
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        while not received and not any(query.awaitTermination(1) for query in queries):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need only be set that long."""

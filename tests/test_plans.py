@@ -1,8 +1,12 @@
 """Multi-stage and maintenance jobs: what a rerun, a second instalment or an interruption does."""
 
+import os
+import signal
 from datetime import UTC, date, datetime
+from threading import Timer
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -16,6 +20,7 @@ from eventferry.sources.datasets import read_dataset, read_datasets
 from eventferry.sources.day_tables import DayTable
 from eventferry.sources.topics import FolderTopic
 from eventferry.streaming import activity, archive, dead_letters, ingest
+from eventferry.streaming.runs import StreamRun, supervise
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -74,6 +79,29 @@ def test_mistyped_topic_is_not_taken_for_an_empty_one(workspace):
     assert (table.read().schema, table.read().count()) == (WAREHOUSE_EVENT, 0)
 
 
+@pytest.mark.parametrize("request_to_stop", [signal.SIGINT, signal.SIGTERM])
+def test_continuous_ingest_stops_cleanly_on_request(workspace, topic, request_to_stop):
+    run = StreamRun(workspace.path("position"), every="1 second")
+    stream = ingest.start_ingest(topic.stream(), workspace.table("events", WAREHOUSE_EVENT), run)
+    handler = signal.getsignal(request_to_stop)
+    Timer(0.5, os.kill, (os.getpid(), request_to_stop)).start()
+    supervise(stream)
+    assert not stream.isActive and stream.exception() is None
+    assert signal.getsignal(request_to_stop) is handler
+
+
+def test_failure_of_one_stream_stops_the_other(workspace, topic, tmp_path):
+    def fail(batch, load_id):
+        raise Stop
+
+    drop_file(tmp_path, "topic_messages", [message(0, {})])
+    run = StreamRun(workspace.path("positions"), every="1 second")
+    healthy = run.stage("healthy").write_batches(topic.stream(), lambda batch, load_id: None)
+    with pytest.raises(StreamingQueryException):
+        supervise(healthy, run.stage("failing").write_batches(topic.stream(), fail))
+    assert not healthy.isActive
+
+
 def test_added_field_is_read_from_the_restart_on(workspace, topic, tmp_path):
     table, run = workspace.table("events", WAREHOUSE_EVENT), workspace.run()
     drop_file(tmp_path, "topic_messages", [message(0, {"event_id": "before", "channel": "web"})])
