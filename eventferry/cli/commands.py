@@ -106,8 +106,8 @@ def ingest_command(spark: SparkSession, args: Args) -> None:
     elif args.route:
         tables = {name: Table(spark, f"{args.table}_{name}", WAREHOUSE_EVENT) for name in routing.DESTINATIONS}
         supervise(routing.start_routing(messages, tables, run))
-    elif args.deduplicate:
-        supervise(redeliveries.start_deduplicating_ingest(messages, table, run))
+    elif args.deduplicate or args.deduplicate_within:
+        supervise(redeliveries.start_deduplicating_ingest(messages, table, run, args.deduplicate_within))
     else:
         supervise(ingest.start_ingest(messages, table, run))
 

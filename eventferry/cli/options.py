@@ -75,6 +75,7 @@ def _add_stream_commands(command: AddCommand) -> None:
     variant.add_argument("--dead-letters", metavar="TABLE", help="set invalid messages aside")
     variant.add_argument("--ledger", metavar="TABLE", help="record each batch's offsets")
     variant.add_argument("--deduplicate", action="store_true", help="land a redelivered event once")
+    variant.add_argument("--deduplicate-within", metavar="INTERVAL", help="the same, with bounded state")
     variant.add_argument("--route", action="store_true", help="split by label into TABLE_browsing and so on")
 
     command(commands.recover_command, "dead-letters", "table", "unrecoverable", streams=True)

@@ -79,10 +79,12 @@ def stream_lines(
 ) -> DataFrame:
     """The lines of files as they arrive in ``folder``; :func:`number_lines` completes each batch.
 
-    ``file_id`` names a file, by default by its path. Files that arrive together under one id are
-    chunks of one export, in the order of their paths.
+    Files must be complete when they appear, so move them in. ``file_id`` names a file, by default
+    by its path. Files that arrive together under one id are chunks of one export, in path order.
     """
-    return _located(spark.readStream.options(**(options or {})).text(folder, lineSep="\n"), file_id)
+    # By default Spark passes over a file whose time stamp is a week older than the newest.
+    reader = spark.readStream.options(**{"maxFileAge": "36500d", **(options or {})})
+    return _located(reader.text(folder, lineSep="\n"), file_id)
 
 
 def number_lines(located: DataFrame) -> DataFrame:

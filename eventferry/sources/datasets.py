@@ -33,5 +33,7 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, dataset_path(data_dir, name), SCHEMAS[name])
 
 
-def dataset_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return FolderTopic(spark, dataset_path(data_dir, "topic_messages"))
+def dataset_topic(spark: SparkSession, data_dir: str, *, in_one_batch: bool = False) -> FolderTopic:
+    """The copy of the topic. Its files are in no order, so a job with a watermark needs them in one batch."""
+    options = {"maxBytesPerTrigger": str(2**62)} if in_one_batch else None
+    return FolderTopic(spark, dataset_path(data_dir, "topic_messages"), options)

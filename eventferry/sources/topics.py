@@ -19,11 +19,15 @@ from pyspark.sql.types import StructType
 
 from eventferry.operators.offsets import end_offsets, from_offsets
 from eventferry.schemas import MESSAGE
+from eventferry.session import shuffle_partitions
 from eventferry.sources.folders import Folder
 
 _OFFSET_BITS_PER_LOAD = 40
 _ROW_IN_TASK = (1 << 33) - 1
 _KAFKA_EARLIEST = -2
+# A backlog is worked off in batches of this much per task, so that a failure loses little progress.
+_BATCH_BYTES_PER_TASK = 512 << 20
+_BATCH_MESSAGES_PER_TASK = 5_000_000
 
 
 class Topic(Protocol):
@@ -43,14 +47,21 @@ class Topic(Protocol):
         """Send messages; ``load_id`` lets a topic that can do so recognise a retry."""
 
 
+def _tasks_per_batch(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stream the Parquet files under ``path``, which may also be a single file."""
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"there is nothing to stream at {path}")
+    options = dict(options or {})
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(_BATCH_BYTES_PER_TASK * _tasks_per_batch(spark)))
     parent, separator, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **(options or {}))
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
     # A file stream refuses the plain path of one file, but takes a glob that matches only it.
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
@@ -153,9 +164,15 @@ class KafkaTopic:
         return json.dumps({self.name: {p: given.get(p, _KAFKA_EARLIEST) for p in range(self.partitions)}})
 
     def _load(self, reader: DataFrameReader | DataStreamReader, starting_offsets: str) -> DataFrame:
-        # Without minPartitions one task would read each partition, however crowded it is.
-        options = {"minPartitions": str(self.spark.sparkContext.defaultParallelism), **self.options}
-        options |= {"subscribe": self.name, "startingOffsets": starting_offsets}
+        n_tasks = _tasks_per_batch(self.spark)
+        options = {
+            # Otherwise one task would read each partition, however crowded it is.
+            "minPartitions": str(n_tasks),
+            "maxOffsetsPerTrigger": str(_BATCH_MESSAGES_PER_TASK * n_tasks),
+            **self.options,
+            "subscribe": self.name,
+            "startingOffsets": starting_offsets,
+        }
         records = reader.format(self.source_format).options(**options).load()
         return records.select(
             F.col("partition").cast("long").alias("partition_id"),

@@ -103,7 +103,8 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final ten-minute counts per category, for the windows that the topic has closed."""
     workspace = Workspace(spark)
     table = workspace.table("closed_windows", CLOSED_WINDOW)
-    start_closed_windows(dataset_topic(spark, data_dir).stream(), table, workspace.run()).awaitTermination()
+    messages = dataset_topic(spark, data_dir, in_one_batch=True).stream()
+    start_closed_windows(messages, table, workspace.run()).awaitTermination()
     return table.read()
 
 

@@ -16,22 +16,44 @@ from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
 _SEND_ORDER = ("msg_time", *POSITION_FIELDS)
+_IDENTITY = [*EVENT_FIELDS, "own_place"]
+_SALTS = 1_024
 
 
-def start_deduplicating_ingest(messages: DataFrame, table: Sink, run: StreamRun) -> StreamingQuery:
-    """Append each distinct event once, however far apart its copies arrive. Events without an id all stay.
+def start_deduplicating_ingest(
+    messages: DataFrame, table: Sink, run: StreamRun, remember: str | None = None
+) -> StreamingQuery:
+    """Append each distinct event once. Events without an id all stay, and none is dropped for being late.
 
-    ``dropDuplicates`` would shuffle every copy to its event's task. An aggregate collapses copies
-    before the shuffle. It keeps the times of the first and the latest micro-batch that held the
-    event, which Spark fixes per batch in the checkpoint: an event is new while the two are equal.
+    By default copies are recognised however far apart they arrive, so the state grows with the
+    table. With ``remember``, such as ``"2 days"``, an event is forgotten once it was ingested at
+    least that long ago; ``size_redelivery_window`` shows how many copies that would let through.
     """
-    events = read_events(messages, keep=POSITION_FIELDS).withColumn("batch_time", F.current_timestamp())
-    own_place = [F.when(~has_event_id(), F.col(name)).alias(name) for name in POSITION_FIELDS]
-    sightings = events.groupBy(*EVENT_FIELDS, *own_place).agg(
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    # The position makes an event without an id unlike any other. Spark fixes one time per micro-batch.
+    own_place = F.when(~has_event_id(), F.concat_ws("/", *POSITION_FIELDS))
+    events = read_events(messages, keep=POSITION_FIELDS).withColumns(
+        {"own_place": own_place, "batch_time": F.current_timestamp()}
     )
     table.ensure()
-    return run.write_batches(sightings.where("is_new").select(*EVENT_FIELDS), table.append, "update")
+    if remember is None:
+        return run.write_batches(_first_sightings(events), table.append, "update")
+    return run.write_batches(_first_sightings_within(events, remember), table.append)
+
+
+def _first_sightings(events: DataFrame) -> DataFrame:
+    """An event is new while the first and the latest batch that held it are the same.
+
+    Unlike ``dropDuplicates``, an aggregate collapses copies before the shuffle.
+    """
+    sightings = events.groupBy(*_IDENTITY).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return sightings.where("is_new").select(*EVENT_FIELDS)
+
+
+def _first_sightings_within(events: DataFrame, remember: str) -> DataFrame:
+    """Copies are first thinned out under a salt, so that few reach the one task that owns their event."""
+    salted = events.withColumn("salt", F.pmod(F.hash(*POSITION_FIELDS), F.lit(_SALTS)))
+    thinned = salted.withWatermark("batch_time", remember).dropDuplicatesWithinWatermark([*_IDENTITY, "salt"])
+    return thinned.dropDuplicatesWithinWatermark(_IDENTITY).select(*EVENT_FIELDS)
 
 
 def events_by_id(spark: SparkSession, name: str) -> KeyedTable:

@@ -21,6 +21,7 @@ from tests import plain_python
 from tests.awkward_data import CSV_FILES, GOOD_LINE, HEADER
 from tests.support import assert_same_rows, finish_despite_stops, frame, query, settings, tuples
 
+LONG_AGO = datetime(2001, 1, 1).timestamp()
 TRICKY_TEXT = st.none() | st.text(',"\\\r\n\t #aé\x00\ufeff', max_size=5)
 
 
@@ -113,6 +114,8 @@ def test_watch_loads_each_file_once_and_knows_a_copy_across_restarts(spark, work
     for wave in waves:
         for name, lines in wave.items():
             (tmp_path / name).write_text("\n".join(lines))
+        if "z" in wave:
+            os.utime(tmp_path / "z", (LONG_AGO, LONG_AGO))
         finish_despite_stops(watch)
     described = [(os.path.basename(row[0]), row[1] and row[1][-1], *row[2:5]) for row in tuples(manifest.read())]
     assert sorted(described) == [("a", "m", 3, 1, 0), ("m", None, 3, 1, 2), ("n", "m", 3, 1, 0), ("z", None, 3, 1, 2)]

@@ -19,7 +19,7 @@ from eventferry.schemas import EVENT, POSITIONED_EVENT, WAREHOUSE_EVENT, columns
 from eventferry.sources.datasets import read_dataset, read_datasets
 from eventferry.sources.day_tables import DayTable
 from eventferry.sources.topics import FolderTopic
-from eventferry.streaming import activity, archive, dead_letters, ingest
+from eventferry.streaming import activity, archive, dead_letters, ingest, redeliveries
 from eventferry.streaming.runs import StreamRun, supervise
 from tests.support import (
     Stop,
@@ -125,6 +125,24 @@ def test_recovery_from_the_dead_letter_table_runs_once_per_letter(workspace, top
     assert tuples(hopeless.read().select("msg_offset", "msg_value")) == [(1, b"\xff cut")]
 
 
+def test_bounded_deduplication_forgets_old_events(workspace, topic, tmp_path):
+    table = workspace.table("events", WAREHOUSE_EVENT)
+    for wave, event_id in enumerate("abca"):
+        drop_file(tmp_path, "topic_messages", [message(copy, {"event_id": event_id}, wave) for copy in range(3)])
+        stream = redeliveries.start_deduplicating_ingest(topic.stream(), table, workspace.run(), "1 millisecond")
+        stream.awaitTermination()
+    assert_same_rows(table.read().select("event_id"), [("a",), ("b",), ("c",), ("a",)])
+
+
+def test_backlog_is_worked_off_in_bounded_batches(workspace, topic, tmp_path, monkeypatch):
+    monkeypatch.setattr("eventferry.sources.topics._BATCH_BYTES_PER_TASK", 1)
+    for offset in range(3):
+        drop_file(tmp_path, "topic_messages", [message(offset, {})])
+    table = workspace.table("events", WAREHOUSE_EVENT)
+    ingest.start_ingest(topic.stream(), table, workspace.run()).awaitTermination()
+    assert len(table.loads()) == table.read().count() == 3
+
+
 def test_closed_window_is_final_and_an_open_one_survives_restarts(workspace, topic, tmp_path):
     table = workspace.table("windows", activity.CLOSED_WINDOW)
     for wave, times in enumerate([["10:01", "11:09"], ["10:09", "11:10"], ["10:05", "10:15"], ["12:10"]]):

@@ -4,6 +4,7 @@ The awkward tables, which are in no order at all, arrive in three waves with a r
 During the second wave the job is also stopped after every durable write that it makes.
 """
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -68,9 +69,14 @@ def case(spark, workspace, awkward_dir, tmp_path):
     [
         ("ingest_topic_to_warehouse", ingest.start_ingest, WAREHOUSE_EVENT),
         ("ingest_without_redeliveries", redeliveries.start_deduplicating_ingest, WAREHOUSE_EVENT),
+        (
+            "ingest_without_redeliveries",
+            partial(redeliveries.start_deduplicating_ingest, remember="1 hour"),
+            WAREHOUSE_EVENT,
+        ),
         ("stream_silent_partitions", health.start_silence_alerts, health.SILENCE),
     ],
-    ids=["ingest", "deduplication", "silences"],
+    ids=["ingest", "deduplication", "bounded deduplication", "silences"],
 )
 def test_jobs_with_a_plain_table(case, workspace, job, start, schema):
     table = workspace.table("result", schema)
