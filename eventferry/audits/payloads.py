@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventferry.functions.json_text import decode_text, member_types, row_json
+from eventferry.functions.json_text import member_types, row_json
+from eventferry.functions.text import decode_text
 from eventferry.functions.times import ZONE_SUFFIX, parse_event_time, utc_date
 from eventferry.operators.messages import evaluate_once, with_payload
 from eventferry.schemas import EVENT, EVENT_FIELDS, TEXT_FIELDS

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventferry.functions.json_text import decode_text
 from eventferry.functions.record import all_present, total
+from eventferry.functions.text import decode_text
 from eventferry.functions.times import HOUR, SECOND, time_slot, utc_date
 from eventferry.operators.joins import lookup
 from eventferry.operators.messages import read_events

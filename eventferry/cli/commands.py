@@ -77,6 +77,12 @@ def load_command(spark: SparkSession, args: Args) -> int | None:
     return _report_stopped(csv_load.load_csv_folder(spark, args.input, args.table))
 
 
+def upload_command(spark: SparkSession, args: Args) -> int | None:
+    """Like load, into the database table that a live configuration names as its source."""
+    table = live.open_database_table(spark, live.read_config(args.config)["source"])
+    return _report_stopped(csv_load.load_lines(read_lines(spark, args.input), table, args.report))
+
+
 def watch_command(spark: SparkSession, args: Args) -> None:
     """Append CSV files to the operational table as they arrive, each once."""
     table, manifest = Table(spark, args.table, EVENT), csv_watch.manifest_table(spark, args.manifest)

@@ -17,6 +17,7 @@ _HELP = {
     "source": "the operational table, as namespace.name",
     "snapshot": "Parquet copy of the operational table from when the feed began",
     "changes": "Parquet folder of the change feed",
+    "report": "table that lists the files a bad record stopped",
     "manifest": "table that describes every file seen",
     "dead-letters": "table of rejected messages",
     "unrecoverable": "table for the messages that cannot be repaired",
@@ -59,6 +60,7 @@ def _add_csv_commands(command: AddCommand) -> None:
     manner = command(commands.load_command, "input", "table").add_mutually_exclusive_group()
     manner.add_argument("--quarantine", metavar="TABLE", help="set bad records aside instead of stopping the file")
     manner.add_argument("--multiline", action="store_true", help="trust the files; allow line breaks in fields")
+    command(commands.upload_command, "input", "config", "report")
     command(commands.watch_command, "input", "table", "manifest", streams=True)
 
 

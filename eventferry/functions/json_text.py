@@ -29,11 +29,6 @@ _TIMES = (TimestampType, TimestampNTZType)
 _FLOATS = (FloatType, DoubleType)
 
 
-def decode_text(value: Column) -> Column:
-    """Read bytes as UTF-8, with U+FFFD for what is invalid."""
-    return F.make_valid_utf8(value.cast("string"))
-
-
 def row_json(schema: StructType) -> Column:
     """The columns of ``schema`` as one compact object: keys in order, nulls kept, microseconds kept."""
 

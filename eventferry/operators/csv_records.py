@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from eventferry.functions.csv_text import is_decimal_number, parse_field, split_fields
+from eventferry.functions.text import ascii_lower
 from eventferry.operators.joins import lookup
 from eventferry.operators.messages import evaluate_once
 from eventferry.schemas import EVENT
@@ -37,7 +38,7 @@ def classify_records(
     name), ``shape`` (broken quoting or a wrong field count) and the first unreadable column.
     Passing the :func:`file_headers` saves a scan.
     """
-    names = F.transform("header", lambda name: F.lower(name))
+    names = F.transform("header", ascii_lower)
     is_known = F.size(F.array_intersect(names, F.lit([n.lower() for n in schema.names]))) == F.size(names)
     places = F.array(*(F.array_position(names, n.lower()).cast("int") - 1 for n in schema.names))
     headers = (file_headers(lines) if headers is None else headers).withColumns(

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventferry.functions.json_text import decode_text, parse_json, payload_schema, row_json, warehouse_value
+from eventferry.functions.json_text import parse_json, payload_schema, row_json, warehouse_value
 from eventferry.functions.record import normalize_label
+from eventferry.functions.text import decode_text
 from eventferry.functions.times import as_instant
 from eventferry.schemas import EVENT
 

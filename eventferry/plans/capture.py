@@ -6,7 +6,7 @@ between, and misses one that commits late below the cursor unless ``hold_back``
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,16 @@ class PolledFrame:
         return self.rows.where(F.col(cursor).between(first, last))
 
 
+@dataclass(frozen=True)
+class _Poll:
+    """A poll's cursor range. One that found nothing has no ``first``, and the ``last`` of the poll before."""
+
+    number: int = 0
+    first: int | None = None
+    last: int | None = None
+    load_id: str = field(default_factory=lambda: f"poll-{uuid.uuid4().hex}")
+
+
 class CursorCapture:
     """Hands each row on once, keeping its place in the folder ``position_store``.
 
@@ -46,9 +56,10 @@ class CursorCapture:
     """
 
     def __init__(self, spark: SparkSession, position_store: str, cursor: str = "row_seq", hold_back: int = 0):
-        self.polls = Folder(spark, position_store)
+        self.spark = spark
         self.cursor = cursor
         self.hold_back = hold_back
+        self._polls = Folder(spark, position_store)
 
     def poll(self, source: PolledSource, deliver: Callable[[DataFrame, str], object]) -> bool:
         """Call ``deliver(rows, load_id)`` with the new rows and their ``poll_no``; tell if there were any.
@@ -56,33 +67,29 @@ class CursorCapture:
         A poll's range is stored before it is read. If the poll is interrupted, the next call
         delivers that same range under the same load id.
         """
-        poll = self.polls.current_generation()
-        if poll is None or (poll / _DELIVERED).exists():
-            poll = self._plan(source, (poll / _RANGE).read_json() if poll else None)
-        planned = (poll / _RANGE).read_json()
-        found_rows = planned["first"] is not None
-        if found_rows:
-            rows = source.rows_between(self.cursor, planned["first"], planned["last"])
-            deliver(rows.withColumn("poll_no", F.lit(planned["poll_no"])), planned["load_id"])
-        (poll / _DELIVERED).create()
-        return found_rows
-
-    def has_new_rows(self, source: PolledSource) -> bool:
-        """Whether a poll would deliver anything. Asking leaves no trace in the position store."""
-        poll = self.polls.current_generation()
-        if poll is not None and not (poll / _DELIVERED).exists():
-            return True
-        return self._new_range(source, (poll / _RANGE).read_json()["last"] if poll else None) is not None
-
-    def _plan(self, source: PolledSource, previous: dict | None) -> Folder:
-        after = previous["last"] if previous else None
-        first, last = self._new_range(source, after) or (None, after)
-        poll_no = previous["poll_no"] + 1 if previous else 1
-        planned = {"poll_no": poll_no, "first": first, "last": last, "load_id": f"poll-{uuid.uuid4().hex}"}
-        return self.polls.add_generation(lambda incoming: (incoming / _RANGE).write_json(planned))
-
-    def _new_range(self, source: PolledSource, after: int | None) -> tuple[int, int] | None:
-        lowest, highest = source.cursor_bounds(self.cursor, after)
+        poll, is_delivered = self._latest()
+        if is_delivered:
+            poll = self._next(source, poll)
+            self._polls.add_generation(lambda incoming: (incoming / _RANGE).write_json(asdict(poll)))
+        if poll.first is not None:
+            rows = source.rows_between(self.cursor, poll.first, poll.last)
+            deliver(rows.withColumn("poll_no", F.lit(poll.number)), poll.load_id)
+        (self._polls.current_generation() / _DELIVERED).create()
+        return poll.first is not None
+
+    def is_behind(self, source: PolledSource) -> bool:
+        """Whether a poll has anything to do. Asking leaves no trace in the position store."""
+        poll, is_delivered = self._latest()
+        return not is_delivered or self._next(source, poll).first is not None
+
+    def _latest(self) -> tuple[_Poll, bool]:
+        stored = self._polls.current_generation()
+        if stored is None:
+            return _Poll(), True
+        return _Poll(**(stored / _RANGE).read_json()), (stored / _DELIVERED).exists()
+
+    def _next(self, source: PolledSource, previous: _Poll) -> _Poll:
+        lowest, highest = source.cursor_bounds(self.cursor, previous.last)
         if lowest is None or highest - self.hold_back < lowest:
-            return None
-        return int(lowest), int(highest) - self.hold_back
+            return _Poll(previous.number + 1, None, previous.last)
+        return _Poll(previous.number + 1, int(lowest), int(highest) - self.hold_back)

@@ -47,6 +47,15 @@ def _with_environment(value: Any) -> Any:
     return re.sub(r"\$\{(\w+)\}", variable, value) if isinstance(value, str) else value
 
 
+def open_database_table(spark: SparkSession, section: Config) -> JdbcTable:
+    """The polled table. Resetting it empties it rather than dropping it, which keeps its cursor column."""
+    match section:
+        case {"kind": "jdbc", "url": url, "table": table}:
+            options = {"truncate": "true", **section.get("options", {})}
+            return JdbcTable(spark, url, table, EVENT, section.get("connections", 8), options)
+    raise ValueError("a database table is a source of kind 'jdbc' with url and table")
+
+
 def open_topic(spark: SparkSession, section: Config) -> Topic:
     match section:
         case {"kind": "kafka", "servers": servers, "name": name}:
@@ -78,22 +87,21 @@ def start_polling_relay(
         topic.publish(to_messages(rows, key=key), load_id)
 
     def poll(tick: DataFrame, tick_id: str) -> None:
-        while capture.has_new_rows(source):
+        while capture.is_behind(source):
             capture.poll(source, publish)
             if run.every:
                 break
 
-    ticks = capture.polls.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    ticks = capture.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
     return run.write_batches(ticks.load(), poll)
 
 
 def start_configured_relay(spark: SparkSession, section: Config, topic: Topic, run: StreamRun) -> StreamingQuery:
     key, options = section.get("key"), section.get("options")
     match section:
-        case {"kind": "jdbc", "url": url, "table": table, "cursor": cursor}:
-            source = JdbcTable(spark, url, table, EVENT, section.get("connections", 8), options)
+        case {"kind": "jdbc", "cursor": cursor}:
             capture = CursorCapture(spark, run.store(spark, "polls").path, cursor, section.get("hold_back", 0))
-            return start_polling_relay(source, capture, topic, run, key)
+            return start_polling_relay(open_database_table(spark, section), capture, topic, run, key)
         case {"kind": "change_feed", "path": path}:
             return start_change_relay(stream_parquet(spark, path, CHANGE, options), topic, run, key)
     raise ValueError("a source is of kind 'jdbc' with url, table and cursor, or of kind 'change_feed' with a path")

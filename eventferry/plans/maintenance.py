@@ -4,7 +4,7 @@ Repair and compaction rewrite the table. Until the new contents are complete and
 see the old ones; pause the ingest meanwhile, or the rewrite refuses to take over.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def repair_times(table: Table, source: DataFrame) -> DataFrame:
 
     Only an id for which ``source`` knows exactly one time can be repaired.
     """
-    rows = table.read()
+    loads, rows = table.loads(), table.read()
     stored, true_time = F.col("event_time"), F.col("true_time")
     is_cut = (stored != true_time) & (stored == slot_start(true_time, MILLISECOND))
     repaired = true_time.isNotNull() & (stored.isNull() | is_cut)
@@ -46,7 +46,8 @@ def repair_times(table: Table, source: DataFrame) -> DataFrame:
         repaired.alias("_repaired"),
     )
     folders_by = F.col("event_date") if "event_date" in rows.columns else None
-    written = table.replace(fixed, folders_by=folders_by, check=_accounts_for(rows.count(), F.count("*")))
+    check = partial(_check_count, counted=F.count("*"), expected=rows.count())
+    written = table.replace(fixed, loads_read=loads, folders_by=folders_by, check=check)
     return written.withColumnRenamed("_repaired", "repaired")
 
 
@@ -70,25 +71,25 @@ def compact_by_day(table: Table) -> DataFrame:
     The table gains ``event_date`` and ``n_copies``. The ingest can go on appending to it, and the
     next compaction counts each of those rows as one copy.
     """
-    rows = table.read().where(~is_all_null())
+    loads, rows = table.loads(), table.read().where(~is_all_null())
     copies = F.coalesce("n_copies", F.lit(1)) if "n_copies" in rows.columns else F.lit(1)
     fields = [name for name in rows.columns if name not in ("event_date", "n_copies")]
     distinct = rows.groupBy(*fields).agg(utc_date("event_time").alias("event_date"), F.sum(copies).alias("n_copies"))
-    table.replace(
-        distinct.hint("rebalance", "event_date"),
-        folders_by=F.col("event_date"),
-        check=_accounts_for(rows.agg(total(copies)).first()[0], total("n_copies")),
-    )
-    return table.widen("event_date date, n_copies bigint").read()
 
+    def prepare_switch(written: DataFrame) -> None:
+        _check_count(written, counted=total("n_copies"), expected=rows.agg(total(copies)).first()[0])
+        table.widen("event_date date, n_copies bigint")
+
+    # Rebalancing gathers a small day into one file and splits a day too large for one task.
+    by_day = distinct.hint("rebalance", "event_date")
+    table.replace(by_day, loads_read=loads, folders_by=F.col("event_date"), check=prepare_switch)
+    return table.read()
 
-def _accounts_for(expected: int, counted: Column) -> Callable[[DataFrame], None]:
-    def check(written: DataFrame) -> None:
-        found = written.agg(counted).first()[0]
-        if found != expected:
-            raise RuntimeError(f"the rewrite accounts for {found} of {expected} rows; the table is unchanged")
 
-    return check
+def _check_count(written: DataFrame, counted: Column, expected: int) -> None:
+    found = written.agg(counted).first()[0]
+    if found != expected:
+        raise RuntimeError(f"the rewrite accounts for {found} of {expected} rows; the table is unchanged")
 
 
 def backfill_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:

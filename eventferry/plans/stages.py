@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventferry.functions.json_text import decode_text, row_json
+from eventferry.functions.json_text import row_json
 from eventferry.functions.record import normalize_label
+from eventferry.functions.text import decode_text
 from eventferry.functions.times import format_event_time, format_message_time, parse_event_time
 from eventferry.operators.changes import inserted_rows
 from eventferry.operators.messages import parse_messages, to_messages, to_warehouse_form, with_payload

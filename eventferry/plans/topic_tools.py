@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from eventferry.functions.json_text import decode_text
+from eventferry.functions.text import decode_text
 from eventferry.operators.messages import CONSTANT_KEY, to_messages
 from eventferry.operators.offsets import from_offsets, group_offsets
 from eventferry.operators.running import sum_before, with_running

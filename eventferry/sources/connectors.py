@@ -42,7 +42,7 @@ class JdbcTable:
         return self
 
     def reset(self) -> Self:
-        """Drop the table and create it again, empty."""
+        """Drop the table and create it again; with the option ``truncate``, only empty it."""
         self._write(no_rows(self.spark, self.schema), "overwrite")
         return self
 

@@ -31,30 +31,27 @@ def generate_events(
     however the work is split or retried.
     """
 
-    def bits(purpose: str) -> Column:
-        return F.xxhash64(F.lit(f"{seed}:{purpose}"), "id")
-
     def draw(purpose: str, choices: int) -> Column:
-        return F.pmod(bits(purpose), F.lit(choices)).cast("int")
+        return F.pmod(F.xxhash64(F.lit(f"{seed}:{purpose}"), "id"), F.lit(choices)).cast("int")
 
     def pick(purpose: str, values: Sequence[str]) -> Column:
         return F.get(F.lit(list(values)), draw(purpose, len(values)))
 
-    def hex_digits(purpose: str, n_words: int) -> Column:
-        return F.lower(F.concat(*(F.lpad(F.hex(bits(f"{purpose} {n}")), 16, "0") for n in range(n_words))))
+    def unique_text(purpose: str) -> Column:
+        return F.concat(F.lit(f"{seed}:{purpose}:"), F.col("id").cast("string"))
 
     label = pick("label", SOURCE_LABELS)
     surname = F.concat(pick("surname start", _SURNAME_STARTS), pick("surname end", _SURNAME_ENDS))
     first_time = F.lit(start.isoformat()).cast("timestamp_ntz")
     n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
-    numbered = spark.range(0, n_rows, numPartitions=n_tasks).withColumn("id_digits", hex_digits("event", 2))
+    numbered = spark.range(0, n_rows, numPartitions=n_tasks).withColumn("id_digits", F.md5(unique_text("event")))
     return numbered.select(
         F.col("id").alias("row_no"),
         _uuid4(F.col("id_digits"), variant=pick("variant", "89ab")).alias("event_id"),
         F.concat_ws(" ", pick("first name", _FIRST_NAMES), surname).alias("name"),
         label.alias("event_name"),
         pick("category", categories).alias("category"),
-        hex_digits("item", 3).substr(1, 40).alias("item_id"),
+        F.sha1(unique_text("item")).alias("item_id"),
         purchase_quantity(label, 1 + draw("quantity", MAX_PURCHASE_QUANTITY)).alias("item_quantity"),
         F.timestamp_add("MICROSECOND", F.col("id") * step_micros, first_time).alias("event_time"),
     )

@@ -118,12 +118,12 @@ class KeyedTable:
 
     def fold(self) -> None:
         """Rewrite the log as its newest entries. Versioned deletions stay, to keep older changes out."""
-        entries = self.entries()
+        loads, entries = self._log.loads(), self.entries()
         if not self.version:
             entries = entries.where(~F.col("is_deleted"))
         if self.cluster_by:
             entries = entries.orderBy(self.cluster_by)
-        self._log.replace(entries.withColumn("merge_no", F.lit(0)))
+        self._log.replace(entries.withColumn("merge_no", F.lit(0)), loads_read=loads)
 
     def _fold_if_due(self) -> None:
         base_loads, merges = self._split_loads()

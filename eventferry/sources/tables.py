@@ -157,21 +157,23 @@ class Table:
         self,
         rows: DataFrame,
         *,
+        loads_read: Sequence[str] | None = None,
         folders_by: Column | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Swap the table's contents for ``rows``, which may derive from it; return them as stored.
+        """Swap the table's contents for ``rows``, and return them as stored.
 
-        ``check`` sees the written rows and may raise to keep the old contents. Columns whose names
-        start with an underscore are stored and returned, but never become part of the table.
+        If they derive from the table, give its :meth:`loads` from before it was read; the swap is
+        then refused should more have arrived. ``check`` sees the written rows and may raise to keep
+        the old ones. Columns whose names start with an underscore are stored and returned, but
+        never become part of the table.
         """
-        loads_before = self.loads()
 
         def write(incoming: Folder) -> None:
             _write(rows, incoming / REWRITE_LOAD, folders_by)
             if check:
                 check(self._scan(rows.schema, incoming))
-            if self.loads() != loads_before:
+            if loads_read is not None and self.loads() != list(loads_read):
                 raise RuntimeError(f"rows were appended to {self.name} during its rewrite; pause its writers")
 
         generation = self.root.add_generation(write)

@@ -1,7 +1,5 @@
 """An ingest that sets invalid messages aside instead of loading nulls, and a second chance for them."""
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +8,7 @@ from pyspark.sql.types import IntegerType, StringType
 from eventferry.functions.csv_text import parse_field
 from eventferry.functions.json_text import object_members, parse_json
 from eventferry.functions.record import has_event_id
+from eventferry.functions.text import ascii_lower
 from eventferry.functions.times import as_wall_clock, format_message_time, parse_zoned_time
 from eventferry.operators.messages import clean_events, evaluate_once, flatten_payload, with_payload
 from eventferry.schemas import EVENT_FIELDS, MESSAGE, POSITION_FIELDS, POSITIONED_EVENT, columns, joined
@@ -77,10 +76,8 @@ def _unwrapped(text: Column) -> Column:
 
 
 def _last_member(members: Column, field: str) -> Column:
-    def is_field(member: Column) -> Column:
-        return F.translate(member["key"], string.ascii_uppercase, string.ascii_lowercase) == field
-
-    return F.try_element_at(F.filter(members, is_field), F.lit(-1))["value"]
+    namesakes = F.filter(members, lambda member: ascii_lower(member["key"]) == field)
+    return F.try_element_at(namesakes, F.lit(-1))["value"]
 
 
 def start_validating_ingest(messages: DataFrame, table: Sink, dead_letters: Sink, run: StreamRun) -> StreamingQuery:

@@ -9,13 +9,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
+from eventferry.cli import main
 from eventferry.operators.messages import read_events, to_messages, to_warehouse_form
 from eventferry.plans import live
 from eventferry.plans.capture import CursorCapture
 from eventferry.plans.csv_load import load_lines
-from eventferry.schemas import EVENT, MESSAGE, SOURCE_ROW, WAREHOUSE_EVENT
+from eventferry.schemas import EVENT, MESSAGE, SOURCE_ROW, TEXT_FIELDS, WAREHOUSE_EVENT
 from eventferry.sources.connectors import JdbcTable
 from eventferry.sources.datasets import read_dataset
+from eventferry.sources.generator import generate_events
 from eventferry.sources.topics import KafkaTopic
 from tests.support import assert_same_rows, drop_file, frame, message, query, tuples
 
@@ -25,6 +27,12 @@ def database():
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
+def wait_for_rows(table, n_rows):
+    deadline = time.monotonic() + 60
+    while table.read().count() < n_rows and time.monotonic() < deadline:
+        time.sleep(0.2)
+
+
 def test_csv_load_recreates_a_database_table(spark, namespace, database, awkward_dir):
     table = JdbcTable(spark, database, "events", EVENT, connections=2)
     for _ in range(2):
@@ -61,14 +69,39 @@ def test_live_run_from_a_database_to_a_connector_skips_the_topics_backlog(spark,
 
     with live.replicating(spark, config) as queries:
         source.append(frame(spark, "source_events", [{"row_seq": 2, "event_id": "while running"}]))
-        deadline = time.monotonic() + 60
-        while warehouse.read().count() < 2 and time.monotonic() < deadline:
-            time.sleep(0.2)
+        wait_for_rows(warehouse, 2)
     assert not any(stream.isActive for stream in queries)
     assert warehouse.read().schema == WAREHOUSE_EVENT
     assert_same_rows(warehouse.read().select("event_id"), [("before the start",), ("while running",)])
 
 
+def test_uploaded_files_reach_the_warehouse_through_an_identity_column(spark, namespace, database, tmp_path):
+    texts = ", ".join(f'"{name}" CLOB' for name in TEXT_FIELDS)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database)
+    connection.createStatement().execute(
+        f'CREATE TABLE events ("row_seq" BIGINT GENERATED ALWAYS AS IDENTITY, {texts}, '
+        '"item_quantity" INTEGER, "event_time" TIMESTAMP)'
+    )
+    connection.close()
+    (tmp_path / "live.toml").write_text(
+        f"""
+        run = {{ checkpoint = "{tmp_path}/checkpoints", every = "200 milliseconds" }}
+        source = {{ kind = "jdbc", url = "{database}", table = "events", cursor = "row_seq", connections = 1 }}
+        topic = {{ kind = "folder", path = "{tmp_path}/topic" }}
+        warehouse = {{ kind = "table", name = "{namespace}.events" }}
+        """
+    )
+    main(f"seed --rows 50 --output {tmp_path}/csv".split(), spark)
+    for _ in range(2):
+        main(f"upload --input {tmp_path}/csv --config {tmp_path}/live.toml --report {namespace}.stops".split(), spark)
+
+    config = live.read_config(str(tmp_path / "live.toml"))
+    warehouse = live.open_warehouse(spark, config["warehouse"])
+    with live.replicating(spark, config):
+        wait_for_rows(warehouse, 50)
+    assert_same_rows(warehouse.read(), to_warehouse_form(generate_events(spark, 50)).drop("row_no"))
+
+
 def test_configuration_errors_say_what_is_missing(spark, tmp_path):
     (tmp_path / "live.toml").write_text('source = { url = "${SURELY_UNSET_VARIABLE}" }')
     with pytest.raises(ValueError, match="SURELY_UNSET_VARIABLE"):

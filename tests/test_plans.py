@@ -261,3 +261,17 @@ def test_compaction_that_loses_rows_leaves_the_old_table(warehouse, monkeypatch)
     with pytest.raises(RuntimeError, match="accounts for"):
         maintenance.compact_by_day(warehouse)
     assert_same_rows(warehouse.read(), before)
+
+
+def test_rows_ingested_just_after_a_compaction_read_the_table_are_not_lost(warehouse, monkeypatch):
+    read, before = warehouse.read, tuples(warehouse.read())
+
+    def read_and_ingest():
+        rows = read()
+        warehouse.append(rows)
+        return rows
+
+    monkeypatch.setattr(warehouse, "read", read_and_ingest)
+    with pytest.raises(RuntimeError, match="pause its writers"):
+        maintenance.compact_by_day(warehouse)
+    assert_same_rows(read().select(*WAREHOUSE_EVENT.names), before * 2)

@@ -88,8 +88,11 @@ def test_reset_empties_the_table(spark, table):
 
 
 def test_rewrite_gives_way_to_a_concurrent_append(spark, table):
+    def append_meanwhile(written):
+        table.append(spark.createDataFrame([(2, "b")], SCHEMA))
+
     with pytest.raises(RuntimeError, match="appended"):
-        table.replace(table.read(), check=lambda _: table.append(spark.createDataFrame([(2, "b")], SCHEMA)))
+        table.replace(table.read(), loads_read=table.loads(), check=append_meanwhile)
     assert_same_rows(table.read(), [*ROWS, (2, "b")])
 
 
