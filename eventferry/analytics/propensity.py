@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventferry.functions.record import CLICK, PURCHASE, all_present, labelled
 from eventferry.functions.times import HOUR, shifted
 from eventferry.operators.joins import lookup
-from eventferry.operators.timeline import count_recent
+from eventferry.operators.timeline import count_upcoming
 from eventferry.scratch import materialize
 from eventferry.sources.datasets import read_dataset
 
@@ -45,10 +45,8 @@ def labelled_clicks(events: DataFrame, span: int = HOUR) -> DataFrame:
     """Each distinct click with its category, and whether it was ``purchased`` within ``span``."""
     known = events.where(all_present(*_CLICK))
     clicks = known.where(labelled(CLICK))
-    deadlines = clicks.withColumn("event_time", shifted("event_time", span))
-    outcomes = count_recent(deadlines, known.where(labelled(PURCHASE)), ["name", "item_id"], span).select(
-        "name", "item_id", shifted("event_time", -span).alias("event_time"), (F.col("n_matches") > 0).alias("purchased")
-    )
+    followed = count_upcoming(clicks, known.where(labelled(PURCHASE)), ["name", "item_id"], span)
+    outcomes = followed.select(*_CLICK, (F.col("n_matches") > 0).alias("purchased"))
     return clicks.groupBy(*_CLICK).agg(F.max("category").alias("category")).join(outcomes, _CLICK)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventferry.functions.times import utc_date
 from eventferry.operators.changes import BEFORE_ANY_CHANGE, DELETE, INSERT, UPDATE, inserted_rows
+from eventferry.operators.keys import is_hot_key
 from eventferry.operators.running import max_before, with_running
 from eventferry.schemas import EVENT_FIELDS
 from eventferry.scratch import materialize
@@ -28,7 +29,7 @@ def unrelayed_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     starts = materialize(snapshot.join(known.select("row_seq").distinct(), "row_seq", "left_semi"))
     timeline = known.unionByName(starts.withColumn("change_id", F.lit(BEFORE_ANY_CHANGE)), allowMissingColumns=True)
     previous = {"previous": max_before(F.struct("change_id", *EVENT_FIELDS))}
-    steps = with_running(timeline, ["row_seq"], F.col("change_id"), previous)
+    steps = with_running(timeline, ["row_seq"], F.col("change_id"), previous, is_hot=is_hot_key(known, ["row_seq"]))
 
     kind = F.col("change_type")
     altered = [

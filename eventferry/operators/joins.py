@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.jvm import is_small_enough_to_broadcast
+from eventferry.operators.keys import is_hot_key
 from eventferry.session import shuffle_partitions
 
-_HOT_KEYS = 100
-_KEYS_TRACKED = 1_000
+_SALTED_KEYS = 100
 
 
 def lookup(
@@ -33,7 +33,7 @@ def lookup(
     if is_small_enough_to_broadcast(answers):
         return _join(rows, answers, keys, how, nulls_match)
     n_salts = shuffle_partitions(rows.sparkSession)
-    is_hot = _is_among_commonest(rows if keys_like is None else keys_like, keys, n_salts)
+    is_hot = is_hot_key(rows if keys_like is None else keys_like, keys, _SALTED_KEYS)
     # Copies differ only in where they are. A rerun task reads the same rows, so it salts them alike.
     salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     repeated = answers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
@@ -55,16 +55,3 @@ def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null
     pairs = [(F.col(key), F.col(other_key)) for key, other_key in renamed.items()]
     condition = [ours.eqNullSafe(theirs) if nulls_match else ours == theirs for ours, theirs in pairs]
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def _is_among_commonest(rows: DataFrame, keys: Sequence[str], n_groups: int) -> Column:
-    """A test for the commonest keys of ``rows``. Keys are hashed as text, so both sides of a join agree.
-
-    The tasks' sketches are merged in ``n_groups``, since one task could not merge a million of them.
-    """
-    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    placed = rows.select(fingerprint.alias("key"), (F.spark_partition_id() % n_groups).alias("group"))
-    sketched = F.call_function("approx_top_k", F.col("key"), F.lit(_HOT_KEYS), F.lit(_KEYS_TRACKED))
-    leaders = placed.groupBy("group").agg(sketched.alias("leaders")).select(F.inline("leaders"))
-    totals = leaders.groupBy("item").agg(F.sum("count").alias("n")).where(F.col("n") > 1)
-    return fingerprint.isin([row.item for row in totals.orderBy(F.desc("n")).take(_HOT_KEYS)])

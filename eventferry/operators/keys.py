@@ -1,10 +1,14 @@
-"""Choosing rows per key. Null is a key like any other, and no key's rows are gathered in one task."""
+"""Choosing rows per key, and finding the keys that hold many rows. Null is a key like any other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventferry.session import shuffle_partitions
+
+_MIN_HOT_ROWS = 32
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` columns per key; each task sends on one candidate per key."""
@@ -19,3 +23,18 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
+
+
+def is_hot_key(rows: DataFrame, keys: Sequence[str], top: int = 500) -> Column:
+    """A test for the ``top`` commonest keys of ``rows``, found now by sketching only the key columns.
+
+    Keys are hashed as text, so the test also fits another table whose key columns are wider.
+    """
+    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    # The tasks' sketches are merged in groups, since one task could not merge a million of them.
+    group = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    sketched = F.call_function("approx_top_k", F.col("key"), F.lit(top), F.lit(4 * top))
+    leaders = rows.select(fingerprint.alias("key"), group.alias("group")).groupBy("group").agg(sketched.alias("top"))
+    totals = leaders.select(F.inline("top")).groupBy("item").agg(F.sum("count").alias("n"))
+    hottest = totals.where(F.col("n") >= _MIN_HOT_ROWS).orderBy(F.desc("n")).take(top)
+    return fingerprint.isin([row.item for row in hottest])

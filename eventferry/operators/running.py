@@ -1,6 +1,6 @@
 """Running sums, maxima and neighbours along a key's rows, however many rows the key has.
 
-A window partitioned by key sorts a hot key in one task. Here each key is cut into slices of its
+A window partitioned by key sorts a hot key in one task. Here the key is cut into slices of its
 position, one summary per slice is carried along the key, and the window runs per slice with that
 carry as its first row. The carries are computed the same way, one level up.
 """
@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# How many low bits of the position each level takes off. Offsets and sequence numbers go in slices
-# of 16,384, and so do their summaries. Microseconds go in slices of 72 minutes, 7,300 to a year.
-SEQUENCE_SLICES = (14, 14)
-TIME_SLICES = (32,)
+# How many low bits of the position each level takes off, which bounds the rows in its windows
+# whether positions are dense or sparse. Sequence numbers go in slices of 4,096, and no level above
+# sees more than a million summaries. Microseconds go in slices of 17 seconds, then of 19 hours.
+SEQUENCE_SLICES = (12, 16, 16)
+TIME_SLICES = (24, 12)
 
 
 @dataclass(frozen=True)
@@ -45,37 +46,51 @@ def with_running(
     keys: Sequence[str],
     position: Column,
     running: Mapping[str, Running],
+    *,
     slice_bits: Sequence[int] = SEQUENCE_SLICES,
+    then_by: Sequence[str] = (),
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``running``, along the integer ``position`` within each key.
 
-    Positions must not repeat within a key. ``rows`` is read twice, so materialize it if it is costly.
+    Rows of a key that share a position must differ in ``then_by``. Where most keys are small, give
+    ``is_hot``, a test on the keys; the others then take a plain window and need no summaries.
+    ``rows`` is read twice, so materialize it if it is costly.
     """
     values = rows.withColumns({"_position": position, **{name: r.value for name, r in running.items()}})
-    return _accumulate(values, list(keys), running, slice_bits).drop("_position")
+    is_sliced = F.lit(True) if is_hot is None else is_hot
+    return _accumulate(values, list(keys), running, slice_bits, then_by, is_sliced).drop("_position")
 
 
 def _accumulate(
-    rows: DataFrame, keys: list[str], running: Mapping[str, Running], slice_bits: Sequence[int]
+    rows: DataFrame,
+    keys: list[str],
+    running: Mapping[str, Running],
+    slice_bits: Sequence[int],
+    then_by: Sequence[str],
+    is_sliced: Column,
 ) -> DataFrame:
+    order = ["_position", *then_by]
     if not slice_bits:
-        return rows.withColumns(_windowed(running, keys, first=[]))
-    sliced = rows.withColumn("_slice", F.shiftright("_position", slice_bits[0]))
-    summaries = sliced.groupBy(*keys, F.col("_slice").alias("_position")).agg(
-        *(r.aggregate(name).alias(name) for name, r in running.items())
+        return rows.withColumns(_windowed(running, keys, order))
+    sliced = rows.withColumn("_slice", F.when(is_sliced, F.shiftright("_position", slice_bits[0])))
+    summaries = (
+        sliced.where(is_sliced)
+        .groupBy(*keys, F.col("_slice").alias("_position"))
+        .agg(*(r.aggregate(name).alias(name) for name, r in running.items()))
     )
-    carries = _accumulate(summaries, keys, running, slice_bits[1:]).withColumnRenamed("_position", "_slice")
+    carries = _accumulate(summaries, keys, running, slice_bits[1:], (), F.lit(True))
     together = sliced.withColumn("_is_carry", F.lit(False)).unionByName(
-        carries.withColumn("_is_carry", F.lit(True)), allowMissingColumns=True
+        carries.withColumnRenamed("_position", "_slice").withColumn("_is_carry", F.lit(True)),
+        allowMissingColumns=True,
     )
-    accumulated = together.withColumns(_windowed(running, [*keys, "_slice"], first=[F.desc("_is_carry")]))
+    accumulated = together.withColumns(_windowed(running, [*keys, "_slice"], order, F.desc("_is_carry")))
     return accumulated.where(~F.col("_is_carry")).drop("_slice", "_is_carry")
 
 
-def _windowed(running: Mapping[str, Running], group: list[str], first: list[Column]) -> dict[str, Column]:
+def _windowed(running: Mapping[str, Running], group: list[str], order: list[str], *first: Column) -> dict[str, Column]:
     def over(name: str, r: Running) -> Column:
-        direction = F.desc("_position") if r.looks_ahead else F.asc("_position")
-        window = Window.partitionBy(*group).orderBy(*first, direction)
+        window = Window.partitionBy(*group).orderBy(*first, *map(F.desc if r.looks_ahead else F.asc, order))
         return r.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     return {name: over(name, r) for name, r in running.items()}

@@ -1,7 +1,7 @@
 """Relating rows of one key by ``event_time``: as-of lookups, look-back counts, neighbours and spans.
 
-None of these pairs rows up, and all of them cut a key into slots of time, so one busy key costs
-work in proportion to its rows and is spread over many tasks. Keys and times must not be null.
+None of these pairs rows up, and all of them cut a busy key into slices of time, so it costs work in
+proportion to its rows and is spread over many tasks. Keys and times must not be null.
 """
 
 from collections.abc import Sequence
@@ -9,97 +9,76 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventferry.functions.times import time_slot
+from eventferry.functions.times import shifted, time_slot
+from eventferry.operators.keys import is_hot_key
 from eventferry.operators.running import TIME_SLICES, max_before, sum_before, with_running
 
-_GAPS_PER_SLOT = 16
-
 
 def count_earlier(probes: DataFrame, events: DataFrame, keys: Sequence[str], *, inclusive: bool) -> DataFrame:
     """For each distinct key and time of ``probes``: ``n_matches`` earlier events, and the ``last_match``.
 
     ``inclusive`` also counts events at the probe's own time.
     """
-    moments = (
-        probes.select(*keys, "event_time", F.lit(True).alias("is_probe"), F.lit(0).alias("n"))
-        .union(events.select(*keys, "event_time", F.lit(False), F.lit(1)))
-        .groupBy(*keys, "event_time")
-        .agg(F.max("is_probe").alias("is_probe"), F.sum("n").alias("n"))
-    )
-    own_match = F.when(F.col("n") > 0, F.col("event_time"))
-    running = {"n_before": sum_before(F.col("n")), "last_before": max_before(own_match)}
-    n_matches, last_match = F.coalesce("n_before", F.lit(0)), F.col("last_before")
-    if inclusive:
-        n_matches, last_match = n_matches + F.col("n"), F.coalesce(own_match, last_match)
-    return (
-        with_running(moments, keys, F.unix_micros("event_time"), running, TIME_SLICES)
-        .where("is_probe")
-        .select(*keys, "event_time", n_matches.alias("n_matches"), last_match.alias("last_match"))
-    )
+    return _count_in_force(probes, events, keys, from_delay=0 if inclusive else 1)
 
 
 def count_recent(probes: DataFrame, events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
-    """Like :func:`count_earlier`, for the events from ``span`` before the probe up to it, ends included.
+    """Like :func:`count_earlier`, for the events from ``span`` before the probe up to it, ends included."""
+    return _count_in_force(probes, events, keys, from_delay=0, until_delay=span + 1)
+
+
+def count_upcoming(probes: DataFrame, events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+    """Like :func:`count_earlier`, for the events from the probe up to ``span`` after it, ends included."""
+    return _count_in_force(probes, events, keys, from_delay=-span, until_delay=1)
+
 
-    With slots as long as the span, a probe sees the events up to its own phase in its slot, and
-    those from that phase on in the slot before. So each event is entered in two slots, and two
-    cumulative sums replace a range join.
+def _count_in_force(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], from_delay: int, until_delay: int | None = None
+) -> DataFrame:
+    """An event matches the probes from ``from_delay`` after it until just before ``until_delay`` after it.
+
+    It adds one to a running count at the first moment and takes one off at the second, which
+    replaces a range join.
     """
-    slot = time_slot("event_time", span)
-    phase = F.pmod(F.unix_micros("event_time"), F.lit(span)).alias("phase")
-    entries = events.select(*keys, "event_time", F.explode(F.array(F.lit(0), F.lit(1))).alias("age"))
-    moments = (
-        entries.unionByName(probes.select(*keys, "event_time"), allowMissingColumns=True)
-        .groupBy(*keys, (slot + F.coalesce("age", F.lit(0))).alias("slot"), phase)
-        .agg(
-            F.max(F.col("age").isNull()).alias("is_probe"),
-            F.count_if(F.col("age") == 0).alias("n_current"),
-            F.count_if(F.col("age") == 1).alias("n_previous"),
-        )
-    )
-    in_slot = Window.partitionBy(*keys, "slot").orderBy("phase")
-    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    micros = F.col("slot") * span + F.col("phase")
-    n_previous = F.sum("n_previous").over(whole) - F.sum("n_previous").over(so_far) + F.col("n_previous")
-    last_match = F.coalesce(
-        F.max(F.when(F.col("n_current") > 0, micros)).over(so_far),
-        F.when(n_previous > 0, F.max(F.when(F.col("n_previous") > 0, micros - span)).over(whole)),
+
+    def step(delay: int, change: int) -> Column:
+        return F.struct(shifted("event_time", delay).alias("event_time"), F.lit(change).alias("change"))
+
+    ends = [step(from_delay, 1)] if until_delay is None else [step(from_delay, 1), step(until_delay, -1)]
+    steps = events.select(*keys, F.inline(F.array(*ends))).union(probes.select(*keys, "event_time", F.lit(0)))
+    change = F.col("change")
+    moments = steps.groupBy(*keys, "event_time").agg(
+        F.sum(change).alias("net"), F.bool_or(change == 0).alias("is_probe"), F.bool_or(change == 1).alias("adds")
     )
-    counted = moments.select(
-        *keys,
-        F.timestamp_micros(micros).alias("event_time"),
-        (F.sum("n_current").over(so_far) + n_previous).alias("n_matches"),
-        F.timestamp_micros(last_match).alias("last_match"),
-        "is_probe",
+    added = F.when(F.col("adds"), shifted("event_time", -from_delay))
+    running = {"n_before": sum_before(F.col("net")), "added_before": max_before(added)}
+    swept = with_running(
+        moments, keys, F.unix_micros("event_time"), running, slice_bits=TIME_SLICES, is_hot=is_hot_key(steps, keys)
     )
-    return counted.where("is_probe").drop("is_probe")
+    n_matches = F.coalesce("n_before", F.lit(0)) + F.col("net")
+    last_match = F.when(n_matches > 0, F.coalesce(added, "added_before"))
+    counted = swept.where("is_probe")
+    return counted.select(*keys, "event_time", n_matches.alias("n_matches"), last_match.alias("last_match"))
 
 
 def consecutive_steps(events: DataFrame, keys: Sequence[str], value: str, max_gap: int) -> DataFrame:
     """``from_value, to_value, gap`` for neighbouring events of a key at most ``max_gap`` apart.
 
-    Events are the distinct keys, times and values, in the order of time and then value. Those near
-    the end of a slot are also lent to the next slot, whose first event may follow one of them.
+    Events are the distinct keys, times and values, in the order of time and then value.
     """
-    width = _GAPS_PER_SLOT * max_gap
     micros = F.unix_micros("event_time")
-    is_near_end = F.pmod(micros, F.lit(width)) >= width - max_gap
-    entries = (
-        events.select(*keys, "event_time", value)
-        .distinct()
-        .withColumn("lent", F.explode(F.sequence(F.lit(0), is_near_end.cast("int"))))
-    )
-    slot = time_slot("event_time", width) + F.col("lent")
-    in_order = Window.partitionBy(*keys, slot).orderBy("event_time", value)
-    steps = entries.select(
-        *keys,
-        F.lag(value).over(in_order).alias("from_value"),
-        F.col(value).alias("to_value"),
-        (micros - F.lag(micros).over(in_order)).alias("gap"),
-        "lent",
+    linked = with_running(
+        events.select(*keys, "event_time", value).distinct(),
+        keys,
+        micros,
+        {"previous": max_before(F.struct("event_time", value))},
+        slice_bits=TIME_SLICES,
+        then_by=[value],
+        is_hot=is_hot_key(events, keys),
     )
-    return steps.where((F.col("lent") == 0) & (F.col("gap") <= max_gap)).drop("lent")
+    gap = (micros - F.unix_micros("previous.event_time")).alias("gap")
+    steps = linked.select(*keys, F.col("previous")[value].alias("from_value"), F.col(value).alias("to_value"), gap)
+    return steps.where(F.col("gap") <= max_gap)
 
 
 def slot_spans(events: DataFrame, keys: Sequence[str], time: str, max_gap: int, *totals: Column) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, TimestampType
 
 from eventferry.operators.changes import BEFORE_ANY_CHANGE, known_changes
 from eventferry.operators.joins import lookup, matching
-from eventferry.operators.keys import latest_per_key
+from eventferry.operators.keys import is_hot_key, latest_per_key
 from eventferry.operators.ranges import within_ranges_of
-from eventferry.operators.running import Running, max_before, min_after, sum_before, with_running
+from eventferry.operators.running import max_before, min_after, sum_before, with_running
 from eventferry.schemas import EVENT, EVENT_FIELDS, columns, joined
 from eventferry.scratch import materialize
 from eventferry.sources.datasets import read_dataset
@@ -27,8 +27,6 @@ ROW_VERSION = joined(
     ),
     EVENT,
 )
-# A single row has far fewer changes than the feed, so one level of slices is enough.
-_CHANGE_SLICES = (16,)
 
 
 def history_table(spark: SparkSession, name: str) -> KeyedTable:
@@ -53,10 +51,11 @@ def record_changes(history: KeyedTable, changes: DataFrame) -> None:
     changed_rows, nearby = changes.select("row_seq").distinct(), within_ranges_of(changes, "row_seq")
     stored = history.read(lambda versions: matching(versions.where(nearby), changed_rows, ["row_seq"]))
     newest = materialize(latest_per_key(stored, ["row_seq"], ["version_no"]))
-    history.merge(_versions(materialize(_turning_points(newest, changes))))
+    is_busy = is_hot_key(changes, ["row_seq"])
+    history.merge(_versions(materialize(_turning_points(newest, changes, is_busy)), is_busy))
 
 
-def _turning_points(newest: DataFrame, changes: DataFrame) -> DataFrame:
+def _turning_points(newest: DataFrame, changes: DataFrame, is_busy: Column) -> DataFrame:
     """Each row's stored state, then the changes that alter it. ``state`` is null while a row is absent."""
     fields = F.struct(*EVENT_FIELDS)
     recorded = newest.select("row_seq", F.col("change_id").alias("recorded"))
@@ -72,17 +71,17 @@ def _turning_points(newest: DataFrame, changes: DataFrame) -> DataFrame:
         new.select("row_seq", "change_id", "committed_at", F.when(~F.col("is_deleted"), fields).alias("state")),
         allowMissingColumns=True,
     )
-    compared = _along_changes(timeline, previous=max_before(F.struct("change_id", "state")))
+    previous = {"previous": max_before(F.struct("change_id", "state"))}
+    compared = with_running(timeline, ["row_seq"], F.col("change_id"), previous, is_hot=is_busy)
     alters_row = ~F.col("state").eqNullSafe(F.col("previous.state"))
     return compared.where(_is_stored() | alters_row).drop("previous")
 
 
-def _versions(points: DataFrame) -> DataFrame:
+def _versions(points: DataFrame, is_busy: Column) -> DataFrame:
     """A version for every state, lasting until the next point; a stored one only if it now ends."""
     opened = F.coalesce("stored_version", F.col("state").isNotNull().cast("int"))
-    linked = _along_changes(
-        points, opened_before=sum_before(opened), following=min_after(F.struct("change_id", "committed_at"))
-    )
+    running = {"opened_before": sum_before(opened), "following": min_after(F.struct("change_id", "committed_at"))}
+    linked = with_running(points, ["row_seq"], F.col("change_id"), running, is_hot=is_busy)
     is_current = F.col("following").isNull()
     return linked.where(F.col("state").isNotNull() & ~(_is_stored() & is_current)).select(
         "row_seq",
@@ -95,10 +94,6 @@ def _versions(points: DataFrame) -> DataFrame:
     )
 
 
-def _along_changes(points: DataFrame, **running: Running) -> DataFrame:
-    return with_running(points, ["row_seq"], F.col("change_id"), running, _CHANGE_SLICES)
-
-
 def _is_stored() -> Column:
     return F.col("stored_version").isNotNull()
 

@@ -11,23 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from eventferry.session import is_local
 from eventferry.sources.folders import Folder, TemporaryFolder
 
-# By application id: the folder for scratch data of the whole application, and of the innermost scope.
-_lasting: dict[str, TemporaryFolder] = {}
-_scoped: ContextVar[dict[str, TemporaryFolder]] = ContextVar("scoped")
+# The scratch folders in use, by application id and shared root.
+_Homes = dict[tuple[str, str], TemporaryFolder]
+_lasting: _Homes = {}
+_scoped: ContextVar[_Homes] = ContextVar("scoped")
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new path under ``spark.checkpoint.dir``. It lasts as long as its scope, or else the application."""
-    homes, application = _scoped.get(_lasting), spark.sparkContext.applicationId
-    if application not in homes:
-        homes[application] = TemporaryFolder(Folder(spark, shared_root(spark)))
-    return Folder(spark, homes[application].path) / uuid.uuid4().hex
+    homes, root = _scoped.get(_lasting), shared_root(spark)
+    key = spark.sparkContext.applicationId, root
+    if key not in homes:
+        homes[key] = TemporaryFolder(Folder(spark, root))
+    return Folder(spark, homes[key].path) / uuid.uuid4().hex
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove at the end what is materialized inside, so that an endless stream leaves nothing behind."""
-    homes: dict[str, TemporaryFolder] = {}
+    homes: _Homes = {}
     token = _scoped.set(homes)
     try:
         yield

@@ -12,7 +12,7 @@ from eventferry.functions.record import CLICK, DESCRIPTION, PURCHASE, all_presen
 from eventferry.functions.times import DAY, HOUR, shifted
 from eventferry.operators.joins import lookup
 from eventferry.operators.messages import read_events
-from eventferry.operators.timeline import count_earlier, count_recent
+from eventferry.operators.timeline import count_earlier, count_recent, count_upcoming
 from eventferry.schemas import EVENT_FIELDS, POSITION_FIELDS
 from eventferry.scratch import cached, materialize
 from eventferry.sources.datasets import dataset_topic, read_dataset
@@ -89,11 +89,10 @@ def start_reminders(messages: DataFrame, table: KeyedTable, run: StreamRun, pati
 
 def _decide_views(views: DataFrame, purchases: DataFrame, patience: int) -> DataFrame:
     """A reminder for each distinct view, marked as deleted if a purchase came by its deadline."""
-    deadlines = views.withColumn("event_time", shifted("event_time", patience))
-    return count_recent(deadlines, purchases, _PAIR, patience).select(
+    return count_upcoming(views, purchases, _PAIR, patience).select(
         *_PAIR,
-        shifted("event_time", -patience).alias("view_time"),
-        F.col("event_time").alias("deadline"),
+        F.col("event_time").alias("view_time"),
+        shifted("event_time", patience).alias("deadline"),
         (F.col("n_matches") > 0).alias("is_deleted"),
     )
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,14 +14,29 @@ from eventferry.operators import pairs
 from eventferry.operators.graphs import connected_components
 from eventferry.operators.ranges import value_ranges
 from eventferry.operators.running import max_before, min_after, sum_before, with_running
-from eventferry.operators.timeline import consecutive_steps, count_earlier, count_recent, slot_spans, with_run_start
+from eventferry.operators.timeline import (
+    consecutive_steps,
+    count_earlier,
+    count_recent,
+    count_upcoming,
+    slot_spans,
+    with_run_start,
+)
 from tests.support import assert_same_rows, tuples
 
-MOMENTS = st.lists(st.tuples(st.sampled_from("ab"), st.integers(-70, 70)), min_size=25, max_size=60)
+TICKS = st.integers(-70, 70)
+# One key with enough rows to be sliced, and one with too few.
+MOMENTS = st.builds(
+    lambda busy, quiet: [("busy", tick) for tick in busy] + [("quiet", tick) for tick in quiet],
+    st.lists(TICKS, min_size=35, max_size=60),
+    st.lists(TICKS, min_size=5, max_size=10),
+)
+# Microseconds per tick: all within one slice, across slices, and across slices of slices.
+SCALE = st.sampled_from([1, 2**22, 2**34])
 
 
-def timed(spark, moments, scale=1, schema="key string, tick long"):
-    rows = spark.createDataFrame(moments, schema)
+def timed(spark, moments, scale=1, names=("key", "tick")):
+    rows = spark.createDataFrame(pa.table(dict(zip(names, zip(*moments)))))
     return rows.withColumn("event_time", F.timestamp_micros(F.col("tick") * scale))
 
 
@@ -54,26 +70,32 @@ def test_running_values_cross_slices_and_levels(spark, values):
     assert_same_rows(with_running(rows, ["key"], F.col("at"), running, slice_bits=(2, 2)), expected)
 
 
-@given(MOMENTS, MOMENTS, st.booleans())
-def test_count_earlier(spark, probes, events, inclusive):
-    scale = 2**29
+@given(MOMENTS, MOMENTS, SCALE, st.booleans())
+def test_count_earlier(spark, probes, events, scale, inclusive):
     counted = count_earlier(timed(spark, probes, scale), timed(spark, events, scale), ["key"], inclusive=inclusive)
     assert_same_rows(in_ticks(counted, scale), matches(probes, events, lambda t, at: t < at + inclusive))
 
 
-@given(MOMENTS, MOMENTS, st.integers(1, 12))
-def test_count_recent(spark, probes, events, span):
-    counted = count_recent(timed(spark, probes), timed(spark, events), ["key"], span)
-    assert_same_rows(in_ticks(counted), matches(probes, events, lambda t, at: at - span <= t <= at))
+@given(MOMENTS, MOMENTS, SCALE, st.integers(1, 12))
+def test_count_recent(spark, probes, events, scale, span):
+    counted = count_recent(timed(spark, probes, scale), timed(spark, events, scale), ["key"], span * scale)
+    assert_same_rows(in_ticks(counted, scale), matches(probes, events, lambda t, at: at - span <= t <= at))
+
+
+@given(MOMENTS, MOMENTS, SCALE, st.integers(1, 12))
+def test_count_upcoming(spark, probes, events, scale, span):
+    counted = count_upcoming(timed(spark, probes, scale), timed(spark, events, scale), ["key"], span * scale)
+    assert_same_rows(in_ticks(counted, scale), matches(probes, events, lambda t, at: at <= t <= at + span))
 
 
-@given(MOMENTS, st.integers(1, 4))
-def test_consecutive_steps(spark, moments, max_gap):
-    events = [(key, tick, "xy"[index % 2]) for index, (key, tick) in enumerate(moments)]
+@given(MOMENTS, SCALE, st.integers(1, 4))
+def test_consecutive_steps(spark, moments, scale, max_gap):
+    events = [(key, tick * scale, "xy"[index % 2]) for index, (key, tick) in enumerate(moments)]
     ordered = sorted(set(events))
-    expected = [(a[0], a[2], b[2], b[1] - a[1]) for a, b in zip(ordered, ordered[1:]) if a[0] == b[0]]
-    rows = timed(spark, events, schema="key string, tick long, value string")
-    assert_same_rows(consecutive_steps(rows, ["key"], "value", max_gap), [s for s in expected if s[3] <= max_gap])
+    steps = [(a[0], a[2], b[2], b[1] - a[1]) for a, b in zip(ordered, ordered[1:]) if a[0] == b[0]]
+    rows = timed(spark, events, names=("key", "tick", "value"))
+    found = consecutive_steps(rows, ["key"], "value", max_gap * scale)
+    assert_same_rows(found, [step for step in steps if step[3] <= max_gap * scale])
 
 
 @given(MOMENTS, st.integers(1, 9))

@@ -15,6 +15,7 @@ from eventferry.functions.record import PURCHASE, all_present, labelled
 from eventferry.functions.times import HOUR, WEEK
 from eventferry.operators.joins import lookup
 from eventferry.operators.messages import read_events, to_messages
+from eventferry.operators.timeline import count_recent
 from eventferry.plans.capture import PolledFrame
 from eventferry.scratch import materialize, scratch_scope, shared_root
 from eventferry.sources.datasets import read_dataset
@@ -108,6 +109,16 @@ def test_one_huge_partition_is_scanned_for_gaps_by_many_tasks(spark):
     assert max(n for _, n in sizes) < 250_000
 
 
+def test_one_shopper_with_a_flood_of_events_in_one_hour_is_counted_by_many_tasks(spark):
+    time = F.timestamp_micros(F.col("id") * 10_000).alias("event_time")
+    events = spark.range(360_000).select(F.lit("Guest").alias("name"), time)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counted = count_recent(events, events, ["name"], HOUR).withColumn("task", F.spark_partition_id())
+        tasks = tuples(counted.groupBy("task").agg(F.count("*"), F.sum("n_matches")))
+    assert sum(matches for _, _, matches in tasks) == 360_000 * 360_001 // 2
+    assert max(n for _, n, _ in tasks) < 90_000
+
+
 def test_batch_opens_only_the_weeks_around_it_even_with_a_clock_stuck_at_the_epoch(spark, workspace):
     def events(*weeks):
         times = spark.createDataFrame([("Ann", week * WEEK + WEEK // 2) for week in weeks], "name string, micros long")
