@@ -25,6 +25,8 @@ from eventferry.sources.folders import Folder
 _OFFSET_BITS_PER_LOAD = 40
 _ROW_IN_TASK = (1 << 33) - 1
 _KAFKA_EARLIEST = -2
+# JSON compresses well and is slow to parse, so small row groups let more tasks share a file.
+_ROW_GROUP_BYTES = 8 << 20
 # A backlog is worked off in batches of this much per task, so that a failure loses little progress.
 _BATCH_BYTES_PER_TASK = 512 << 20
 _BATCH_MESSAGES_PER_TASK = 5_000_000
@@ -108,8 +110,9 @@ class FolderTopic:
                 }
             )
         stamped = messages.withColumn("msg_time", F.current_timestamp())
+        writer = stamped.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         load = self.folder / (load_id or uuid.uuid4().hex)
-        load.write_once(lambda incoming: stamped.write.parquet(incoming.path))
+        load.write_once(lambda incoming: writer.parquet(incoming.path))
 
 
 class KafkaTopic:
