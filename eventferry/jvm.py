@@ -11,10 +11,20 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``; for files, about their size on disk."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small_enough_to_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate for ``rows`` is within the session's broadcast threshold."""
+    """Whether that estimate is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that would read ``rows``, whose plan must have no shuffle."""
+    return rows._jdf.queryExecution().toRdd().getNumPartitions()
 
 
 def forget_file_listing(spark: SparkSession, table_name: str) -> None:

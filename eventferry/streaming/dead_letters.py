@@ -15,7 +15,7 @@ from eventferry.schemas import EVENT_FIELDS, MESSAGE, POSITION_FIELDS, POSITIONE
 from eventferry.scratch import cached
 from eventferry.sources.datasets import dataset_topic
 from eventferry.sources.tables import Sink
-from eventferry.streaming.runs import StreamRun
+from eventferry.streaming.runs import BatchWriter, StreamRun
 from eventferry.workspace import Workspace
 
 DEAD_LETTER = joined(MESSAGE, columns(reason=StringType()))
@@ -82,15 +82,15 @@ def _last_member(members: Column, field: str) -> Column:
 
 def start_validating_ingest(messages: DataFrame, table: Sink, dead_letters: Sink, run: StreamRun) -> StreamingQuery:
     """Append valid events to ``table``, and the other messages, byte for byte, to ``dead_letters``."""
-    return _start_split(validate_messages(messages), table, dead_letters, run)
+    return run.convert_batches(messages, validate_messages, _split_between(table, dead_letters))
 
 
 def start_recovery(dead_letters: DataFrame, table: Sink, unrecoverable: Sink, run: StreamRun) -> StreamingQuery:
     """Try each of a stream of dead letters once: append it to ``table`` if it can be repaired."""
-    return _start_split(repair_messages(dead_letters), table, unrecoverable, run)
+    return run.convert_batches(dead_letters, repair_messages, _split_between(table, unrecoverable))
 
 
-def _start_split(judged: DataFrame, accepted: Sink, rejected: Sink, run: StreamRun) -> StreamingQuery:
+def _split_between(accepted: Sink, rejected: Sink) -> BatchWriter:
     accepted.ensure()
     rejected.ensure()
 
@@ -99,7 +99,7 @@ def _start_split(judged: DataFrame, accepted: Sink, rejected: Sink, run: StreamR
             accepted.append(batch.where(F.col("reason").isNull()), load_id)
             rejected.append(batch.where(F.col("reason").isNotNull()), load_id)
 
-    return run.write_batches(judged, write)
+    return write
 
 
 def _outcomes(accepted: DataFrame, rejected: DataFrame, outcome: Column) -> DataFrame:

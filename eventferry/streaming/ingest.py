@@ -1,7 +1,7 @@
 """The ingest: decode each message, parse it, clean its label, read its time and append it.
 
-One message gives one row, whether it is repeated, late or broken. There is no shuffle and no
-state but the position, so throughput grows with the number of tasks.
+One message gives one row, whether it is repeated, late or broken. There is no state but the
+position, and no shuffle once a batch fills the cores, so throughput grows with their number.
 """
 
 from collections.abc import Sequence
@@ -33,7 +33,8 @@ def start_ingest(
     ``keep`` names message columns, such as the position, that the table stores as well.
     """
     table.ensure()
-    return run.write_batches(clean_events(parse_messages(messages, schema, keep)), table.append)
+    values = messages.select(*keep, "msg_value")
+    return run.convert_batches(values, lambda batch: clean_events(parse_messages(batch, schema, keep)), table.append)
 
 
 def start_widened_ingest(

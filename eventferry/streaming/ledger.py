@@ -37,7 +37,8 @@ def start_ledgered_ingest(messages: DataFrame, table: Sink, ledger: Sink, run: S
             )
             ledger.append(entries.withColumn("load_id", F.lit(load_id)), load_id)
 
-    return run.write_batches(read_events(messages, keep=POSITION_FIELDS), write)
+    values = messages.select(*POSITION_FIELDS, "msg_value")
+    return run.convert_batches(values, lambda batch: read_events(batch, keep=POSITION_FIELDS), write)
 
 
 def summarize_ledger(entries: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ def start_relay(
     inserts: DataFrame, topic: Topic, run: StreamRun, schema: StructType = EVENT, key: str | None = None
 ) -> StreamingQuery:
     """Publish a stream of new rows. Rows inserted while the relay is stopped follow at its next start."""
-    return run.write_batches(to_messages(inserts, schema, key), topic.ensure().publish)
+    rows = inserts.select(*(name for name in inserts.columns if name in schema.names or name == key))
+    return run.convert_batches(rows, lambda batch: to_messages(batch, schema, key), topic.ensure().publish)
 
 
 def start_change_relay(changes: DataFrame, topic: Topic, run: StreamRun, key: str | None = None) -> StreamingQuery:

@@ -37,7 +37,8 @@ def start_routing(messages: DataFrame, tables: Mapping[str, Sink], run: StreamRu
             for name in DESTINATIONS:
                 tables[name].append(batch.where(destination() == name), load_id)
 
-    return run.write_batches(read_events(messages, keep=POSITION_FIELDS), write)
+    values = messages.select(*POSITION_FIELDS, "msg_value")
+    return run.convert_batches(values, lambda batch: read_events(batch, keep=POSITION_FIELDS), write)
 
 
 def route_events_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventferry.jvm import estimated_bytes, task_count
 from eventferry.scratch import scratch_scope
 from eventferry.session import is_local, shuffle_partitions
 from eventferry.sources.folders import Folder
@@ -26,6 +27,10 @@ _STREAM_DEFAULTS = {
 }
 _starting = threading.Lock()
 
+# Every task writes a file, so a batch is spread only so far.
+_MIN_BYTES_PER_TASK = 256 << 10
+_MAX_FAN_OUT = 8
+
 BatchWriter = Callable[[DataFrame, str], bool | None]
 
 
@@ -73,6 +78,23 @@ class StreamRun:
 
         return self.start(spark, stream.writeStream.outputMode(mode).foreachBatch(write_batch))
 
+    def convert_batches(
+        self, stream: DataFrame, convert: Callable[[DataFrame], DataFrame], write: BatchWriter
+    ) -> StreamingQuery:
+        """:meth:`write_batches` after a stateless conversion that is costly per row, such as parsing.
+
+        Spark cannot prune columns across a batch, so ``stream`` should have only those that are needed.
+        """
+        return self.write_batches(stream, lambda batch, load_id: write(convert(_spread(batch)), load_id))
+
+
+def _spread(batch: DataFrame) -> DataFrame:
+    """Deal a batch out if it came in so few files that most cores would idle. A full batch is not shuffled."""
+    n_reading = task_count(batch)
+    n_cores = batch.sparkSession.sparkContext.defaultParallelism
+    n_useful = min(n_cores, _MAX_FAN_OUT * n_reading, estimated_bytes(batch) // _MIN_BYTES_PER_TASK)
+    return batch.repartition(n_useful) if n_useful > 2 * n_reading else batch
+
 
 def supervise(*queries: StreamingQuery) -> None:
     """Wait until a query ends or fails, or the process is asked to stop; then stop them all.

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -17,8 +18,11 @@ from eventferry.operators.joins import lookup
 from eventferry.operators.messages import read_events, to_messages
 from eventferry.operators.timeline import count_recent
 from eventferry.plans.capture import PolledFrame
+from eventferry.schemas import WAREHOUSE_EVENT
 from eventferry.scratch import materialize, scratch_scope, shared_root
 from eventferry.sources.datasets import read_dataset
+from eventferry.sources.generator import generate_events
+from eventferry.streaming.ingest import start_ingest
 from eventferry.streaming.memory import EventMemory
 from eventferry.streaming.shoppers import bursts_table
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, settings, tuples
@@ -76,11 +80,22 @@ def test_lookup_spreads_hot_and_null_keys_without_adaptive_execution(spark, skew
         assert max(n for _, n in tuples(sizes)) < 24_000 / 8
 
 
-def test_relay_and_ingest_neither_shuffle_nor_leave_the_jvm(spark, sample_dir):
+def test_encoding_and_parsing_neither_shuffle_nor_leave_the_jvm(spark, sample_dir):
     chain = read_events(to_messages(read_dataset(spark, sample_dir, "source_events")))
     assert not re.search("Exchange|Python", final_plan(chain))
 
 
+@pytest.mark.parametrize(("n_rows", "n_files", "is_spread"), [(50, 1, False), (20_000, 1, True), (20_000, 64, False)])
+def test_only_a_sizeable_batch_in_few_files_is_dealt_out(spark, workspace, monkeypatch, n_rows, n_files, is_spread):
+    topic, table = workspace.topic(), workspace.table("events", WAREHOUSE_EVENT)
+    messages = to_messages(generate_events(spark, n_rows)).repartition(n_files)
+    topic.publish(messages)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", max(spark.sparkContext.defaultParallelism, 3))
+    with patch.object(type(messages), "repartition", autospec=True, side_effect=type(messages).repartition) as deal:
+        start_ingest(topic.stream(), table, workspace.run()).awaitTermination()
+    assert (deal.called, table.read().count()) == (is_spread, n_rows)
+
+
 def test_filters_on_parsed_fields_do_not_parse_again_or_read_more(spark, sample_dir):
     events = read_events(read_dataset(spark, sample_dir, "topic_messages"), "name", "event_name", "event_time")
     with settings(spark, FULL_PLAN_TEXT):
