@@ -10,8 +10,8 @@ per script where the language is unknown or rare, and a text outside a band is r
 """
 
 import base64
-from array import array
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.llm.arrays import owners_of, runs, sums
+from eventferry.llm.memo import WordMemo
 from eventferry.llm.tasks import Columns, plain_text, unused_name, with_computed
 from eventferry.llm.text_rules import BASE_COUNTS, base_counts, fails_base_rules
-from eventferry.llm.words import Words, byte_class, spell_out
+from eventferry.llm.words import ByteClass, Words
 from eventferry.operators.joins import lookup
 from eventferry.scratch import materialize
 
@@ -34,66 +35,76 @@ MEASURES = ("chars_per_token", "fallback_share", "entropy")
 # The published pattern by which byte-level BPE vocabularies split text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SCRIPTS = "None Latin Cyrillic Greek Arabic Hebrew Devanagari Thai Hangul Han Hiragana Katakana Other".split()
-_ASCII_LETTERS = byte_class(rb"[A-Za-z]")
-_REMEMBERED = 1 << 17
-_LONGEST_REMEMBERED = 64
+_ASCII_LETTERS = ByteClass(rb"[A-Za-z]")
 
 
-class Vocabulary:
+class Vocabulary(ABC):
     """A public tokenizer, given as the contents of its file, and a ``name`` for its measures."""
 
     def __init__(self, name: str, contents: bytes):
         self.name, self._contents = name, contents
         self.measures = [f"{name}_{measure}" for measure in MEASURES]
-        self._remembered = lru_cache(_REMEMBERED)(self._encode_word)
 
     def __reduce__(self) -> tuple:
         return type(self), (self.name, self._contents)
 
+    @abstractmethod
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word when it follows a space."""
+
+    @property
+    @abstractmethod
+    def is_fallback(self) -> np.ndarray:
+        """For each id, whether it stands for raw bytes and not for text."""
+
     def measure(self, words: Words, word_chars: np.ndarray) -> dict[str, np.ndarray]:
         """The ``MEASURES`` of each text, taken as its words with a space before each; 0 without words."""
-        ids, word_offsets = spell_out(words.vocabulary, words.codes, self._word_ids)
-        offsets = word_offsets[words.offsets]
+        by_word = self._memo(words.vocabulary, words.codes)
+        ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.offsets]
         n_tokens = np.maximum(np.diff(offsets), 1)
         cells = np.sort(owners_of(np.diff(offsets)) << 32 | ids)
         groups = runs(cells)
         rows = cells[groups[:-1]] >> 32
         shares = np.diff(groups) / n_tokens[rows]
-        entropy = np.bincount(rows, -shares * np.log2(shares), len(n_tokens)).astype(np.float64)
-        return dict(zip(MEASURES, (word_chars / n_tokens, sums(self._tokenizer[1][ids], offsets) / n_tokens, entropy)))
-
-    def _word_ids(self, word: str) -> bytes:
-        return self._remembered(word) if len(word) <= _LONGEST_REMEMBERED else self._encode_word(word)
-
-    def _encode_word(self, word: str) -> bytes:
-        return array("i", self._tokenizer[0](word)).tobytes()
+        entropy = np.bincount(rows, -shares * np.log2(shares), len(n_tokens))
+        return dict(zip(MEASURES, (word_chars / n_tokens, sums(self.is_fallback[ids], offsets) / n_tokens, entropy)))
 
     @cached_property
-    def _tokenizer(self) -> tuple[Callable[[str], list[int]], np.ndarray]:
-        return self._load()
-
-    def _load(self) -> tuple[Callable[[str], list[int]], np.ndarray]:
-        """A function from a word to its ids after a space, and for each id whether it is a byte fallback."""
-        raise NotImplementedError
+    def _memo(self) -> WordMemo:
+        return WordMemo(lambda words: pa.array(self.encode(words), pa.list_(pa.int32())), np.int32)
 
 
 class PieceVocabulary(Vocabulary):
     """A SentencePiece ``.model``. Its fallback tokens are its byte pieces."""
 
-    def _load(self) -> tuple[Callable[[str], list[int]], np.ndarray]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=self._contents)
-        return processor.encode, np.array([processor.is_byte(number) for number in range(len(processor))])
+    def encode(self, words: list[str]) -> list[list[int]]:
+        return self._processor.encode(words, num_threads=1)
+
+    @cached_property
+    def is_fallback(self) -> np.ndarray:
+        return np.array([self._processor.is_byte(number) for number in range(len(self._processor))])
+
+    @cached_property
+    def _processor(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self._contents)
 
 
 class RankVocabulary(Vocabulary):
     """A byte-level BPE ``.tiktoken`` file. Its fallback tokens are those that split a character."""
 
-    def _load(self) -> tuple[Callable[[str], list[int]], np.ndarray]:
+    def encode(self, words: list[str]) -> list[list[int]]:
+        return [self._encoding.encode_ordinary(f" {word}") for word in words]
+
+    @cached_property
+    def is_fallback(self) -> np.ndarray:
+        tokens = self._encoding.token_byte_values()
+        broken = [token for token in tokens if token.decode(errors="ignore").encode() != token]
+        return np.isin(np.arange(self._encoding.n_vocab), [self._encoding.encode_single_token(token) for token in broken])
+
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._contents.splitlines())}
-        encoding = tiktoken.Encoding(self.name, pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        is_fallback = np.zeros(max(ranks.values()) + 1, bool)
-        is_fallback[[rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]] = True
-        return lambda word: encoding.encode_ordinary(f" {word}"), is_fallback
+        return tiktoken.Encoding(self.name, pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
@@ -169,7 +180,7 @@ def _cohorts(measured: DataFrame) -> tuple[Column, Column]:
 def _main_scripts(words: Words) -> pa.Array:
     """The script that most of each text's letters are in."""
     counts = np.zeros((len(words.counts), len(_SCRIPTS)), np.int64)
-    counts[:, _SCRIPTS.index("Latin")] = sums(_ASCII_LETTERS[words.data], words.text_offsets)
+    counts[:, _SCRIPTS.index("Latin")] = sums(_ASCII_LETTERS.marks(words.data), words.text_offsets)
     points = np.frombuffer(words.data[words.data >= 0x80].tobytes().decode().encode("utf-32-le"), np.uint32)
     rows = np.searchsorted(words.text_offsets, np.flatnonzero(words.data >= 0xC0), "right") - 1
     distinct = pa.array(points).dictionary_encode()

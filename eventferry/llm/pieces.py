@@ -12,7 +12,7 @@ library: U+2581 in a text is encoded as bytes, and not confused with a space.
 """
 
 import os
-from array import array
+import sys
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -25,13 +25,11 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from eventferry.llm.arrays import lists, offsets_of, pack, python_values, unpack
+from eventferry.llm.memo import WordMemo
 from eventferry.llm.tasks import Columns, plain_text, with_computed
-from eventferry.llm.words import spell_out
 
 _SPACE_MARK = "\u2581"
-_UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 1 << 18
-_LONGEST_REMEMBERED = 64
+_REMEMBERED_PAIRS = 1 << 18
 _Kind = ModelProto.SentencePiece
 
 
@@ -69,27 +67,31 @@ class PieceCodec:
                 surface = proto.trainer_spec.unk_surface.encode()
             surfaces.append(surface)
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._fallback_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._pieces_span_words = any(" " in text.lstrip(" ") for text in self._ids)
-        self._remembered = lru_cache(_REMEMBERED)(self._encode_word)
-        self._stay_apart = lru_cache(_REMEMBERED)(self._merges_keep_apart)
+        if not set("".join(self._ids)) <= self._ids.keys():
+            raise ValueError("every character of a piece must be a piece itself")
+        self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._merges_keep_apart)
 
     def __reduce__(self) -> tuple:
         return PieceCodec, (self._model,)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. No piece reaches across the start of a word, so each distinct word is searched once."""
+        """The ids of each text.
+
+        Every path has a step wherever two neighbouring characters are in no piece together. Texts
+        are cut into *words* there, and each distinct word is searched once.
+        """
         texts = texts.fill_null("")
         prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(self._prefix, texts, ""))
         data, text_offsets = unpack(prefixed)
-        opens = np.zeros(len(data) + 1, bool)
-        if not self._pieces_span_words:
-            opens[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        kinds, apart = self._character_pairs
+        characters = kinds.take(np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32))
+        opens = np.append(data & 0xC0 != 0x80, True)
+        opens[np.flatnonzero(opens)[1:-1]] = apart.take(characters[:-1] * len(apart) + characters[1:])
         opens[text_offsets] = True
         word_offsets = np.flatnonzero(opens)
         words = pack(data, word_offsets).view(pa.string()).dictionary_encode()
-        ids, id_offsets = spell_out(words.dictionary, words.indices, self._word_ids)
-        return lists(ids, id_offsets[np.searchsorted(word_offsets, text_offsets)])
+        by_word = self._memo(words.dictionary, words.indices.to_numpy())
+        return lists(by_word.values, by_word.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Control pieces and null ids give nothing, and broken UTF-8 gives U+FFFD."""
@@ -97,31 +99,16 @@ class PieceCodec:
         texts = pack(data, piece_offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
         return pa.array([text.decode(errors="replace").removeprefix(self._prefix) for text in python_values(texts)], pa.string())
 
-    def segment(self, text: str) -> list[str]:
-        """The best path through ``text``, as pieces and as characters that have none."""
-        best = [0.0] + [-np.inf] * len(text)
-        last = [""] * (len(text) + 1)
-        reached = 0
-
-        def relax(end: int, piece: str, score: float) -> None:
-            start = end - len(piece)
-            if self._has_merges and (last[end] or not self._stay_apart(last[start], piece)):
-                return
-            if best[start] + score > best[end]:
-                best[end], last[end] = best[start] + score, piece
-
-        def fall_back(until: int) -> None:
-            for place in range(reached, until):
-                if text[place] not in self._ids:
-                    relax(place + 1, text[place], self._fallback_score)
-
-        for place, (piece, score) in self._automaton.iter(text):
-            if place >= reached:
-                fall_back(place + 1)
-                reached = place + 1
-            relax(place + 1, piece, score)
-        fall_back(len(text))
-        path, end = [], len(text)
+    def segment(self, word: str) -> list[str]:
+        """The pieces on the best path through a word whose characters all have pieces."""
+        best, last = [0.0] + [-np.inf] * len(word), [""] * (len(word) + 1)
+        any_step, stay_apart = not self._has_merges, self._stay_apart
+        for end, (piece, length, score) in self._automaton.iter(word):
+            end += 1
+            score += best[end - length]
+            if score > best[end] and (any_step or stay_apart(last[end - length], piece)):
+                best[end], last[end] = score, piece
+        path, end = [], len(word)
         while end:
             path.append(last[end])
             end -= len(last[end])
@@ -131,21 +118,29 @@ class PieceCodec:
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for piece, score in self._scores.items():
-            automaton.add_word(piece, (piece, score))
+            automaton.add_word(piece, (piece, len(piece), 0.0 if self._has_merges else score))
         automaton.make_automaton()
         return automaton
 
-    def _word_ids(self, word: str) -> bytes:
-        return self._remembered(word) if len(word) <= _LONGEST_REMEMBERED else self._encode_word(word)
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = array("i")
-        for piece in self.segment(word):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids.extend(self._byte_ids[value] for value in piece.encode())
-        return ids.tobytes()
+    @cached_property
+    def _character_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each code point, 0 unless it is in a longer piece, and which two numbers no piece joins."""
+        pairs = np.array([(ord(one), ord(other)) for piece in self._ids for one, other in zip(piece, piece[1:])], int)
+        points = np.unique(pairs)
+        kinds = np.zeros(sys.maxunicode + 1, np.int32)
+        kinds[points] = np.arange(1, len(points) + 1)
+        apart = np.ones((len(points) + 1, len(points) + 1), bool)
+        apart[tuple(kinds[pairs.reshape(-1, 2)].T)] = False
+        return kinds, apart
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(lambda words: pa.array([self._word_ids(word) for word in words], pa.list_(pa.int32())), np.int32)
+
+    def _word_ids(self, word: str) -> list[int]:
+        if word[0] not in self._ids:
+            return [self._byte_ids[value] for value in word.encode()]
+        return [self._ids[piece] for piece in self.segment(word)]
 
     def _merges_keep_apart(self, left: str, right: str) -> bool:
         """Whether the model's merges, applied to the characters of both, end in just these two. ``left`` may be empty."""

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from eventferry.llm.tasks import plain_text, value_slices, with_computed
 from eventferry.llm.training import Examples, sigmoid
-from eventferry.llm.words import Words, byte_class, scramble
+from eventferry.llm.words import ByteClass, Words, scramble
 
 # Small letters, capitals and digits are one kind each; any other ASCII character is its own kind.
 _KINDS = np.select(
-    [byte_class(rb"[a-z\x80-\xFF]"), byte_class(rb"[A-Z]"), byte_class(rb"[0-9]")], list(b"aA0"), np.arange(256)
+    [ByteClass(pattern).members for pattern in (rb"[a-z\x80-\xFF]", rb"[A-Z]", rb"[0-9]")], list(b"aA0"), np.arange(256)
 )
 _LONGEST_SHAPE = 8
 

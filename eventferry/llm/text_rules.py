@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from eventferry.llm.arrays import covered, factorize, sums
 from eventferry.llm.tasks import Columns
-from eventferry.llm.words import Words, byte_class, scramble
+from eventferry.llm.words import ByteClass, Words, scramble
 
 BASE_COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
-_SYMBOLS = byte_class(rb"[#*$%&|<>]")
-_WITHIN_LINE = byte_class(rb"[^\n]")
+_SYMBOLS = ByteClass(rb"[#*$%&|<>]")
+_WITHIN_LINE = ByteClass(rb"[^\n]")
 _REPEAT_WIDTH = 3
 
 
@@ -27,7 +27,7 @@ def base_counts(texts: pa.Array, words: Words) -> Columns:
     return {
         "n_words": words.counts,
         "word_chars": sums(pc.utf8_length(words.vocabulary).to_numpy()[words.codes], words.offsets),
-        "n_symbols": np.diff(np.searchsorted(np.flatnonzero(_SYMBOLS[words.data]), words.text_offsets)),
+        "n_symbols": np.diff(np.searchsorted(np.flatnonzero(_SYMBOLS.marks(words.data)), words.text_offsets)),
         "n_dup_lines": _duplicate_lines(texts, words),
         "n_repeat_words": _repeated_words(words),
     }

@@ -1,7 +1,6 @@
 """The words and word windows of many texts at once, found without a Python loop over them."""
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,13 +14,23 @@ from eventferry.llm.arrays import lists, offsets_of, owners_of, pack, python_val
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C13)
 
 
-def byte_class(pattern: bytes) -> np.ndarray:
-    """Which of the 256 byte values a regular expression matches."""
-    return np.array([bool(re.fullmatch(pattern, bytes([value]))) for value in range(256)])
+class ByteClass:
+    """The byte values that a regular expression matches."""
 
+    def __init__(self, pattern: bytes):
+        self.members = np.array([bool(re.fullmatch(pattern, bytes([value]))) for value in range(256)])
 
-NON_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
-ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
+    def marks(self, data: np.ndarray) -> np.ndarray:
+        """Whether each byte is a member. ``translate`` is several times faster than indexing ``members``."""
+        return np.frombuffer(data.tobytes().translate(self.members.tobytes()), bool)
+
+    def only(self, data: np.ndarray) -> np.ndarray:
+        others = bytes(np.flatnonzero(~self.members).tolist())
+        return np.frombuffer(data.tobytes().translate(None, others), np.uint8)
+
+
+NON_SPACE = ByteClass(rb"[^\x20\x09-\x0D]")
+ALPHANUMERIC = ByteClass(rb"[0-9A-Za-z\x80-\xFF]")
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -59,9 +68,9 @@ class Words:
     work is done once per distinct word. ``fold_case`` lower-cases A to Z and nothing else.
     """
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray = NON_SPACE, fold_case: bool = False):
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, word_bytes: ByteClass = NON_SPACE, fold_case: bool = False):
         self.data, self.text_offsets = unpack(pc.ascii_lower(texts) if fold_case else texts)
-        inside = word_bytes[self.data]
+        inside = word_bytes.marks(self.data)
         continues = np.zeros(len(inside) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[self.text_offsets] = False
@@ -69,7 +78,7 @@ class Words:
         self.byte_ends = np.flatnonzero(inside & ~continues[1:]) + 1
         self.offsets = np.searchsorted(self.byte_starts, self.text_offsets)
         self.counts = np.diff(self.offsets)
-        encoded = pack(self.data[inside], offsets_of(self.byte_ends - self.byte_starts)).dictionary_encode()
+        encoded = pack(word_bytes.only(self.data), offsets_of(self.byte_ends - self.byte_starts)).dictionary_encode()
         self.codes = encoded.indices.to_numpy()
         self.vocabulary = encoded.dictionary.view(pa.string())
 
@@ -104,9 +113,3 @@ class Words:
         """The words of each half-open span, with one space between them."""
         spellings = self.vocabulary.take(self.codes[ranges(starts, ends - starts)])
         return pc.binary_join(lists(spellings, offsets_of(ends - starts)), " ")
-
-
-def spell_out(vocabulary: pa.Array, codes: np.ndarray, encode: Callable[[str], bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids and their offsets by word, where ``encode`` gives a distinct word's ids as packed 32-bit integers."""
-    encoded = pa.array(list(map(encode, python_values(vocabulary))), pa.large_binary())
-    return unpack(encoded.take(codes), np.int32)
