@@ -1,9 +1,10 @@
 """The gap-weighted subsequence kernel (Lodhi and others, 2002) and its Nyström approximation.
 
-Two strings are alike to the extent that they share subsequences of three characters, each
-occurrence counting less for every character that it skips. An inserted character therefore weakens
-a word's subsequences but destroys none. Strings are framed by spaces, so that how they begin and
-end counts too, and the kernel is normalised to 1 for equal strings.
+Two strings are alike to the extent that they share subsequences of a few characters, each occurrence
+counting less for every character that it skips. An inserted character therefore only weakens a
+word's subsequences. Occurrences that skip so much that they hardly count are pruned (Seewald and
+Kleedorfer, 2007). Strings are framed by spaces, so that how they begin and end counts too, and the
+kernel is normalised to 1 for equal strings.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,14 +13,13 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 
 from eventferry.llm.arrays import offsets_of, ranges, runs
+from eventferry.llm.words import scramble
 
-# Three code points of 21 bits identify a subsequence exactly in one integer.
-_ORDER = 3
 _BLOCK_CELLS = 1 << 17
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C13)
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,30 @@ class _Block:
     norms: np.ndarray
 
 
+@dataclass(frozen=True)
+class SubsequenceKernel:
+    """Subsequences have one of ``lengths``, skip ``max_gaps`` characters at most, and weigh ``decay`` per skip."""
+
+    lengths: tuple[int, ...] = (3, 4, 5)
+    max_gaps: int = 2
+    decay: float = 0.7
+
+    def blocks(self, strings: Sequence[str]) -> Iterator[_Block]:
+        """The strings in blocks of equal length, whose subsequences numpy can pick all at once."""
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+        order = np.argsort(sizes, kind="stable")
+        for group in np.split(order, runs(sizes[order])[:-1])[1:]:
+            width = int(sizes[group[0]]) + 2
+            if not (picks := [_picks(width, length, self.max_gaps) for length in self.lengths if length <= width]):
+                continue
+            decays = self.decay ** np.concatenate([each[-1] - each[0] + 1 - len(each) for each in picks])
+            for places in np.array_split(group, 1 + len(group) * len(decays) // _BLOCK_CELLS):
+                framed = "".join([f" {strings[place]} " for place in places.tolist()])
+                characters = scramble(np.frombuffer(framed.encode("utf-32-le"), np.uint32)).reshape(-1, width)
+                keys = np.hstack([_keys(characters, each) for each in picks])
+                yield _Block(places, keys, decays, _norms(keys, decays))
+
+
 @dataclass(frozen=True)
 class KernelSum:
     """The function ``x -> sum(c[i] * kernel(x, landmark[i]))``, held as one weight per subsequence.
@@ -39,24 +63,25 @@ class KernelSum:
     Evaluating it costs the same however many landmarks there are.
     """
 
-    decay: float
-    keys: np.ndarray
+    kernel: SubsequenceKernel
+    keys: pd.Index
     weights: np.ndarray
 
     def __call__(self, strings: Sequence[str]) -> np.ndarray:
         values, weights = np.zeros(len(strings)), np.append(self.weights, 0.0)
-        for block in _blocks(strings, self.decay):
-            values[block.places] = (weights[_find(block.keys, self.keys)] * block.decays).sum(axis=1) / block.norms
+        for block in self.kernel.blocks(strings):
+            values[block.places] = weights[_find(block.keys, self.keys)] @ block.decays / block.norms
         return values
 
 
 class Nystroem:
     """Vectors whose dot products approximate the kernel, exactly so where one string is a landmark."""
 
-    def __init__(self, landmarks: Sequence[str], decay: float):
-        self.landmarks, self.decay = landmarks, decay
-        blocks = list(_blocks(landmarks, decay))
-        self._keys, key_numbers = np.unique(np.concatenate([b.keys.ravel() for b in blocks]), return_inverse=True)
+    def __init__(self, landmarks: Sequence[str], kernel: SubsequenceKernel):
+        self.landmarks, self.kernel = landmarks, kernel
+        blocks = list(kernel.blocks(landmarks))
+        keys, key_numbers = np.unique(np.concatenate([b.keys.ravel() for b in blocks]), return_inverse=True)
+        self._keys = pd.Index(keys)
         owners = np.concatenate([np.repeat(b.places, len(b.decays)) for b in blocks])
         weights = np.concatenate([(b.decays / b.norms[:, None]).ravel() for b in blocks])
         # An inverted index: for each subsequence, the landmarks that have it and its weight in them.
@@ -64,30 +89,30 @@ class Nystroem:
         self._key_numbers, self._owners = np.divmod(cells, len(landmarks))
         self._weights = np.bincount(cell_numbers, weights)
         self._offsets = offsets_of(np.bincount(self._key_numbers, minlength=len(self._keys) + 1))
-        spectrum, basis = np.linalg.eigh(self.kernel(landmarks))
+        spectrum, basis = np.linalg.eigh(self.similarities(landmarks))
         stable = spectrum > 1e-6 * spectrum[-1]
         self._whitening = basis[:, stable] / np.sqrt(spectrum[stable])
 
-    def kernel(self, strings: Sequence[str]) -> np.ndarray:
+    def similarities(self, strings: Sequence[str]) -> np.ndarray:
         """The kernel of each string (rows) with each landmark (columns)."""
         values = np.zeros((len(strings), len(self.landmarks)))
-        for block in _blocks(strings, self.decay):
-            values[block.places] = self._kernel(block)
+        for block in self.kernel.blocks(strings):
+            values[block.places] = self._similarities(block)
         return values
 
     def embed(self, strings: Sequence[str]) -> np.ndarray:
         vectors = np.zeros((len(strings), self._whitening.shape[1]), np.float32)
-        for block in _blocks(strings, self.decay):
-            vectors[block.places] = self._kernel(block) @ self._whitening
+        for block in self.kernel.blocks(strings):
+            vectors[block.places] = self._similarities(block) @ self._whitening
         return vectors
 
     def linear_function(self, direction: np.ndarray) -> KernelSum:
         """The function ``x -> embed(x) @ direction``."""
         coefficients = self._whitening @ direction
         weights = np.bincount(self._key_numbers, self._weights * coefficients[self._owners])
-        return KernelSum(self.decay, self._keys, weights)
+        return KernelSum(self.kernel, self._keys, weights)
 
-    def _kernel(self, block: _Block) -> np.ndarray:
+    def _similarities(self, block: _Block) -> np.ndarray:
         found = _find(block.keys, self._keys).ravel()
         lengths = np.diff(self._offsets)[found]
         entries = ranges(self._offsets[found], lengths)
@@ -97,36 +122,33 @@ class Nystroem:
         return np.bincount(rows * shape[1] + self._owners[entries], products, shape[0] * shape[1]).reshape(shape)
 
 
-def _find(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Each key's place among the known ones, or their number if it is not among them."""
-    return pc.index_in(keys.ravel(), pa.array(known)).fill_null(len(known)).to_numpy().reshape(keys.shape)
-
-
-def _blocks(strings: Sequence[str], decay: float) -> Iterator[_Block]:
-    """Non-empty strings in blocks of equal length, whose subsequences numpy can pick all at once."""
-    lengths = np.fromiter(map(len, strings), np.int64, len(strings))
-    order = np.argsort(lengths, kind="stable")
-    for group in np.split(order, runs(lengths[order])[:-1])[1:]:
-        width = int(lengths[group[0]]) + 2
-        picks = _picks(width)
-        decays = decay ** (picks[-1] - picks[0] + 1 - _ORDER)
-        for places in np.array_split(group, 1 + len(group) * len(decays) // _BLOCK_CELLS):
-            framed = "".join([f" {strings[place]} " for place in places.tolist()])
-            points = np.frombuffer(framed.encode("utf-32-le"), np.uint32).reshape(-1, width).astype(np.int64)
-            keys = (points << 42).take(picks[0], 1) | (points << 21).take(picks[1], 1) | points.take(picks[2], 1)
-            yield _Block(places, keys, decays, np.sqrt(_self_kernels(points, decay)))
+def _find(keys: np.ndarray, known: pd.Index) -> np.ndarray:
+    """Each key's place among the known ones, or -1."""
+    return known.get_indexer(keys.ravel()).reshape(keys.shape)
 
 
 @cache
-def _picks(width: int) -> np.ndarray:
-    return np.array(list(combinations(range(width), _ORDER))).T
-
-
-def _self_kernels(points: np.ndarray, decay: float) -> np.ndarray:
-    """Each string's unnormalised kernel with itself, by dynamic programming over pairs of positions."""
-    gaps = np.subtract.outer(np.arange(points.shape[1]), np.arange(points.shape[1])) - 1
-    skip = np.where(gaps >= 0, decay ** np.abs(gaps), 0.0)
-    ending_here = equal = (points[:, :, None] == points[:, None, :]).astype(np.float64)
-    for _ in range(_ORDER - 1):
-        ending_here = equal * (skip @ ending_here @ skip.T)
-    return ending_here.sum(axis=(1, 2))
+def _picks(width: int, length: int, max_gaps: int) -> np.ndarray:
+    """The positions of every subsequence occurrence in a string of ``width`` characters, one occurrence per column."""
+    reach = length + max_gaps
+    followers = (combinations(range(first + 1, min(first + reach, width)), length - 1) for first in range(width))
+    return np.array([(first, *rest) for first, choices in enumerate(followers) for rest in choices]).T
+
+
+def _keys(characters: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    keys = characters.take(picks[0], 1)
+    for positions in picks[1:]:
+        keys *= _MULTIPLIER
+        keys += characters.take(positions, 1)
+    return keys
+
+
+def _norms(keys: np.ndarray, decays: np.ndarray) -> np.ndarray:
+    """The length of each string's feature vector, in which the occurrences of one subsequence add up."""
+    place_bits = np.uint64(len(decays).bit_length())
+    ordered = np.sort(keys >> place_bits << place_bits | np.arange(len(decays), dtype=np.uint64), axis=1)
+    opens = np.ones(keys.shape, bool)
+    opens[:, 1:] = (ordered[:, 1:] ^ ordered[:, :-1]) >> place_bits
+    weights = decays.take((ordered & (1 << place_bits) - 1).view(np.int64).ravel())
+    totals = np.bincount(np.cumsum(opens) - 1, weights)
+    return np.sqrt(np.add.reduceat(totals**2, offsets_of(opens.sum(axis=1))[:-1]))

@@ -8,16 +8,19 @@ the other. There is no word list. Inserted letters (``idiiot``) are bridged by t
 inserted marks (``i.d.i.o.t``) and spaces (``i d i o t``) are closed when terms are made.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.llm.arrays import factorize, lists, offsets_of, python_values, ranges, runs
-from eventferry.llm.string_kernel import KernelSum, Nystroem
+from eventferry.llm.memo import WordMemo
+from eventferry.llm.string_kernel import KernelSum, Nystroem, SubsequenceKernel
 from eventferry.llm.tasks import Columns, plain_text, value_slices, with_computed
 from eventferry.llm.training import Examples, sigmoid
 from eventferry.llm.words import Words
@@ -27,12 +30,15 @@ _SENTENCE_END = r"[.!?]+\s+|\n"
 # A longer word, such as a link or text in a script without spaces, is read in pieces that overlap by half.
 _LONGEST_TERM = 20
 _SHORTEST_SPACED_WORD = 3
-_REMEMBERED_TERMS = 1 << 18
-_STEM_LENGTHS = (3, 4, 5, 6, 7, 8, _LONGEST_TERM)
-# How many ordinary sightings are added to a stem's own before its share of toxic ones is taken.
-_DOUBT = 4
-_CERTAIN = 0.9
-_ROUNDS = 3
+_STEM_LENGTHS = range(3, 9)
+# Stems are judged as if this many more clean texts had them, and this share of texts were toxic for no reason.
+_DOUBT = 2
+_LEAK = 0.002
+# A stem is acquitted unless it takes the blame for more than this many texts.
+_LEAST_BLAME = 0.2
+_ATTRIBUTION_STEPS = 100
+_TELLING = 0.25
+_PASSES = 3
 _RANDOM_NEGATIVES = 4_000
 _HARD_NEGATIVES = 3_000
 _DISGUISED_POSITIVES = 3_000
@@ -65,21 +71,17 @@ class ToxicityModel:
     margin: KernelSum
     slope: float
     intercept: float
-    _known: dict[str, float] = field(default_factory=dict, repr=False, compare=False)
 
     def judge(self, texts: pa.Array) -> Columns:
         bags = _bags(texts)
-        margins, codes = bags.worst(self._margins(python_values(bags.terms)))
+        margins, codes = bags.worst(self._memo(bags.terms, np.arange(len(bags.terms))).values.to_numpy())
         scores = np.zeros(len(texts))
         scores[codes >= 0] = sigmoid(self.slope * margins[codes >= 0] + self.intercept)
         return {"score": scores, "worst_term": bags.terms.take(pa.array(codes, mask=codes < 0))}
 
-    def _margins(self, terms: list[str]) -> np.ndarray:
-        if len(self._known) > _REMEMBERED_TERMS:
-            self._known.clear()
-        new = [term for term in terms if term not in self._known]
-        self._known.update(zip(new, self.margin(new).tolist()))
-        return np.fromiter(map(self._known.get, terms), np.float64, len(terms))
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(lambda terms: lists(self.margin(terms).astype(np.float32), np.arange(len(terms) + 1)), np.float32)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -96,8 +98,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 def label_sentences(documents: Examples) -> Examples:
     """Labelled sentences from labelled documents.
 
-    Every sentence of a clean document is clean. A toxic document gives its most suspect sentence,
-    and any other that leaves no doubt; its remaining sentences are of unknown kind and left out.
+    Every sentence of a clean document is clean. In toxic documents, the sentences with the stems that
+    best explain the documents' labels are toxic; the others are of unknown kind and left out.
     """
     by_document = pc.split_pattern_regex(documents.texts, _SENTENCE_END)
     sentences, origins = by_document.flatten(), pc.list_parent_indices(by_document).to_numpy()
@@ -106,37 +108,38 @@ def label_sentences(documents: Examples) -> Examples:
     by_term = np.append(_suspicion(in_documents, documents.labels), 0.0)
     places = pc.index_in(in_sentences.terms, in_documents.terms).fill_null(-1).to_numpy()
     suspicion, _ = in_sentences.worst(by_term[places])
-    greatest = np.zeros(len(documents))
-    np.maximum.at(greatest, origins[toxic], suspicion)
     labelled = ~toxic
-    labelled[toxic] = suspicion >= np.minimum(greatest[origins[toxic]], _CERTAIN)
+    labelled[toxic] = suspicion >= min(_TELLING, suspicion.max(initial=0))
     return Examples.of(sentences.filter(labelled), toxic[labelled])
 
 
-def fit_toxicity(sentences: Examples, *, n_landmarks: int = 768, decay: float = 0.7, cost: float = 10.0) -> ToxicityModel:
+def fit_toxicity(
+    sentences: Examples, kernel: SubsequenceKernel = SubsequenceKernel(), *, n_landmarks: int = 512, cost: float = 10.0
+) -> ToxicityModel:
     """Train on sentences whose label is 1 if they are toxic. Unless both labels have terms, no text is toxic.
 
-    ``decay`` is what a subsequence keeps of its weight for each character it skips, and ``cost`` the
-    penalty on margin violations. Each round adds the clean terms that the machine so far finds most
-    toxic and chooses the witnesses anew. The landmarks are the commonest witnesses and the hardest clean terms.
+    ``cost`` is the penalty on margin violations. Each pass adds the clean terms that the machine so
+    far finds most toxic, and chooses the witnesses anew. The landmarks are the commonest witnesses
+    and the hardest clean terms.
     """
     bags = _bags(sentences.texts)
     terms = np.array(python_values(bags.terms), object)
     toxic = sentences.labels == 1
     clean_sightings = np.bincount(bags.codes[~toxic[bags.rows]], minlength=len(terms))
     if not clean_sightings.any() or not toxic[bags.rows].any():
-        return ToxicityModel(KernelSum(decay, np.zeros(0, np.int64), np.zeros(0)), 0.0, -np.inf)
+        return ToxicityModel(KernelSum(kernel, pd.Index([], np.uint64), np.zeros(0)), 0.0, -np.inf)
     chance = np.random.default_rng(0)
     clean_terms = chance.permutation(np.flatnonzero(clean_sightings))
     negatives = clean_terms[:_RANDOM_NEGATIVES]
     margins = _suspicion(bags, sentences.labels)
-    for _ in range(_ROUNDS):
-        worst = bags.worst(margins)[1]
+    precedence = np.where(margins >= _TELLING, 1e6, 0)
+    for _ in range(_PASSES):
+        worst = bags.worst(precedence + margins)[1]
         witnesses, sightings = np.unique(worst[toxic & (worst >= 0)], return_counts=True)
         hardest = clean_terms[np.argsort(-margins[clean_terms], kind="stable")[:_HARD_NEGATIVES]]
         negatives = np.union1d(negatives, hardest)
         commonest = witnesses[np.argsort(-sightings, kind="stable")[: n_landmarks // 2]]
-        space = Nystroem(terms[factorize(np.concatenate([commonest, hardest]))[1][:n_landmarks]], decay)
+        space = Nystroem(terms[factorize(np.concatenate([commonest, hardest]))[1][:n_landmarks]], kernel)
         disguised, disguise_weight = _disguised(terms[witnesses], sightings, chance)
         strings = [*terms[witnesses], *disguised, *terms[negatives]]
         signs = np.where(np.arange(len(strings)) < len(witnesses) + len(disguised), 1.0, -1.0)
@@ -145,8 +148,8 @@ def fit_toxicity(sentences: Examples, *, n_landmarks: int = 768, decay: float =
         margin = space.linear_function(direction)
         margins = margin(terms)
     greatest, worst = bags.worst(margins)
-    slope, intercept = _calibrate(greatest[worst >= 0] + bias, toxic[worst >= 0])
-    return ToxicityModel(margin, slope, intercept + slope * bias)
+    slope = _calibrate(greatest[worst >= 0] + bias, toxic[worst >= 0])
+    return ToxicityModel(margin, slope, slope * bias)
 
 
 def fit_svm(vectors: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
@@ -174,28 +177,48 @@ def fit_svm(vectors: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[
         solution = better
 
 
-def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> float:
     """The slope of Platt's sigmoid. It is centred on the machine's own boundary, which thus scores 0.5."""
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
 
     def loss(slope: float) -> float:
         return (np.logaddexp(0, slope * margins) - targets * slope * margins).sum()
 
-    return float(min(np.geomspace(0.5, 8, 25), key=loss)), 0.0
+    return float(min(np.geomspace(0.5, 8, 25), key=loss))
 
 
 def _suspicion(bags: _Bags, labels: np.ndarray) -> np.ndarray:
-    """Per term, a cautious share of its sightings that are in toxic texts; inflections pool theirs by stem."""
-    sightings = np.bincount(bags.codes, minlength=len(bags.terms))
-    toxic = np.bincount(bags.codes[labels[bags.rows] == 1], minlength=len(bags.terms))
-    usual = toxic.sum() / max(sightings.sum(), 1)
-    suspicion = np.zeros(len(bags.terms))
+    """Per term, the chance that it or one of its stems makes a text toxic, under a noisy-or model fitted by EM.
+
+    Stems let inflections pool their evidence. Blame goes where it is needed to explain a label, so
+    the harmless rare words of a much-copied toxic text get none.
+    """
+    n_terms, lengths = len(bags.terms), pc.utf8_length(bags.terms).to_numpy()
+    in_toxic = labels[bags.rows] == 1
+    rows, codes = bags.rows[in_toxic], bags.codes[in_toxic]
+    toxic, clean = np.bincount(codes, minlength=n_terms), np.bincount(bags.codes[~in_toxic], minlength=n_terms)
+    stems_of = [np.arange(n_terms)]
     for length in _STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(bags.terms, 0, length).dictionary_encode().indices.to_numpy()
-        shares = (np.bincount(stems, toxic) + _DOUBT * usual) / (np.bincount(stems, sightings) + _DOUBT)
-        # A term's own clean sightings clear it, whatever company its stem keeps.
-        suspicion = np.maximum(suspicion, shares[stems] * (toxic + 1) / (sightings + 1))
-    return suspicion
+        numbers = pc.utf8_slice_codeunits(bags.terms, 0, length).dictionary_encode().indices.to_numpy()
+        stems_of.append(np.where(lengths > length, numbers + len(stems_of) * n_terms, stems_of[0]))
+    against, sightings = np.zeros(len(stems_of) * n_terms), []
+    for stems in stems_of:
+        against[stems] = np.bincount(stems, clean)[stems]
+        mostly_toxic = (np.bincount(stems, toxic)[stems] > against[stems])[codes]
+        sightings.append(stems[codes[mostly_toxic]] << 32 | rows[mostly_toxic])
+    sightings = factorize(np.concatenate(sightings))[1]
+    (suspects, stems), rows = factorize(sightings >> 32), sightings & 0xFFFFFFFF
+    n_texts = np.bincount(suspects) + against[stems] + _DOUBT
+    chances = np.bincount(suspects) / n_texts
+    for _ in range(_ATTRIBUTION_STEPS):
+        explained = 1 - (1 - _LEAK) * np.exp(np.bincount(rows, np.log1p(-chances)[suspects]))
+        blame = chances * np.bincount(suspects, 1 / explained[rows])
+        chances = np.maximum(blame - _LEAST_BLAME, 0) / n_texts
+    innocence = np.ones(len(against))
+    innocence[stems] -= chances
+    # Among acquitted terms, those seen least in clean texts are still the likeliest.
+    residual = _LEAK * toxic / (toxic + clean + _DOUBT)
+    return 1 - reduce(np.multiply, (innocence[stems] for stems in stems_of), 1 - residual)
 
 
 def _disguised(terms: np.ndarray, sightings: np.ndarray, chance: np.random.Generator) -> tuple[list[str], float]:
