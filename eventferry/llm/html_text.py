@@ -52,11 +52,12 @@ _FURNITURE_WORDS = _names(
     "sponsored subscribe toolbar topbar widget"
 )
 _ARTICLE_WORDS = _names("article articlebody content entry main post story")
-_STATE_WORDS = _names("category has is no tag with without")
+_STATE_WORDS = _names("category has is layout no tag with without")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # As in browsers, nesting has a limit; deeper elements count as tags but open nothing.
 _DEEPEST = 256
 _FEED_CHARS = 1 << 16
+_TEASER_FACTOR = 10
 
 
 class _Place(NamedTuple):
@@ -66,7 +67,7 @@ class _Place(NamedTuple):
     unread: bool = False
     furniture: bool = False
     link: bool = False
-    heading: bool = False
+    heading: str = ""
     # 3 inside an article, 2 inside the main element, 1 inside an element that is merely named so.
     standing: int = 0
     regions: tuple[int, ...] = (0,)
@@ -102,7 +103,10 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ``sigma`` is the width of the smoothing, in lines.
     """
     lines = read_lines(html)
-    standing = max((line.place.standing for line in lines if _is_prose(line)), default=0)
+    if not any(map(_is_prose, lines)) and any(line.place.heading == "h1" for line in lines):
+        # Some frameworks wrap a whole page in one form.
+        lines = read_lines(html, _FURNITURE - {"form"})
+    standing = _content_standing(lines)
     eligible = np.array([not line.place.furniture and line.place.standing == standing for line in lines], bool)
     ratios = eligible * np.array([(len(line.text) - line.n_link_chars) / max(line.n_tags, 1) for line in lines])
     if not ratios.any():
@@ -127,8 +131,8 @@ def cluster_threshold(values: np.ndarray) -> float:
     return float(descending[np.argmax(explained)])
 
 
-def read_lines(html: str) -> list[Line]:
-    reader = _LineReader()
+def read_lines(html: str, furniture: frozenset[str] = _FURNITURE) -> list[Line]:
+    reader = _LineReader(furniture)
     for start in range(0, len(html), _FEED_CHARS):
         reader.feed(html[start : start + _FEED_CHARS])
     reader.close()
@@ -146,6 +150,16 @@ def _is_prose(line: Line) -> bool:
     return not line.place.furniture and 2 * line.n_link_chars <= len(line.text)
 
 
+def _content_standing(lines: list[Line]) -> int:
+    """The highest standing with any prose, unless that is only a teaser beside the text with the page's title."""
+    sizes: Counter[int] = Counter()
+    for line in filter(_is_prose, lines):
+        sizes[line.place.standing] += len(line.text)
+    highest = max(sizes, default=0)
+    titled = max((line.place.standing for line in lines if line.place.heading == "h1" and _is_prose(line)), default=highest)
+    return titled if sizes[titled] > _TEASER_FACTOR * sizes[highest] else highest
+
+
 def _regions(lines: list[Line], eligible: np.ndarray, is_content: np.ndarray, standing: int) -> list[Line]:
     """The lines of the regions that have content, and the headings that lead up to them, but no lists of links."""
     content = [line.place.regions for line, chosen in zip(lines, is_content) if chosen and _is_prose(line)]
@@ -166,8 +180,9 @@ def _regions(lines: list[Line], eligible: np.ndarray, is_content: np.ndarray, st
 class _LineReader(HTMLParser):
     """Turns parser events into lines. Only the open elements are remembered."""
 
-    def __init__(self) -> None:
+    def __init__(self, furniture: frozenset[str]):
         super().__init__(convert_charrefs=True)
+        self._furniture = furniture
         self.lines: list[Line] = []
         self._open = [_Place("")]
         self._n_open: Counter[str] = Counter()
@@ -217,7 +232,7 @@ class _LineReader(HTMLParser):
             named_furniture, named_article = _read_names(names, bool(standing))
             unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         # An article's own header holds its title.
-        is_furniture = named_furniture or (tag in _FURNITURE and not (tag == "header" and standing > 1))
+        is_furniture = named_furniture or (tag in self._furniture and not (tag == "header" and standing > 1))
         unread |= tag in _UNREAD or (is_furniture and tag not in _BLOCKS)
         if tag in _CONTAINERS and tag != "body":
             self._n_regions += 1
@@ -225,7 +240,8 @@ class _LineReader(HTMLParser):
             regions = (self._n_regions,) if declared >= max(standing, 1) else (*regions, self._n_regions)
             standing = max(standing, declared)
         link |= tag == "a" and "href" in attributes
-        return _Place(tag, unread, furniture or is_furniture, link, heading or tag in _HEADINGS, standing, regions)
+        furniture = (furniture or is_furniture) and tag != "main"
+        return _Place(tag, unread, furniture, link, tag if tag in _HEADINGS else heading, standing, regions)
 
     def _close_implied(self, tag: str) -> None:
         """A block ends an open paragraph, and an item, cell or row ends the one before it."""
