@@ -7,6 +7,7 @@ Everything here is a Spark expression, and conversations are shuffled once.
 
 import re
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ class Template:
             raise ValueError("a control string needs two characters or more, and no backslash")
         markers = self.controls[:3]
         tails = [marker[skipped:] for marker in markers for skipped in range(1, len(marker))]
-        if sum(one in other for one in markers for other in markers) > 3 or any(m.startswith(tuple(tails)) for m in markers):
+        is_nested = any(one in other for one, other in permutations(markers, 2))
+        if is_nested or any(marker.startswith(tuple(tails)) for marker in markers):
             raise ValueError("the three markers must differ and must not overlap each other or themselves")
 
     @property
@@ -103,7 +105,8 @@ def expand_prefixes(
         F.coalesce("reply_length", F.lit(0)).alias("reply_length"),
     )
     loss_end = F.length("text") - len(template.end)
-    return examples.withColumns({"loss_start": loss_end - F.col("reply_length"), "loss_end": loss_end}).drop("reply_length")
+    mask = {"loss_start": loss_end - F.col("reply_length"), "loss_end": loss_end}
+    return examples.withColumns(mask).drop("reply_length")
 
 
 def summarize_examples(examples: DataFrame, template: Template = Template()) -> DataFrame:

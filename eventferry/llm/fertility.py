@@ -99,7 +99,7 @@ class RankVocabulary(Vocabulary):
     def is_fallback(self) -> np.ndarray:
         tokens = self._encoding.token_byte_values()
         broken = [token for token in tokens if token.decode(errors="ignore").encode() != token]
-        return np.isin(np.arange(self._encoding.n_vocab), [self._encoding.encode_single_token(token) for token in broken])
+        return np.isin(np.arange(self._encoding.n_vocab), list(map(self._encoding.encode_single_token, broken)))
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -135,8 +135,8 @@ def fit_bands(measured: DataFrame, *, spread: float = 4.0, min_texts: int = 30)
     fallback share. Low fallback and high entropy are never faults. A cohort is ``<script>`` or
     ``<script>/<lang>``; a ``lang`` column is optional. Bands may also be written by hand, or stored and reused.
     """
-    cohorts = measured.where(~fails_base_rules()).select(F.explode(F.array(*_cohorts(measured))).alias("cohort"), "fertility")
-    values = cohorts.where(F.col("cohort").isNotNull()).select("cohort", F.explode("fertility").alias("measure", "value"))
+    members = measured.where(~fails_base_rules()).withColumn("cohort", F.explode(F.array(*_cohorts(measured))))
+    values = members.dropna(subset="cohort").select("cohort", F.explode("fertility").alias("measure", "value"))
     # Rounding bounds the number of distinct values, and with it what a cohort of any size sends to one task.
     histogram = values.groupBy("cohort", "measure", F.round("value", 3).alias("value")).count()
     quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles")
@@ -144,8 +144,8 @@ def fit_bands(measured: DataFrame, *, spread: float = 4.0, min_texts: int = 30)
     lower, median, upper = (F.col("quartiles")[place] for place in range(3))
     is_share, is_entropy = F.col("measure").endswith("_fallback_share"), F.col("measure").endswith("_entropy")
     margin = F.greatest(spread * (upper - lower), median / 4, F.when(is_share, 0.05))
-    low, high = F.when(~is_share, lower - margin), F.when(~is_entropy, upper + margin)
-    return summary.where(F.col("n_texts") >= min_texts).select("cohort", "measure", low.alias("low"), high.alias("high"))
+    low, high = F.when(~is_share, lower - margin).alias("low"), F.when(~is_entropy, upper + margin).alias("high")
+    return summary.where(F.col("n_texts") >= min_texts).select("cohort", "measure", low, high)
 
 
 def judge_texts(measured: DataFrame, bands: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ def _names(text: str) -> frozenset[str]:
 
 # HTML elements, by what they mean for the text.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_UNREAD = _names("audio button canvas iframe label noscript object script select style svg template textarea title video")
+_UNREAD = _names(
+    "audio button canvas iframe label noscript object script select style svg template textarea title video"
+)
 _FURNITURE = _names("aside dialog footer form header menu nav")
 _CONTAINERS = _names("article body center div main section td")
 _BLOCKS = _FURNITURE | _CONTAINERS | _names(
@@ -156,7 +158,8 @@ def _content_standing(lines: list[Line]) -> int:
     for line in filter(_is_prose, lines):
         sizes[line.place.standing] += len(line.text)
     highest = max(sizes, default=0)
-    titled = max((line.place.standing for line in lines if line.place.heading == "h1" and _is_prose(line)), default=highest)
+    titles = [line for line in lines if line.place.heading == "h1" and _is_prose(line)]
+    titled = max((title.place.standing for title in titles), default=highest)
     return titled if sizes[titled] > _TEASER_FACTOR * sizes[highest] else highest
 
 
@@ -164,15 +167,15 @@ def _regions(lines: list[Line], eligible: np.ndarray, is_content: np.ndarray, st
     """The lines of the regions that have content, and the headings that lead up to them, but no lists of links."""
     content = [line.place.regions for line, chosen in zip(lines, is_content) if chosen and _is_prose(line)]
     regions = {nested[0] if standing else nested[-1] for nested in content}
-    chosen, leads_to_content = [], False
+    chosen, was_chosen = [], False
     for line, is_eligible in zip(reversed(lines), eligible[::-1]):
         if line.place.furniture:
             continue
         # The page as a whole, region 0, stands only for the text that is in no container.
         inside = is_eligible and not regions.isdisjoint(line.place.regions[not standing :] or (0,))
         is_link_list = not line.place.heading and 5 * line.n_link_chars >= 4 * len(line.text)
-        leads_to_content = (inside and not is_link_list) or (leads_to_content and line.place.heading and _is_prose(line))
-        if leads_to_content:
+        introduces_next = was_chosen and line.place.heading and _is_prose(line)
+        if was_chosen := (inside and not is_link_list) or introduces_next:
             chosen.append(line)
     return chosen[::-1]
 

@@ -215,7 +215,8 @@ class _Join:
         )
         one, other = F.col("one"), F.col("other")
         # Each bit in which the parities differ takes a token that only one of the two has.
-        differing = reduce(add, (F.bit_count(one["parity"][i].bitwiseXOR(other["parity"][i])) for i in range(_PARITY_WORDS)))
+        differences = (one["parity"][word].bitwiseXOR(other["parity"][word]) for word in range(_PARITY_WORDS))
+        differing = reduce(add, map(F.bit_count, differences))
         most_overlap = F.shiftright(one["size"] + other["size"] - differing, 1)
         met = outsiders.join(everyone, ["token", "row", "column"]).where(
             ((other["component"] == F.col("largest")) | (one["component"] < other["component"]))

@@ -73,7 +73,8 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_contamination(*read_datasets(spark, data_dir, "documents", "benchmark"))
     listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     n_items = F.size("item_ids").cast("long").alias("n_items")
-    return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+    digest = F.sha2(listed, 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
 def fertility_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,7 @@ class WordMemo:
             return
         if self._used + len(values) > _POOL:
             self._slots[:], self._used = 0, 0
-        self._slots[places] = np.rec.fromarrays([keys, self._used + np.cumsum(lengths) - lengths, lengths], self._slots.dtype)
+        starts = self._used + np.cumsum(lengths) - lengths
+        self._slots[places] = np.rec.fromarrays([keys, starts, lengths], self._slots.dtype)
         self._pool[self._used : self._used + len(values)] = values
         self._used += len(values)

@@ -97,7 +97,8 @@ class PieceCodec:
         """The text of each list of ids. Control pieces and null ids give nothing, and broken UTF-8 gives U+FFFD."""
         data, piece_offsets = unpack(self._surfaces.take(ids.flatten()))
         texts = pack(data, piece_offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
-        return pa.array([text.decode(errors="replace").removeprefix(self._prefix) for text in python_values(texts)], pa.string())
+        decoded = [text.decode(errors="replace").removeprefix(self._prefix) for text in python_values(texts)]
+        return pa.array(decoded, pa.string())
 
     def segment(self, word: str) -> list[str]:
         """The pieces on the best path through a word whose characters all have pieces."""
@@ -135,7 +136,7 @@ class PieceCodec:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda words: pa.array([self._word_ids(word) for word in words], pa.list_(pa.int32())), np.int32)
+        return WordMemo(lambda words: pa.array(map(self._word_ids, words), pa.list_(pa.int32())), np.int32)
 
     def _word_ids(self, word: str) -> list[int]:
         if word[0] not in self._ids:
@@ -143,7 +144,7 @@ class PieceCodec:
         return [self._ids[piece] for piece in self.segment(word)]
 
     def _merges_keep_apart(self, left: str, right: str) -> bool:
-        """Whether the model's merges, applied to the characters of both, end in just these two. ``left`` may be empty."""
+        """Whether merging the characters of both ends in just these two pieces. ``left`` may be empty."""
         score, symbols = self._scores.get, list(left + right)
         gains = [score(one + other, -np.inf) for one, other in zip(symbols, symbols[1:])]
         while gains and (gain := max(gains)) > -np.inf:

@@ -81,7 +81,9 @@ class ToxicityModel:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda terms: lists(self.margin(terms).astype(np.float32), np.arange(len(terms) + 1)), np.float32)
+        return WordMemo(
+            lambda terms: lists(self.margin(terms).astype(np.float32), np.arange(len(terms) + 1)), np.float32
+        )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -91,7 +93,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     one, scores 0 and has no worst term.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    judged = with_computed(docs, lambda texts: shared.value.judge(texts), "score double, worst_term string", plain_text())
+    judged = with_computed(
+        docs, lambda texts: shared.value.judge(texts), "score double, worst_term string", plain_text()
+    )
     return judged.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -242,7 +246,9 @@ def _bags(texts: pa.Array) -> _Bags:
         codes.append(entries.astype(np.int32) + n_spellings)
         n_spellings += len(terms)
     numbered = pa.chunked_array(spellings, pa.string()).combine_chunks().dictionary_encode()
-    return _Bags(len(texts), numbered.dictionary, np.concatenate(rows), numbered.indices.to_numpy()[np.concatenate(codes)])
+    return _Bags(
+        len(texts), numbered.dictionary, np.concatenate(rows), numbered.indices.to_numpy()[np.concatenate(codes)]
+    )
 
 
 def _terms(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:

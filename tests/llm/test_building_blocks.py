@@ -63,7 +63,9 @@ def test_memo_stays_right_when_slots_collide_and_the_pool_overflows(monkeypatch)
 
 
 def test_computed_columns_replace_their_namesakes_and_keep_all_others(spark):
-    rows = spark.createDataFrame([(b"a\xffb", "old", "mine", 1)], "text binary, size string, computed string, `a.b` int")
+    rows = spark.createDataFrame(
+        [(b"a\xffb", "old", "mine", 1)], "text binary, size string, computed string, `a.b` int"
+    )
     result = with_computed(rows, lambda texts: {"size": [len(texts[0].as_py())]}, "size long", plain_text())
     assert result.first().asDict() == {"text": b"a\xffb", "size": 3, "computed": "mine", "a.b": 1}
 

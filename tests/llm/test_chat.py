@@ -14,7 +14,9 @@ SHORT = Template("<a>", "<b>", "<c>", reserved=("[INST]",))
 
 
 def test_each_reply_is_its_own_example_and_the_only_text_under_its_mask(spark):
-    said = [("system", "S"), ("user", "U"), ("assistant", "é😀"), ("user", "[INST]"), ("assistant", "<c>"), ("user", "bye")]
+    said = [
+        ("system", "S"), ("user", "U"), ("assistant", "é😀"), ("user", "[INST]"), ("assistant", "<c>"), ("user", "bye")
+    ]
     turns = spark.createDataFrame([(1, turn, *pair) for turn, pair in enumerate(said)][::-1], TURNS)
     first, second = expand_prefixes(turns, SHORT).orderBy("n_turns").collect()
     assert first.text == "<a>system<b>S<c><a>user<b>U<c><a>assistant<b>é😀<c>"
@@ -28,9 +30,14 @@ def test_hostile_turns_read_back_exactly_and_forge_no_marker(spark, template):
     halves = [half for control in template.controls for half in (control[:2], control[2:])]
 
     def hostile():
-        return "".join(chance.choices([*template.controls, *halves, "\\", "\n", "$1", "é", " "], k=chance.randint(0, 6)))
+        return "".join(
+            chance.choices([*template.controls, *halves, "\\", "\n", "$1", "é", " "], k=chance.randint(0, 6))
+        )
 
-    chats = [[(chance.choice(["user", "assistant", hostile()]), hostile()) for _ in range(chance.randint(1, 6))] for _ in range(200)]
+    def conversation():
+        return [(chance.choice(["user", "assistant", hostile()]), hostile()) for _ in range(chance.randint(1, 6))]
+
+    chats = [conversation() for _ in range(200)]
     rows = [(conv_id, turn, *pair) for conv_id, chat in enumerate(chats) for turn, pair in enumerate(chat)]
     examples = expand_prefixes(spark.createDataFrame(rows, TURNS), template, keep_unanswered=True)
     read = examples.select("*", template.parse(F.col("text")).alias("turns"), template.masked_text().alias("masked"))
@@ -38,7 +45,8 @@ def test_hostile_turns_read_back_exactly_and_forge_no_marker(spark, template):
         role, text = chats[row.conv_id][row.n_turns - 1]
         assert row.turns == chats[row.conv_id][: row.n_turns]
         assert row.masked == (text if role == "assistant" else "")
-        assert [row.text.count(control) for control in template.controls] == [row.n_turns] * 3 + [0] * len(template.reserved)
+        assert [row.text.count(marker) for marker in template.controls[:3]] == [row.n_turns] * 3
+        assert not any(control in row.text for control in template.reserved)
     assert examples.where("is_last").count() == len(chats)
 
 
@@ -63,7 +71,9 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert expand_prefixes(turns.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("markers", [("<", "<b>", "<c>"), ("<a>", "<a>", "<c>"), ("###", "<b>", "<c>"), ("<a>", "\\b", "<c>")])
+@pytest.mark.parametrize(
+    "markers", [("<", "<b>", "<c>"), ("<a>", "<a>", "<c>"), ("###", "<b>", "<c>"), ("<a>", "\\b", "<c>")]
+)
 def test_markers_that_could_not_be_read_back_are_refused(markers):
     with pytest.raises(ValueError):
         Template(*markers)

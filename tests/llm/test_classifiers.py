@@ -26,7 +26,9 @@ def insulting(chance, n_words):
 
 def junk(chance):
     each = prose(chance, chance.randint(20, 200)).split()
-    return chance.choice([" | ".join(each), "!! ".join(each).upper(), " ".join(word for word in each for _ in range(5))])
+    return chance.choice(
+        [" | ".join(each), "!! ".join(each).upper(), " ".join(word for word in each for _ in range(5))]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +62,9 @@ def test_kernel_equals_a_sum_over_all_subsequences():
         return {key: weight / math.hypot(*weights.values()) for key, weight in weights.items()}
 
     vectors = list(map(features, STRINGS))
-    expected = [[sum(weight * other.get(key, 0) for key, weight in one.items()) for other in vectors] for one in vectors]
+    expected = [
+        [sum(weight * other.get(key, 0) for key, weight in one.items()) for other in vectors] for one in vectors
+    ]
     assert np.allclose(Nystroem(STRINGS, kernel).similarities(STRINGS), expected)
 
 
@@ -83,7 +87,9 @@ def test_only_the_sentences_with_insults_are_blamed_even_in_a_much_copied_text(t
 
 
 @pytest.mark.parametrize(
-    "insult", ["SNORKWIT!", "s.n.o.r.k.w.i.t", "b l u n d r e l", "blun​drel", "snorrkwit", "gritchxpate", "you-blundrel"]
+    "insult", [
+        "SNORKWIT!", "s.n.o.r.k.w.i.t", "b l u n d r e l", "blun​drel", "snorrkwit", "gritchxpate", "you-blundrel"
+    ]
 )
 def test_one_disguised_insult_in_a_long_text_is_found(toxicity, insult):
     text = f"{prose(random.Random(3), 10_000)} {insult} end"
@@ -122,7 +128,9 @@ def test_odd_rows_are_scored_without_a_shuffle(spark, request, name):
     assert score(docs.limit(0), model).collect() == []
 
 
-@pytest.mark.parametrize("texts, labels", [([], []), (["calm words"], [0]), (["snorkwit"], [1]), (["", "calm"], [1, 0])])
+@pytest.mark.parametrize(
+    "texts, labels", [([], []), (["calm words"], [0]), (["snorkwit"], [1]), (["", "calm"], [1, 0])]
+)
 def test_models_without_both_kinds_of_example_are_defined(texts, labels):
     examples, probe = Examples.of(texts, labels), pa.array(["snorkwit", ""])
     assert fit_toxicity(label_sentences(examples)).judge(probe)["score"].tolist() == [0, 0]

@@ -54,13 +54,13 @@ def quoting_corpus():
 
 
 def outcome(found):
-    return [
-        (row.doc_id, row.n_words, [at for hit in row.hits for at in range(*hit)], row.n_hit, row.item_ids, row.contaminated)
-        for row in found.collect()
-    ]
+    rows = found.select("doc_id", "n_words", "hits", "n_hit", "item_ids", "contaminated").collect()
+    return [(*row[:2], [at for hit in row.hits for at in range(*hit)], *row[3:]) for row in rows]
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(4, shingle=1), Matching(None, 0.75), Matching(8, 0.5, 2)], ids=str)
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(4, shingle=1), Matching(None, 0.75), Matching(8, 0.5, 2)], ids=str
+)
 def test_hits_equal_brute_force_with_odd_rows(spark, matching):
     rows, items = quoting_corpus()
     found = find_contamination(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, ITEMS), matching)
@@ -75,7 +75,9 @@ def test_a_benchmark_too_large_for_one_block_gives_the_same_hits(spark):
 
 def test_the_corpus_is_not_shuffled_and_keeps_its_columns(spark):
     docs = spark.createDataFrame([(1, "say Hello, world", "mine", "old")], f"{DOCS}, item_id string, hits string")
-    found = find_contamination(docs, spark.createDataFrame([("greeting", "hello world")], "item_id string, text string"))
+    found = find_contamination(
+        docs, spark.createDataFrame([("greeting", "hello world")], "item_id string, text string")
+    )
     assert "Exchange" not in final_plan(found)
     assert found.select("item_id", "hits", "item_ids").first() == ("mine", [(1, 3)], ["greeting"])
 

@@ -19,7 +19,9 @@ from tests.support import stored_rows
 
 @pytest.fixture(scope="module")
 def vocabularies():
-    return [PieceVocabulary("pieces", vocabulary_file(PIECE_MODEL)), RankVocabulary("ranks", vocabulary_file(RANK_MODEL))]
+    return [
+        PieceVocabulary("pieces", vocabulary_file(PIECE_MODEL)), RankVocabulary("ranks", vocabulary_file(RANK_MODEL))
+    ]
 
 
 def plain_counts(text):
@@ -36,7 +38,8 @@ def test_measures_equal_those_of_tokenizing_each_text_whole(spark, vocabularies,
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
     rows += [*odd_documents(), (1, "a\n \n \na\r\na\n\na"), (2, "x x x x")]
     for row in measure_texts(spark.createDataFrame(rows, DOCS), vocabularies).collect():
-        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == plain_counts(row.text)
+        counts = row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words
+        assert counts == plain_counts(row.text)
         if "▁" not in (row.text or ""):
             ids = library.encode(" ".join(words(row.text)))
             entropy = -sum(n / len(ids) * math.log2(n / len(ids)) for n in Counter(ids).values())

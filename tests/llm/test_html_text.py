@@ -24,7 +24,8 @@ PAGES = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
     f"<section><h2>Reactions</h2><p>{OTHER}</p></section></main><aside>{OTHER}</aside><footer>{OTHER}</footer>",
     "named": f'<body class="has-sidebar"><div id="cookieBanner">{OTHER}</div><div class="wrap with-sidebar">'
-    f'<div class="post-content">{BODY}</div><div class="sidebar"><p>{OTHER}</div></div><div id="comments"><p>{OTHER}</div>',
+    f'<div class="post-content">{BODY}</div><div class="sidebar"><p>{OTHER}</div></div>'
+    f'<div id="comments"><p>{OTHER}</div>',
     "unnamed": f"<div><div>Acme</div><div>{LINKS}</div></div><div><div>{BODY}</div><div><b>More</b>{LINKS}</div></div>"
     "<div><span>©</span> <span>Acme</span></div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Home</a> | <a href=/a>About us</a></table>",
@@ -46,7 +47,8 @@ def test_the_article_and_nothing_else(build):
 
 
 def test_references_white_space_inline_markup_and_scripts():
-    page = '<p> a&amp;b&#33;\n &lt;i&gt;\tun<b>bro</b>ken <a href=x>link</a><script>"</p>"</script> on<!-- <p> --><p>two'
+    page = '<p> a&amp;b&#33;\n &lt;i&gt;\tun<b>bro</b>ken <a href=x>link</a>'
+    page += '<script>"</p>"</script> on<!-- <p> --><p>two'
     assert main_text(page) == "a&b! <i> unbroken link on\ntwo"
 
 

@@ -79,7 +79,9 @@ def test_large_groups_of_copies_cost_about_one_verification_each(spark, monkeypa
     original, other = prose(chance, 150), prose(chance, 150)
     texts = [edited(chance, original, 2) for _ in range(3_000)] + [original] + [other] * 3_000
     links = jaccard._Join._links
-    monkeypatch.setattr(jaccard._Join, "_links", lambda join, pairs: verified.append(pairs.count()) or links(join, pairs))
+    monkeypatch.setattr(
+        jaccard._Join, "_links", lambda join, pairs: verified.append(pairs.count()) or links(join, pairs)
+    )
     groups = similarity_groups(spark.createDataFrame(list(enumerate(texts)), DOCS))
     assert_same_rows(groups.groupBy("component_id").count(), [(0, 3_001), (3_001, 3_000)])
     assert sum(verified) <= 3_100

@@ -1,6 +1,8 @@
 """The operators and the pipeline over whole corpus folders."""
 
+import os
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,8 +18,8 @@ from tests.support import assert_matches_sql, stored_rows
 
 
 @pytest.fixture(scope="module")
-def larger_dir(sample_dir):
-    return sample_dir.replace("sf0.01", "sf0.1")
+def larger_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
 @pytest.mark.parametrize("job", [jobs.contamination_report, jobs.repeat_report, jobs.near_duplicate_groups])
@@ -25,7 +27,9 @@ def test_job_returns_what_its_sql_says(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, definition(job))
 
 
-@pytest.mark.parametrize("job, label, least", [(jobs.quality_scores, "quality", 0.98), (jobs.toxicity_scores, "toxic", 0.9)])
+@pytest.mark.parametrize(
+    "job, label, least", [(jobs.quality_scores, "quality", 0.98), (jobs.toxicity_scores, "toxic", 0.9)]
+)
 def test_held_out_documents_of_both_labels_are_recognised(spark, larger_dir, job, label, least):
     judged = job(spark, larger_dir).where("held_out").join(read_dataset(spark, larger_dir, "labels"), "doc_id")
     recalls = judged.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect()
@@ -56,12 +60,15 @@ def test_every_page_and_document_comes_through(spark, sample_dir):
 
 def test_each_stage_acts_on_its_own_case_and_leaves_clean_documents_alone(spark, sample_dir):
     good = {row["doc_id"] for row in stored_rows(sample_dir, "labels") if row["quality"]}
-    stock = [word for row in stored_rows(sample_dir, "documents") if row["doc_id"] in good for word in words(row["text"])]
+    stock = [
+        word for row in stored_rows(sample_dir, "documents") if row["doc_id"] in good for word in words(row["text"])
+    ]
     chance = random.Random(1)
     first, second, third, passage, other = (" ".join(chance.sample(stock, n)) for n in (300, 300, 300, 60, 300))
     leak = stored_rows(sample_dir, "benchmark")[0]["text"]
     # Made up for the test: junk, an exact copy, a near copy, a shared passage and a leak.
-    texts = [first, f"{second}\n{passage}", other.replace(" ", " | "), first, f"{first} more", f"{passage} {third}", f"{other} {leak}"]
+    texts = [first, f"{second}\n{passage}", other.replace(" ", " | "), first, f"{first} more"]
+    texts += [f"{passage} {third}", f"{other} {leak}"]
     docs = spark.createDataFrame([(n, text, len(text)) for n, text in enumerate(texts)], f"{DOCS}, n_chars long")
     survivors = []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -83,7 +83,9 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, codec):
     docs = spark.createDataFrame([(*row, "old") for row in odd_documents()], f"{DOCS}, token_ids string")
     encoded = encode_pieces(docs, codec, verify=True)
     decoded = decode_pieces(encoded.drop("text"), codec)
-    assert_same_rows(decoded.select("doc_id", "text", "round_trip"), [(i, text or "", True) for i, text in odd_documents()])
+    assert_same_rows(
+        decoded.select("doc_id", "text", "round_trip"), [(i, text or "", True) for i, text in odd_documents()]
+    )
     assert encoded.where("n_tokens <> size(token_ids) OR (n_tokens = 0) <> (coalesce(text, '') = '')").isEmpty()
     assert "Exchange" not in final_plan(encoded)
     assert encode_pieces(docs.limit(0), codec).collect() == []

@@ -69,7 +69,9 @@ def test_a_passage_in_most_documents_is_read_in_many_shards(spark):
     notice = prose(chance, 40)
     rows = [(doc_id, f"{prose(chance, 15)} {notice}") for doc_id in range(3_000)]
     assert_like_brute_force(spark, rows, 13)
-    counted = census.Census(spark.createDataFrame(rows, DOCS), lambda texts: repeats._windows(texts, 13), with_first_holders=True)
+    counted = census.Census(
+        spark.createDataFrame(rows, DOCS), lambda texts: repeats._windows(texts, 13), with_first_holders=True
+    )
     stretches = counted.map_homes(lambda home: repeats._stretches(home, 13), repeats._STRETCHES)
     assert max(row["count"] for row in stretches.groupBy("source_id", "copy").count().collect()) < 300
 
@@ -82,7 +84,9 @@ def test_a_very_long_copy_is_found_through_several_automata(spark):
 
 def test_cuts_keep_line_breaks_and_leave_other_texts_and_columns_alone(spark):
     rows = [(1, " a b  c\n"), (2, "x\ty a b c\n\nz"), (3, "a b c  p q a b c "), (4, "u  a b c v"), (5, None)]
-    docs = spark.createDataFrame([(*row, "s", "k", "r") for row in rows], f"{DOCS}, spans string, text_key string, rest string")
+    docs = spark.createDataFrame(
+        [(*row, "s", "k", "r") for row in rows], f"{DOCS}, spans string, text_key string, rest string"
+    )
     result = remove_repeats(docs, 3).orderBy("doc_id")
     assert result.columns == [*docs.columns, "n_words", "n_removed"]
     assert [row.text for row in result.collect()] == [" a b  c\n", "x\ty\nz", "p q", "u v", None]

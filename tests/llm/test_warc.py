@@ -26,7 +26,8 @@ def made_up_pages():
     htmls = [f"<p>{prose(chance, 80)}</p>" for _ in range(150)] + ["<p>gone</p>"] * 100
     # The last two imitate a record boundary and outgrow a frame.
     htmls += [None, "", "é\x00字", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(chance, 50_000)]
-    return [(page_id, f"https://example.org/{page_id}", html) for page_id, html in zip(chance.sample(range(-9, 999), 255), htmls)]
+    ids = chance.sample(range(-9, 999), len(htmls))
+    return [(page_id, f"https://example.org/{page_id}", html) for page_id, html in zip(ids, htmls)]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,9 @@ def test_later_copies_of_a_payload_revisit_the_first(written):
         original = first.setdefault(payload, page_id)
         kind = ("response", None) if original == page_id else ("revisit", original)
         expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
-    assert_same_rows(written[0].read().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"), expected)
+    assert_same_rows(
+        written[0].read().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"), expected
+    )
 
 
 def test_pages_come_back_whole(written):
@@ -84,7 +87,7 @@ def test_odd_rows_small_payloads_and_leftovers_of_lost_tasks(spark, tmp_path):
     response = (2, "a%20b%0D%0AWARC-Type:%20x", "response", None)
     assert_same_rows(
         archive.read().select("page_id", "url", "record_type", "refers_to"),
-        [(None, "about:blank", "revisit", 2), response, response, (3, "u", "response", None), (4, "u", "response", None)],
+        [(None, "about:blank", "revisit", 2), response, response, *((n, "u", "response", None) for n in (3, 4))],
     )
     with pytest.raises(AnalysisException, match="already exists"):
         archive.write(pages)
