@@ -1,5 +1,8 @@
 """Writing rows as JSON objects and reading them back, strictly and without losing precision."""
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -8,6 +11,7 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     IntegralType,
+    LongType,
     MapType,
     StringType,
     StructType,
@@ -25,6 +29,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 _TIMES = (TimestampType, TimestampNTZType)
 _FLOATS = (FloatType, DoubleType)
 
@@ -45,16 +50,87 @@ def parse_json(text: Column, data_type: DataType) -> Column:
     """``text`` as a ``data_type``, or null unless the whole text is one well-formed value of that type.
 
     ``from_json`` ignores whatever follows the first value. Parsing the text as the first of two
-    array elements makes trailing content a syntax error, still in a single pass.
+    array elements makes trailing content a syntax error, still in a single pass. The text's hash
+    comes last, so a text cannot close the enclosure itself.
     """
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
-    parsed = F.from_json(enclosed, columns(values=ArrayType(data_type), corrupt=StringType()), _STRICT)
 
-    def only_value(result: Column) -> Column:
-        is_sound = result["corrupt"].isNull() & (F.size(result["values"]) == 2)
-        return F.when(is_sound, F.get(result["values"], 0))
+    def parse(text: Column) -> Column:
+        seal = F.xxhash64(text)
+        enclosed = F.concat(F.lit('{"values":['), text, F.lit(',null],"seal":'), seal.cast("string"), F.lit("}"))
+
+        def only_value(result: Column) -> Column:
+            is_sound = result["corrupt"].isNull() & (result["seal"] == seal) & (F.size(result["values"]) == 2)
+            return F.when(is_sound, F.get(result["values"], 0))
+
+        enclosure = columns(values=ArrayType(data_type), seal=LongType(), corrupt=StringType())
+        return _let(F.from_json(enclosed, enclosure, _STRICT), only_value)
+
+    return _let(text, parse)
+
+
+def parse_payload(text: Column, schema: StructType) -> Column:
+    """A message's members in the types of :func:`payload_schema`, or null unless it is a JSON object.
+
+    An ordinary message is parsed once. The parser would respell a fraction in a text field, and
+    fail on some objects in an integer field, so a message that may have either is read token by token.
+    """
+    names = [field.name for field in schema if isinstance(field.dataType, StringType | IntegralType)]
+    if not names:
+        return parse_json(text, payload_schema(schema))
+    keys = "|".join(f'"{re.escape(name)}"' for name in names)
+    # The second case is an escaped ASCII character, which could disguise a key.
+    unusual = rf'["\\](?:(?=\s*+:\s*+(?:[\[{{]|-0|-?\d++[.eE]))(?<={keys})|u00[2-7])'
+
+    def parse(text: Column) -> Column:
+        ordinary = parse_json(text, payload_schema(schema))
+        return F.when(text.rlike(unusual), _parse_verbatim(text, schema, names)).otherwise(ordinary)
+
+    return _let(text, parse)
+
+
+def _parse_verbatim(text: Column, schema: StructType, names: list[str]) -> Column:
+    """The members ``names`` come from the text :func:`_with_marked_numbers`, and the others from the text itself."""
+    types = {field.name: field.dataType for field in payload_schema(schema)}
+    as_text = dict.fromkeys(names, StringType())
+
+    def member(name: str, plain: Column, verbatim: Column) -> Column:
+        if name not in names:
+            return plain[name]
+        value = _without_marks(verbatim[name], text)
+        if isinstance(types[name], StringType):
+            return value
+        return F.coalesce(
+            F.when(verbatim[name].startswith(_mark(text)), F.try_parse_json(value)), value.cast("variant")
+        )
+
+    def combine(both: Column) -> Column:
+        members = [member(name, both["plain"], both["verbatim"]).alias(name) for name in types]
+        return F.when(both["plain"].isNotNull(), F.struct(*members))
+
+    plain = parse_json(text, columns(**types | as_text))
+    verbatim = parse_json(_with_marked_numbers(text), columns(**as_text))
+    return _let(F.struct(plain.alias("plain"), verbatim.alias("verbatim")), combine)
 
-    return F.transform(F.array(parsed), only_value)[0]
+
+def _mark(text: Column) -> Column:
+    """Characters that ``text`` cannot hold."""
+    return F.concat(F.lit("#"), F.md5(text))
+
+
+def _with_marked_numbers(text: Column) -> Column:
+    """JSON in which every number is a string between two marks, so that the parser leaves its spelling alone."""
+    quoted = F.concat(F.lit('$1"'), _mark(text), F.lit("$2"), _mark(text), F.lit('"'))
+    return F.regexp_replace(text, F.lit(_UP_TO_NUMBER), quoted)
+
+
+def _without_marks(value: Column, text: Column) -> Column:
+    quoted = F.concat(F.lit('"?'), _mark(text), F.lit("(.*?)"), _mark(text), F.lit('"?'))
+    return F.regexp_replace(value, quoted, F.lit("$1"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def payload_schema(schema: StructType) -> StructType:
@@ -82,6 +158,17 @@ def object_members(text: Column) -> Column:
     return F.map_entries(parse_json(text, MapType(StringType(), StringType())))
 
 
+def verbatim_members(text: Column) -> Column:
+    """:func:`object_members` with every number spelt as it was sent."""
+
+    def members(text: Column) -> Column:
+        marked = object_members(_with_marked_numbers(text))
+        unmarked = F.transform(marked, lambda member: member.withField("value", _without_marks(member["value"], text)))
+        return F.when(object_members(text).isNotNull(), unmarked)
+
+    return _let(text, members)
+
+
 def member_types(text: Column) -> Column:
     """The top-level ``(key, json_type)`` pairs of a JSON object, in order; null for anything else."""
     # Read as text, "2" and 2 look alike, so every string is first given a leading mark.

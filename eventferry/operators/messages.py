@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventferry.functions.json_text import parse_json, payload_schema, row_json, warehouse_value
+from eventferry.functions.json_text import parse_payload, row_json, warehouse_value
 from eventferry.functions.record import normalize_label
 from eventferry.functions.text import decode_text
 from eventferry.functions.times import as_instant
@@ -42,7 +42,7 @@ def to_messages(
 
 def with_payload(messages: DataFrame, schema: StructType = EVENT, value: str = "msg_value") -> DataFrame:
     """Add ``payload``: the message's members as sent, or null if it is not a JSON object."""
-    return evaluate_once(messages, "payload", parse_json(decode_text(F.col(value)), payload_schema(schema)))
+    return evaluate_once(messages, "payload", parse_payload(decode_text(F.col(value)), schema))
 
 
 def flatten_payload(messages: DataFrame, schema: StructType = EVENT, keep: Sequence[str] = ()) -> DataFrame:

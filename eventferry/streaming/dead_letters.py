@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType
 
 from eventferry.functions.csv_text import parse_field
-from eventferry.functions.json_text import object_members, parse_json
+from eventferry.functions.json_text import parse_json, verbatim_members
 from eventferry.functions.record import has_event_id
 from eventferry.functions.text import ascii_lower
 from eventferry.functions.times import as_wall_clock, format_message_time, parse_zoned_time
@@ -49,7 +49,7 @@ def repair_messages(messages: DataFrame) -> DataFrame:
     Mended are Latin-1 text, one wrapping in an array or a string, upper-case keys, a quantity sent
     as text and a time with a zone.
     """
-    members = evaluate_once(messages, "members", object_members(_unwrapped(_legible(F.col("msg_value")))))
+    members = evaluate_once(messages, "members", verbatim_members(_unwrapped(_legible(F.col("msg_value")))))
     sent = {field: _last_member(F.col("members"), field) for field in EVENT_FIELDS}
     quantity, time = F.col("item_quantity"), F.col("event_time")
     respelt = members.withColumns(sent).withColumns(

@@ -77,6 +77,11 @@ ODD_PAYLOADS = [
     b'[[{"event_id":"too deep"}]]', b'["{\\"event_id\\":\\"twice wrapped\\"}"]',
     b'[{"NAME":"Ren\xe9e","EVENT_ID":"all"}]',
     b'"{\\"event_id\\":\\"in string\\"}"', b'"{\\"event_id\\":\\"in string\\"} more"', b'"[{\\"event_id\\":\\"x\\"}]"',
+    b'{"event_id":1.50,"name":1e5,"item_id":12345678901234567890.5,"category":-0,"item_quantity":3}',
+    b'{"event\\u005fid" : 1.50,"name":"2.0 \\" 3","category":[1.0,{"k":"1.0"}],"item_quantity":"4"}',
+    b'{"event_id":"repeats","item_quantity":{"k":1,"k":2}}', b'{"item_quantity":{"k":1,"k":2},"item_quantity":5}',
+    b'{"event_id":"x"},null]} junk', b'{"event_id":"x"},null],"seal":0} junk',
+    b'{"event_id":1.5.0}', b'{"name":1.5,2:3}',
     *(b'{"event_id":"q","name":"kept","item_quantity":%s}' % text.encode() for text in ODD_QUANTITY_JSON),
     *(json.dumps({"event_id": "t", "event_time": text}).encode() for text in ODD_TIME_TEXTS),
 ]

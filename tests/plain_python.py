@@ -10,12 +10,21 @@ WALL_CLOCK = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
 NO_EVENT = (None,) * 7
 
 
+class Number:
+    """A number that is not a plain integer, as it was spelt."""
+
+    def __init__(self, spelling):
+        self.spelling = spelling
+
+
 def json_value(text):
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        return json.loads(text, parse_constant=refuse)
+        return json.loads(
+            text, parse_constant=refuse, parse_float=Number, parse_int=lambda s: Number(s) if s == "-0" else int(s)
+        )
     except ValueError:
         return None
 
@@ -38,6 +47,8 @@ def event_of_object(members):
 
     event_id, name, label, category, item_id = (text(members.get(field)) for field in TEXT_FIELDS)
     quantity = members.get("item_quantity")
+    if isinstance(quantity, Number) and quantity.spelling == "-0":
+        quantity = 0
     if type(quantity) is not int or not -(2**31) <= quantity < 2**31:
         quantity = None
     time = instant(members.get("event_time"))
@@ -45,7 +56,11 @@ def event_of_object(members):
 
 
 def compact_json(value):
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(value, list):
+        return f"[{','.join(map(compact_json, value))}]"
+    if isinstance(value, dict):
+        return f"{{{','.join(f'{compact_json(key)}:{compact_json(member)}' for key, member in value.items())}}}"
+    return value.spelling if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
 
 
 def event_of(value):
