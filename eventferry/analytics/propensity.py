@@ -22,7 +22,7 @@ from eventferry.sources.datasets import read_dataset
 TRAINED_UNTIL = datetime(2024, 1, 29, tzinfo=UTC)
 _CLICK = ["name", "item_id", "event_time"]
 # For each factor in the order fitted: how many purchases' worth of evidence says that it is 1.
-_PRIOR_PURCHASES = {"category": 20.0, "name": 1.0, "item_id": 30.0}
+_PRIOR_PURCHASES = {"category": 2.0, "name": 0.3, "item_id": 100.0}
 _MAX_PROBABILITY = 0.99
 
 

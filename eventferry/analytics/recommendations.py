@@ -1,89 +1,89 @@
 """Recommending unseen items from what other shoppers looked at next.
 
-Items are related if shoppers met them in close succession. An item's score for a shopper is its
-mean relatedness to the items they know, plus its share of overall attention. Only related items
-and the most popular unseen ones can then be in a shopper's top, so the top is exact without
-scoring every item for every shopper.
+Two items are tied if shoppers met them in close succession. An item's score for a shopper is its
+strongest tie to an item they know, plus its share of overall attention. Of any list in order of
+that score, the first ``top + n_met`` hold ``top`` items that a shopper who met ``n_met`` has not seen,
+and nothing further down can beat them. The top is thus exact without scoring every item for everyone.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventferry.analytics.propensity import TRAINED_UNTIL
 from eventferry.functions.record import all_present
 from eventferry.operators.joins import lookup
-from eventferry.operators.keys import top_per_key
-from eventferry.operators.running import sum_before, with_running
+from eventferry.operators.keys import is_hot_key, top_per_key
+from eventferry.operators.running import TIME_SLICES, sum_before, with_running
 from eventferry.scratch import materialize
 from eventferry.sources.datasets import read_dataset
 
-_SUCCESSION = 4
-_ITEMS_PER_TRAIL = 256
-# A weaker tie is noise. As an item's ties add up to 1, at most 50 of them reach this.
-_MIN_RELATEDNESS = 0.02
 _PLACES_PER_ROW = 1_024
 
 
-def recommend(events: DataFrame, cut_off: datetime, top: int = 10) -> DataFrame:
-    """For every shopper seen before ``cut_off``, the ``top`` items they had not met by then."""
+def recommend(events: DataFrame, cut_off: datetime, top: int = 10, succession: int = 2) -> DataFrame:
+    """For every shopper seen before ``cut_off``, the ``top`` items they had not met by then.
+
+    Items are tied if they are at most ``succession`` apart in the order in which a shopper first met them.
+    """
     history = events.where(all_present("name", "item_id") & (F.col("event_time") < F.lit(cut_off)))
     met = materialize(history.groupBy("name", "item_id").agg(F.min("event_time").alias("first_met")))
     shoppers = materialize(met.groupBy("name").agg(F.count("*").alias("n_met")))
-    known = lookup(met, shoppers, ["name"])
-    popularity = _popularity(met)
-    related = _related_items(known, popularity)
-
-    by_relation = lookup(known, related, ["item_id"], keys_like=met).select(
-        "name", "candidate", (F.col("relatedness") / F.col("n_met")).alias("affinity"), "attention"
-    )
-    by_popularity = lookup(_places_to_consider(shoppers, top), popularity, ["place"])
-    candidates = (
-        by_relation.union(by_popularity.select("name", "candidate", F.lit(0.0), "attention"))
-        .groupBy("name", F.col("candidate").alias("item_id"))
-        .agg(F.round(F.sum("affinity") + F.max("attention"), 12).alias("score"))
-    )
+    trails = materialize(_with_step(lookup(met, shoppers, ["name"]), is_hot_key(met, ["name"])))
+    attention = (F.count("*") / max(met.count(), 1)).alias("score")
+    popular = _ranked(met.groupBy(F.col("item_id").alias("candidate")).agg(attention), [])
+    ties = _ranked(_scored_ties(trails, popular, succession), ["item_id"])
+
+    # Joining by the magnitude of the place keeps a shopper from scanning all the ties of a popular item.
+    last_place = F.col("n_met") + top - 1
+    reach = trails.withColumn("magnitude", F.explode(F.sequence(F.lit(0), _magnitude(last_place))))
+    by_tie = lookup(reach, ties.withColumn("magnitude", _magnitude(F.col("place"))), ["item_id", "magnitude"])
+    by_popularity = lookup(_places_up_to(shoppers, last_place), popular, ["place"])
+    offers = by_tie.where(F.col("place") <= last_place).select(by_popularity.columns).union(by_popularity)
+    candidates = offers.groupBy("name", F.col("candidate").alias("item_id")).agg(F.max("score").alias("score"))
     unseen = candidates.join(met, ["name", "item_id"], "left_anti")
     best = top_per_key(unseen, ["name"], [F.desc("score"), F.asc("item_id")], top, "item_rank")
     return best.select("name", "item_rank", "item_id", "score")
 
 
-def _popularity(met: DataFrame) -> DataFrame:
-    """Each ``candidate`` item's share of ``attention``, and its ``place`` by that share, from 0."""
-    attention = (F.count("*") / max(met.count(), 1)).alias("attention")
-    items = met.groupBy(F.col("item_id").alias("candidate")).agg(attention)
-    ordered = items.orderBy(F.desc("attention"), "candidate").withColumn("serial", F.monotonically_increasing_id())
-    placed = with_running(materialize(ordered), [], F.col("serial"), {"place": sum_before(F.lit(1))})
-    return materialize(placed.fillna({"place": 0}).drop("serial"))
+def _with_step(met: DataFrame, is_shared_account: Column) -> DataFrame:
+    """Number each shopper's items in the order met. A long history is counted in slices."""
+    step, time = {"step": sum_before(F.lit(1))}, F.unix_micros("first_met")
+    slicing = {"slice_bits": TIME_SLICES, "then_by": ["item_id"], "is_hot": is_shared_account}
+    return with_running(met, ["name"], time, step, **slicing).fillna({"step": 0}).drop("first_met")
 
 
-def _related_items(known: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each ``item_id``, the related ``candidate`` items with their ``relatedness`` and popularity.
+def _scored_ties(trails: DataFrame, popular: DataFrame, succession: int) -> DataFrame:
+    """For each ``item_id``, every tied ``candidate`` and its ``score``.
 
-    A shopper who meets many items says less about each pair. A long history is dealt into trails
-    of bounded length, so no window holds a whole shared account.
+    A tie's strength is its share of the item's ties. A shopper who meets many items says less about each pair.
     """
-    trail = F.pmod(F.xxhash64("name", "item_id"), F.ceil(F.col("n_met") / _ITEMS_PER_TRAIL))
-    along_trail = Window.partitionBy("name", trail).orderBy("first_met", "item_id")
-    nearby = F.collect_list("item_id").over(along_trail.rowsBetween(-_SUCCESSION, _SUCCESSION))
-    ties = materialize(
-        known.withColumn("nearby", nearby)
-        .select("item_id", F.explode("nearby").alias("candidate"), "n_met")
-        .where(F.col("candidate") != F.col("item_id"))
-        .groupBy("item_id", "candidate")
-        .agg(F.sum(1 / F.sqrt("n_met")).alias("weight"))
-    )
+    ahead = trails.withColumn("step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + succession)))
+    pairs = ahead.join(trails.select("name", "step", F.col("item_id").alias("candidate")), ["name", "step"])
+    back = F.struct(F.col("candidate").alias("item_id"), F.col("item_id").alias("candidate"))
+    both_ways = pairs.select(F.inline(F.array(F.struct("item_id", "candidate"), back)), "n_met")
+    ties = materialize(both_ways.groupBy("item_id", "candidate").agg(F.sum(1 / F.sqrt("n_met")).alias("weight")))
     totals = materialize(ties.groupBy("item_id").agg(F.sum("weight").alias("total_weight")))
-    relatedness = (F.col("weight") / F.col("total_weight")).alias("relatedness")
-    shares = lookup(ties, totals, ["item_id"]).select("item_id", "candidate", relatedness)
-    related = shares.where(F.col("relatedness") >= _MIN_RELATEDNESS)
-    return materialize(lookup(related, popularity, ["candidate"], keys_like=ties))
+    scored = lookup(lookup(ties, totals, ["item_id"]), popular, ["candidate"], keys_like=ties)
+    score = F.col("weight") / F.col("total_weight") + F.col("score")
+    return scored.select("item_id", "candidate", score.alias("score"))
 
 
-def _places_to_consider(shoppers: DataFrame, top: int) -> DataFrame:
-    """For each shopper, enough places of the popularity list to hold ``top`` items they have not met."""
-    last_place = F.col("n_met") + top - 1
+def _ranked(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each candidate's ``place`` within its key, from 0. Scores are rounded, so that equal sums tie."""
+    ordered = scored.withColumn("score", F.round("score", 12)).orderBy(*keys, F.desc("score"), "candidate")
+    numbered = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()))
+    placed = with_running(numbered, keys, F.col("serial"), {"place": sum_before(F.lit(1))})
+    return materialize(placed.fillna({"place": 0}).drop("serial"))
+
+
+def _magnitude(place: Column) -> Column:
+    return F.length(F.bin(F.shiftright(place, 4))) - 1
+
+
+def _places_up_to(shoppers: DataFrame, last_place: Column) -> DataFrame:
     stretches = shoppers.withColumn("start", F.explode(F.sequence(F.lit(0), last_place, F.lit(_PLACES_PER_ROW))))
     places = F.sequence("start", F.least(F.col("start") + _PLACES_PER_ROW - 1, last_place))
     return stretches.repartition("name", "start").select("name", F.explode(places).alias("place"))

@@ -1,7 +1,9 @@
 """The models beat their baselines on held-out rows, see nothing of them, and cope with odd tables."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -78,6 +80,30 @@ def test_recommendations_hit_far_more_often_than_the_most_popular_items(spark, s
     assert hits(lambda name: [item for _, item, _ in lists[name]]) > 1.5 * baseline
 
 
+def test_recommendations_equal_scoring_every_item_for_everyone(spark):
+    chance = random.Random(1)
+    items = [f"{number:04}" for number in range(1_100)]
+    trails = {"Guest": chance.sample(items, 1_000)}
+    trails |= {f"shopper {n}": ["0000", *chance.sample(items[1:], chance.randint(1, 30))] for n in range(80)}
+    ties, attention = defaultdict(Counter), Counter(item for trail in trails.values() for item in trail)
+    for trail in trails.values():
+        for step, item in enumerate(trail):
+            for other in trail[max(step - 4, 0) : step] + trail[step + 1 : step + 5]:
+                ties[item][other] += len(trail) ** -0.5
+    assert len(ties["0000"]) > 200
+    totals, n_met, expected = {item: tied.total() for item, tied in ties.items()}, attention.total(), []
+    for name, trail in trails.items():
+        best = {item: max(ties[own][item] / totals[own] for own in trail) for item in attention.keys() - trail}
+        ranked = sorted((-round(tie + attention[item] / n_met, 12), item) for item, tie in best.items())
+        expected += [(name, rank, item, -score) for rank, (score, item) in enumerate(ranked[:10], 1)]
+    start = TRAINED_UNTIL - timedelta(days=20)
+    events = [
+        (name, item, start + timedelta(minutes=n)) for name, trail in trails.items() for n, item in enumerate(trail)
+    ]
+    events = spark.createDataFrame(events, "name string, item_id string, event_time timestamp")
+    assert_same_rows(recommendations.recommend(events, TRAINED_UNTIL, succession=4), expected)
+
+
 def test_shopper_who_has_met_nearly_everything_gets_the_rest(spark):
     early = F.lit(TRAINED_UNTIL) - F.expr("INTERVAL 1 DAY")
     name = F.when(F.col("id") < 3_000, "Guest").otherwise("Ann").alias("name")
