@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventferry.functions.record import CLICK, PURCHASE, VISIT_GAP, all_present, labelled
 from eventferry.operators.graphs import connected_components, page_rank
 from eventferry.operators.joins import lookup
-from eventferry.operators.pairs import shared_buyer_pairs
+from eventferry.operators.pairs import shared_buyer_links, shared_buyer_pairs
 from eventferry.operators.timeline import consecutive_steps
 from eventferry.scratch import materialize
 from eventferry.sources.datasets import read_dataset
@@ -26,7 +26,7 @@ def pair_lift(events: DataFrame, min_buyers: int = 2) -> DataFrame:
 def assortments(events: DataFrame, min_buyers: int = 3) -> DataFrame:
     """Each bought item's group, named after its lowest item; sharing ``min_buyers`` links two items."""
     purchases = _who_bought_what(events)
-    roots = connected_components(shared_buyer_pairs(purchases, min_buyers).select("item_a", "item_b"))
+    roots = connected_components(shared_buyer_links(purchases, min_buyers))
     sizes = materialize(roots.groupBy("root").agg((F.count("*") + 1).alias("group_size")))
     lowest = purchases.select(F.col("item_id").alias("node")).distinct().join(roots, "node", "left_anti")
     grouped = roots.union(lowest.select("node", "node"))

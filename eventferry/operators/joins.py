@@ -9,8 +9,6 @@ from eventferry.jvm import is_small_enough_to_broadcast
 from eventferry.operators.keys import is_hot_key
 from eventferry.session import shuffle_partitions
 
-_SALTED_KEYS = 100
-
 
 def lookup(
     rows: DataFrame,
@@ -24,7 +22,7 @@ def lookup(
     """Join ``rows`` to ``answers`` (inner, left, left_semi or left_anti) with no key confined to one task.
 
     If Spark's statistics put ``answers`` under its broadcast threshold, this is a plain join.
-    Otherwise a sketch of the key columns finds the commonest keys; their rows are salted and their
+    Otherwise a sketch of the key columns finds the keys with a large share of the rows; their rows are salted and their
     answers repeated for every salt. Adaptive execution alone can miss such keys, because it
     measures bytes and copies of one row compress to almost none.
 
@@ -33,7 +31,7 @@ def lookup(
     if is_small_enough_to_broadcast(answers):
         return _join(rows, answers, keys, how, nulls_match)
     n_salts = shuffle_partitions(rows.sparkSession)
-    is_hot = is_hot_key(rows if keys_like is None else keys_like, keys, _SALTED_KEYS)
+    is_hot = is_hot_key(rows if keys_like is None else keys_like, keys)
     # Copies differ only in where they are. A rerun task reads the same rows, so it salts them alike.
     salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     repeated = answers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))

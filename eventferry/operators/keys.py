@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventferry.session import shuffle_partitions
 
 _MIN_HOT_ROWS = 32
+_MIN_SKETCHED_KEYS = 200
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,11 +26,13 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def is_hot_key(rows: DataFrame, keys: Sequence[str], top: int = 500) -> Column:
-    """A test for the ``top`` commonest keys of ``rows``, found now by sketching only the key columns.
+def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for every key with half a shuffle partition's share of ``rows``, found now by sketching the key columns.
 
+    There are at most twice as many such keys as partitions; a few hundred smaller ones may pass too.
     Keys are hashed as text, so the test also fits another table whose key columns are wider.
     """
+    top = max(2 * shuffle_partitions(rows.sparkSession), _MIN_SKETCHED_KEYS)
     fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     # The tasks' sketches are merged in groups, since one task could not merge a million of them.
     group = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)

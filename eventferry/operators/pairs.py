@@ -6,7 +6,7 @@ among the rest, so only the rest propose pairs; the set-aside buyers are counted
 largest basket thus proposes nothing, and the next only within what it shares with larger ones.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.operators.joins import lookup
@@ -21,36 +21,66 @@ def shared_buyer_pairs(purchases: DataFrame, min_buyers: int) -> DataFrame:
 
     ``purchases`` holds distinct, non-null ``name, item_id`` and is read several times.
     """
+    ranked, largest = _largest_buyers(purchases, min_buyers)
+    return _count_pairs(purchases, ranked, largest.withColumn("kin", F.col("item_id")), min_buyers)
+
+
+def shared_buyer_links(purchases: DataFrame, min_buyers: int) -> DataFrame:
+    """Enough of :func:`shared_buyer_pairs`, as ``item_a, item_b``, to connect the same items.
+
+    Items whose ``min_buyers`` largest buyers are the same are all linked, so each is tied to the
+    lowest of them only. What a few shared accounts have in common thus costs a link per item.
+    """
+    ranked, largest = _largest_buyers(purchases, min_buyers)
+    lowest = materialize(largest.groupBy("largest").agg(F.min("item_id").alias("kin")))
+    related = materialize(lookup(largest, lowest, ["largest"]))
+    stars = related.where(F.col("kin") != F.col("item_id")).select(F.col("kin").alias("item_a"), "item_id")
+    return _count_pairs(purchases, ranked, related, min_buyers).drop("n_both").union(stars)
+
+
+def _largest_buyers(purchases: DataFrame, min_buyers: int) -> tuple[DataFrame, DataFrame]:
+    """The purchases with a rank for their ``buyer``, and the ``largest`` of each item with enough buyers."""
     if min_buyers < 2:
         raise ValueError("with one shared buyer, the result is every pair of every basket")
     baskets = materialize(purchases.groupBy("name").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     ranked = lookup(purchases, baskets, ["name"]).select("item_id", F.struct("size", "name").alias("buyer"))
-    set_aside = materialize(
-        top_per_key(ranked, ["item_id"], [F.desc("buyer")], min_buyers - 1, "place")
-        .groupBy("item_id")
-        .agg(F.sort_array(F.collect_list("buyer")).alias("largest"))
-    )
+    leading = top_per_key(ranked, ["item_id"], [F.desc("buyer")], min_buyers, "place")
+    largest = leading.groupBy("item_id").agg(F.sort_array(F.collect_list("buyer")).alias("largest"))
+    return ranked, materialize(largest.where(F.size("largest") == min_buyers))
+
+
+def _count_pairs(purchases: DataFrame, ranked: DataFrame, items: DataFrame, min_buyers: int) -> DataFrame:
+    """The pairs with enough buyers. Those of one ``kin`` may be missing or counted short."""
+    set_aside = items.withColumn("largest", F.slice("largest", 2, min_buyers - 1))
     is_proposer = F.col("buyer") < F.col("largest")[0]
     proposers = lookup(ranked, set_aside, ["item_id"], keys_like=purchases).where(is_proposer)
-    proposed = _pairs_per_buyer(materialize(proposers.select("buyer.name", "item_id")))
-    counted = _with_set_aside_buyers(materialize(proposed), set_aside, purchases, min_buyers - 1)
+    proposed = _pairs_per_buyer(materialize(proposers.select("buyer.name", "item_id", "kin")))
+    counted = _with_set_aside_buyers(materialize(proposed), set_aside.drop("kin"), purchases, min_buyers - 1)
     return counted.where(F.col("n_both") >= min_buyers)
 
 
 def _pairs_per_buyer(proposers: DataFrame) -> DataFrame:
-    """Count the pairs that buyers propose. A long list is dealt into blocks, which meet two at a time."""
-    n_blocks = F.ceil(F.count("*") / _ITEMS_PER_BLOCK).alias("n_blocks")
-    dealt = lookup(proposers, materialize(proposers.groupBy("name").agg(n_blocks)), ["name"]).select(
-        "name",
-        "item_id",
-        F.pmod(F.xxhash64("item_id"), F.col("n_blocks")).alias("own_block"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other_block"),
+    """Count the pairs that buyers propose, in tiles. The largest kin in a buyer's list does not meet itself."""
+    kins = proposers.groupBy("name", "kin").agg(F.count("*").alias("n"))
+    tiling = kins.groupBy("name").agg(
+        F.max(F.struct("n", "kin"))["kin"].alias("main_kin"),
+        F.ceil((F.sum("n") - F.max("n")) / _ITEMS_PER_BLOCK).alias("n_rows"),
+        F.ceil(F.sum("n") / _ITEMS_PER_BLOCK).alias("n_columns"),
     )
-    left = dealt.toDF("name", "item_a", "block_a", "block_b")
-    right = dealt.toDF("name", "item_b", "block_b", "block_a")
-    # The join multiplies rows, so it is spread by block even where one side could be broadcast.
-    pairs = left.hint("shuffle_merge").join(right, ["name", "block_a", "block_b"])
-    return pairs.where(F.col("item_a") < F.col("item_b")).groupBy("item_a", "item_b").agg(F.count("*").alias("n_both"))
+    listed = lookup(proposers, materialize(tiling.where(F.col("n_rows") > 0)), ["name"])
+    is_main = (F.col("kin") == F.col("main_kin")).alias("is_main")
+
+    def tiles(own: str, every: str) -> tuple[Column, Column]:
+        own_tile = F.pmod(F.xxhash64("item_id"), F.col(f"n_{own}s")).alias(own)
+        return own_tile, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every)
+
+    left = listed.where(~is_main).select("name", F.col("item_id").alias("one"), *tiles("row", "column"))
+    right = listed.select("name", F.col("item_id").alias("other"), is_main, *tiles("column", "row"))
+    # The join multiplies rows, so it is spread by tile even where one side could be broadcast.
+    met = left.hint("shuffle_merge").join(right, ["name", "row", "column"])
+    pair = F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")
+    once_each = met.where(F.col("is_main") | (F.col("one") < F.col("other")))
+    return once_each.groupBy(*pair).agg(F.count("*").alias("n_both"))
 
 
 def _with_set_aside_buyers(pairs: DataFrame, set_aside: DataFrame, purchases: DataFrame, n_aside: int) -> DataFrame:
