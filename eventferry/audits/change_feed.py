@@ -15,7 +15,7 @@ from eventferry.sources.datasets import read_dataset, read_datasets
 def late_commits(changes: DataFrame) -> DataFrame:
     """The inserts that follow one with a higher ``row_seq`` in the feed, and how far ``behind`` they are.
 
-    A cursor poll in between would skip such a row for good, unless it held back at least that much.
+    A cursor poll in between would skip such a row for good, unless its ``hold_back`` is at least that much.
     """
     inserts = inserted_rows(changes).select("change_id", "row_seq", "committed_at")
     compared = with_running(inserts, [], F.col("change_id"), {"cursor": max_before(F.col("row_seq"))})

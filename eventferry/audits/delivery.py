@@ -5,8 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventferry.functions.record import has_event_id
-from eventferry.functions.times import HOUR, slot_start, utc_date
+from eventferry.functions.record import has_event_id, row_hash
+from eventferry.functions.times import HOUR, as_wall_clock, slot_start, utc_date
 from eventferry.operators.delivery import DELIVERED, LOST, PENDING, UNTRACEABLE, with_delivery
 from eventferry.operators.joins import lookup
 from eventferry.operators.keys import latest_per_key
@@ -22,9 +22,14 @@ _COMPARED_FIELDS = [field for field in EVENT_FIELDS if field != "event_id"]
 
 def _due_records(source: DataFrame, warehouse: DataFrame, cut_off: datetime) -> DataFrame:
     """Both sides in warehouse form, told apart by ``in_source``, without the events from ``cut_off`` on."""
-    ours = to_warehouse_form(source).select(*EVENT_FIELDS, F.lit(True).alias("in_source"))
-    both = ours.union(warehouse.select(*EVENT_FIELDS, F.lit(False)))
-    return both.where(F.col("event_time").isNull() | (F.col("event_time") < F.lit(cut_off)))
+
+    def before(rows: DataFrame, limit: Column) -> DataFrame:
+        return rows.where(F.col("event_time").isNull() | (F.col("event_time") < limit))
+
+    # Each side is filtered on its column as stored, so that the cut-off reaches both scans.
+    ours = to_warehouse_form(before(source, as_wall_clock(F.lit(cut_off))))
+    theirs = before(warehouse, F.lit(cut_off))
+    return ours.select(*EVENT_FIELDS, F.lit(True).alias("in_source")).union(theirs.select(*EVENT_FIELDS, F.lit(False)))
 
 
 def hourly_checksums(source: DataFrame, warehouse: DataFrame, cut_off: datetime) -> DataFrame:
@@ -34,9 +39,7 @@ def hourly_checksums(source: DataFrame, warehouse: DataFrame, cut_off: datetime)
     need :func:`reconcile`.
     """
     in_source = F.col("in_source")
-    # xxhash64 skips nulls, which would let a value move to a neighbouring field unnoticed.
-    row_hash = F.xxhash64(*(part for field in EVENT_FIELDS for part in (F.isnull(field), F.col(field))))
-    signed_hash = row_hash.cast("decimal(20, 0)") * F.when(in_source, 1).otherwise(-1)
+    signed_hash = row_hash(EVENT_FIELDS).cast("decimal(20, 0)") * F.when(in_source, 1).otherwise(-1)
     by_hour = _due_records(source, warehouse, cut_off).groupBy(slot_start("event_time", HOUR).alias("hour_start"))
     return by_hour.agg(
         F.count_if(in_source).alias("n_source"),

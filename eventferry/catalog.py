@@ -29,6 +29,7 @@ _SHARED_RELATIONS = (
     "source_json",
     "source_after_changes",
     "source_delivery",
+    "row_versions",
     "group_positions",
 )
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventferry.catalog import jobs
 from eventferry.operators.offsets import group_offsets
-from eventferry.plans import csv_export, csv_load, live, maintenance, replicate, topic_tools
-from eventferry.schemas import CHANGE, COMMIT, EVENT, SOURCE_ROW, WAREHOUSE_EVENT
+from eventferry.plans import bootstrap, csv_export, csv_load, live, maintenance, replicate, topic_tools
+from eventferry.schemas import CHANGE, COMMIT, EVENT, POSITIONED_EVENT, SOURCE_ROW, WAREHOUSE_EVENT
 from eventferry.sources.csv_files import read_lines, stream_lines
 from eventferry.sources.tables import Table
 from eventferry.sources.topics import FolderTopic, KafkaTopic, Topic, stream_parquet
@@ -38,7 +38,6 @@ ROWS_SHOWN = 20
 TOPIC_VIEWS = {
     "latest-events": (redeliveries.events_by_id, redeliveries.start_upsert),
     "hourly-activity": (activity.hourly_activity_table, activity.start_hourly_activity),
-    "closed-windows": (partial(Table, schema=activity.CLOSED_WINDOW), activity.start_closed_windows),
     "trending": (activity.trending_table, activity.start_trending),
     "profiles": (shoppers.profiles_table, shoppers.start_profiles),
     "sessions": (shoppers.sessions_table, shoppers.start_sessions),
@@ -48,6 +47,11 @@ TOPIC_VIEWS = {
     "silences": (partial(Table, schema=health.SILENCE), health.start_silence_alerts),
     "hot-values": (partial(Table, schema=health.HOT_VALUE), health.start_hot_value_watch),
 }
+# These jobs cut the topic into batches themselves, in the order of sending.
+ORDERED_VIEWS = {
+    "closed-windows": (partial(Table, schema=activity.CLOSED_WINDOW), activity.start_closed_windows),
+    "first-deliveries": (partial(Table, schema=POSITIONED_EVENT), redeliveries.start_windowed_deduplication),
+}
 FEED_VIEWS = {
     "replica": (replica.replica_table, replica.start_replica),
     "totals": (replica.totals_table, replica.start_totals),
@@ -68,13 +72,10 @@ def export_command(spark: SparkSession, args: Args) -> None:
 
 def load_command(spark: SparkSession, args: Args) -> int | None:
     """Recreate the operational table from a folder of CSV files."""
-    table = Table(spark, args.table, EVENT)
-    if args.multiline:
-        return csv_load.load_export(args.input, table)
     if args.quarantine:
-        quarantine = csv_load.quarantine_table(spark, args.quarantine)
-        return csv_load.load_lines_with_quarantine(read_lines(spark, args.input), table, quarantine)
-    return _report_stopped(csv_load.load_csv_folder(spark, args.input, args.table))
+        tables = Table(spark, args.table, EVENT), csv_load.quarantine_table(spark, args.quarantine)
+        return csv_load.load_lines_with_quarantine(read_lines(spark, args.input, args.multiline), *tables)
+    return _report_stopped(csv_load.load_csv_folder(spark, args.input, args.table, args.multiline))
 
 
 def upload_command(spark: SparkSession, args: Args) -> int | None:
@@ -96,8 +97,7 @@ def relay_command(spark: SparkSession, args: Args) -> None:
         changes = stream_parquet(spark, args.changes, CHANGE)
         supervise(relay.start_change_relay(changes, topic, _run(args), args.key))
     else:
-        inserts = Table(spark, args.source, EVENT).open().stream()
-        supervise(relay.start_relay(inserts, topic, _run(args), key=args.key))
+        supervise(relay.start_table_relay(Table(spark, args.source, EVENT).open(), topic, _run(args), args.key))
 
 
 def ingest_command(spark: SparkSession, args: Args) -> None:
@@ -118,6 +118,12 @@ def ingest_command(spark: SparkSession, args: Args) -> None:
         supervise(ingest.start_ingest(messages, table, run))
 
 
+def bootstrap_command(spark: SparkSession, args: Args) -> None:
+    """Fill a new warehouse table from the operational table, then go on with the topic's new messages."""
+    snapshot = Table(spark, args.source, EVENT).open().read()
+    supervise(bootstrap.start_bootstrap(snapshot, _topic(spark, args.topic), args.table, _run(args)))
+
+
 def recover_command(spark: SparkSession, args: Args) -> None:
     """Repair dead letters into the warehouse table."""
     rejected = Table(spark, args.dead_letters, dead_letters.DEAD_LETTER).open().stream()
@@ -133,8 +139,8 @@ def archive_command(spark: SparkSession, args: Args) -> None:
 
 def track_command(spark: SparkSession, args: Args) -> None:
     """Keep a table, such as sessions or alerts, current with the topic."""
-    open_table, start = TOPIC_VIEWS[args.view]
-    supervise(start(_topic(spark, args.topic).stream(), open_table(spark, args.table), _run(args)))
+    (open_table, start), topic = (TOPIC_VIEWS | ORDERED_VIEWS)[args.view], _topic(spark, args.topic)
+    supervise(start(topic if args.view in ORDERED_VIEWS else topic.stream(), open_table(spark, args.table), _run(args)))
 
 
 def follow_command(spark: SparkSession, args: Args) -> None:
@@ -181,6 +187,12 @@ def repair_command(spark: SparkSession, args: Args) -> None:
     print(f"repaired {maintenance.repair_times(table, source.read()).where('repaired').count()} rows")
 
 
+def reload_command(spark: SparkSession, args: Args) -> None:
+    """Rebuild days of a compacted warehouse table from the archive."""
+    table = Table(spark, args.table, WAREHOUSE_EVENT).open()
+    archive.reload_days(archive.read_archive(spark, args.archive), table, args.first, args.last)
+
+
 def compact_command(spark: SparkSession, args: Args) -> None:
     """Rewrite the warehouse table by day, without copies and all-null rows."""
     compacted = maintenance.compact_by_day(Table(spark, args.table, WAREHOUSE_EVENT).open())
@@ -202,8 +214,8 @@ def _run(args: Args) -> StreamRun:
 def _topic(spark: SparkSession, address: str) -> Topic:
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name)
+    servers, name, *partitions = address.removeprefix("kafka://").split("/")
+    return KafkaTopic(spark, servers, name, int(partitions[0]) if partitions else None)
 
 
 def _report_stopped(stopped_files: DataFrame) -> int | None:

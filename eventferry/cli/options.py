@@ -1,7 +1,8 @@
 """The commands and their options."""
 
-from argparse import ArgumentParser
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable
+from datetime import date
 
 from eventferry.catalog import jobs
 from eventferry.cli import commands
@@ -17,11 +18,12 @@ _HELP = {
     "source": "the operational table, as namespace.name",
     "snapshot": "Parquet copy of the operational table from when the feed began",
     "changes": "Parquet folder of the change feed",
+    "archive": "folder of archived messages",
     "report": "table that lists the files a bad record stopped",
     "manifest": "table that describes every file seen",
     "dead-letters": "table of rejected messages",
     "unrecoverable": "table for the messages that cannot be repaired",
-    "topic": "a folder, or kafka://SERVERS/NAME",
+    "topic": "a folder, or kafka://SERVERS/NAME[/PARTITIONS]",
     "checkpoint": "folder in which the job keeps its position",
     "config": "TOML file naming the endpoints",
     "data": "folder of <table>.parquet files",
@@ -57,9 +59,11 @@ def _add_csv_commands(command: AddCommand) -> None:
     seed.add_argument("--seed", type=int, default=42, help="equal seeds give equal events" + _DEFAULT)
     command(commands.export_command, "table", "output")
 
-    manner = command(commands.load_command, "input", "table").add_mutually_exclusive_group()
-    manner.add_argument("--quarantine", metavar="TABLE", help="set bad records aside instead of stopping the file")
-    manner.add_argument("--multiline", action="store_true", help="trust the files; allow line breaks in fields")
+    load = command(commands.load_command, "input", "table")
+    load.add_argument("--quarantine", metavar="TABLE", help="set bad records aside instead of stopping the file")
+    load.add_argument(
+        "--multiline", action=BooleanOptionalAction, help="allow line breaks in fields (default: in own exports)"
+    )
     command(commands.upload_command, "input", "config", "report")
     command(commands.watch_command, "input", "table", "manifest", streams=True)
 
@@ -80,10 +84,11 @@ def _add_stream_commands(command: AddCommand) -> None:
     variant.add_argument("--deduplicate-within", metavar="INTERVAL", help="the same, with bounded state")
     variant.add_argument("--route", action="store_true", help="split by label into TABLE_browsing and so on")
 
+    command(commands.bootstrap_command, "source", "topic", "table", streams=True)
     command(commands.recover_command, "dead-letters", "table", "unrecoverable", streams=True)
     command(commands.archive_command, "topic", "output", streams=True)
     track = command(commands.track_command, "topic", "table", streams=True)
-    track.add_argument("view", choices=commands.TOPIC_VIEWS)
+    track.add_argument("view", choices=commands.TOPIC_VIEWS | commands.ORDERED_VIEWS)
     follow = command(commands.follow_command, "snapshot", "changes", "table", streams=True)
     follow.add_argument("view", choices=commands.FEED_VIEWS)
     command(commands.live_command, "config")
@@ -95,6 +100,9 @@ def _add_batch_commands(command: AddCommand) -> None:
     command(commands.backfill_command, "table", "source", "topic")
     command(commands.repair_command, "table", "source")
     command(commands.compact_command, "table")
+    reload = command(commands.reload_command, "archive", "table")
+    for bound in ("first", "last"):
+        reload.add_argument(f"--{bound}", required=True, type=date.fromisoformat, help=f"{bound} day, as YYYY-MM-DD")
 
     replay = command(commands.replay_command, "topic")
     replay.add_argument("--commits", help="Parquet log of committed offsets")

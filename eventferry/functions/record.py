@@ -1,5 +1,6 @@
 """The vocabulary and rules of the shopping event."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
@@ -74,3 +75,8 @@ def activity_totals(purchase_label: str = PURCHASE, weight: Column | None = None
 def summed_activity() -> list[Column]:
     """The aggregates that add up rows of :func:`activity_totals`."""
     return [F.sum(name).alias(name) for name in ("n_events", "n_purchases", "units")]
+
+
+def row_hash(names: Iterable[str]) -> Column:
+    """A 64-bit hash of some columns. Plain ``xxhash64`` skips nulls, so a value could change columns."""
+    return F.xxhash64(*(part for name in names for part in (F.isnull(name), F.col(name))))

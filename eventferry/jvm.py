@@ -29,5 +29,5 @@ def task_count(rows: DataFrame) -> int:
 
 def forget_file_listing(spark: SparkSession, table_name: str) -> None:
     """Make SQL in this session see a table's new files. ``REFRESH TABLE`` would list them all at once."""
-    state = spark._jsparkSession.sessionState()
-    state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(table_name))
+    state, in_catalog = spark._jsparkSession.sessionState(), ".".join(table_name.split(".")[-2:])
+    state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(in_catalog))

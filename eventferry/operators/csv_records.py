@@ -1,6 +1,6 @@
 """From the lines of CSV files to typed records, each judged against the header of its own file.
 
-Lines are rows of ``file_id, line_no, line_text``, and no record spans lines. Headers reach the
+Lines are rows of ``file_id, line_no, line_text``, each a whole record. Headers reach the
 records by a join rather than a window, so a file of any size is parsed by many tasks.
 """
 
@@ -12,6 +12,7 @@ from eventferry.functions.csv_text import is_decimal_number, parse_field, split_
 from eventferry.functions.text import ascii_lower
 from eventferry.operators.joins import lookup
 from eventferry.operators.messages import evaluate_once
+from eventferry.operators.running import min_after, sum_before, with_running
 from eventferry.schemas import EVENT
 from eventferry.scratch import materialize
 
@@ -20,6 +21,25 @@ _REASONS = {"item_quantity": "quantity", "event_time": "time"}
 _TYPES_BY_WIDTH = ("empty", "integer", "float", "text")
 
 
+def join_continued_lines(lines: DataFrame, max_lines: int = 100_000) -> DataFrame:
+    """Make one row of each record whose quoted fields hold line breaks, under the number of its first line.
+
+    Such a record runs from a line with an odd number of quotes to the next one. Only those lines are
+    ordered, so a file of any size stays spread over many tasks. A quote that is not closed within
+    ``max_lines`` leaves its line as it is, to be reported as a bad record.
+    """
+    n_quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    odd = materialize(lines.where(n_quotes % 2 == 1).select("file_id", "line_no"))
+    running = {"n_before": sum_before(F.lit(1)), "last": min_after(F.col("line_no"))}
+    paired = with_running(odd, ["file_id"], F.col("line_no"), running).fillna({"n_before": 0})
+    spans = paired.where((F.col("n_before") % 2 == 0) & (F.col("last") - F.col("line_no") < max_lines))
+    members = spans.select("file_id", F.col("line_no").alias("first"), F.explode(F.sequence("line_no", "last")))
+    members = materialize(members.toDF("file_id", "first", "line_no"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = lines.join(members, ["file_id", "line_no"]).groupBy("file_id", "first").agg(F.array_join(in_order, "\n"))
+    return lines.join(members, ["file_id", "line_no"], "left_anti").union(joined)
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first non-empty line: ``header_line_no``, and its names in ``header``."""
     first = lines.where(F.col("line_text") != "").groupBy("file_id").agg(
@@ -28,20 +48,17 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return materialize(first.withColumn("header", split_fields(F.col("header"))))
 
 
-def classify_records(
-    lines: DataFrame, schema: StructType = EVENT, headers: DataFrame | None = None
-) -> DataFrame:
+def classify_records(lines: DataFrame, schema: StructType = EVENT) -> DataFrame:
     """One row per record: its line, the typed columns of ``schema``, and the ``reason`` why it is bad.
 
     Headers bind columns whatever their case and order; absent columns and empty fields are null.
     The reason is null for a good record, else the first of ``header`` (an unknown or repeated
     name), ``shape`` (broken quoting or a wrong field count) and the first unreadable column.
-    Passing the :func:`file_headers` saves a scan.
     """
     names = F.transform("header", ascii_lower)
     is_known = F.size(F.array_intersect(names, F.lit([n.lower() for n in schema.names]))) == F.size(names)
     places = F.array(*(F.array_position(names, n.lower()).cast("int") - 1 for n in schema.names))
-    headers = (file_headers(lines) if headers is None else headers).withColumns(
+    headers = file_headers(lines).withColumns(
         {"header_is_known": F.col("header").isNotNull() & is_known, "places": places}
     )
 
@@ -56,6 +73,12 @@ def classify_records(
     return _split_records(lines, headers).select(*lines.columns, reason.alias("reason"), *values)
 
 
+def stored_records(lines: DataFrame, schema: StructType = EVENT) -> DataFrame:
+    """:func:`classify_records`, parsed once for several readers. Only bad records keep their ``line_text``."""
+    records = classify_records(lines, schema)
+    return materialize(records.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))))
+
+
 def first_bad_records(records: DataFrame) -> DataFrame:
     """For each file that has one: the ``line_no``, ``reason`` and ``line_text`` of its first bad record."""
     bad = records.where(F.col("reason").isNotNull())

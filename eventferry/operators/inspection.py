@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventferry.functions.record import row_hash
+
 
 def table_shape(rows: DataFrame, *also: Column) -> DataFrame:
     """One row of ``n_rows`` and ``n_columns``, with any further aggregates from the same scan."""
@@ -15,3 +17,9 @@ def preview(rows: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered by ``row_no``. Each task keeps only its own first ``n``."""
     first = rows.orderBy(*order).limit(n)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), *rows.columns)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A name for a bag of rows, whatever their order: their number and the sum of their hashes."""
+    n_rows, checksum = rows.agg(F.count("*"), F.sum(row_hash(rows.columns).cast("decimal(20, 0)"))).first()
+    return f"{n_rows}-{int(checksum or 0) % 2**64:016x}"

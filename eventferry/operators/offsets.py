@@ -1,10 +1,14 @@
-"""Positions in a topic: where a consumer group stands, and which messages lie beyond a position."""
+"""Positions in a topic: where a consumer group stands, and which messages lie between two positions."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# For each partition, the first offset that is not yet read.
+Offsets = Mapping[int, int]
+
 
 def committed_offsets(commits: DataFrame) -> DataFrame:
     """The ``next_offset`` in force per group and partition: that of the last commit, even a rewind."""
@@ -12,20 +16,34 @@ def committed_offsets(commits: DataFrame) -> DataFrame:
     return commits.groupBy("group_name", "partition_id").agg(in_force)
 
 
-def group_offsets(commits: DataFrame, group: str) -> DataFrame:
-    """Where one consumer group continues, as ``partition_id, next_offset``."""
-    return committed_offsets(commits.where(F.col("group_name") == group)).drop("group_name")
+def group_offsets(commits: DataFrame, group: str) -> Offsets:
+    """Where one consumer group continues."""
+    return dict(committed_offsets(commits.where(F.col("group_name") == group)).drop("group_name").collect())
 
 
-def end_offsets(messages: DataFrame, before: datetime | None = None) -> DataFrame:
-    """Where each partition ends, or ended at the time ``before``, as ``partition_id, next_offset``."""
+def end_offsets(messages: DataFrame, before: datetime | None = None) -> Offsets:
+    """Where each partition ends, or ended at the time ``before``."""
     if before is not None:
         messages = messages.where(F.col("msg_time") < F.lit(before))
-    return messages.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("next_offset"))
+    return dict(messages.groupBy("partition_id").agg(F.max("msg_offset") + 1).collect())
+
+
+def offsets_at(messages: DataFrame, moment: datetime) -> Offsets:
+    """In each partition the lowest offset sent at or after ``moment``, or its end if there is none."""
+    first = F.min(F.when(F.col("msg_time") >= F.lit(moment), F.col("msg_offset")))
+    return dict(messages.groupBy("partition_id").agg(F.coalesce(first, F.max("msg_offset") + 1)).collect())
+
+
+def is_between(start: Offsets | None, end: Offsets | None = None) -> Column:
+    """Whether a message is at or above ``start`` and below ``end``, in literals by which a scan skips files.
+
+    A partition that ``start`` does not name is read from its earliest message, and one that ``end``
+    does not name is not read at all.
+    """
 
+    def any_of(offsets: Offsets, comparison: str, otherwise: str) -> Column:
+        cases = [f"partition_id = {p:d} AND msg_offset {comparison} {offset:d}" for p, offset in offsets.items()]
+        return F.expr(" OR ".join([*cases, otherwise]))
 
-def from_offsets(messages: DataFrame, start: DataFrame) -> DataFrame:
-    """The messages, batch or stream, at or above ``start``; all of a partition that it does not name."""
-    positioned = messages.join(start.select("partition_id", "next_offset"), "partition_id", "left")
-    is_unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    return positioned.where(is_unread).select(*messages.columns)
+    begun = any_of(start, ">=", f"partition_id NOT IN ({', '.join(map(str, start))})") if start else F.lit(True)
+    return begun if end is None else begun & any_of(end, "<", "false")

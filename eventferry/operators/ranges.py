@@ -4,48 +4,51 @@ They admit at least the rows that the join will keep, so they never change a res
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventferry.functions.times import WEEK
-
 Range = tuple[int, int]
 
-_MAX_RANGES = 32
-_SEQUENCE_WIDTH = 1 << 30
+_MAX_RANGES = 128
+_MAX_SLOTS = 10_000
+_COARSENING = 256
+_SEQUENCE_WIDTH = 1_024
 
 
 def value_ranges(rows: DataFrame, value: Column, width: int) -> list[Range]:
-    """A few closed ranges that together cover an integer column: one per ``width`` that has values.
+    """Closed ranges that together cover an integer column: one for each run of ``width``-long slots with values.
 
-    Its plain minimum and maximum would do, but one clock stuck in 1970 would then cover everything.
-    They are the fallback when the values are too scattered.
+    One stray value thus adds one slot, and not everything between it and the others. Where the
+    values are too scattered for a bounded filter, the narrowest gaps are closed.
     """
-    bounds = [F.min(value), F.max(value)]
-    present = rows.where(value.isNotNull())
-    ranges = present.groupBy(F.floor(value / width).alias("range")).agg(*bounds).drop("range")
-    found = ranges.take(_MAX_RANGES + 1)
-    return [tuple(row) for row in (found if len(found) <= _MAX_RANGES else present.agg(*bounds).take(1))]
+    slots = rows.where(value.isNotNull()).groupBy(F.floor(value / width)).agg(F.min(value), F.max(value))
+    found = sorted((low, high) for _, low, high in slots.take(_MAX_SLOTS + 1))
+    if len(found) > _MAX_SLOTS:
+        return value_ranges(rows, value, width * _COARSENING)
+    gaps = [(high, low) for (_, high), (low, _) in zip(found, found[1:]) if low - high > width]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    bounds = [found[0][0], *(bound for gap in widest for bound in gap), found[-1][1]] if found else []
+    return list(zip(bounds[::2], bounds[1::2]))
 
 
 def within_ranges_of(rows: DataFrame, column: str) -> Column:
     """Whether the sequence number ``column`` lies in one of the ranges that ``rows`` occupy."""
     ranges = value_ranges(rows, F.col(column), _SEQUENCE_WIDTH)
-    return reduce(or_, (F.col(column).between(low, high) for low, high in ranges), F.lit(False))
+    return _any_of([f"{column} >= {low} AND {column} <= {high}" for low, high in ranges])
 
 
 def periods_around(rows: DataFrame, time: str, margin: int) -> list[Range]:
     """Periods, in microseconds, that hold every instant within ``margin`` of a row's ``time``."""
-    return [(low - margin, high + margin) for low, high in value_ranges(rows, F.unix_micros(time), WEEK)]
+    return [(low - margin, high + margin) for low, high in value_ranges(rows, F.unix_micros(time), 2 * margin)]
 
 
 def overlaps_any(periods: Sequence[Range], start: str, end: str) -> Column:
     """Whether the time from the column ``start`` to the column ``end`` touches one of ``periods``."""
+    return _any_of(
+        [f"{end} >= timestamp_micros({low}) AND {start} <= timestamp_micros({high})" for low, high in periods]
+    )
 
-    def overlaps(low: int, high: int) -> Column:
-        return (F.col(end) >= F.timestamp_micros(F.lit(low))) & (F.col(start) <= F.timestamp_micros(F.lit(high)))
 
-    return reduce(or_, (overlaps(*period) for period in periods), F.lit(False))
+def _any_of(conditions: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(conditions) or "false")

@@ -4,6 +4,7 @@ Unlike a feed, a poll sees a row as it is by then, misses one that was inserted
 between, and misses one that commits late below the cursor unless ``hold_back`` waits for it.
 """
 
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
@@ -12,7 +13,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventferry.sources.folders import Folder
+from eventferry.functions.times import MINUTE
+from eventferry.sources.folders import RollingFolder
 
 _RANGE = "range.json"
 _DELIVERED = "delivered"
@@ -40,26 +42,40 @@ class PolledFrame:
 
 @dataclass(frozen=True)
 class _Poll:
-    """A poll's cursor range. One that found nothing has no ``first``, and the ``last`` of the poll before."""
+    """A poll's cursor range. One that found nothing has no ``first``, and the ``last`` of the poll before.
+
+    If it left rows behind, ``held`` is a cursor value that had been reached by the time ``held_since``.
+    """
 
     number: int = 0
     first: int | None = None
     last: int | None = None
+    held: int | None = None
+    held_since: int | None = None
     load_id: str = field(default_factory=lambda: f"poll-{uuid.uuid4().hex}")
 
 
 class CursorCapture:
     """Hands each row on once, keeping its place in the folder ``position_store``.
 
-    ``hold_back`` leaves that many of the highest cursor values to a later poll, which gives open
-    transactions time to commit.
+    ``hold_back`` is how far behind the highest cursor value a row may still commit, such as the
+    greatest ``behind`` that ``find_late_commits`` reports. Values that close to the highest wait for a
+    later poll, but no longer than ``settle``, by when every transaction is taken to have ended.
     """
 
-    def __init__(self, spark: SparkSession, position_store: str, cursor: str = "row_seq", hold_back: int = 0):
+    def __init__(
+        self,
+        spark: SparkSession,
+        position_store: str,
+        cursor: str = "row_seq",
+        hold_back: int = 0,
+        settle: int = 5 * MINUTE,
+    ):
         self.spark = spark
         self.cursor = cursor
         self.hold_back = hold_back
-        self._polls = Folder(spark, position_store)
+        self.settle = settle
+        self._polls = RollingFolder(spark, position_store)
 
     def poll(self, source: PolledSource, deliver: Callable[[DataFrame, str], object]) -> bool:
         """Call ``deliver(rows, load_id)`` with the new rows and their ``poll_no``; tell if there were any.
@@ -80,7 +96,10 @@ class CursorCapture:
     def is_behind(self, source: PolledSource) -> bool:
         """Whether a poll has anything to do. Asking leaves no trace in the position store."""
         poll, is_delivered = self._latest()
-        return not is_delivered or self._next(source, poll).first is not None
+        if not is_delivered:
+            return True
+        following = self._next(source, poll)
+        return following.first is not None or following.held != poll.held
 
     def _latest(self) -> tuple[_Poll, bool]:
         stored = self._polls.current_generation()
@@ -90,6 +109,14 @@ class CursorCapture:
 
     def _next(self, source: PolledSource, previous: _Poll) -> _Poll:
         lowest, highest = source.cursor_bounds(self.cursor, previous.last)
-        if lowest is None or highest - self.hold_back < lowest:
+        if lowest is None:
             return _Poll(previous.number + 1, None, previous.last)
-        return _Poll(previous.number + 1, int(lowest), int(highest) - self.hold_back)
+        lowest, highest, now = int(lowest), int(highest), time.time_ns() // 1_000
+        last = highest - self.hold_back - 1 if self.hold_back else highest
+        waiting = previous.held, previous.held_since
+        if previous.held is not None and now - previous.held_since >= self.settle:
+            last = max(last, previous.held)
+        if previous.held is None or previous.held <= last:
+            waiting = (highest, now) if last < highest else (None, None)
+        released = (lowest, last) if lowest <= last else (None, previous.last)
+        return _Poll(previous.number + 1, *released, *waiting)

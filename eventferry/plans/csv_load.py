@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventferry.operators.csv_records import (
-    classify_records,
-    column_types,
-    file_headers,
-    first_bad_records,
-    lines_before,
-)
+from eventferry.operators.csv_records import column_types, first_bad_records, lines_before, stored_records
 from eventferry.schemas import EVENT, EVENT_FIELDS, EXPORT_LINE, joined
 from eventferry.sources.connectors import JdbcTable
-from eventferry.sources.csv_files import read_csv, read_lines
+from eventferry.sources.csv_files import read_lines
 from eventferry.sources.datasets import read_dataset
 from eventferry.sources.tables import Table
 from eventferry.workspace import Workspace
@@ -24,10 +18,10 @@ def load_lines(lines: DataFrame, table: Table | JdbcTable, report_name: str) ->
     The files that were stopped, with that record's ``line_no, reason, line_text``, are stored as
     the catalog table ``report_name`` and returned.
     """
-    headers = file_headers(lines)
-    stops = first_bad_records(classify_records(lines, table.schema, headers))
+    records = stored_records(lines, table.schema)
+    stops = first_bad_records(records)
     stopped_files = Table(table.spark, report_name, stops.schema).ensure().replace(stops)
-    table.reset().append(classify_records(lines_before(lines, stopped_files), table.schema, headers))
+    table.reset().append(lines_before(records, stopped_files))
     return stopped_files
 
 
@@ -36,15 +30,9 @@ def load_catalog_table(lines: DataFrame, table: Table) -> DataFrame:
     return load_lines(lines, table, f"{table.name}_stopped_files")
 
 
-def load_csv_folder(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
-    """:func:`load_catalog_table` for the CSV files in a folder."""
-    return load_catalog_table(read_lines(spark, folder), Table(spark, table_name, EVENT))
-
-
-def load_export(folder: str, table: Table | JdbcTable) -> None:
-    """Recreate ``table`` from a well-formed export, whose quoted fields may hold line breaks."""
-    records = read_csv(table.spark, folder, table.schema)
-    table.reset().append(records)
+def load_csv_folder(spark: SparkSession, folder: str, table_name: str, multiline: bool | None = None) -> DataFrame:
+    """:func:`load_catalog_table` for the CSV files in a folder; for ``multiline`` see :func:`read_lines`."""
+    return load_catalog_table(read_lines(spark, folder, multiline), Table(spark, table_name, EVENT))
 
 
 def quarantine_table(spark: SparkSession, name: str, id_type: str = "string") -> Table:
@@ -54,7 +42,7 @@ def quarantine_table(spark: SparkSession, name: str, id_type: str = "string") ->
 
 def load_lines_with_quarantine(lines: DataFrame, table: Table | JdbcTable, quarantine: Table) -> None:
     """Recreate both tables; load every good record into one and set each bad one aside in the other."""
-    records = classify_records(lines)
+    records = stored_records(lines)
     is_good = F.col("reason").isNull()
     table.reset().append(records.where(is_good))
     quarantine.reset().append(records.where(~is_good).withColumnRenamed("line_text", "raw_line"))

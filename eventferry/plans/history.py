@@ -1,6 +1,6 @@
 """Every version of each operational row with the period in which it held, for audits and as-of questions."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from eventferry.schemas import EVENT, EVENT_FIELDS, columns, joined
 from eventferry.scratch import materialize
 from eventferry.sources.datasets import read_dataset
 from eventferry.sources.keyed_tables import KeyedTable
+from eventferry.sources.tables import Table
 from eventferry.workspace import Workspace
 
+RESTORED_TO = datetime(2024, 3, 14, 12, tzinfo=UTC)
 ROW_VERSION = joined(
     columns(
         row_seq=LongType(),
@@ -99,15 +101,35 @@ def _is_stored() -> Column:
 
 
 def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
-    """The operational table as it stood at ``moment``. It takes a filter on the history, and no replay."""
+    """The operational table as it stood at ``moment``. It takes a filter on the history, and no replay.
+
+    Where commit times run against the order of the changes, several versions of a row may hold; the newest counts.
+    """
     has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(moment))
     has_ended = F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.lit(moment))
-    return versions.where(has_begun & ~has_ended).select("row_seq", "version_no", *EVENT_FIELDS)
+    holding = versions.where(has_begun & ~has_ended).select("row_seq", "version_no", *EVENT_FIELDS)
+    return latest_per_key(holding, ["row_seq"], ["version_no"])
+
+
+def restore(history: KeyedTable, moment: datetime, target_name: str) -> DataFrame:
+    """Replace the contents of the table ``target_name`` with :func:`as_of` a moment, and return them."""
+    rows = as_of(history.read(), moment)
+    return Table(history.spark, target_name, rows.schema).ensure().replace(rows)
 
 
 def build_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of the operational table from its snapshot and change feed."""
-    history = history_table(spark, Workspace(spark).name("row_history"))
-    seed_history(history, read_dataset(spark, data_dir, "source_events"))
-    record_changes(history, read_dataset(spark, data_dir, "source_changes"))
-    return history.read().drop("change_id")
+    return _built_history(Workspace(spark), data_dir).read().drop("change_id")
+
+
+def restore_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore from its history the operational table as it stood at noon on 14 March 2024."""
+    workspace = Workspace(spark)
+    return restore(_built_history(workspace, data_dir), RESTORED_TO, workspace.name("restored"))
+
+
+def _built_history(workspace: Workspace, data_dir: str) -> KeyedTable:
+    history = history_table(workspace.spark, workspace.name("row_history"))
+    seed_history(history, read_dataset(workspace.spark, data_dir, "source_events"))
+    record_changes(history, read_dataset(workspace.spark, data_dir, "source_changes"))
+    return history

@@ -16,10 +16,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from eventferry.functions.times import SECOND
 from eventferry.operators.messages import to_messages
 from eventferry.plans.capture import CursorCapture, PolledSource
 from eventferry.schemas import CHANGE, EVENT, WAREHOUSE_EVENT
-from eventferry.sources.connectors import ConnectorTable, JdbcTable
+from eventferry.sources.connectors import CatalogTable, ConnectorTable, JdbcTable
 from eventferry.sources.datasets import dataset_path, read_dataset
 from eventferry.sources.tables import Table
 from eventferry.sources.topics import FolderTopic, KafkaTopic, Topic, stream_parquet
@@ -65,42 +66,40 @@ def open_topic(spark: SparkSession, section: Config) -> Topic:
     raise ValueError("a topic is of kind 'kafka' with servers and name, or of kind 'folder' with a path")
 
 
-def open_warehouse(spark: SparkSession, section: Config) -> Table | ConnectorTable:
+def open_warehouse(spark: SparkSession, section: Config) -> Table | CatalogTable | ConnectorTable:
     match section:
         case {"kind": "table", "name": name}:
             return Table(spark, name, WAREHOUSE_EVENT)
+        case {"kind": "catalog", "name": name}:
+            return CatalogTable(spark, name, WAREHOUSE_EVENT)
         case {"kind": "connector", "format": source_format, "options": options}:
             return ConnectorTable(spark, source_format, WAREHOUSE_EVENT, options)
-    raise ValueError("a warehouse is of kind 'table' with a name, or of kind 'connector' with format and options")
+    raise ValueError("a warehouse is a 'table' or 'catalog' with a name, or a 'connector' with format and options")
 
 
 def start_polling_relay(
     source: PolledSource, capture: CursorCapture, topic: Topic, run: StreamRun, key: str | None = None
 ) -> StreamingQuery:
-    """Publish a table's new rows at the pace of ``run``.
-
-    Spark has no streaming JDBC source, so a stream of ticks sets off the polls. The relay can then
-    be watched, awaited and stopped like any other streaming query.
-    """
+    """Publish a table's new rows at the pace of ``run``. Spark has no streaming JDBC source, so the table is polled."""
 
     def publish(rows: DataFrame, load_id: str) -> None:
         topic.publish(to_messages(rows, key=key), load_id)
 
-    def poll(tick: DataFrame, tick_id: str) -> None:
+    def poll() -> None:
         while capture.is_behind(source):
             capture.poll(source, publish)
             if run.every:
                 break
 
-    ticks = capture.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    return run.write_batches(ticks.load(), poll)
+    return run.repeat(capture.spark, poll)
 
 
 def start_configured_relay(spark: SparkSession, section: Config, topic: Topic, run: StreamRun) -> StreamingQuery:
     key, options = section.get("key"), section.get("options")
     match section:
         case {"kind": "jdbc", "cursor": cursor}:
-            capture = CursorCapture(spark, run.store(spark, "polls").path, cursor, section.get("hold_back", 0))
+            waiting = section.get("hold_back", 0), section.get("settle_seconds", 300) * SECOND
+            capture = CursorCapture(spark, run.store(spark, "polls").path, cursor, *waiting)
             return start_polling_relay(open_database_table(spark, section), capture, topic, run, key)
         case {"kind": "change_feed", "path": path}:
             return start_change_relay(stream_parquet(spark, path, CHANGE, options), topic, run, key)

@@ -1,7 +1,7 @@
 """Mending the warehouse table: adding lost rows, restoring damaged times and compacting it.
 
-Repair and compaction rewrite the table. Until the new contents are complete and checked, readers
-see the old ones; pause the ingest meanwhile, or the rewrite refuses to take over.
+Until new contents are complete and checked, readers see the old ones. Pause the ingest while the
+whole table is rewritten, or the rewrite refuses to take over.
 """
 
 from functools import partial
@@ -14,10 +14,10 @@ from eventferry.functions.times import MILLISECOND, as_instant, slot_start, utc_
 from eventferry.operators.delivery import lost_rows
 from eventferry.operators.joins import lookup
 from eventferry.operators.messages import to_warehouse_form
-from eventferry.schemas import WAREHOUSE_EVENT
+from eventferry.schemas import EVENT_FIELDS, WAREHOUSE_EVENT
 from eventferry.scratch import materialize
 from eventferry.sources.datasets import read_dataset
-from eventferry.sources.tables import Table
+from eventferry.sources.tables import DAY, Table
 from eventferry.workspace import Workspace
 
 
@@ -31,24 +31,33 @@ def backfill(table: Table, source: DataFrame, messages: DataFrame) -> DataFrame:
 def repair_times(table: Table, source: DataFrame) -> DataFrame:
     """Restore times that were nulled or cut to milliseconds; returns the table with a ``repaired`` flag.
 
-    Only an id for which ``source`` knows exactly one time can be repaired.
+    Only an id for which ``source`` knows exactly one time can be repaired. Of a table that is filed
+    by day, only the days with a damaged row are rewritten.
     """
     loads, rows = table.loads(), table.read()
+    true_times = _true_times(rows, source)
+    if not table.is_by_day:
+        check = partial(_check_count, counted=F.count("*"), expected=rows.count())
+        written = table.replace(_mended(rows, true_times), loads_read=loads, check=check)
+        return written.withColumnRenamed("_repaired", "repaired")
+    days = [day for (day,) in _mended(rows, true_times).where("_repaired").select(DAY).distinct().collect()]
+    is_damaged = F.coalesce(F.col(DAY).isin([day for day in days if day]), F.lit(False))
+    if None in days:
+        is_damaged |= F.col(DAY).isNull()
+    mended = materialize(_mended(rows.where(is_damaged), true_times).withColumn(DAY, utc_date("event_time")))
+    _check_count(mended, F.count("*"), rows.where(is_damaged).count())
+    if days:
+        table.replace_days(mended.drop("_repaired"), days, loads)
+    intact = rows.where(~is_damaged).withColumn("_repaired", F.lit(False))
+    return intact.unionByName(mended).withColumnRenamed("_repaired", "repaired")
+
+
+def _mended(rows: DataFrame, true_times: DataFrame) -> DataFrame:
     stored, true_time = F.col("event_time"), F.col("true_time")
     is_cut = (stored != true_time) & (stored == slot_start(true_time, MILLISECOND))
     repaired = true_time.isNotNull() & (stored.isNull() | is_cut)
-    mended = {"event_time": true_time, "event_date": utc_date(true_time)}
-    fixed = lookup(rows, _true_times(rows, source), ["event_id"], "left").select(
-        *(
-            F.when(repaired, mended[name]).otherwise(F.col(name)).alias(name) if name in mended else name
-            for name in rows.columns
-        ),
-        repaired.alias("_repaired"),
-    )
-    folders_by = F.col("event_date") if "event_date" in rows.columns else None
-    check = partial(_check_count, counted=F.count("*"), expected=rows.count())
-    written = table.replace(fixed, loads_read=loads, folders_by=folders_by, check=check)
-    return written.withColumnRenamed("_repaired", "repaired")
+    changes = {"event_time": F.when(repaired, true_time).otherwise(stored), "_repaired": repaired}
+    return lookup(rows, true_times, ["event_id"], "left").withColumns(changes).drop("true_time")
 
 
 def _true_times(rows: DataFrame, source: DataFrame) -> DataFrame:
@@ -68,22 +77,20 @@ def _true_times(rows: DataFrame, source: DataFrame) -> DataFrame:
 def compact_by_day(table: Table) -> DataFrame:
     """Rewrite the table with one folder per day, one row per distinct event and no all-null rows.
 
-    The table gains ``event_date`` and ``n_copies``. The ingest can go on appending to it, and the
-    next compaction counts each of those rows as one copy.
+    The table gains ``event_date`` and ``n_copies``. The ingest can go on appending to it. Its rows
+    are filed under their days too, and the next compaction counts each as one copy.
     """
     loads, rows = table.loads(), table.read().where(~is_all_null())
     copies = F.coalesce("n_copies", F.lit(1)) if "n_copies" in rows.columns else F.lit(1)
-    fields = [name for name in rows.columns if name not in ("event_date", "n_copies")]
-    distinct = rows.groupBy(*fields).agg(utc_date("event_time").alias("event_date"), F.sum(copies).alias("n_copies"))
+    fields = [name for name in rows.columns if name not in (DAY, "n_copies")]
+    distinct = rows.groupBy(*fields).agg(F.sum(copies).alias("n_copies"))
 
     def prepare_switch(written: DataFrame) -> None:
         _check_count(written, counted=total("n_copies"), expected=rows.agg(total(copies)).first()[0])
-        table.widen("event_date date, n_copies bigint")
+        table.widen("n_copies bigint")
 
-    # Rebalancing gathers a small day into one file and splits a day too large for one task.
-    by_day = distinct.hint("rebalance", "event_date")
-    table.replace(by_day, loads_read=loads, folders_by=F.col("event_date"), check=prepare_switch)
-    return table.read()
+    table.replace(distinct, loads_read=loads, by_day=True, check=prepare_switch)
+    return table.read().select(*fields, DAY, "n_copies")
 
 
 def _check_count(written: DataFrame, counted: Column, expected: int) -> None:
@@ -100,7 +107,9 @@ def backfill_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_warehouse_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the warehouse's damaged event times from the operational table."""
-    return repair_times(_working_copy(spark, data_dir), read_dataset(spark, data_dir, "source_events"))
+    table = Workspace(spark).table("events", WAREHOUSE_EVENT).ensure()
+    table.replace(read_dataset(spark, data_dir, "warehouse_events"), by_day=True)
+    return repair_times(table, read_dataset(spark, data_dir, "source_events")).select(*EVENT_FIELDS, "repaired")
 
 
 def compact_warehouse_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

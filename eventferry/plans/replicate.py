@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from eventferry.functions import record
 from eventferry.operators.messages import to_messages
 from eventferry.plans.csv_load import load_catalog_table
+from eventferry.plans.topic_tools import publish_once
 from eventferry.schemas import EVENT, WAREHOUSE_EVENT, warehouse_schema
 from eventferry.sources.csv_files import read_lines
 from eventferry.sources.datasets import read_dataset
 from eventferry.sources.tables import Sink, Table
 from eventferry.sources.topics import Topic
 from eventferry.streaming.ingest import start_ingest
-from eventferry.streaming.relay import start_relay
+from eventferry.streaming.relay import start_table_relay
 from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
@@ -25,10 +26,13 @@ _SHARED_LABELS = {
 _CUSTOMER_DIGITS = 9
 
 
-def forward_inserts(source: Table, topic: Topic, warehouse: Sink, checkpoint: str) -> None:
-    """Relay and ingest whatever was inserted into ``source`` since the last call with this checkpoint."""
+def forward_inserts(source: Table, topic: Topic, warehouse: Sink, checkpoint: str, key: str | None = None) -> None:
+    """Relay and ingest whatever was inserted into ``source`` since the last call with this checkpoint.
+
+    Messages are keyed by the column ``key``, by default the first, which spreads them over Kafka's partitions.
+    """
     run = StreamRun(checkpoint)
-    start_relay(source.stream(), topic, run.stage("relay"), source.schema).awaitTermination()
+    start_table_relay(source, topic, run.stage("relay"), key or source.schema.names[0]).awaitTermination()
     start_ingest(topic.stream(), warehouse, run.stage("ingest"), source.schema).awaitTermination()
 
 
@@ -51,13 +55,20 @@ def replicate_csv_folder(
     return replicate_lines(read_lines(spark, folder), source, topic, warehouse, checkpoint)
 
 
-def replicate_rows(rows: DataFrame, topic: Topic, warehouse_name: str, checkpoint: str) -> Table:
+def replicate_rows(
+    rows: DataFrame,
+    topic: Topic,
+    warehouse_name: str,
+    checkpoint: str,
+    snapshot_id: str | None = None,
+    key: str | None = None,
+) -> Table:
     """Send a snapshot of any schema through ``topic`` into a warehouse table made for that schema.
 
-    On a folder topic, calling this again with the same arguments adds nothing.
+    A folder topic takes each snapshot once; see :func:`publish_once`. For ``key``, see :func:`forward_inserts`.
     """
     warehouse = Table(rows.sparkSession, warehouse_name, warehouse_schema(rows.schema))
-    topic.publish(to_messages(rows, rows.schema), load_id="snapshot")
+    publish_once(to_messages(rows, rows.schema, key or rows.columns[0]), topic, rows, snapshot_id)
     start_ingest(topic.stream(), warehouse, StreamRun(checkpoint), rows.schema).awaitTermination()
     return warehouse
 
@@ -103,4 +114,6 @@ def replicate_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replicate_in_workspace(rows: DataFrame) -> DataFrame:
     workspace = Workspace(rows.sparkSession)
-    return replicate_rows(rows, workspace.topic(), workspace.name("replica"), workspace.path("checkpoint")).read()
+    return replicate_rows(
+        rows, workspace.topic(), workspace.name("replica"), workspace.path("checkpoint"), "first"
+    ).read()

@@ -1,21 +1,30 @@
-"""One-off work on a topic: filling it from a table for a new consumer, and reading it back as text."""
+"""One-off work on a topic: filling it from a table, moving a consumer group, and reading it back as text."""
+
+import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from eventferry.functions.record import total
 from eventferry.functions.text import decode_text
+from eventferry.operators.inspection import fingerprint
 from eventferry.operators.messages import CONSTANT_KEY, to_messages
-from eventferry.operators.offsets import from_offsets, group_offsets
+from eventferry.operators.offsets import Offsets, group_offsets, is_between, offsets_at
 from eventferry.operators.running import sum_before, with_running
-from eventferry.schemas import MESSAGE, POSITION_FIELDS, columns, joined
-from eventferry.scratch import materialize
+from eventferry.schemas import COMMIT, MESSAGE, POSITION_FIELDS, columns, joined
 from eventferry.sources.datasets import dataset_topic, read_dataset
+from eventferry.sources.tables import Table
 from eventferry.sources.topics import Topic
 from eventferry.workspace import Workspace
 
 DEBUG_GROUP = "debug_reader"
 SNAPSHOT_PARTITIONS = 16
+DASHBOARD_GROUP = "dashboard"
+RESET_TO = datetime(2024, 2, 23, 20, tzinfo=UTC)
+
+logger = logging.getLogger(__name__)
 
 
 def snapshot_messages(rows: DataFrame, partitions: int) -> DataFrame:
@@ -29,25 +38,65 @@ def snapshot_messages(rows: DataFrame, partitions: int) -> DataFrame:
     return to_messages(numbered.fillna({"msg_offset": 0}), key="event_id", keep=["row_seq", *POSITION_FIELDS])
 
 
-def publish_snapshot(rows: DataFrame, topic: Topic, partitions: int = SNAPSHOT_PARTITIONS) -> None:
-    """Publish the rows that were there before the relay started.
+def publish_once(messages: DataFrame, topic: Topic, rows: DataFrame, snapshot_id: str | None) -> bool:
+    """Publish the messages of the snapshot ``rows``, unless the topic has had its id; tell whether it did.
 
-    A folder topic takes them once, at these offsets. Kafka keeps the partitions but assigns its own offsets.
+    Without an id, one more pass over the rows derives it from them, so only an equal snapshot is skipped.
     """
-    topic.publish(snapshot_messages(rows, partitions), load_id="snapshot")
+    snapshot_id = snapshot_id or fingerprint(rows)
+    was_published = topic.publish(messages, f"snapshot-{snapshot_id}")
+    if not was_published:
+        logger.warning("snapshot %s is on the topic already and was not sent again", snapshot_id)
+    return was_published
 
 
-def replay(topic: Topic, start: DataFrame | None = None) -> DataFrame:
+def publish_snapshot(
+    rows: DataFrame, topic: Topic, partitions: int = SNAPSHOT_PARTITIONS, snapshot_id: str | None = None
+) -> bool:
+    """Publish the rows that were there before the relay started; see :func:`publish_once`.
+
+    An empty folder topic takes them at these offsets. Kafka keeps the partitions and each key's order.
+    """
+    return publish_once(snapshot_messages(rows, partitions), topic, rows, snapshot_id)
+
+
+def replay(topic: Topic, start: Offsets | None = None) -> DataFrame:
     """The messages from ``start``, or from the earliest, to the topic's current end, as unparsed text."""
-    messages = topic.read() if start is None else from_offsets(topic.read(), start)
-    return messages.select(*POSITION_FIELDS, decode_text(F.col("msg_value")).alias("value_text"))
+    return topic.read(start).select(*POSITION_FIELDS, decode_text(F.col("msg_value")).alias("value_text"))
+
+
+def reset_group(topic: Topic, commits: Table, group: str, moment: datetime) -> DataFrame:
+    """Commit for ``group`` the offsets of ``moment``, and replay it from there to tell what that means.
+
+    Per partition: the old and the new offset, the number and the checksum of the messages replayed,
+    how many of them the group reads again, and how many it will now never read.
+    """
+    log = commits.open().read()
+    old, new = group_offsets(log, group), offsets_at(topic.read(), moment)
+    last_id = log.agg(F.max("commit_id")).first()[0] or 0
+    moves = topic.spark.createDataFrame(
+        [(commit_id, p, old.get(p), new[p]) for commit_id, p in enumerate(sorted(new), last_id + 1)],
+        "commit_id long, partition_id long, old_offset long, new_offset long",
+    )
+    commit = {"group_name": F.lit(group), "next_offset": F.col("new_offset"), "committed_at": F.current_timestamp()}
+    commits.append(moves.withColumns(commit).coalesce(1))
+
+    replayed = topic.read(group_offsets(commits.read(), group)).groupBy("partition_id").agg(
+        F.count("*").alias("n_replayed"),
+        total(F.crc32("msg_value")).alias("checksum"),
+        F.count_if(is_between(None, old)).alias("n_again"),
+    )
+    jumps = {p: offset for p, offset in new.items() if p not in old or old[p] < offset}
+    skipped = topic.read(old, jumps).groupBy("partition_id").agg(F.count("*").alias("n_skipped"))
+    report = moves.drop("commit_id").join(replayed, "partition_id", "left").join(skipped, "partition_id", "left")
+    return report.fillna(0, ["n_replayed", "checksum", "n_again", "n_skipped"])
 
 
 def publish_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the operational table to a new topic of 16 partitions, and show its messages as text."""
     topic = Workspace(spark).topic()
-    publish_snapshot(read_dataset(spark, data_dir, "source_events"), topic)
-    published = topic.read(joined(columns(row_seq=LongType()), MESSAGE))
+    publish_snapshot(read_dataset(spark, data_dir, "source_events"), topic, snapshot_id="first")
+    published = topic.read(schema=joined(columns(row_seq=LongType()), MESSAGE))
     texts = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
     return published.select("row_seq", *POSITION_FIELDS, *texts)
 
@@ -55,4 +104,10 @@ def publish_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_topic_from_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the raw messages that the debugging consumer group has yet to read."""
     start = group_offsets(read_dataset(spark, data_dir, "consumer_commits"), DEBUG_GROUP)
-    return replay(dataset_topic(spark, data_dir), materialize(start))
+    return replay(dataset_topic(spark, data_dir), start)
+
+
+def reset_group_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the dashboard's consumer group to 23 February 2024, 20:00, and show what it rereads or skips."""
+    commits = Workspace(spark).table("commits", COMMIT).seed(read_dataset(spark, data_dir, "consumer_commits"))
+    return reset_group(dataset_topic(spark, data_dir), commits, DASHBOARD_GROUP, RESET_TO)

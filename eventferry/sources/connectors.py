@@ -1,6 +1,6 @@
 """Tables in other systems: a relational database over JDBC, and any warehouse with a Spark connector.
 
-Neither can recognise a retried load, so appends to them are at-least-once.
+None can recognise a retried load, so appends to them are at-least-once.
 """
 
 from collections.abc import Mapping
@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from eventferry.sources.tables import conform, no_rows
+from eventferry.sources.tables import checked_name, column_ddl, conform, ensure_namespace, no_rows
 
 
 class JdbcTable:
@@ -72,6 +72,31 @@ class JdbcTable:
         rows.write.format("jdbc").options(**self.options).mode(mode).save()
 
 
+class CatalogTable:
+    """The table ``catalog.namespace.table`` of any catalog in ``spark.sql.catalog``, such as a cloud warehouse's."""
+
+    def __init__(self, spark: SparkSession, name: str, schema: StructType):
+        self.spark = spark
+        self.name = checked_name(name)
+        self.schema = schema
+
+    def ensure(self) -> Self:
+        """Create the namespace, which a warehouse may call a dataset, and the table if they are missing."""
+        ensure_namespace(self.spark, self.name.rpartition(".")[0])
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({column_ddl(self.schema)})")
+        return self
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
+        rows.sparkSession.sql(
+            f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}", rows=conform(rows, self.schema)
+        )
+        return True
+
+    def read(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+
 class ConnectorTable:
     """A table behind any Spark data source, such as ``bigquery`` with the option ``table``."""
 

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from eventferry.functions.csv_text import format_field, parse_field
+from eventferry.functions.csv_text import format_field
+from eventferry.operators.csv_records import classify_records, join_continued_lines
 from eventferry.schemas import columns
 from eventferry.scratch import materialize
-from eventferry.sources.folders import Folder
+from eventferry.sources.folders import GENERATION, Folder
+from eventferry.sources.topics import bounded_batches
 
 # Spark's defaults escape quotes with a backslash, drop NUL from quoted fields and trim white space.
 _DIALECT = {
@@ -34,7 +36,8 @@ def write_csv(rows: DataFrame, folder: str) -> Export:
     """Export ``rows`` as UTF-8 files with a header each, replacing the previous export in ``folder``.
 
     The files form a new generation, which takes over only once it is complete; the readers below
-    always resolve ``folder`` to it. Times keep their microseconds; null and empty text look alike.
+    always resolve ``folder`` to it, and other tools should read the path returned. Times keep
+    their microseconds; null and empty text look alike.
     """
     fields = rows.select(*(format_field(F.col(f.name), f.dataType).alias(f.name) for f in rows.schema))
     written = Observation()
@@ -50,16 +53,15 @@ def current_export(spark: SparkSession, folder: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read well-formed files that share one header; quoted fields may hold line breaks.
+    """Read well-formed files, whose quoted fields may hold line breaks; the loaders report bad records.
 
-    Columns bind to ``schema`` by name, and a field that does not fit its type is null. Without a
-    schema, types are inferred. Files that may be dirty or differ are for :func:`read_lines`.
+    Columns bind to ``schema`` by name, a field that does not fit its type is null, and a large file
+    is read by many tasks. Without a schema, Spark infers the types and reads each file in one task.
     """
+    if schema is not None:
+        return classify_records(read_lines(spark, path, multiline=True), schema).select(*schema.names)
     reader = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false")
-    rows = reader.csv(current_export(spark, path), inferSchema=schema is None)
-    if schema is None:
-        return rows
-    return rows.select(*(parse_field(F.col(f.name), f.dataType).alias(f.name) for f in schema))
+    return reader.csv(current_export(spark, path), inferSchema=True)
 
 
 def read_export_text(spark: SparkSession, folder: str, names: tuple[str, ...]) -> DataFrame:
@@ -69,9 +71,17 @@ def read_export_text(spark: SparkSession, folder: str, names: tuple[str, ...]) -
     return reader.csv(current_export(spark, folder))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of ``folder`` as ``file_id, line_no, line_text``; the id is the file's path."""
-    return number_lines(_located(spark.read.text(current_export(spark, folder), lineSep="\n"), None))
+def read_lines(spark: SparkSession, folder: str, multiline: bool | None = None) -> DataFrame:
+    """The records of the files in ``folder`` as ``file_id, line_no, line_text``; the id is the file's path.
+
+    With ``multiline``, a line break inside quotes continues the record. That is the default for a
+    folder that :func:`write_csv` filled. In other files an open quote spoils only its own line.
+    """
+    export = current_export(spark, folder)
+    text = spark.read.text(export, lineSep="\n")
+    if not (export != folder if multiline is None else multiline):
+        return number_lines(_without_return(_located(text, None)))
+    return _without_return(join_continued_lines(number_lines(_located(text, None))))
 
 
 def stream_lines(
@@ -80,11 +90,16 @@ def stream_lines(
     """The lines of files as they arrive in ``folder``; :func:`number_lines` completes each batch.
 
     Files must be complete when they appear, so move them in. ``file_id`` names a file, by default
-    by its path. Files that arrive together under one id are chunks of one export, in path order.
+    by its path. Files that arrive together under one id are chunks of one export, in path order, and
+    are not split between batches. Of the exports of :func:`write_csv`, the current and all later ones count.
     """
+    options = {"recursiveFileLookup": "true", **(bounded_batches(spark, options) if file_id is None else options or {})}
     # By default Spark passes over a file whose time stamp is a week older than the newest.
-    reader = spark.readStream.options(**{"maxFileAge": "36500d", **(options or {})})
-    return _located(reader.text(folder, lineSep="\n"), file_id)
+    text = spark.readStream.options(**{"maxFileAge": "36500d", **options}).text(folder, lineSep="\n")
+    current = Folder(spark, folder).current_generation()
+    generation = F.regexp_extract("_metadata.file_path", rf"/({GENERATION}\d+)/[^/]*$", 1)
+    is_current = (generation == "") | (generation >= (current.name if current else ""))
+    return _without_return(_located(text.where(is_current), file_id))
 
 
 def number_lines(located: DataFrame) -> DataFrame:
@@ -108,5 +123,9 @@ def _located(text: DataFrame, file_id: Column | None) -> DataFrame:
         (path if file_id is None else file_id).alias("file_id"),
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.col("value").alias("line_text"),
     )
+
+
+def _without_return(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))

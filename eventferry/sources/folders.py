@@ -2,7 +2,7 @@
 
 Every durable write in the library goes to a hidden sibling first and is then renamed into place.
 A folder's existence is therefore its commit record: a retry skips work that finished, and readers
-never see work that did not. Nothing is overwritten, and only scratch folders are ever removed.
+never see work that did not. Nothing is overwritten, and a job removes only working folders that it made itself.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventferry.jvm import hadoop_path
 
-_GENERATION = "generation-"
+GENERATION = "generation-"
 VISIBLE = "[^_.]*"
 
 
@@ -46,6 +46,10 @@ class Folder:
         """The sorted names of the entries that are not hidden."""
         return [status.getPath().getName() for status in self._glob(VISIBLE)]
 
+    def find(self, pattern: str) -> list[Folder]:
+        """The entries that match a glob."""
+        return [Folder(self.spark, status.getPath().toString()) for status in self._glob(pattern)]
+
     def count(self, pattern: str = VISIBLE) -> int:
         """The number of entries that match a glob, without fetching them one by one."""
         return len(self._glob(pattern))
@@ -70,6 +74,17 @@ class Folder:
         self.write_once(lambda incoming: rows().write.parquet(incoming.path))
         return self.spark.read.parquet(self.path)
 
+    def store_json_once(self, value: Callable[[], Any]) -> Any:
+        """Like :meth:`store_once`, for a small value."""
+        self.write_once(lambda incoming: (incoming / "value.json").write_json(value()))
+        return (self / "value.json").read_json()
+
+    def move_to(self, target: Folder) -> None:
+        file_system, path = target._resolve()
+        file_system.mkdirs(path.getParent())
+        if target.exists() or not file_system.rename(self._resolve()[1], path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def write_json(self, value: Any) -> None:
         """Create this path as a small JSON file."""
         file_system, path = self._resolve()
@@ -89,20 +104,18 @@ class Folder:
 
     def current_generation(self) -> Folder | None:
         """The newest complete version of contents that are replaced as a whole, if there is one."""
-        generations = self._glob(f"{_GENERATION}*")
+        generations = self._glob(f"{GENERATION}*")
         return self / generations[-1].getPath().getName() if generations else None
 
     def add_generation(self, write: Callable[[Folder], None]) -> Folder:
         """Supersede the current generation. If ``write`` fails, the current one stays in force."""
-        current = self.current_generation()
-        number = int(current.name.removeprefix(_GENERATION)) + 1 if current else 1
-        generation = self / f"{_GENERATION}{number:08d}"
+        generation = self / f"{GENERATION}{generation_number(self.current_generation()) + 1:08d}"
         if not generation.write_once(write):
             raise OSError(f"another job has just written {generation.path}")
         return generation
 
     def any_generation_holds(self, name: str) -> bool:
-        return self.count(f"{_GENERATION}*/{name}") > 0
+        return self.count(f"{GENERATION}*/{name}") > 0
 
     def _glob(self, pattern: str) -> Sequence[Any]:
         """Hadoop's status objects for the matching entries, in the order of their paths."""
@@ -113,6 +126,30 @@ class Folder:
         return hadoop_path(self.spark, self.path)
 
 
+def generation_number(generation: Folder | None) -> int:
+    """Generations count from 1; 0 stands for none."""
+    return int(generation.name.removeprefix(GENERATION)) if generation else 0
+
+
+class RollingFolder(Folder):
+    """Contents that a stream replaces in every batch, such as its own state.
+
+    Of the generations that this very object wrote, it removes all but the newest ``keep``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 1):
+        super().__init__(spark, path)
+        self._keep = keep
+        self._written: list[Folder] = []
+
+    def add_generation(self, write: Callable[[Folder], None]) -> Folder:
+        self._written.append(super().add_generation(write))
+        if len(self._written) > self._keep:
+            file_system, path = self._written.pop(0)._resolve()
+            file_system.delete(path, True)
+        return self._written[-1]
+
+
 class TemporaryFolder(Folder):
     """A new, uniquely named folder, which is removed when the application ends at the latest."""
 

@@ -7,6 +7,7 @@ the changes have grown to a share of the table they are folded into it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from typing import Self
 
@@ -21,6 +22,7 @@ from eventferry.sources.tables import REWRITE_LOAD, SEED_LOAD, Table
 
 _BOOKKEEPING = columns(is_deleted=BooleanType(), merge_no=IntegerType())
 _FOLD_AT_SHARE = 0.2
+_MERGE = "merge-"
 
 
 class KeyedTable:
@@ -52,12 +54,7 @@ class KeyedTable:
 
     def ensure(self) -> Self:
         self._log.ensure()
-        newest_first = ", ".join(f"{column} DESC" for column in [*self.version, "merge_no"])
-        self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.name} AS SELECT {', '.join(self.schema.names)} FROM ("
-            f"SELECT *, rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {newest_first}) AS age "
-            f"FROM {self._log.name}) WHERE age = 1 AND NOT is_deleted"
-        )
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._view()}")
         return self
 
     def seed(self, rows: DataFrame) -> Self:
@@ -73,7 +70,8 @@ class KeyedTable:
 
         A change whose optional ``is_deleted`` column is true removes its key.
         """
-        if load_id is not None and self._log.has_load(load_id):
+        load_id = _MERGE + (load_id or uuid.uuid4().hex)
+        if self._log.has_load(load_id):
             return False
         self._fold_if_due()
         if "is_deleted" not in changes.columns:
@@ -101,13 +99,13 @@ class KeyedTable:
             rows = self._log.read_loads(load_ids)
             return narrow(rows) if narrow and load_ids else rows
 
-        base_loads, merges = self._split_loads()
-        if not merges:
+        base_loads, n_merges = self._loads()
+        if not n_merges:
             return scan(base_loads)
-        base, changes = scan(base_loads), scan(merges)
+        base, changes = scan(base_loads), scan([f"{_MERGE}*"])
         base_may_win = bool(self.version) and REWRITE_LOAD in base_loads
         rivals = changes.unionByName(matching(base, changes, self.keys)) if base_may_win else changes
-        if base_may_win or len(merges) > 1:
+        if base_may_win or n_merges > 1:
             rivals = latest_per_key(rivals, self.keys, [*self.version, "merge_no"])
         if not base_loads:
             return rivals
@@ -126,15 +124,40 @@ class KeyedTable:
         self._log.replace(entries.withColumn("merge_no", F.lit(0)), loads_read=loads)
 
     def _fold_if_due(self) -> None:
-        base_loads, merges = self._split_loads()
-        if not merges or len(merges) % self.fold_every:
+        base_loads, n_merges = self._loads()
+        if not n_merges or n_merges % self.fold_every:
             return
         folder = self._log.folder
         base_bytes = sum((folder / load_id).size_in_bytes() for load_id in base_loads)
         if folder.size_in_bytes() - base_bytes >= _FOLD_AT_SHARE * base_bytes:
             self.fold()
 
-    def _split_loads(self) -> tuple[list[str], list[str]]:
-        loads = self._log.loads()
-        base_loads = [load_id for load_id in loads if load_id in (SEED_LOAD, REWRITE_LOAD)]
-        return base_loads, [load_id for load_id in loads if load_id not in base_loads]
+    def _loads(self) -> tuple[list[str], int]:
+        """The loads that hold the base, and the number of merges since, whose names are never fetched."""
+        folder = self._log.folder
+        return [load for load in (SEED_LOAD, REWRITE_LOAD) if (folder / load).exists()], folder.count(f"{_MERGE}*")
+
+    def _view(self) -> str:
+        """The base without the changed keys, plus their newest entries. Rows without a key bypass the joins."""
+        log, names, keys = self._log.name, ", ".join(self.schema.names), ", ".join(self.keys)
+        keyless = " AND ".join(f"{key} IS NULL" for key in self.keys)
+        same_key = " AND ".join(f"entry.{key} <=> changed.{key}" for key in self.keys)
+        return f"""
+            WITH changed AS (SELECT {keys} FROM {log} WHERE merge_no > 0),
+                keyed AS (SELECT * FROM {log} WHERE NOT ({keyless})),
+                keyless AS (
+                    SELECT *, EXISTS (SELECT 1 FROM changed WHERE {keyless}) AS is_changed FROM {log} WHERE {keyless}
+                ),
+                rivals AS (
+                    SELECT * FROM keyed entry SEMI JOIN changed ON {same_key}
+                    UNION ALL SELECT * EXCEPT (is_changed) FROM keyless WHERE is_changed
+                )
+            SELECT {names} FROM (
+                SELECT * FROM keyed entry ANTI JOIN changed ON {same_key} WHERE merge_no = 0
+                UNION ALL SELECT * EXCEPT (is_changed) FROM keyless WHERE NOT is_changed
+                UNION ALL SELECT newest.* FROM (
+                    SELECT max_by(struct(*), struct({", ".join([*self.version, "merge_no"])})) AS newest
+                    FROM rivals GROUP BY {keys}
+                )
+            ) WHERE NOT is_deleted
+        """

@@ -5,6 +5,9 @@
 An append adds one load folder, named by the caller so that a retry is recognised. A rewrite fills
 a new generation and then points the catalog at it. Spark's streaming file sink would not do here:
 it hides every row that another writer put in the table, such as a backfill or an earlier loader.
+
+In a table that is filed by day, every load has a folder per ``event_date``. That is then a partition
+column, so a query of some days opens no other, and single days can be replaced.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from functools import cached_property
 from typing import Protocol, Self
 from urllib.parse import unquote
@@ -20,13 +24,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventferry.functions.times import utc_date
 from eventferry.jvm import forget_file_listing
 from eventferry.schemas import as_schema, joined
-from eventferry.sources.folders import VISIBLE, Folder
+from eventferry.sources.folders import GENERATION, VISIBLE, Folder, RollingFolder
+from eventferry.sources.topics import bounded_batches
 
 SEED_LOAD = "seed"
 REWRITE_LOAD = "rewrite"
+DAY = "event_date"
 _FOLDER_KEY = "period"
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_BY_DAY = "_by_day"
+_NEW_DAYS = "_new_days"
+_OLD_DAYS = "_old_days.json"
 
 
 class Sink(Protocol):
@@ -44,7 +55,7 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
 
 
 def table_root(spark: SparkSession, name: str) -> Folder:
-    """The folder of the table ``namespace.table``, whose namespace is created if missing."""
+    """The folder of the table ``[catalog.]namespace.table``, whose namespace is created if missing."""
     namespace, _, table = checked_name(name).rpartition(".")
     namespace = namespace or spark.catalog.currentDatabase()
     ensure_namespace(spark, namespace)
@@ -53,7 +64,7 @@ def table_root(spark: SparkSession, name: str) -> Folder:
 
 def checked_name(name: str) -> str:
     """Refuse names that could not stand in SQL text or in a path as they are."""
-    if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
+    if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
         raise ValueError(f"{name!r} is not a plain table or namespace name")
     return name
 
@@ -84,6 +95,20 @@ def _write(rows: DataFrame, folder: Folder, folders_by: Column | None = None) ->
         rows.withColumn(_FOLDER_KEY, folders_by).write.partitionBy(_FOLDER_KEY).parquet(folder.path)
 
 
+def _write_days(rows: DataFrame, folder: Folder) -> None:
+    # Rebalancing gathers a small day into one file and splits a day too large for one task.
+    rows.withColumn(DAY, utc_date("event_time")).hint("rebalance", DAY).write.partitionBy(DAY).parquet(folder.path)
+
+
+def _listing(by_day: bool) -> dict[str, str]:
+    """The options that find the files of all loads, with or without taking days from their paths."""
+    return {"recursiveFileLookup": str(not by_day).lower(), "ignoreInvalidPartitionPaths": "true"}
+
+
+def _as_sql(options: dict[str, str]) -> str:
+    return ", ".join(f"{sql_text(name)} = {sql_text(value)}" for name, value in options.items())
+
+
 class Table:
     """An append-only table of rows with at least the columns of ``schema``."""
 
@@ -104,10 +129,16 @@ class Table:
             raise LookupError(f"table {self.name} has not been created")
         return generation
 
+    @property
+    def is_by_day(self) -> bool:
+        return (self.folder / _BY_DAY).exists()
+
     def ensure(self) -> Self:
         """Create the namespace and the table if they are missing. Existing rows are kept."""
+        if generation := self.root.current_generation():
+            self._switch_days(generation)
         if not self.spark.catalog.tableExists(self.name):
-            self._register(self.root.current_generation() or self.root.add_generation(Folder.create))
+            self._register(generation or self.root.add_generation(Folder.create))
             return self
         self._refuse_foreign_table()
         stored = self._stored_schema()
@@ -138,6 +169,12 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({column_ddl(missing)})")
         return wider
 
+    def rolling(self, keep: int = 10) -> Table:
+        """This table for a stream that replaces it in every batch. Only the last ``keep`` rewrites stay."""
+        table = Table(self.spark, self.name, self.schema)
+        table.root = RollingFolder(self.spark, self.root.path, keep)
+        return table
+
     def append(self, rows: DataFrame, load_id: str | None = None, *, folders_by: Column | None = None) -> bool:
         """Add ``rows`` atomically, unless a load with this id was added before; tell whether it did.
 
@@ -158,7 +195,7 @@ class Table:
         rows: DataFrame,
         *,
         loads_read: Sequence[str] | None = None,
-        folders_by: Column | None = None,
+        by_day: bool = False,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Swap the table's contents for ``rows``, and return them as stored.
@@ -166,20 +203,44 @@ class Table:
         If they derive from the table, give its :meth:`loads` from before it was read; the swap is
         then refused should more have arrived. ``check`` sees the written rows and may raise to keep
         the old ones. Columns whose names start with an underscore are stored and returned, but
-        never become part of the table.
+        never become part of the table. With ``by_day``, the table is from now on filed by the UTC day
+        of ``event_time``.
         """
 
         def write(incoming: Folder) -> None:
-            _write(rows, incoming / REWRITE_LOAD, folders_by)
+            (_write_days if by_day else _write)(rows, incoming / REWRITE_LOAD)
             if check:
                 check(self._scan(rows.schema, incoming))
             if loads_read is not None and self.loads() != list(loads_read):
                 raise RuntimeError(f"rows were appended to {self.name} during its rewrite; pause its writers")
+            if by_day:
+                (incoming / _BY_DAY).write_json(True)
+                self.widen(f"{DAY} date")
 
         generation = self.root.add_generation(write)
         self._point_at(generation)
         return self._scan(rows.schema, generation)
 
+    def replace_days(self, rows: DataFrame, days: Collection[date | None], loads_read: Sequence[str]) -> None:
+        """Swap what the loads ``loads_read`` hold of some days for ``rows``. No other file is touched.
+
+        The new days are stored whole before any old folder is set aside. Should the job stop in
+        between, the next :meth:`read` or :meth:`ensure` completes the swap.
+        """
+        if not self.ensure().is_by_day:
+            raise ValueError(f"table {self.name} is not filed by day; compact it first")
+        generation, loads = self.folder, set(loads_read)
+        names = ",".join(str(day or _NULL_DAY) for day in days)
+        found = generation.find(f"{VISIBLE}/{DAY}={{{names}}}")
+        old = [place for folder in found if (place := folder.path.split("/")[-2:])[0] in loads]
+
+        def write(incoming: Folder) -> None:
+            _write_days(rows, incoming)
+            (incoming / _OLD_DAYS).write_json(old)
+
+        (generation / _NEW_DAYS).write_once(write)
+        self._switch_days(generation)
+
     def loads(self) -> list[str]:
         return self.folder.names()
 
@@ -188,10 +249,13 @@ class Table:
         return self.root.any_generation_holds(load_id)
 
     def read(self) -> DataFrame:
-        """All rows and columns as they stand now; later writes do not change the result."""
-        return self._scan(self._stored_schema(), self.folder)
+        """All rows and columns as they stand now; later appends and rewrites do not change the result."""
+        generation = self.folder
+        self._switch_days(generation)
+        return self._scan(self._stored_schema(), generation, by_day=(generation / _BY_DAY).exists())
 
     def read_loads(self, load_ids: Sequence[str]) -> DataFrame:
+        """The rows of some loads, whose ids may be globs."""
         folder = self.folder
         return self._scan(self.schema, *(folder / load_id for load_id in load_ids))
 
@@ -201,16 +265,35 @@ class Table:
         folder = self.folder
         return self._scan(self.schema, *([folder / pattern] if values and folder.count(pattern) else []))
 
-    def stream(self) -> DataFrame:
-        """Every row appended to the current generation, once."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.folder.path)
+    def stream(self, origin_store: Folder | None = None) -> DataFrame:
+        """Every row ever appended, once, even if the table has been reset or rewritten since.
+
+        With a place to remember it in, the stream begins with what the table held at its first start.
+        """
+        reader = self.spark.readStream.schema(self.schema).options(**_listing(False), **bounded_batches(self.spark))
+        path, layout = F.col("_metadata.file_path"), rf".*/({GENERATION}\d+)/([^/]+)/"
+        generation, load = (F.regexp_extract(path, layout, group) for group in (1, 2))
+        origin = origin_store.store_json_once(lambda: self.folder.name) if origin_store else ""
+        is_insert = (generation > origin) & ~load.startswith(REWRITE_LOAD)
+        return reader.parquet((self.root / f"{GENERATION}*").path).where((generation == origin) | is_insert)
+
+    def _switch_days(self, generation: Folder) -> None:
+        new_days = generation / _NEW_DAYS
+        if new_days.exists():
+            for load, day in (new_days / _OLD_DAYS).read_json():
+                if (generation / load / day).exists():
+                    (generation / load / day).move_to(generation / "_superseded" / load / day)
+            new_days.move_to(generation / f"{REWRITE_LOAD}-{uuid.uuid4().hex}")
+            forget_file_listing(self.spark, self.name)
 
     def _add_load(self, rows: DataFrame, load_id: str, folders_by: Column | None = None) -> bool:
         generation = self.folder
 
         def write(incoming: Folder) -> None:
-            _write(conform(rows, self.schema), incoming, folders_by)
+            if (generation / _BY_DAY).exists():
+                _write_days(conform(rows, self.schema), incoming)
+            else:
+                _write(conform(rows, self.schema), incoming, folders_by)
             if self.folder.name != generation.name:
                 raise RuntimeError(f"{self.name} was rewritten during an append; repeat the append")
 
@@ -218,26 +301,28 @@ class Table:
         forget_file_listing(self.spark, self.name)
         return was_added
 
-    def _scan(self, schema: StructType, *folders: Folder) -> DataFrame:
+    def _scan(self, schema: StructType, *folders: Folder, by_day: bool = False) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        reader = self.spark.read.schema(schema).options(**_listing(by_day))
         return reader.parquet(*(folder.path for folder in folders))
 
     def _register(self, generation: Folder) -> None:
-        schema = self.schema
+        schema, listing = self.schema, _listing((generation / _BY_DAY).exists())
         if generation.count(f"{VISIBLE}/{VISIBLE}"):
             # Without a metastore the catalog forgets tables; the files remember added columns.
-            reader = self.spark.read.options(recursiveFileLookup="true", mergeSchema="true")
+            reader = self.spark.read.options(**listing, mergeSchema="true")
             stored = StructType([f for f in reader.parquet(generation.path).schema if f.name[0] != "_"])
             schema = joined(stored, self._absent_from(stored))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({column_ddl(schema)}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_text(generation.path)}"
+            f"OPTIONS ({_as_sql(listing)}) LOCATION {sql_text(generation.path)}"
         )
 
     def _point_at(self, generation: Folder) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(generation.path)}")
+        listing = _listing((generation / _BY_DAY).exists())
+        self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({_as_sql(listing)})")
 
     def _stored_schema(self) -> StructType:
         return self.spark.table(self.name).schema

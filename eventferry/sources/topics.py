@@ -1,15 +1,15 @@
 """Message topics: a Kafka topic, or a folder of Parquet files where there is no broker.
 
 Both yield the columns of :data:`eventferry.schemas.MESSAGE` and accept ``msg_key`` and ``msg_value``.
-A ``start`` is a DataFrame of ``partition_id, next_offset``; partitions that it does not name are
-read from their earliest message.
+Partitions that a ``start`` does not name are read from their earliest message, and those that an
+``end`` does not name are not read.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from eventferry.operators.offsets import end_offsets, from_offsets
+from eventferry.operators.offsets import Offsets, end_offsets, is_between
 from eventferry.schemas import MESSAGE
 from eventferry.session import shuffle_partitions
 from eventferry.sources.folders import Folder
@@ -33,37 +33,52 @@ _BATCH_MESSAGES_PER_TASK = 5_000_000
 
 
 class Topic(Protocol):
+    spark: SparkSession
+
     def ensure(self) -> Self:
         """Make the topic readable before anything is published to it."""
 
-    def read(self) -> DataFrame:
-        """Everything the topic holds now."""
+    def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
+        """The messages from ``start`` up to ``end``; by default all that the topic holds now."""
 
-    def stream(self, start: DataFrame | None = None) -> DataFrame:
+    def stream(self, start: Offsets | None = None) -> DataFrame:
         """The messages from ``start`` on, as a stream."""
 
     def stream_new(self, position_store: Folder) -> DataFrame:
         """The messages sent after the first start of the job that owns ``position_store``."""
 
-    def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
-        """Send messages; ``load_id`` lets a topic that can do so recognise a retry."""
+    def publish(self, messages: DataFrame, load_id: str | None = None) -> bool:
+        """Send messages, unless the topic recognises ``load_id`` as a retry; tell whether it did."""
 
 
 def _tasks_per_batch(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
+def messages_per_batch(spark: SparkSession) -> int:
+    return _BATCH_MESSAGES_PER_TASK * _tasks_per_batch(spark)
+
+
+def bounded_batches(spark: SparkSession, options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The options of a file stream, with a bound on its batches unless they have one."""
+    if "maxFilesPerTrigger" in (options or {}):
+        return dict(options)
+    return {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_TASK * _tasks_per_batch(spark)), **(options or {})}
+
+
+def stored_offsets(store: Folder, offsets: Callable[[], Offsets]) -> Offsets:
+    """The offsets kept in ``store``, which the first call ever computes."""
+    return dict(store.store_json_once(lambda: list(offsets().items())))
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stream the Parquet files under ``path``, which may also be a single file."""
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"there is nothing to stream at {path}")
-    options = dict(options or {})
-    if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", str(_BATCH_BYTES_PER_TASK * _tasks_per_batch(spark)))
     parent, separator, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **bounded_batches(spark, options))
     # A file stream refuses the plain path of one file, but takes a glob that matches only it.
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
@@ -84,42 +99,40 @@ class FolderTopic:
             self.folder.create()
         return self
 
-    def read(self, schema: StructType = MESSAGE) -> DataFrame:
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.folder.path)
+    def read(self, start: Offsets | None = None, end: Offsets | None = None, schema: StructType = MESSAGE) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self.folder.path).where(is_between(start, end))
 
-    def stream(self, start: DataFrame | None = None) -> DataFrame:
-        messages = stream_parquet(self.spark, self.folder.path, MESSAGE, self.options)
-        return messages if start is None else from_offsets(messages, start)
+    def stream(self, start: Offsets | None = None) -> DataFrame:
+        return stream_parquet(self.spark, self.folder.path, MESSAGE, self.options).where(is_between(start))
 
     def stream_new(self, position_store: Folder) -> DataFrame:
-        return self.ensure().stream(position_store.store_once(lambda: end_offsets(self.read())))
+        return self.ensure().stream(stored_offsets(position_store, lambda: end_offsets(self.read())))
 
-    def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
+    def publish(self, messages: DataFrame, load_id: str | None = None) -> bool:
         """Store the messages with any further columns they carry.
 
-        Messages without a position get one that costs no shuffle: each writing task is a
-        partition, and each load starts a new range of offsets. A constant key thus does not funnel
+        Each load's offsets count from the start of a new range. Messages without a position get one
+        that costs no shuffle: each writing task is a partition, so a constant key does not funnel
         the topic through one task. Positions are unique as long as one job publishes at a time.
         """
         if "msg_offset" not in messages.columns:
-            first_offset = self.folder.count() << _OFFSET_BITS_PER_LOAD
+            row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
             messages = messages.withColumns(
-                {
-                    "partition_id": F.spark_partition_id().cast("long"),
-                    "msg_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + first_offset,
-                }
+                {"partition_id": F.spark_partition_id().cast("long"), "msg_offset": row_in_task}
             )
-        stamped = messages.withColumn("msg_time", F.current_timestamp())
+        offset = F.col("msg_offset") + (self.folder.count() << _OFFSET_BITS_PER_LOAD)
+        stamped = messages.withColumns({"msg_offset": offset, "msg_time": F.current_timestamp()})
         writer = stamped.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         load = self.folder / (load_id or uuid.uuid4().hex)
-        load.write_once(lambda incoming: writer.parquet(incoming.path))
+        return load.write_once(lambda incoming: writer.parquet(incoming.path))
 
 
 class KafkaTopic:
     """A Kafka topic, through Spark's ``spark-sql-kafka`` package. Publishing is at-least-once.
 
-    Kafka wants a starting offset for every partition or for none, so starting from committed
-    offsets needs the topic's number of ``partitions``.
+    Kafka wants an offset for every partition or for none, so a stream that starts at given offsets
+    needs the topic's number of ``partitions``. Without it, a bounded read fetches every message and filters.
     """
 
     def __init__(
@@ -141,39 +154,51 @@ class KafkaTopic:
         """Creating topics is left to the broker and its administrators."""
         return self
 
-    def read(self) -> DataFrame:
-        return self._load(self.spark.read, "earliest")
+    def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
+        if end:
+            assigned = {"assign": json.dumps({self.name: list(end)}), "endingOffsets": json.dumps({self.name: end})}
+            return self._load(self.spark.read, self.starting_offsets(start, end), assigned)
+        on_broker = start if self.partitions else None
+        return self._load(self.spark.read, self.starting_offsets(on_broker)).where(is_between(start, end))
 
-    def stream(self, start: DataFrame | None = None) -> DataFrame:
-        return self._load(self.spark.readStream, "earliest" if start is None else self.starting_offsets(start))
+    def stream(self, start: Offsets | None = None) -> DataFrame:
+        return self._load(self.spark.readStream, self.starting_offsets(start))
 
     def stream_new(self, position_store: Folder) -> DataFrame:
         """Spark's Kafka source itself records in the checkpoint where "latest" first was."""
         return self._load(self.spark.readStream, "latest")
 
-    def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
+    def publish(self, messages: DataFrame, load_id: str | None = None) -> bool:
+        """The broker assigns the offsets. Where messages come with their own, each key's are sent in that order."""
+        if "msg_offset" in messages.columns:
+            messages = messages.repartition("msg_key").sortWithinPartitions("msg_offset")
         record = [F.col("msg_key").alias("key"), F.col("msg_value").alias("value")]
         if "partition_id" in messages.columns:
             record.append(F.col("partition_id").cast("int").alias("partition"))
         writer = messages.select(*record).write.format(self.source_format)
         writer.options(**self.options, topic=self.name).mode("append").save()
+        return True
 
-    def starting_offsets(self, start: DataFrame) -> str:
-        """``start`` in the JSON form of the ``startingOffsets`` option."""
-        if self.partitions is None:
+    def starting_offsets(self, start: Offsets | None, partitions: Iterable[int] | None = None) -> str:
+        """``start`` as the ``startingOffsets`` option, for some partitions or for all."""
+        if not start:
+            return "earliest"
+        if partitions is None and self.partitions is None:
             raise ValueError(f"starting {self.name} at given offsets needs its number of partitions")
-        known = start.where(F.col("partition_id").between(0, self.partitions - 1))
-        given = dict(known.select("partition_id", "next_offset").collect())
-        return json.dumps({self.name: {p: given.get(p, _KAFKA_EARLIEST) for p in range(self.partitions)}})
+        return json.dumps({self.name: {p: start.get(p, _KAFKA_EARLIEST) for p in partitions or range(self.partitions)}})
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, starting_offsets: str) -> DataFrame:
-        n_tasks = _tasks_per_batch(self.spark)
+    def _load(
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        starting_offsets: str,
+        assigned: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         options = {
             # Otherwise one task would read each partition, however crowded it is.
-            "minPartitions": str(n_tasks),
-            "maxOffsetsPerTrigger": str(_BATCH_MESSAGES_PER_TASK * n_tasks),
+            "minPartitions": str(_tasks_per_batch(self.spark)),
+            "maxOffsetsPerTrigger": str(messages_per_batch(self.spark)),
             **self.options,
-            "subscribe": self.name,
+            **(assigned or {"subscribe": self.name}),
             "startingOffsets": starting_offsets,
         }
         records = reader.format(self.source_format).options(**options).load()

@@ -1,6 +1,6 @@
 """Live views of what the shop's visitors do, by category and by item."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,11 +9,13 @@ from eventferry.functions.times import HOUR, MINUTE, slot_start
 from eventferry.operators.joins import matching
 from eventferry.operators.keys import top_per_key
 from eventferry.operators.messages import read_events
-from eventferry.scratch import cached
+from eventferry.scratch import cached, materialize
 from eventferry.sources.datasets import dataset_topic
 from eventferry.sources.keyed_tables import KeyedTable
 from eventferry.sources.tables import Sink
-from eventferry.streaming.runs import StreamRun
+from eventferry.sources.topics import Topic
+from eventferry.streaming.runs import StreamRun, spread
+from eventferry.streaming.send_order import start_in_send_order
 from eventferry.workspace import Workspace
 
 CLOSED_WINDOW = "window_start timestamp, category string, n_events bigint"
@@ -39,22 +41,41 @@ def start_hourly_activity(messages: DataFrame, table: KeyedTable, run: StreamRun
 
 
 def start_closed_windows(
-    messages: DataFrame, table: Sink, run: StreamRun, width: int = 10 * MINUTE, lateness: int = HOUR
+    topic: Topic,
+    table: Sink,
+    run: StreamRun,
+    width: int = 10 * MINUTE,
+    lateness: int = HOUR,
+    batch_size: int | None = None,
 ) -> StreamingQuery:
     """Append each window's count per category once, when event time has moved ``lateness`` past its end.
 
-    The watermark then drops the window's state, and any event that still comes for it.
+    Only open windows are carried between batches, and an event that comes for a closed one is
+    dropped. Batches follow the order of sending, so a backlog makes no punctual event late.
     """
-    events = read_events(messages, "category", "event_time").where(all_present("event_time"))
-    # Spark's watermark begins at the epoch, so earlier windows are closed together with the epoch's.
-    clocked = events.withColumn("clock", F.greatest("event_time", F.timestamp_micros(F.lit(0))))
-    window_start = slot_start("event_time", width).alias("window_start")
-    counts = (
-        clocked.withWatermark("clock", f"{lateness} microseconds")
-        .groupBy(F.window("clock", f"{width} microseconds"), window_start, "category")
-        .agg(F.count("*").alias("n_events"))
-    )
-    return run.write_batches(counts.drop("window"), table.ensure().append)
+    table.ensure()
+
+    def is_closed_by(counts: DataFrame) -> Column:
+        clock = counts.agg(F.max(F.unix_micros("newest"))).first()[0]
+        return F.lit(False) if clock is None else F.unix_micros("window_start") <= clock - lateness - width
+
+    def step(batch: DataFrame, still_open: DataFrame | None, load_id: str) -> DataFrame:
+        events = read_events(spread(batch.select("msg_value")), "category", "event_time")
+        counts = events.where(all_present("event_time")).select(
+            slot_start("event_time", width).alias("window_start"),
+            "category",
+            F.lit(1).alias("n_events"),
+            F.col("event_time").alias("newest"),
+        )
+        if still_open is not None:
+            counts = counts.where(~is_closed_by(still_open)).unionByName(still_open)
+        totals = F.sum("n_events").alias("n_events"), F.max("newest").alias("newest")
+        counts = materialize(counts.groupBy("window_start", "category").agg(*totals))
+        is_closed = is_closed_by(counts)
+        table.append(counts.where(is_closed), load_id)
+        return counts.where(~is_closed)
+
+    return start_in_send_order(topic, run, step, batch_size)
 
 
 def trending_table(spark: SparkSession, name: str) -> KeyedTable:
@@ -103,8 +124,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final ten-minute counts per category, for the windows that the topic has closed."""
     workspace = Workspace(spark)
     table = workspace.table("closed_windows", CLOSED_WINDOW)
-    messages = dataset_topic(spark, data_dir, in_one_batch=True).stream()
-    start_closed_windows(messages, table, workspace.run()).awaitTermination()
+    start_closed_windows(dataset_topic(spark, data_dir), table, workspace.run()).awaitTermination()
     return table.read()
 
 

@@ -1,6 +1,6 @@
 """Keeping the raw messages by day, so that a load can be replayed after the broker has expired them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,14 @@ from pyspark.sql.types import DateType
 from eventferry.functions.record import total
 from eventferry.functions.times import utc_date
 from eventferry.operators.messages import read_events
-from eventferry.schemas import MESSAGE, POSITION_FIELDS, POSITIONED_EVENT, columns, joined
-from eventferry.sources.datasets import dataset_topic
-from eventferry.sources.day_tables import DayTable, day_key
+from eventferry.schemas import EVENT_FIELDS, MESSAGE, WAREHOUSE_EVENT, columns, joined
+from eventferry.sources.datasets import dataset_topic, read_dataset
+from eventferry.sources.tables import Table
 from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
 ARCHIVED_MESSAGE = joined(MESSAGE, columns(msg_date=DateType()))
+RELOADED_DAYS = date(2024, 2, 9), date(2024, 2, 11)
 
 
 def start_archive(messages: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
@@ -47,14 +48,14 @@ def archive_manifest(archived: DataFrame) -> DataFrame:
     )
 
 
-def reload_days(archived: DataFrame, table: DayTable, first: date = date.min, last: date = date.max) -> None:
-    """Parse the messages sent from ``first`` to ``last`` again, and replace those days in ``table``.
+def reload_days(archived: DataFrame, table: Table, first: date, last: date) -> None:
+    """Replace the days ``first`` to ``last`` of a warehouse table filed by day with their events in the archive.
 
-    This is how days that a faulty loader wrote are put right. Other days are neither read nor written.
+    This is how days that a faulty loader wrote are put right; other days are not touched. An event
+    may be sent long after its day, so filter ``archived`` on ``msg_date`` only if you know how long.
     """
-    days = archived.where(F.col("msg_date").between(first.isoformat(), last.isoformat()))
-    events = read_events(days, keep=[*POSITION_FIELDS, "msg_date"])
-    table.ensure().replace_days(events.withColumn("day_key", day_key(F.col("msg_date"))))
+    events = read_events(archived).where(utc_date("event_time").between(first, last))
+    table.replace_days(events, [first + timedelta(n) for n in range((last - first).days + 1)], table.open().loads())
 
 
 def archive_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +64,12 @@ def archive_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_days_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the topic, then build a table of events by day sent from the archive alone."""
+    """Archive the topic, and from the archive rebuild the three whole days that the faulty loader wrote last."""
     workspace = Workspace(spark)
-    table = DayTable(spark, workspace.name("events_by_day_sent"), POSITIONED_EVENT)
-    reload_days(_archived_topic(workspace, data_dir), table)
-    return table.read()
+    table = workspace.table("events", WAREHOUSE_EVENT).ensure()
+    table.replace(read_dataset(spark, data_dir, "warehouse_events"), by_day=True)
+    reload_days(_archived_topic(workspace, data_dir), table, *RELOADED_DAYS)
+    return table.read().select(*EVENT_FIELDS)
 
 
 def _archived_topic(workspace: Workspace, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventferry.operators.csv_records import classify_records, file_headers
+from eventferry.operators.csv_records import stored_records
 from eventferry.operators.joins import lookup
 from eventferry.scratch import materialize
 from eventferry.sources.csv_files import number_lines
@@ -35,10 +35,10 @@ def start_csv_watch(arriving: DataFrame, table: Sink, manifest: Table, run: Stre
             return
         lines = number_lines(batch)
         files = materialize(find_copies(lines, manifest.read()))
-        headers = file_headers(lines)
-        original_lines = lookup(lines, files.where(F.col("copy_of").isNull()), ["file_id"], "left_semi")
-        table.append(classify_records(original_lines, headers=headers).where(F.col("reason").isNull()), load_id)
-        manifest.append(_describe(files, classify_records(lines, headers=headers)), load_id)
+        records = stored_records(lines)
+        originals = files.where(F.col("copy_of").isNull())
+        table.append(lookup(records.where(F.col("reason").isNull()), originals, ["file_id"], "left_semi"), load_id)
+        manifest.append(_describe(files, records), load_id)
 
     return run.write_batches(arriving, load)
 

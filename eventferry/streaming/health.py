@@ -30,7 +30,7 @@ def start_silence_alerts(messages: DataFrame, alerts: Table, run: StreamRun, max
     The state is the first and last message time per partition and slot of ``max_gap``, whatever
     the traffic. Alerts are derived from it afresh, so a straggler shortens or withdraws one.
     """
-    alerts.ensure()
+    alerts = alerts.ensure().rolling()
 
     def publish(spans: DataFrame, load_id: str) -> None:
         with cached(spans):
@@ -56,7 +56,7 @@ def start_hot_value_watch(messages: DataFrame, table: Table, run: StreamRun) ->
         .groupBy("field_name")
         .agg(frequent.alias("frequent"), F.count("*").alias("n_total"))
     )
-    table.ensure()
+    table = table.ensure().rolling()
 
     def publish(batch: DataFrame, load_id: str) -> None:
         counts = batch.select("field_name", F.inline("frequent").alias("field_value", "est_events"), "n_total")

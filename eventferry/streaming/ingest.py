@@ -16,7 +16,7 @@ from eventferry.operators.offsets import end_offsets, group_offsets
 from eventferry.schemas import EVENT, POSITION_FIELDS, POSITIONED_EVENT, WAREHOUSE_EVENT, joined, warehouse_schema
 from eventferry.sources.datasets import dataset_topic, read_dataset
 from eventferry.sources.tables import Sink, Table
-from eventferry.sources.topics import Topic
+from eventferry.sources.topics import Topic, stored_offsets
 from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
@@ -48,7 +48,7 @@ def start_widened_ingest(
 def subscribe_at_commits(topic: Topic, run: StreamRun, commits: DataFrame, group: str) -> DataFrame:
     """Take over from a consumer group: its offsets count at the first start, the run's own after that."""
     store = run.store(commits.sparkSession, _STARTING_OFFSETS)
-    return topic.stream(store.store_once(lambda: group_offsets(commits, group)))
+    return topic.stream(stored_offsets(store, lambda: group_offsets(commits, group)))
 
 
 def subscribe_at_end(spark: SparkSession, topic: Topic, run: StreamRun, as_of: datetime | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def subscribe_at_end(spark: SparkSession, topic: Topic, run: StreamRun, as_of: d
     store = run.store(spark, _STARTING_OFFSETS)
     if as_of is None:
         return topic.stream_new(store)
-    return topic.stream(store.store_once(lambda: end_offsets(topic.read(), as_of)))
+    return topic.stream(stored_offsets(store, lambda: end_offsets(topic.read(), as_of)))
 
 
 def ingest_topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

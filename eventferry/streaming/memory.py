@@ -1,8 +1,8 @@
 """Looking up, from a micro-batch, the earlier events that it can affect.
 
 A job in which late events must count cannot let a watermark discard anything. It keeps what it
-has seen in a table, filed by week, and each batch reads back only the weeks and keys around its
-own rows.
+has seen in a table, filed by day, and each batch reads back only the slots of time and the keys
+around its own rows.
 """
 
 from collections.abc import Sequence
@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventferry.functions.times import WEEK, time_slot
+from eventferry.functions.times import DAY, time_slot
 from eventferry.operators.joins import lookup
 from eventferry.operators.ranges import Range, overlaps_any, periods_around
-from eventferry.sources.folders import Folder
+from eventferry.sources.folders import Folder, RollingFolder
 from eventferry.sources.keyed_tables import KeyedTable
 from eventferry.sources.tables import Table
 
-# Beyond this many weeks, naming each folder costs more than filtering all of them.
-_MAX_WEEKS_NAMED = 200
+# Beyond this many days, naming each folder costs more than filtering all of them.
+_MAX_DAYS_NAMED = 200
 _READING = "reading.json"
 
 
@@ -56,7 +56,7 @@ class EventMemory:
 
     def remember(self, batch: DataFrame, load_id: str) -> Neighbourhood:
         """Store a batch, and return its surroundings, which include the batch itself."""
-        self.table.append(batch, load_id, folders_by=time_slot("event_time", WEEK))
+        self.table.append(batch, load_id, folders_by=time_slot("event_time", DAY))
         stored = self.table.read_loads([load_id])
         if self.table.folder.count() == 1:
             return Neighbourhood(stored, None, self._keys, self._slot_width)
@@ -67,8 +67,8 @@ class EventMemory:
         return Neighbourhood(self.during(periods), centres, self._keys, self._slot_width)
 
     def during(self, periods: Sequence[Range]) -> DataFrame:
-        weeks = {week for low, high in periods for week in range(low // WEEK, high // WEEK + 1)}
-        events = self.table.read_folders(weeks) if len(weeks) <= _MAX_WEEKS_NAMED else self.table.read()
+        days = {day for low, high in periods for day in range(low // DAY, high // DAY + 1)}
+        events = self.table.read_folders(days) if len(days) <= _MAX_DAYS_NAMED else self.table.read()
         return events.where(overlaps_any(periods, "event_time", "event_time"))
 
 
@@ -76,7 +76,7 @@ class EventClock:
     """The greatest event time that a job has seen, kept in the folder ``store``."""
 
     def __init__(self, store: Folder):
-        self._store = store
+        self._store = RollingFolder(store.spark, store.path)
 
     def advance(self, batch: DataFrame, load_id: str) -> tuple[int | None, int | None]:
         """The clock before and after a batch, in microseconds; a retried batch gets the same answer."""

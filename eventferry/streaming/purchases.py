@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.functions.record import CLICK, DESCRIPTION, PURCHASE, all_present, labelled
 from eventferry.functions.times import DAY, HOUR, shifted
+from eventferry.jvm import estimated_bytes
 from eventferry.operators.joins import lookup
 from eventferry.operators.messages import read_events
 from eventferry.operators.timeline import count_earlier, count_recent, count_upcoming
@@ -22,6 +23,8 @@ from eventferry.streaming.memory import EventClock, EventMemory
 from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
 
+_WAREHOUSE_BYTES_PER_BUCKET = 256 << 20
+_MAX_BUCKETS = 1 << 16
 _PAIR = ["name", "item_id"]
 _MOMENT = [*_PAIR, "event_time"]
 _PURCHASE = "partition_id bigint, msg_offset bigint, name string, item_id string, purchase_time timestamp"
@@ -100,24 +103,26 @@ def _decide_views(views: DataFrame, purchases: DataFrame, patience: int) -> Data
 def start_purchase_enrichment(messages: DataFrame, warehouse: DataFrame, table: Sink, run: StreamRun) -> StreamingQuery:
     """Append each live purchase with what ``warehouse`` knows of the buyer's earlier purchases.
 
-    The history is reduced to two narrow tables at the first start. Batches and restarts read
-    those, so they neither scan the warehouse again nor see it change.
+    The history is reduced to one narrow table at the first start, filed in buckets by name. Batches
+    and restarts read their buyers' buckets of that, so they neither scan the warehouse again nor see
+    it change, and only their buyers' rows are aggregated.
     """
-    spark = messages.sparkSession
+    store = run.store(messages.sparkSession, "purchase_history")
+    sizing = run.store(messages.sparkSession, "n_buckets")
+    bucket = F.pmod(F.hash("name"), F.lit(sizing.store_json_once(lambda: _n_buckets(warehouse)))).alias("bucket")
     bought = warehouse.where(labelled(PURCHASE) & all_present("name", "event_time"))
-    history = run.store(spark, "purchase_times").store_once(
-        lambda: bought.select(*EVENT_FIELDS).distinct().select("name", "event_time")
-    )
-    first_bought = run.store(spark, "first_purchases").store_once(
-        lambda: bought.groupBy(*_PAIR).agg(F.min("event_time").alias("first_bought"))
-    )
+    filed = bought.select(*EVENT_FIELDS).distinct().select(*_MOMENT, bucket).hint("rebalance", "bucket")
+    store.write_once(lambda incoming: filed.write.partitionBy("bucket").parquet(incoming.path))
+    history = messages.sparkSession.read.schema(filed.schema).parquet(store.path)
     table.ensure()
 
     def append(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
-            buyers_history = lookup(history, batch.select("name").distinct(), ["name"], "left_semi")
-            earlier = count_earlier(batch, buyers_history, ["name"], inclusive=False)
-            counted = lookup(batch, earlier, ["name", "event_time"])
+            buyers = materialize(batch.select("name").distinct())
+            buckets = [number for (number,) in buyers.select(bucket).distinct().collect()]
+            theirs = materialize(lookup(history.where(F.col("bucket").isin(buckets)), buyers, ["name"], "left_semi"))
+            counted = lookup(batch, count_earlier(batch, theirs, ["name"], inclusive=False), ["name", "event_time"])
+            first_bought = theirs.groupBy(*_PAIR).agg(F.min("event_time").alias("first_bought"))
             enriched = lookup(counted, first_bought, _PAIR, "left", keys_like=batch)
             buyer_kind = (
                 F.when(F.col("n_matches") == 0, "new")
@@ -131,6 +136,10 @@ def start_purchase_enrichment(messages: DataFrame, warehouse: DataFrame, table:
     return run.write_batches(events.where(labelled(PURCHASE) & all_present("name", "event_time")), append)
 
 
+def _n_buckets(warehouse: DataFrame) -> int:
+    return min(1 + estimated_bytes(warehouse) // _WAREHOUSE_BYTES_PER_BUCKET, _MAX_BUCKETS)
+
+
 def stream_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase in the topic, with the clicks on that item in the hour before it."""
     workspace = Workspace(spark)

@@ -1,18 +1,22 @@
 """Ingests for a topic that delivers an event more than once, as a copy or as an amendment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventferry.functions.record import has_event_id
+from eventferry.functions.times import HOUR, shifted, time_slot
 from eventferry.operators.keys import latest_per_key
 from eventferry.operators.messages import read_events
-from eventferry.schemas import EVENT_FIELDS, MESSAGE, POSITION_FIELDS, WAREHOUSE_EVENT, joined
+from eventferry.schemas import EVENT_FIELDS, MESSAGE, POSITION_FIELDS, POSITIONED_EVENT, WAREHOUSE_EVENT, joined
+from eventferry.scratch import materialize
 from eventferry.sources.datasets import dataset_topic, read_dataset
 from eventferry.sources.keyed_tables import KeyedTable
 from eventferry.sources.tables import Sink
-from eventferry.streaming.runs import StreamRun
+from eventferry.sources.topics import Topic
+from eventferry.streaming.runs import StreamRun, spread
+from eventferry.streaming.send_order import start_in_send_order
 from eventferry.workspace import Workspace
 
 _SEND_ORDER = ("msg_time", *POSITION_FIELDS)
@@ -56,6 +60,37 @@ def _first_sightings_within(events: DataFrame, remember: str) -> DataFrame:
     return thinned.dropDuplicatesWithinWatermark(_IDENTITY).select(*EVENT_FIELDS)
 
 
+def start_windowed_deduplication(
+    topic: Topic, table: Sink, run: StreamRun, window: int = HOUR, batch_size: int | None = None
+) -> StreamingQuery:
+    """Append every event, with its position, unless a copy of it was sent at most ``window`` before it.
+
+    A dropped copy renews the window, and events without an id all stay. Only the events of the last
+    ``window`` are carried between batches. Since the times are those of sending, the outcome does not
+    depend on when the job runs.
+    """
+    table.ensure()
+
+    def step(batch: DataFrame, recent: DataFrame | None, load_id: str) -> DataFrame:
+        events = read_events(spread(batch.drop("msg_key")), keep=_SEND_ORDER).withColumn("is_new", F.lit(True))
+        if recent is not None:
+            events = events.unionByName(recent.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        # Within a slot as long as the window only the first copy can stay, so copies merge before the shuffle.
+        own_place = F.when(~has_event_id(), F.struct(*POSITION_FIELDS)).alias("own_place")
+        slots = events.groupBy(*EVENT_FIELDS, own_place, time_slot("msg_time", window).alias("slot"))
+        slots = materialize(
+            slots.agg(F.min(F.struct("is_new", *_SEND_ORDER)).alias("first"), F.max("msg_time").alias("last"))
+        )
+        covered_until = shifted(F.lag("last").over(Window.partitionBy(*_IDENTITY).orderBy("slot")), window)
+        firsts = slots.select(*EVENT_FIELDS, "first.*", covered_until.alias("covered_until"))
+        is_covered = F.coalesce(F.col("msg_time") <= F.col("covered_until"), F.lit(False))
+        table.append(firsts.where(F.col("is_new") & ~is_covered), load_id)
+        is_recent = shifted("last", window) >= slots.agg(F.max("last")).scalar()
+        return slots.where(has_event_id() & is_recent).select(*EVENT_FIELDS, F.col("last").alias("msg_time"))
+
+    return start_in_send_order(topic, run, step, batch_size)
+
+
 def events_by_id(spark: SparkSession, name: str) -> KeyedTable:
     """A warehouse table in which the last message sent for an event id decides its row."""
     schema = joined(WAREHOUSE_EVENT, StructType([MESSAGE[column] for column in _SEND_ORDER]))
@@ -90,6 +125,14 @@ def ingest_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame
     return table.read()
 
 
+def ingest_with_bounded_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a new warehouse table, dropping only the redeliveries that come within an hour."""
+    workspace = Workspace(spark)
+    table = workspace.table("events", POSITIONED_EVENT)
+    start_windowed_deduplication(dataset_topic(spark, data_dir), table, workspace.run()).awaitTermination()
+    return table.read()
+
+
 def upsert_topic_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into the existing warehouse table by event id, and show what happened to each row."""
     workspace = Workspace(spark)

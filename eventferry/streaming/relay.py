@@ -9,6 +9,7 @@ from eventferry.operators.changes import inserted_rows
 from eventferry.operators.messages import to_messages
 from eventferry.schemas import EVENT
 from eventferry.sources.datasets import stream_dataset
+from eventferry.sources.tables import Table
 from eventferry.sources.topics import Topic
 from eventferry.streaming.runs import StreamRun
 from eventferry.workspace import Workspace
@@ -22,6 +23,11 @@ def start_relay(
     return run.convert_batches(rows, lambda batch: to_messages(batch, schema, key), topic.ensure().publish)
 
 
+def start_table_relay(source: Table, topic: Topic, run: StreamRun, key: str | None = None) -> StreamingQuery:
+    """Publish what ``source`` holds at the first start and all inserts since, however often it is reloaded."""
+    return start_relay(source.stream(run.store(source.spark, "origin")), topic, run, source.schema, key)
+
+
 def start_change_relay(changes: DataFrame, topic: Topic, run: StreamRun, key: str | None = None) -> StreamingQuery:
     """Publish the inserts of a change feed; its updates and deletes send nothing."""
     return start_relay(inserted_rows(changes), topic, run, key=key)

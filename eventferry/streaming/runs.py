@@ -78,6 +78,11 @@ class StreamRun:
 
         return self.start(spark, stream.writeStream.outputMode(mode).foreachBatch(write_batch))
 
+    def repeat(self, spark: SparkSession, work: Callable[[], None]) -> StreamingQuery:
+        """Call ``work`` at this run's pace, or once, as a query that can be watched and stopped like any other."""
+        ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        return self.write_batches(ticks.load(), lambda tick, load_id: work())
+
     def convert_batches(
         self, stream: DataFrame, convert: Callable[[DataFrame], DataFrame], write: BatchWriter
     ) -> StreamingQuery:
@@ -85,10 +90,10 @@ class StreamRun:
 
         Spark cannot prune columns across a batch, so ``stream`` should have only those that are needed.
         """
-        return self.write_batches(stream, lambda batch, load_id: write(convert(_spread(batch)), load_id))
+        return self.write_batches(stream, lambda batch, load_id: write(convert(spread(batch)), load_id))
 
 
-def _spread(batch: DataFrame) -> DataFrame:
+def spread(batch: DataFrame) -> DataFrame:
     """Deal a batch out if it came in so few files that most cores would idle. A full batch is not shuffled."""
     n_reading = task_count(batch)
     n_cores = batch.sparkSession.sparkContext.defaultParallelism

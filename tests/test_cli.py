@@ -53,6 +53,13 @@ def test_whole_chain_and_maintenance(spark, cli, capsys):
     assert capsys.readouterr().out.splitlines()[-3:] == ["appended 0 rows", "repaired 0 rows", "100 rows remain"]
 
 
+def test_watch_loads_every_row_of_a_seeded_folder_and_bootstrap_copies_them(spark, cli):
+    cli("seed --rows 100 --output ~/csv")
+    assert cli("watch --input ~/csv --table shop.source --manifest shop.files --checkpoint ~/watch") == 0
+    assert cli("bootstrap --source shop.source --topic ~/topic --table shop.events --checkpoint ~/new") == 0
+    assert_same_rows(cli.events().drop("origin"), seeded(spark, 100))
+
+
 def test_stopped_file_is_reported_in_the_exit_status(cli, tmp_path, capsys):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "a.csv").write_text("\n".join([HEADER, GOOD_LINE, "too,few"]))
@@ -76,6 +83,7 @@ def test_dead_letters_are_set_aside_and_recovered(cli, awkward_dir):
     [
         ("track sessions --topic {0}/topic_messages.parquet", "stream_shopper_sessions"),
         ("track silences --topic {0}/topic_messages.parquet", "stream_silent_partitions"),
+        ("track closed-windows --topic {0}/topic_messages.parquet", "stream_closed_windows"),
         (
             "follow totals --snapshot {0}/source_events.parquet --changes {0}/source_changes.parquet",
             "maintain_totals_from_changes",

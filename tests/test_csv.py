@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventferry.functions.csv_text import split_fields
 from eventferry.plans.csv_export import export_events
-from eventferry.plans.csv_load import load_csv_folder, load_export, load_lines_with_quarantine, quarantine_table
+from eventferry.plans.csv_load import load_csv_folder, load_lines_with_quarantine, quarantine_table
 from eventferry.schemas import EVENT, EVENT_FIELDS, TEXT_FIELDS
 from eventferry.sources.csv_files import read_csv, read_export_text, read_lines, stream_lines
 from eventferry.sources.tables import Table
@@ -55,12 +55,25 @@ def test_second_export_replaces_the_first_for_every_reader(spark, workspace, tmp
         export_events(frame(spark, "source_events", [event]), str(tmp_path))
     expected = [tuple(second.get(field) for field in EVENT_FIELDS)]
     table = workspace.table("source", EVENT)
-    load_export(str(tmp_path), table)
+    arriving, manifest = stream_lines(spark, str(tmp_path)), manifest_table(spark, workspace.name("files"))
+    start_csv_watch(arriving, table, manifest, workspace.run()).awaitTermination()
     assert_same_rows(table.read(), expected)
+    assert_same_rows(read_csv(spark, str(tmp_path), EVENT), expected)
     assert load_csv_folder(spark, str(tmp_path), table.name).isEmpty()
     assert_same_rows(table.read(), expected)
 
 
+def test_a_large_file_with_line_breaks_in_fields_is_split_and_its_bad_record_reported(spark, namespace, tmp_path):
+    names = [f'line\r\n\n"{number}"\n' if number % 3 else "plain" for number in range(600)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([["name", "item_quantity"], *zip(names, range(600)), ["x\ny", "two"], ["after", 1]])
+    (tmp_path / "b.csv").write_text('name,item_quantity\n"never closed,1\nafter,2\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        stopped = load_csv_folder(spark, str(tmp_path), f"{namespace}.source", multiline=True)
+    assert_same_rows(spark.table(f"{namespace}.source").select("name", "item_quantity"), list(zip(names, range(600))))
+    assert_same_rows(stopped.drop("file_id"), [(1802, "quantity", '"x\ny",two'), (2, "shape", '"never closed,1')])
+
+
 def test_typed_reader_binds_by_name_or_infers(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'item_quantity,name\r\n,NA\r\n2,"x ""q"", y"\r\n')
     schema = EVENT[1:2].add(EVENT["item_quantity"])

@@ -7,18 +7,26 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from eventferry.cli import main
 from eventferry.operators.messages import read_events, to_messages, to_warehouse_form
 from eventferry.plans import live
 from eventferry.plans.capture import CursorCapture
 from eventferry.plans.csv_load import load_lines
+from eventferry.plans.topic_tools import publish_snapshot, replay
 from eventferry.schemas import EVENT, MESSAGE, SOURCE_ROW, TEXT_FIELDS, WAREHOUSE_EVENT
-from eventferry.sources.connectors import JdbcTable
+from eventferry.sources.connectors import CatalogTable, JdbcTable
 from eventferry.sources.datasets import read_dataset
 from eventferry.sources.generator import generate_events
 from eventferry.sources.topics import KafkaTopic
+from eventferry.streaming.ingest import start_ingest
 from tests.support import assert_same_rows, drop_file, frame, message, query, tuples
 
 
@@ -121,6 +129,19 @@ def kafka(spark, tmp_path):
         def read(self, partition):
             yield b"key", json.dumps(self.options).encode(), 3, 2**33, datetime(2024, 3, 1, tzinfo=UTC)
 
+    class StreamReader(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.record = b"key", json.dumps({"name": options["startingOffsets"]}).encode(), 0, 0, None
+
+        def initialOffset(self):
+            return {"sent": 0}
+
+        def read(self, start):
+            return iter([self.record][start["sent"] :]), {"sent": 1}
+
+        def readBetweenOffsets(self, start, end):
+            return self.read(start)[0]
+
     class Writer(DataSourceWriter):
         def __init__(self, options):
             self.options = dict(options)
@@ -128,7 +149,7 @@ def kafka(spark, tmp_path):
         def write(self, records):
             for record in records:
                 note = [self.options["topic"], record.key.decode(), json.loads(record.value)["name"]]
-                (Path(self.options["notes"]) / uuid.uuid4().hex).write_text(json.dumps(note))
+                (Path(self.options["notes"]) / f"{time.monotonic_ns():020}-{uuid.uuid4()}").write_text(json.dumps(note))
             return WriterCommitMessage()
 
     class StandIn(DataSource):
@@ -138,6 +159,9 @@ def kafka(spark, tmp_path):
         def reader(self, schema):
             return Reader(self.options)
 
+        def simpleStreamReader(self, schema):
+            return StreamReader(self.options)
+
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
@@ -162,6 +186,29 @@ def test_messages_become_kafka_records(spark, kafka, tmp_path):
     assert notes == [["events", "e1", "Ann"], ["events", "key", "Bo"]]
 
 
-def test_partitions_without_a_commit_start_at_their_earliest(spark, kafka):
-    start = spark.createDataFrame([(1, 2**33), (9, 5)], "partition_id long, next_offset long")
-    assert json.loads(kafka.starting_offsets(start)) == {"events": {"0": -2, "1": 2**33, "2": -2}}
+def test_replay_asks_the_broker_for_the_committed_offsets_and_else_the_earliest(kafka):
+    [(_, _, options)] = tuples(replay(kafka, {1: 2**33, 9: 5}))
+    assert json.loads(json.loads(options)["startingoffsets"]) == {"events": {"0": -2, "1": 2**33, "2": -2}}
+
+
+def test_bounded_read_names_its_partitions_and_both_ends(kafka):
+    options = json.loads(kafka.read({1: 4}, {1: 6, 2: 9}).first().msg_value)
+    asked = [json.loads(options[name])["events"] for name in ("assign", "startingoffsets", "endingoffsets")]
+    assert asked == [[1, 2], {"1": 4, "2": -2}, {"1": 6, "2": 9}] and "subscribe" not in options
+
+
+def test_kafka_streams_into_a_dataset_that_is_created_for_it(spark, kafka, workspace, namespace):
+    table = CatalogTable(spark, f"spark_catalog.{namespace}.events", WAREHOUSE_EVENT)
+    for number, stream in enumerate([kafka.stream(), kafka.stream_new(workspace.folder), kafka.stream({0: 7})]):
+        start_ingest(stream, table, workspace.run(str(number))).awaitTermination()
+    starts = ["earliest", "latest", '{"events": {"0": 7, "1": -2, "2": -2}}']
+    assert_same_rows(table.read().select("name"), [(start,) for start in starts])
+
+
+def test_snapshot_reaches_kafka_in_each_keys_order(spark, kafka, tmp_path):
+    rows = [{"row_seq": 5_000 * number, "event_id": f"e{number % 2}", "name": f"{number:03}"} for number in range(200)]
+    publish_snapshot(frame(spark, "source_events", rows[::-1]), kafka, partitions=3)
+    notes = [json.loads(path.read_text()) for path in sorted(tmp_path.iterdir())]
+    for key in ("e0", "e1"):
+        sent = [name for _, sent_key, name in notes if sent_key == key]
+        assert sent == [row["name"] for row in rows if row["event_id"] == key]

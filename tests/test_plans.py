@@ -11,21 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from eventferry.catalog import definition
-from eventferry.functions.times import utc_date
 from eventferry.operators.changes import apply_changes, deciding_changes
 from eventferry.plans import day_copy, history, maintenance, replicate
 from eventferry.plans.capture import CursorCapture, PolledFrame
-from eventferry.schemas import EVENT, POSITIONED_EVENT, WAREHOUSE_EVENT, columns
+from eventferry.schemas import EVENT, WAREHOUSE_EVENT, columns
 from eventferry.sources.datasets import read_dataset, read_datasets
-from eventferry.sources.day_tables import DayTable
 from eventferry.sources.topics import FolderTopic
-from eventferry.streaming import activity, archive, dead_letters, ingest, redeliveries
+from eventferry.streaming import archive, dead_letters, ingest, redeliveries
 from eventferry.streaming.runs import StreamRun, supervise
 from tests.support import (
     Stop,
     assert_matches_sql,
     assert_same_rows,
     drop_file,
+    final_plan,
     finish_despite_stops,
     message,
     query,
@@ -62,6 +61,15 @@ def test_snapshot_is_replicated_once_however_often_it_is_stopped(spark, workspac
     assert_matches_sql(replica.read(), awkward_dir, definition(replicate.replicate_orders_table))
 
 
+def test_a_second_snapshot_is_replicated_too_and_a_skip_is_reported(spark, workspace, caplog):
+    arguments = workspace.topic(), workspace.name("t"), workspace.path("c")
+    for rows in (spark.range(5), spark.range(5, 50), spark.range(5)):
+        replica = replicate.replicate_rows(rows, *arguments)
+    assert_same_rows(replica.read(), spark.range(50))
+    assert caplog.text.count("was not sent again") == 1
+    assert arguments[0].read().select("msg_key").distinct().count() == 50
+
+
 def test_subscriber_skips_the_backlog_but_not_what_came_while_it_was_down(spark, workspace, topic, tmp_path):
     table, run = workspace.table("events", WAREHOUSE_EVENT), workspace.run()
     waves = [[message(7, {"event_id": "old"})], [message(8, {"event_id": "new"}), message(0, {"event_id": "other"}, 1)]]
@@ -143,18 +151,6 @@ def test_backlog_is_worked_off_in_bounded_batches(workspace, topic, tmp_path, mo
     assert len(table.loads()) == table.read().count() == 3
 
 
-def test_closed_window_is_final_and_an_open_one_survives_restarts(workspace, topic, tmp_path):
-    table = workspace.table("windows", activity.CLOSED_WINDOW)
-    for wave, times in enumerate([["10:01", "11:09"], ["10:09", "11:10"], ["10:05", "10:15"], ["12:10"]]):
-        rows = [message(n, {"event_time": f"2024-03-01T{time}:00"}, wave) for n, time in enumerate(times)]
-        drop_file(tmp_path, "topic_messages", rows)
-        stream = activity.start_closed_windows(topic.stream(), table, workspace.run())
-        stream.awaitTermination()
-    closed = [(start.strftime("%H:%M"), n) for start, _, n in tuples(table.read())]
-    assert sorted(closed) == [("10:00", 2), ("10:10", 1), ("11:00", 1)]
-    assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
-
-
 def test_interrupted_poll_is_retried_with_its_own_range(spark, workspace):
     captured = workspace.table("captured", "row_seq bigint, poll_no int").ensure()
 
@@ -173,12 +169,17 @@ def test_interrupted_poll_is_retried_with_its_own_range(spark, workspace):
     assert_same_rows(captured.read(), [(0, 2), (1, 2), (2, 3)])
 
 
-def test_holding_back_catches_a_row_that_commits_late(spark, workspace):
+def test_holding_back_catches_a_late_commit_and_an_idle_table_delivers_its_last_rows(spark, workspace):
     captured = workspace.table("captured", "row_seq bigint").ensure()
-    capture = CursorCapture(spark, workspace.path("cursor"), hold_back=2)
-    for present in ([1, 2, 4], [1, 2, 3, 4, 6]):
-        capture.poll(PolledFrame(spark.createDataFrame(present, "long").toDF("row_seq")), captured.append)
-    assert_same_rows(captured.read(), [(1,), (2,), (3,), (4,)])
+    capture = CursorCapture(spark, workspace.path("cursor"), hold_back=1)
+    for present in ([7, 8, 10], [7, 8, 9, 10]):
+        source = PolledFrame(spark.createDataFrame(present, "long").toDF("row_seq"))
+        capture.poll(source, captured.append)
+    assert_same_rows(captured.read(), [(7,), (8,)])
+    assert not capture.is_behind(source)
+    later = CursorCapture(spark, workspace.path("cursor"), hold_back=1, settle=0)
+    assert later.is_behind(source) and later.poll(source, captured.append) and not later.is_behind(source)
+    assert_same_rows(captured.read(), [(7,), (8,), (9,), (10,)])
 
 
 def test_history_built_in_overlapping_instalments(spark, workspace, awkward_dir):
@@ -198,14 +199,17 @@ def test_history_as_of_a_moment_equals_replaying_the_feed_up_to_it(spark, sample
     assert_same_rows(history.as_of(versions, moment).drop("version_no"), replayed)
 
 
-def test_reloading_one_archived_day_leaves_the_others(spark, workspace, awkward_dir):
-    archived = read_dataset(spark, awkward_dir, "topic_messages").withColumn("msg_date", utc_date("msg_time"))
-    table = DayTable(spark, workspace.name("by_day"), POSITIONED_EVENT)
-    archive.reload_days(archived, table)
-    before = table.day_folders()
-    archive.reload_days(archived, table, date(2024, 2, 25), date(2024, 2, 25))
-    assert [day for day, folder in table.day_folders().items() if folder != before[day]] == ["2024-02-25"]
-    assert table.read().count() == archived.count()
+def test_the_archive_mends_a_damaged_day_of_an_ingested_table(spark, workspace, topic, tmp_path):
+    table, folder = workspace.table("events", WAREHOUSE_EVENT), workspace.path("archive")
+    sent = [message(n, {"event_id": f"e{n}", "event_time": f"2024-02-2{n % 3} 10:00:00"}) for n in range(9)]
+    drop_file(tmp_path, "topic_messages", sent)
+    archive.start_archive(topic.stream(), folder, workspace.run("archive")).awaitTermination()
+    ingest.start_ingest(topic.stream().where("msg_offset <> 4"), table, workspace.run()).awaitTermination()
+    before = set(maintenance.compact_by_day(table).inputFiles())
+    day = date(2024, 2, 21)
+    finish_despite_stops(lambda: archive.reload_days(archive.read_archive(spark, folder), table, day, day), max_stops=1)
+    assert_same_rows(spark.table(table.name).select("event_id"), [(f"e{n}",) for n in range(9)])
+    assert [str(day) in path for path in before - set(table.read().inputFiles())] == [True]
 
 
 def test_day_copy_moves_only_the_days_it_reports(spark, workspace, awkward_dir):
@@ -247,6 +251,31 @@ def test_compacted_table_takes_appends_and_compacts_again(spark, warehouse, awkw
     assert_same_rows(maintenance.compact_by_day(warehouse), first.withColumn("n_copies", 2 * F.col("n_copies")))
 
 
+def test_a_query_of_one_day_prunes_the_others_and_sees_later_appends(spark, warehouse):
+    maintenance.compact_by_day(warehouse)
+    spark.sql(f"DROP TABLE {warehouse.name}")
+    late = warehouse.open().read().limit(3).withColumn("event_time", F.lit(datetime(2031, 1, 1, 2, tzinfo=UTC)))
+    warehouse.append(late)
+    for rows in (spark.table(warehouse.name), warehouse.read()):
+        one_day = rows.where("event_date = '2031-01-01'")
+        assert one_day.count() == 3 and "PartitionFilters: [isnotnull(event_date" in final_plan(one_day)
+
+
+def test_repair_leaves_the_files_of_undamaged_days_alone(spark, workspace):
+    times = {"cut": "2024-01-01 10:00:00.123456", "whole": "2024-01-02 10:00:00.5", "nulled": "2024-01-02 11:00:00"}
+    source = spark.createDataFrame(list(times.items()), "event_id string, event_time string")
+    damaged = source.replace({times["cut"]: times["cut"][:-3], times["nulled"]: None})
+    table = workspace.table("events", "event_id string, event_time timestamp").ensure()
+    table.replace(damaged.withColumn("event_time", F.concat("event_time", F.lit("Z")).cast("timestamp")), by_day=True)
+    intact = [path for path in table.read().inputFiles() if "2024-01-02" in path]
+    maintenance.repair_times(table, source.withColumn("event_time", F.col("event_time").cast("timestamp_ntz")))
+    expected = [
+        (name, datetime.fromisoformat(f"{time}Z"), date.fromisoformat(time[:10])) for name, time in times.items()
+    ]
+    assert_same_rows(spark.table(table.name), expected)
+    assert intact and set(intact) < set(table.read().inputFiles())
+
+
 def test_repair_of_a_compacted_table_refiles_the_rows_it_dates(spark, warehouse, awkward_dir):
     maintenance.compact_by_day(warehouse)
     repaired = maintenance.repair_times(warehouse, read_dataset(spark, awkward_dir, "source_events"))

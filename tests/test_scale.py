@@ -13,15 +13,18 @@ from eventferry.analytics.sales import top_items_per_category
 from eventferry.audits.topic_health import offset_gaps
 from eventferry.catalog import definition, jobs
 from eventferry.functions.record import PURCHASE, all_present, labelled
-from eventferry.functions.times import HOUR, WEEK
+from eventferry.functions.times import DAY, HOUR
 from eventferry.operators.joins import lookup
 from eventferry.operators.messages import read_events, to_messages
+from eventferry.operators.pairs import shared_buyer_links
+from eventferry.operators.ranges import within_ranges_of
 from eventferry.operators.timeline import count_recent
 from eventferry.plans.capture import PolledFrame
 from eventferry.schemas import WAREHOUSE_EVENT
 from eventferry.scratch import materialize, scratch_scope, shared_root
 from eventferry.sources.datasets import read_dataset
 from eventferry.sources.generator import generate_events
+from eventferry.sources.keyed_tables import KeyedTable
 from eventferry.streaming.ingest import start_ingest
 from eventferry.streaming.memory import EventMemory
 from eventferry.streaming.shoppers import bursts_table
@@ -100,7 +103,8 @@ def test_filters_on_parsed_fields_do_not_parse_again_or_read_more(spark, sample_
     events = read_events(read_dataset(spark, sample_dir, "topic_messages"), "name", "event_name", "event_time")
     with settings(spark, FULL_PLAN_TEXT):
         plan = final_plan(events.where(labelled(PURCHASE) & all_present("name", "event_time")))
-    assert plan.count("from_json(") == 1
+    # One parse for an ordinary message, and two in the branch for an unusual one.
+    assert plan.count("from_json(") == 3 and plan.rpartition("ELSE")[2].count("from_json(") == 1
     assert "ReadSchema: struct<msg_value:binary>" in plan and "item_id" not in plan
 
 
@@ -110,6 +114,44 @@ def test_poll_reads_only_rows_past_the_cursor(spark, sample_dir):
         assert "GreaterThanOrEqual(row_seq,500)" in final_plan(source.rows_between("row_seq", 500, 600))
 
 
+@pytest.mark.parametrize("name", ["reconcile_source_with_warehouse", "compare_hourly_checksums"])
+def test_cut_off_reaches_both_scans(spark, sample_dir, name):
+    with settings(spark, FULL_PLAN_TEXT):
+        plan = final_plan(jobs()[name](spark, sample_dir))
+    assert plan.count("PushedFilters: [Or(IsNull(event_time),LessThan(event_time,") == 2
+
+
+@pytest.mark.parametrize("name", ["replay_topic_from_commit", "resume_ingest_after_stop", "ingest_new_messages_only"])
+def test_start_offsets_reach_the_topics_scan(spark, sample_dir, name):
+    streams = []
+    with settings(spark, FULL_PLAN_TEXT), patch("eventferry.streaming.ingest.start_ingest") as start:
+        start.side_effect = lambda *args, **options: streams.append(start_ingest(*args, **options)) or streams[0]
+        result = jobs()[name](spark, sample_dir)
+        plan = streams[0]._jsq.explainInternal(False) if streams else final_plan(result)
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(msg_offset,", plan)
+
+
+def test_three_buyers_of_the_same_many_items_cost_a_link_per_item(spark):
+    purchases = spark.range(60_000).selectExpr("string(id % 3) AS name", "string(id DIV 3) AS item_id")
+    assert shared_buyer_links(materialize(purchases), 3).count() == 19_999
+
+
+def test_view_of_a_keyed_table_keeps_rows_without_a_key_out_of_its_joins(spark, workspace, skewed):
+    table = KeyedTable(spark, workspace.name("keyed"), skewed.schema, ["key"]).seed(skewed.where("NOT key <=> 7"))
+    table.merge(spark.range(1, 100, 3).toDF("key"))
+    unaided = {**NOTHING_IS_SMALL, "spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "1m"}
+    with settings(spark, unaided):
+        sizes = tuples(spark.table(table.name).select(F.spark_partition_id().alias("task")).groupBy("task").count())
+    assert sum(n for _, n in sizes) == 16_000 and max(n for _, n in sizes) < 2_000
+
+
+def test_scattered_sequence_numbers_give_narrow_ranges(spark):
+    changed = spark.range(0, 10**9, 10**7).union(spark.range(5, 5_000))
+    assert spark.range(3 * 10**7).where(within_ranges_of(changed, "id")).count() == 5_002
+    everywhere = spark.range(-(2**62), 2**62, 2**47)
+    assert everywhere.where(~within_ranges_of(everywhere, "id")).isEmpty()
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit .* Partial", final_plan(top_items_per_category(spark, sample_dir)))
 
@@ -134,16 +176,18 @@ def test_one_shopper_with_a_flood_of_events_in_one_hour_is_counted_by_many_tasks
     assert max(n for _, n, _ in tasks) < 90_000
 
 
-def test_batch_opens_only_the_weeks_around_it_even_with_a_clock_stuck_at_the_epoch(spark, workspace):
-    def events(*weeks):
-        times = spark.createDataFrame([("Ann", week * WEEK + WEEK // 2) for week in weeks], "name string, micros long")
+def test_batch_reads_only_the_slots_it_touches_even_with_a_late_event_and_a_stuck_clock(spark, workspace):
+    def events(*hours):
+        times = spark.createDataFrame([("Ann", hour * HOUR) for hour in hours], "name string, micros long")
         return times.select("name", F.timestamp_micros("micros").alias("event_time"))
 
+    start = 19_740 * DAY // HOUR
     memory = EventMemory(bursts_table(spark, workspace.name("owner")), events(0).schema, ["name"], HOUR)
-    memory.remember(events(0, 2_820, 2_821, 2_822), "first")
-    nearby = memory.remember(events(0, 2_822), "second")
-    assert {Path(file).parent.name for file in nearby.events.inputFiles()} == {"period=0", "period=2822"}
-    assert nearby.within(0).count() == 4
+    memory.remember(events(12, *range(start, start + 120)), "first")
+    nearby = memory.remember(events(12, start + 12, start + 108), "second")
+    folders = {Path(file).parent.name for file in nearby.events.inputFiles()}
+    assert folders == {"period=0", "period=19740", "period=19744"}
+    assert (nearby.events.count(), nearby.within(0).count()) == (14, 6)
 
 
 def test_scratch_data_lives_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
