@@ -30,10 +30,11 @@ from eventferry.llm.words import ByteClass, Words
 from eventferry.operators.joins import lookup
 from eventferry.scratch import materialize
 
-MEASURES = ("chars_per_token", "fallback_share", "entropy")
+MEASURES = ("chars_per_token", "fallback_share", "entropy", "collision_entropy")
 
-# The published pattern by which byte-level BPE vocabularies split text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The published pattern by which byte-level BPE vocabularies split text before merging. Its look-ahead
+# is bounded here, because a million spaces would overflow the matcher's stack.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,1000}(?!\S)|\s{1,1000}"""
 _SCRIPTS = "None Latin Cyrillic Greek Arabic Hebrew Devanagari Thai Hangul Han Hiragana Katakana Other".split()
 _ASCII_LETTERS = ByteClass(rb"[A-Za-z]")
 
@@ -61,13 +62,18 @@ class Vocabulary(ABC):
         """The ``MEASURES`` of each text, taken as its words with a space before each; 0 without words."""
         by_word = self._memo(words.vocabulary, words.codes)
         ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.offsets]
-        n_tokens = np.maximum(np.diff(offsets), 1)
+        n_tokens = np.maximum(np.diff(offsets), 1, dtype=np.int64)
         cells = np.sort(owners_of(np.diff(offsets)) << 32 | ids)
         groups = runs(cells)
-        rows = cells[groups[:-1]] >> 32
-        shares = np.diff(groups) / n_tokens[rows]
-        entropy = np.bincount(rows, -shares * np.log2(shares), len(n_tokens))
-        return dict(zip(MEASURES, (word_chars / n_tokens, sums(self.is_fallback[ids], offsets) / n_tokens, entropy)))
+        rows, counts = cells[groups[:-1]] >> 32, np.diff(groups)
+        shares = counts / n_tokens[rows]
+        equal_pairs = np.bincount(rows, counts * (counts - 1), len(n_tokens))
+        return {
+            "chars_per_token": word_chars / n_tokens,
+            "fallback_share": sums(self.is_fallback[ids], offsets) / n_tokens,
+            "entropy": np.bincount(rows, -shares * np.log2(shares), len(n_tokens)),
+            "collision_entropy": np.log2((n_tokens * (n_tokens - 1) + 1) / (equal_pairs + 1)),
+        }
 
     @cached_property
     def _memo(self) -> WordMemo:
@@ -110,8 +116,10 @@ class RankVocabulary(Vocabulary):
 def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     """Add the base counts of each whole ``text``, its main ``script`` and its ``fertility``.
 
-    ``fertility`` maps ``<vocabulary>_chars_per_token``, ``_fallback_share`` and ``_entropy`` (in bits)
-    to their values. A null or wordless text has all counts and measures 0, and the script ``None``.
+    ``fertility`` maps ``<vocabulary>_<measure>`` to a value, for each of the ``MEASURES``. Entropies are
+    in bits. Shannon's grows with the length of a text; the collision entropy, from the chance that two of
+    its tokens are equal, does not, and so has the tighter band. A null or wordless text has all
+    counts and measures 0, and the script ``None``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(list(vocabularies))
     names = [name for vocabulary in vocabularies for name in vocabulary.measures]
@@ -131,8 +139,8 @@ def fit_bands(measured: DataFrame, *, spread: float = 4.0, min_texts: int = 30)
     """``cohort, measure, low, high``: the bands of every language and script that has ``min_texts`` texts.
 
     A band reaches ``spread`` interquartile ranges beyond the exact quartiles of all the cohort's
-    texts that pass the base rules, and at least a quarter of the median, or 0.05 of the tokens for the
-    fallback share. Low fallback and high entropy are never faults. A cohort is ``<script>`` or
+    texts that pass the base rules. However alike those are, it reaches a fifth of the median (a tenth
+    for entropies), and 0.05. Low fallback and high entropy are never faults. A cohort is ``<script>`` or
     ``<script>/<lang>``; a ``lang`` column is optional. Bands may also be written by hand, or stored and reused.
     """
     members = measured.where(~fails_base_rules()).withColumn("cohort", F.explode(F.array(*_cohorts(measured))))
@@ -143,7 +151,7 @@ def fit_bands(measured: DataFrame, *, spread: float = 4.0, min_texts: int = 30)
     summary = histogram.groupBy("cohort", "measure").agg(quartiles, F.sum("count").alias("n_texts"))
     lower, median, upper = (F.col("quartiles")[place] for place in range(3))
     is_share, is_entropy = F.col("measure").endswith("_fallback_share"), F.col("measure").endswith("_entropy")
-    margin = F.greatest(spread * (upper - lower), median / 4, F.when(is_share, 0.05))
+    margin = F.greatest(spread * (upper - lower), median / F.when(is_entropy, 10).otherwise(5), F.lit(0.05))
     low, high = F.when(~is_share, lower - margin).alias("low"), F.when(~is_entropy, upper + margin).alias("high")
     return summary.where(F.col("n_texts") >= min_texts).select("cohort", "measure", low, high)
 

@@ -36,7 +36,7 @@ def plain_counts(text):
 def test_measures_equal_those_of_tokenizing_each_text_whole(spark, vocabularies, sample_dir):
     library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary_file(PIECE_MODEL))
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
-    rows += [*odd_documents(), (1, "a\n \n \na\r\na\n\na"), (2, "x x x x")]
+    rows += [*odd_documents(), (1, "a\n \n \na\r\na\n\na"), (2, "x x x x"), (3, "\xa0" * 1_100_000 + "a")]
     for row in measure_texts(spark.createDataFrame(rows, DOCS), vocabularies).collect():
         counts = row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words
         assert counts == plain_counts(row.text)
@@ -44,6 +44,8 @@ def test_measures_equal_those_of_tokenizing_each_text_whole(spark, vocabularies,
             ids = library.encode(" ".join(words(row.text)))
             entropy = -sum(n / len(ids) * math.log2(n / len(ids)) for n in Counter(ids).values())
             expected = [row.word_chars / (len(ids) or 1), sum(map(library.is_byte, ids)) / (len(ids) or 1), entropy]
+            equal_pairs = sum(n * (n - 1) for n in Counter(ids).values())
+            expected.append(math.log2((len(ids) * (len(ids) - 1) + 1) / (equal_pairs + 1)))
             assert [row.fertility[name] for name in vocabularies[0].measures] == pytest.approx(expected)
 
 
