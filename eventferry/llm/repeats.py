@@ -104,7 +104,7 @@ def _locate(docs: DataFrame, width: int) -> DataFrame:
     n_shards = math.ceil(census.corpus_bytes / _CORPUS_BYTES_PER_SHARD)
     stretches = census.map_homes(partial(_stretches, width=width), _STRETCHES)
     sharded = stretches.withColumn("shard", F.pmod(F.xxhash64("source_id", "copy"), F.lit(n_shards)))
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "is_reader")
+    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "is_reader", "source_id", "start")
     matches = materialize(in_order.mapInArrow(partial(_stream, width=width, schema=arrow_schema(_MATCHES)), _MATCHES))
     located = matches.where(F.col("unmatched").isNull()).drop("unmatched")
 
@@ -175,14 +175,16 @@ class _Shard:
         texts = passages["text"].combine_chunks()
         self._width = width
         self._sources = passages["source_id"].to_numpy()
-        self._parts = list(bounded_slices((Words(texts).counts - width + 1) * width, _PHRASE_WORDS_PER_AUTOMATON))
+        phrases = Words(texts).windows(width)
+        self._parts = list(bounded_slices(np.bincount(phrases.rows) * width, _PHRASE_WORDS_PER_AUTOMATON))
+        self._hashes = np.split(phrases.hashes, phrases.rows.searchsorted([part.stop for part in self._parts]))
         self._automaton = lru_cache(1)(lambda start, stop: PhraseAutomaton(texts[start:stop], width))
 
     def read(self, readers: pa.RecordBatch) -> Columns:
         """A row for each run of windows that match one source's phrases, and for each window that matches none."""
         words = Words(readers["text"])
         matched, sources = np.zeros(len(words), bool), np.zeros(len(words), np.int64)
-        for part in self._parts:
+        for part in self._parts_for(words):
             starts, passages = self._automaton(part.start, part.stop).locate(words)
             matched[starts], sources[starts] = True, self._sources[part][passages]
         starts = ranges(words.offsets[:-1], words.counts - self._width + 1)
@@ -199,6 +201,14 @@ class _Shard:
             "unmatched": words.joined(first[stray], ends[stray]).take(pa.array(np.cumsum(stray) - 1, mask=~stray)),
         }
 
+    def _parts_for(self, words: Words) -> list[slice]:
+        """Of several automata, only those that can match are worth compiling."""
+        if len(self._parts) == 1:
+            return self._parts
+        sought = np.sort(words.windows(self._width).hashes)
+        nearest = (sought.take(sought.searchsorted(hashes), mode="clip") for hashes in self._hashes)
+        return [part for part, hashes, found in zip(self._parts, self._hashes, nearest) if (found == hashes).any()]
+
 
 def _cut(rest: str, texts: pa.Array, spans: pa.ListArray) -> Columns:
     """What is left of each text that has spans, and nothing for the others."""
