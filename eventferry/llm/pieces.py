@@ -168,8 +168,8 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, *, verify: bool = False) -
 
     def encode(texts: pa.Array) -> Columns:
         ids = shared.value.encode(texts)
-        verdict = {"round_trip": pc.equal(shared.value.decode(ids), texts)} if verify else {}
-        return {"token_ids": ids, "n_tokens": ids.value_lengths(), **verdict}
+        proof = {"round_trip": pc.equal(shared.value.decode(ids), texts)} if verify else {}
+        return {"token_ids": ids, "n_tokens": ids.value_lengths(), **proof}
 
     ddl = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
     return with_computed(docs, encode, ddl, plain_text())

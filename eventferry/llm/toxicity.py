@@ -9,7 +9,7 @@ inserted marks (``i.d.i.o.t``) and spaces (``i d i o t``) are closed when terms
 """
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -18,25 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventferry.llm.arrays import factorize, lists, offsets_of, python_values, ranges, runs
+from eventferry.llm.arrays import factorize, lists, python_values
 from eventferry.llm.memo import WordMemo
 from eventferry.llm.string_kernel import KernelSum, Nystroem, SubsequenceKernel
-from eventferry.llm.tasks import Columns, plain_text, value_slices, with_computed
+from eventferry.llm.tasks import Columns, plain_text, with_computed
+from eventferry.llm.terms import bags_of, suspicion_of
 from eventferry.llm.training import Examples, sigmoid
-from eventferry.llm.words import Words
 
-_MARKS = r"[^\pL\pM\pN]+"
 _SENTENCE_END = r"[.!?]+\s+|\n"
-# A longer word, such as a link or text in a script without spaces, is read in pieces that overlap by half.
-_LONGEST_TERM = 20
-_SHORTEST_SPACED_WORD = 3
-_STEM_LENGTHS = range(3, 9)
-# Stems are judged as if this many more clean texts had them, and this share of texts were toxic for no reason.
-_DOUBT = 2
-_LEAK = 0.002
-# A stem is acquitted unless it takes the blame for more than this many texts.
-_LEAST_BLAME = 0.2
-_ATTRIBUTION_STEPS = 100
+# The suspicion from which a term marks its sentence as toxic.
 _TELLING = 0.25
 _PASSES = 3
 _RANDOM_NEGATIVES = 4_000
@@ -44,26 +34,6 @@ _HARD_NEGATIVES = 3_000
 _DISGUISED_POSITIVES = 3_000
 
 
-@dataclass(frozen=True)
-class _Bags:
-    """The distinct terms of each of some texts: entry ``i`` says that text ``rows[i]`` has term ``codes[i]``."""
-
-    n_texts: int
-    terms: pa.Array
-    rows: np.ndarray
-    codes: np.ndarray
-
-    def worst(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the greatest of its terms' values and a term that has it; minus infinity and -1 without terms."""
-        greatest, codes, own = np.full(self.n_texts, -np.inf), np.full(self.n_texts, -1), values[self.codes]
-        np.maximum.at(greatest, self.rows, own)
-        attained = np.flatnonzero(own == greatest[self.rows])
-        attained = attained[pc.array_sort_indices(self.terms.take(self.codes[attained])).to_numpy()]
-        rows, alphabetically_first = np.unique(self.rows[attained], return_index=True)
-        codes[rows] = self.codes[attained[alphabetically_first]]
-        return greatest, codes
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """``score = sigmoid(slope * margin + intercept)`` of the worst term. The size follows the number of landmarks."""
@@ -72,8 +42,11 @@ class ToxicityModel:
     slope: float
     intercept: float
 
+    def __reduce__(self) -> tuple:
+        return ToxicityModel, (self.margin, self.slope, self.intercept)
+
     def judge(self, texts: pa.Array) -> Columns:
-        bags = _bags(texts)
+        bags = bags_of(texts)
         margins, codes = bags.worst(self._memo(bags.terms, np.arange(len(bags.terms))).values.to_numpy())
         scores = np.zeros(len(texts))
         scores[codes >= 0] = sigmoid(self.slope * margins[codes >= 0] + self.intercept)
@@ -108,8 +81,8 @@ def label_sentences(documents: Examples) -> Examples:
     by_document = pc.split_pattern_regex(documents.texts, _SENTENCE_END)
     sentences, origins = by_document.flatten(), pc.list_parent_indices(by_document).to_numpy()
     toxic = documents.labels[origins] == 1
-    in_documents, in_sentences = _bags(documents.texts), _bags(sentences.filter(toxic))
-    by_term = np.append(_suspicion(in_documents, documents.labels), 0.0)
+    in_documents, in_sentences = bags_of(documents.texts), bags_of(sentences.filter(toxic))
+    by_term = np.append(suspicion_of(in_documents, documents.labels), 0.0)
     places = pc.index_in(in_sentences.terms, in_documents.terms).fill_null(-1).to_numpy()
     suspicion, _ = in_sentences.worst(by_term[places])
     labelled = ~toxic
@@ -126,7 +99,7 @@ def fit_toxicity(
     far finds most toxic, and chooses the witnesses anew. The landmarks are the commonest witnesses
     and the hardest clean terms.
     """
-    bags = _bags(sentences.texts)
+    bags = bags_of(sentences.texts)
     terms = np.array(python_values(bags.terms), object)
     toxic = sentences.labels == 1
     clean_sightings = np.bincount(bags.codes[~toxic[bags.rows]], minlength=len(terms))
@@ -135,7 +108,7 @@ def fit_toxicity(
     chance = np.random.default_rng(0)
     clean_terms = chance.permutation(np.flatnonzero(clean_sightings))
     negatives = clean_terms[:_RANDOM_NEGATIVES]
-    margins = _suspicion(bags, sentences.labels)
+    margins = suspicion_of(bags, sentences.labels)
     precedence = np.where(margins >= _TELLING, 1e6, 0)
     for _ in range(_PASSES):
         worst = bags.worst(precedence + margins)[1]
@@ -191,40 +164,6 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> float:
     return float(min(np.geomspace(0.5, 8, 25), key=loss))
 
 
-def _suspicion(bags: _Bags, labels: np.ndarray) -> np.ndarray:
-    """Per term, the chance that it or one of its stems makes a text toxic, under a noisy-or model fitted by EM.
-
-    Stems let inflections pool their evidence. Blame goes where it is needed to explain a label, so
-    the harmless rare words of a much-copied toxic text get none.
-    """
-    n_terms, lengths = len(bags.terms), pc.utf8_length(bags.terms).to_numpy()
-    in_toxic = labels[bags.rows] == 1
-    rows, codes = bags.rows[in_toxic], bags.codes[in_toxic]
-    toxic, clean = np.bincount(codes, minlength=n_terms), np.bincount(bags.codes[~in_toxic], minlength=n_terms)
-    stems_of = [np.arange(n_terms)]
-    for length in _STEM_LENGTHS:
-        numbers = pc.utf8_slice_codeunits(bags.terms, 0, length).dictionary_encode().indices.to_numpy()
-        stems_of.append(np.where(lengths > length, numbers + len(stems_of) * n_terms, stems_of[0]))
-    against, sightings = np.zeros(len(stems_of) * n_terms), []
-    for stems in stems_of:
-        against[stems] = np.bincount(stems, clean)[stems]
-        mostly_toxic = (np.bincount(stems, toxic)[stems] > against[stems])[codes]
-        sightings.append(stems[codes[mostly_toxic]] << 32 | rows[mostly_toxic])
-    sightings = factorize(np.concatenate(sightings))[1]
-    (suspects, stems), rows = factorize(sightings >> 32), sightings & 0xFFFFFFFF
-    n_texts = np.bincount(suspects) + against[stems] + _DOUBT
-    chances = np.bincount(suspects) / n_texts
-    for _ in range(_ATTRIBUTION_STEPS):
-        explained = 1 - (1 - _LEAK) * np.exp(np.bincount(rows, np.log1p(-chances)[suspects]))
-        blame = chances * np.bincount(suspects, 1 / explained[rows])
-        chances = np.maximum(blame - _LEAST_BLAME, 0) / n_texts
-    innocence = np.ones(len(against))
-    innocence[stems] -= chances
-    # Among acquitted terms, those seen least in clean texts are still the likeliest.
-    residual = _LEAK * toxic / (toxic + clean + _DOUBT)
-    return 1 - reduce(np.multiply, (innocence[stems] for stems in stems_of), 1 - residual)
-
-
 def _disguised(terms: np.ndarray, sightings: np.ndarray, chance: np.random.Generator) -> tuple[list[str], float]:
     """Witnesses with a character doubled or put in, and a weight that makes them count as much as the plain ones."""
     shares, disguised = np.sqrt(sightings), []
@@ -233,57 +172,3 @@ def _disguised(terms: np.ndarray, sightings: np.ndarray, chance: np.random.Gener
         inserted = term[place] if chance.random() < 0.3 else chr(chance.integers(ord("a"), ord("z") + 1))
         disguised.append(term[: place + 1] + inserted + term[place + 1 :])
     return disguised, shares.sum() / len(disguised)
-
-
-def _bags(texts: pa.Array) -> _Bags:
-    """The terms of the texts. They are found slice by slice, and then given one numbering."""
-    spellings, rows, codes, n_spellings = [], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], 0
-    for part in value_slices(texts):
-        terms, own_rows, own_codes = _terms(Words(texts[part]))
-        entries = factorize(own_rows << 32 | own_codes)[1]
-        spellings.append(terms)
-        rows.append((entries >> 32).astype(np.int32) + part.start)
-        codes.append(entries.astype(np.int32) + n_spellings)
-        n_spellings += len(terms)
-    numbered = pa.chunked_array(spellings, pa.string()).combine_chunks().dictionary_encode()
-    return _Bags(
-        len(texts), numbered.dictionary, np.concatenate(rows), numbered.indices.to_numpy()[np.concatenate(codes)]
-    )
-
-
-def _terms(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms, and the row and term of every sighting."""
-    lower = pc.utf8_lower(words.vocabulary)
-    parted = pc.utf8_trim(pc.replace_substring_regex(lower, _MARKS, " "), " ")
-    spaced_rows, spaced = _spaced_out(words, parted)
-    spellings = pa.concat_arrays([parted, spaced])
-    rows = np.concatenate([words.rows, spaced_rows])
-    codes = np.concatenate([words.codes, len(parted) + np.arange(len(spaced))])
-
-    lengths = pc.utf8_length(spellings).to_numpy()
-    compound = (lengths > _LONGEST_TERM) | pc.match_substring(spellings, " ").to_numpy(zero_copy_only=False)
-    simple = (lengths > 0) & ~compound
-    readings = [_readings(spelling) for spelling in python_values(spellings.filter(compound))]
-    counts, starts = simple.astype(np.int64), np.cumsum(simple) - 1
-    counts[compound] = [len(terms) for terms in readings]
-    starts[compound] = simple.sum() + offsets_of(counts[compound])[:-1]
-    further = pa.array([term for terms in readings for term in terms], pa.string())
-    terms = pa.concat_arrays([spellings.filter(simple), further]).dictionary_encode()
-    sightings = terms.indices.to_numpy()[ranges(starts[codes], counts[codes])]
-    return terms.dictionary, np.repeat(rows, counts[codes]), sightings
-
-
-def _spaced_out(words: Words, spellings: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The row and the letters of each run of one-letter words."""
-    singles = np.flatnonzero((pc.utf8_length(spellings).to_numpy() == 1)[words.codes])
-    offsets = runs(singles - np.arange(len(singles)), words.rows[singles])
-    joined = pc.binary_join(lists(spellings.take(words.codes[singles]), offsets), "")
-    long_enough = np.diff(offsets) >= _SHORTEST_SPACED_WORD
-    return words.rows[singles[offsets[:-1]]][long_enough], joined.filter(long_enough)
-
-
-def _readings(spelling: str) -> list[str]:
-    """A word with marks inside is read both without them and part by part."""
-    half = _LONGEST_TERM // 2
-    wholes = dict.fromkeys([spelling.replace(" ", ""), *spelling.split(" ")])
-    return [whole[at : at + _LONGEST_TERM] for whole in wholes for at in range(0, max(len(whole) - half, 1), half)]

@@ -12,7 +12,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c ",
     "word",
-    "Ünï çödé 字 😀 \x00     ▁ ǅ İ",
+    "Ünï çödé 字 😀 \x00 \u00a0 \u2028 ▁ ǅ İ",
     "...!!! ### |",
     "x" * 30_000,
     "again and " * 3_000,

@@ -15,7 +15,7 @@ from eventferry.llm.tasks import plain_text, with_computed
 from eventferry.llm.words import Words
 from tests.llm.corpus import DOCS, prose, words
 
-TEXTS = st.lists(st.none() | st.text("ab É字 \n\t\x0b ", max_size=20), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab É字 \n\t\x0b\u00a0", max_size=20), max_size=6)
 
 
 @settings(max_examples=300)

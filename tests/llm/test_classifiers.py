@@ -88,7 +88,7 @@ def test_only_the_sentences_with_insults_are_blamed_even_in_a_much_copied_text(t
 
 @pytest.mark.parametrize(
     "insult", [
-        "SNORKWIT!", "s.n.o.r.k.w.i.t", "b l u n d r e l", "blun​drel", "snorrkwit", "gritchxpate", "you-blundrel"
+        "SNORKWIT!", "s.n.o.r.k.w.i.t", "b l u n d r e l", "blun\u200bdrel", "snorrkwit", "gritchxpate", "you-blundrel"
     ]
 )
 def test_one_disguised_insult_in_a_long_text_is_found(toxicity, insult):

@@ -69,7 +69,7 @@ def test_unigram_path_has_the_best_score_of_all(unigram, word):
 
 def test_control_pieces_and_stray_bytes_decode_harmlessly(codec, library):
     ids = [[library.bos_id(), *library.encode("hi"), None, library.eos_id()], [library["<0xE2>"]], None]
-    assert codec.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == ["hi", "�", ""]
+    assert codec.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == ["hi", "\ufffd", ""]
 
 
 def test_a_model_that_loses_text_is_refused(model):
