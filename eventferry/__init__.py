@@ -3,4 +3,4 @@
     CSV exports -> operational table -> change feed -> topic -> warehouse -> audits and reports
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

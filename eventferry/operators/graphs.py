@@ -1,10 +1,12 @@
 """Graph algorithms as joins and aggregates. Every iteration is written to shared storage."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventferry.operators.joins import lookup
-from eventferry.scratch import cached, materialize
+from eventferry.scratch import cached, materialize, materializer_for_loop
 from eventferry.session import shuffle_partitions
 
 _EDGES_PER_SALT = 20_000
@@ -54,14 +56,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     n_nodes = nodes.count()
     if not n_nodes:
         return nodes.withColumn("score", F.lit(0.0))
-    base = 1 / n_nodes
+    base, store = 1 / n_nodes, materializer_for_loop(nodes.sparkSession)
     received = nodes.select("node", F.lit(1).alias("n_salts"), F.lit(0.0).alias("flow")).limit(0)
     with cached(_partitioned_shares(edges)) as shares:
         for _ in range(iterations):
             salted = received.select("node", F.explode(F.sequence(F.lit(1), "n_salts")).alias("salt"), "flow")
             flow = F.sum(damping * F.col("share") * (base + F.coalesce("flow", F.lit(0.0)))).alias("flow")
             by_target = shares.join(salted, ["node", "salt"], "left").groupBy("target", "target_salts")
-            received, passed_on = _materialize_observing(by_target.agg(flow).toDF(*received.columns), F.sum("flow"))
+            flows = by_target.agg(flow).toDF(*received.columns)
+            received, passed_on = _materialize_observing(flows, F.sum("flow"), store)
             base = (1 - (passed_on or 0.0)) / n_nodes
     score = (base + F.coalesce("flow", F.lit(0.0))).alias("score")
     return nodes.join(received, "node", "left").select(*nodes.columns, score)
@@ -86,8 +89,10 @@ def _partitioned_shares(edges: DataFrame) -> DataFrame:
     return materialize(shares).repartition(n_tasks, "node", "salt").sortWithinPartitions("node", "salt")
 
 
-def _materialize_observing(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, float | None]:
+def _materialize_observing(
+    rows: DataFrame, aggregate: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, float | None]:
     """Materialize ``rows`` and take one aggregate of them on the way, without a second pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    stored = store(rows.observe(observation, aggregate.alias("value")))
     return stored, observation.get.get("value")

@@ -9,6 +9,8 @@ from eventferry.jvm import is_small_enough_to_broadcast
 from eventferry.operators.keys import is_hot_key
 from eventferry.session import shuffle_partitions
 
+_SALT = "_lookup_salt"
+
 
 def lookup(
     rows: DataFrame,
@@ -33,9 +35,9 @@ def lookup(
     n_salts = shuffle_partitions(rows.sparkSession)
     is_hot = is_hot_key(rows if keys_like is None else keys_like, keys)
     # Copies differ only in where they are. A rerun task reads the same rows, so it salts them alike.
-    salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
-    repeated = answers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
-    return _join(salted, repeated, [*keys, "salt"], how, nulls_match).drop("salt")
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    repeated = answers.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+    return _join(salted, repeated, [*keys, _SALT], how, nulls_match).drop(_SALT)
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,7 +51,7 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
-    renamed = {key: f"other_{key}" for key in keys}
+    renamed = {key: f"_answered_{key}" for key in keys}
     pairs = [(F.col(key), F.col(other_key)) for key, other_key in renamed.items()]
     condition = [ours.eqNullSafe(theirs) if nulls_match else ours == theirs for ours, theirs in pairs]
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

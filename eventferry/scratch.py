@@ -2,14 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventferry.session import is_local
-from eventferry.sources.folders import Folder, TemporaryFolder
+from eventferry.sources.folders import Folder, RollingFolder, TemporaryFolder
 
 # The scratch folders in use, by application id and shared root.
 _Homes = dict[tuple[str, str], TemporaryFolder]
@@ -60,6 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materializer_for_loop(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`materialize` for iterations. Each result is removed once the next one is written."""
+    results = RollingFolder(spark, scratch_folder(spark).path)
+
+    def store(rows: DataFrame) -> DataFrame:
+        stored = results.add_generation(lambda incoming: rows.write.parquet(incoming.path))
+        return spark.read.schema(rows.schema).parquet(stored.path)
+
+    return store
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while they are read several times. Lost blocks are recomputed."""
