@@ -177,14 +177,15 @@ class _Shard:
         self._sources = passages["source_id"].to_numpy()
         phrases = Words(texts).windows(width)
         self._parts = list(bounded_slices(np.bincount(phrases.rows) * width, _PHRASE_WORDS_PER_AUTOMATON))
-        self._hashes = np.split(phrases.hashes, phrases.rows.searchsorted([part.stop for part in self._parts]))
+        cuts = phrases.rows.searchsorted([part.start for part in self._parts[1:]])
+        self._hashes = [np.sort(hashes) for hashes in np.split(phrases.hashes, cuts)]
         self._automaton = lru_cache(1)(lambda start, stop: PhraseAutomaton(texts[start:stop], width))
 
     def read(self, readers: pa.RecordBatch) -> Columns:
         """A row for each run of windows that match one source's phrases, and for each window that matches none."""
         words = Words(readers["text"])
         matched, sources = np.zeros(len(words), bool), np.zeros(len(words), np.int64)
-        for part in self._parts_for(words):
+        for part in self._parts_for(words, matched):
             starts, passages = self._automaton(part.start, part.stop).locate(words)
             matched[starts], sources[starts] = True, self._sources[part][passages]
         starts = ranges(words.offsets[:-1], words.counts - self._width + 1)
@@ -201,13 +202,18 @@ class _Shard:
             "unmatched": words.joined(first[stray], ends[stray]).take(pa.array(np.cumsum(stray) - 1, mask=~stray)),
         }
 
-    def _parts_for(self, words: Words) -> list[slice]:
-        """Of several automata, only those that can match are worth compiling."""
+    def _parts_for(self, words: Words, matched: np.ndarray) -> Iterator[slice]:
+        """Of several automata, the likeliest first, and then only those that can add to what is ``matched`` by then."""
         if len(self._parts) == 1:
-            return self._parts
-        sought = np.sort(words.windows(self._width).hashes)
-        nearest = (sought.take(sought.searchsorted(hashes), mode="clip") for hashes in self._hashes)
-        return [part for part, hashes, found in zip(self._parts, self._hashes, nearest) if (found == hashes).any()]
+            yield self._parts[0]
+            return
+        windows = words.windows(self._width)
+        order = np.argsort(windows.hashes)
+        sought, starts = windows.hashes[order], windows.starts[order]
+        hopes = [starts[hashes.take(hashes.searchsorted(sought), mode="clip") == sought] for hashes in self._hashes]
+        for part, hoped in sorted(zip(self._parts, hopes), key=lambda pair: -len(pair[1])):
+            if not matched[hoped].all():
+                yield part
 
 
 def _cut(rest: str, texts: pa.Array, spans: pa.ListArray) -> Columns:
