@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,7 +74,7 @@ def parse_payload(text: Column, schema: StructType) -> Column:
     """A message's members in the types of :func:`payload_schema`, or null unless it is a JSON object.
 
     An ordinary message is parsed once. The parser would respell a fraction in a text field, and
-    fail on some objects in an integer field, so a message that may have either is read token by token.
+    fail on some objects in an integer field, so a message that may have either is read again.
     """
     names = [field.name for field in schema if isinstance(field.dataType, StringType | IntegralType)]
     if not names:
@@ -81,9 +83,18 @@ def parse_payload(text: Column, schema: StructType) -> Column:
     # The second case is an escaped ASCII character, which could disguise a key.
     unusual = rf'["\\](?:(?=\s*+:\s*+(?:[\[{{]|-0|-?\d++[.eE]))(?<={keys})|u00[2-7])'
 
+    def may_be_altered(parsed: Column) -> Column:
+        """A quick test that spares most messages the pattern: what a respelt number, array or object looks like."""
+        texts = F.array(F.lit(""), *(parsed[name] for name in names if schema[name].dataType == StringType()))
+        has_sign = _let(F.array_join(texts, ""), lambda joined: reduce(or_, map(joined.contains, '.[{"')))
+        return parsed.isNull() | has_sign | F.array_contains(texts, "0")
+
     def parse(text: Column) -> Column:
-        ordinary = parse_json(text, payload_schema(schema))
-        return F.when(text.rlike(unusual), _parse_verbatim(text, schema, names)).otherwise(ordinary)
+        def checked(parsed: Column) -> Column:
+            is_unusual = F.when(may_be_altered(parsed), text.rlike(unusual))
+            return F.when(is_unusual, _parse_verbatim(text, schema, names)).otherwise(parsed)
+
+        return _let(parse_json(text, payload_schema(schema)), checked)
 
     return _let(text, parse)
 

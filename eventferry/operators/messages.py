@@ -1,10 +1,11 @@
 """Rows to messages and back. Everything here is shuffle-free and works on batches and streams alike."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from eventferry.functions.json_text import parse_payload, row_json, warehouse_value
 from eventferry.functions.record import normalize_label
@@ -42,7 +43,13 @@ def to_messages(
 
 def with_payload(messages: DataFrame, schema: StructType = EVENT, value: str = "msg_value") -> DataFrame:
     """Add ``payload``: the message's members as sent, or null if it is not a JSON object."""
-    return evaluate_once(messages, "payload", parse_payload(decode_text(F.col(value)), schema))
+    return evaluate_once(messages, "payload", _payload(value, tuple(schema)))
+
+
+@lru_cache(64)
+def _payload(value: str, fields: tuple[StructField, ...]) -> Column:
+    """Building this expression takes a few hundred calls to the JVM, too many to repeat in every batch."""
+    return parse_payload(decode_text(F.col(value)), StructType(list(fields)))
 
 
 def flatten_payload(messages: DataFrame, schema: StructType = EVENT, keep: Sequence[str] = ()) -> DataFrame:

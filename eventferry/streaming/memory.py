@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from eventferry.functions.times import DAY, time_slot
 from eventferry.operators.joins import lookup
 from eventferry.operators.ranges import Range, overlaps_any, periods_around
+from eventferry.scratch import materialize
 from eventferry.sources.folders import Folder, RollingFolder
 from eventferry.sources.keyed_tables import KeyedTable
 from eventferry.sources.tables import Table
@@ -43,7 +44,8 @@ class Neighbourhood:
         slot = time_slot("event_time", self.slot_width)
         shifted_slots = F.explode(F.array(*(slot + shift for shift in shifts))).alias("slot")
         cells = self.centres.select(*self.keys, shifted_slots).distinct()
-        return lookup(self.events.withColumn("slot", slot), cells, cells.columns, "left_semi").drop("slot")
+        nearby = lookup(self.events.withColumn("slot", slot), cells, cells.columns, "left_semi")
+        return materialize(nearby.drop("slot"))
 
 
 class EventMemory:
