@@ -69,7 +69,7 @@ class _Place(NamedTuple):
     unread: bool = False
     furniture: bool = False
     link: bool = False
-    heading: str = ""
+    block: str = ""
     # 3 inside an article, 2 inside the main element, 1 inside an element that is merely named so.
     standing: int = 0
     regions: tuple[int, ...] = (0,)
@@ -80,6 +80,7 @@ class Line:
     """A block of text, and the number of tags since the block before it."""
 
     text: str
+    n_links: int
     n_link_chars: int
     n_tags: int
     place: _Place
@@ -105,7 +106,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ``sigma`` is the width of the smoothing, in lines.
     """
     lines = read_lines(html)
-    if not any(map(_is_prose, lines)) and any(line.place.heading == "h1" for line in lines):
+    if not any(map(_is_prose, lines)) and any(line.place.block == "h1" for line in lines):
         # Some frameworks wrap a whole page in one form.
         lines = read_lines(html, _FURNITURE - {"form"})
     standing = _content_standing(lines)
@@ -152,13 +153,19 @@ def _is_prose(line: Line) -> bool:
     return not line.place.furniture and 2 * line.n_link_chars <= len(line.text)
 
 
+def _is_menu(line: Line) -> bool:
+    """Nearly all links, unless it is a heading or a paragraph that happens to be linked."""
+    is_linked_text = (line.place.block == "p" or line.place.block in _HEADINGS) and line.n_links <= 2
+    return 5 * line.n_link_chars >= 4 * len(line.text) and not is_linked_text
+
+
 def _content_standing(lines: list[Line]) -> int:
     """The highest standing with any prose, unless that is only a teaser beside the text with the page's title."""
     sizes: Counter[int] = Counter()
     for line in filter(_is_prose, lines):
         sizes[line.place.standing] += len(line.text)
     highest = max(sizes, default=0)
-    titles = [line for line in lines if line.place.heading == "h1" and _is_prose(line)]
+    titles = [line for line in lines if line.place.block == "h1" and _is_prose(line)]
     titled = max((title.place.standing for title in titles), default=highest)
     return titled if sizes[titled] > _TEASER_FACTOR * sizes[highest] else highest
 
@@ -173,9 +180,8 @@ def _regions(lines: list[Line], eligible: np.ndarray, is_content: np.ndarray, st
             continue
         # The page as a whole, region 0, stands only for the text that is in no container.
         inside = is_eligible and not regions.isdisjoint(line.place.regions[not standing :] or (0,))
-        is_link_list = not line.place.heading and 5 * line.n_link_chars >= 4 * len(line.text)
-        introduces_next = was_chosen and line.place.heading and _is_prose(line)
-        if was_chosen := (inside and not is_link_list) or introduces_next:
+        introduces_next = was_chosen and line.place.block in _HEADINGS and _is_prose(line)
+        if was_chosen := (inside and not _is_menu(line)) or introduces_next:
             chosen.append(line)
     return chosen[::-1]
 
@@ -191,7 +197,8 @@ class _LineReader(HTMLParser):
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._first_place = self._open[0]
-        self._n_link_chars = self._n_tags = self._n_regions = 0
+        self._link_sizes: list[int] = []
+        self._n_tags = self._n_regions = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].unread:
@@ -217,7 +224,7 @@ class _LineReader(HTMLParser):
             self._first_place = place
         self._pieces.append(data)
         if place.link:
-            self._n_link_chars += len(data.strip()) + 1
+            self._link_sizes.append(len(data.strip()) + 1)
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Skip ``<![...>`` as browsers do; the inherited method raises on names that it does not know."""
@@ -228,7 +235,7 @@ class _LineReader(HTMLParser):
         self._end_line()
 
     def _inner_place(self, tag: str, attributes: dict[str, str | None]) -> _Place:
-        _, unread, furniture, link, heading, standing, regions = self._open[-1]
+        _, unread, furniture, link, block, standing, regions = self._open[-1]
         named_furniture = named_article = False
         if attributes and tag not in ("html", "body"):
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
@@ -244,7 +251,7 @@ class _LineReader(HTMLParser):
             standing = max(standing, declared)
         link |= tag == "a" and "href" in attributes
         furniture = (furniture or is_furniture) and tag != "main"
-        return _Place(tag, unread, furniture, link, tag if tag in _HEADINGS else heading, standing, regions)
+        return _Place(tag, unread, furniture, link, tag if tag in _BLOCKS else block, standing, regions)
 
     def _close_implied(self, tag: str) -> None:
         """A block ends an open paragraph, and an item, cell or row ends the one before it."""
@@ -267,8 +274,9 @@ class _LineReader(HTMLParser):
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
             if text:
-                self.lines.append(Line(text, min(self._n_link_chars, len(text)), self._n_tags, self._first_place))
-            self._pieces, self._n_link_chars, self._n_tags = [], 0, 0
+                links = len(self._link_sizes), min(sum(self._link_sizes), len(text))
+                self.lines.append(Line(text, *links, self._n_tags, self._first_place))
+            self._pieces, self._link_sizes, self._n_tags = [], [], 0
 
 
 @lru_cache(1 << 12)

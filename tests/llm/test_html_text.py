@@ -52,6 +52,11 @@ def test_references_white_space_inline_markup_and_scripts():
     assert main_text(page) == "a&b! <i> unbroken link on\ntwo"
 
 
+def test_a_linked_paragraph_stays_but_a_row_of_links_goes():
+    row = " | ".join(f"<a href=/>{word}</a>" for word in ("Previous", "Contents", "Following"))
+    assert main_text(f"<article>{BODY}<p><a href=/>Source</a><p>{row}").split("\n") == [*BLOCKS, "Source"]
+
+
 def test_sample_pages_give_their_articles(sample_dir):
     for page in stored_rows(sample_dir, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
