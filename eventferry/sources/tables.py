@@ -225,7 +225,8 @@ class Table:
         """Swap what the loads ``loads_read`` hold of some days for ``rows``. No other file is touched.
 
         The new days are stored whole before any old folder is set aside. Should the job stop in
-        between, the next :meth:`read` or :meth:`ensure` completes the swap.
+        between, the next :meth:`read` or :meth:`ensure` completes the swap. A DataFrame that was
+        read earlier can afterwards give only the other days.
         """
         if not self.ensure().is_by_day:
             raise ValueError(f"table {self.name} is not filed by day; compact it first")

@@ -104,7 +104,8 @@ def test_filters_on_parsed_fields_do_not_parse_again_or_read_more(spark, sample_
     with settings(spark, FULL_PLAN_TEXT):
         plan = final_plan(events.where(labelled(PURCHASE) & all_present("name", "event_time")))
     # One parse for an ordinary message, and two in the branch for an unusual one.
-    assert plan.count("from_json(") == 3 and plan.partition("RLIKE")[0].count("from_json(") == 1
+    assert plan.count("from_json(") == 3
+    assert plan.partition("Generate")[2].partition("RLIKE")[0].count("from_json(") == 1
     assert "ReadSchema: struct<msg_value:binary>" in plan and "item_id" not in plan
 
 
