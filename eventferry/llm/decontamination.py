@@ -19,7 +19,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.llm.arrays import bounded_slices, covered, factorize, lists, offsets_of, owners_of, ranges, runs
@@ -253,7 +253,7 @@ def _with_further(found: DataFrame, further: Iterable[DataFrame]) -> DataFrame:
     joined = lookup(found.select("*", digest), by_text, [key], "left")
     hits, item_ids = (F.coalesce(F.concat(name, F.col(extra)[name]), name) for name in ("hits", "item_ids"))
 
-    def absorb(merged, hit):
+    def absorb(merged: Column, hit: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
         widened = F.array(last.withField("end", F.greatest(last["end"], hit["end"])))
         touching = F.concat(F.slice(merged, 1, F.size(merged) - 1), widened)

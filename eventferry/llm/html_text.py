@@ -19,11 +19,12 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.llm.arrays import python_values
-from eventferry.llm.tasks import plain_text, with_computed
+from eventferry.llm.tasks import Columns, plain_text, with_computed
 
 
 def _names(text: str) -> frozenset[str]:
@@ -93,7 +94,7 @@ def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     gives an empty text. Broken markup is read as far as it makes sense, and never raises.
     """
 
-    def extract(htmls):
+    def extract(htmls: pa.Array) -> Columns:
         return {"text": [main_text(html, sigma) for html in python_values(htmls)]}
 
     extracted = with_computed(pages, extract, "text string", plain_text("html"))
@@ -116,7 +117,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     # On a logarithmic scale, one very long paragraph does not become a cluster of its own.
     smoothed = smooth(np.log1p(ratios), sigma)
-    is_content = (smoothed >= cluster_threshold(smoothed[eligible])) & (ratios > 0)
+    is_content = (smoothed >= cluster_threshold(smoothed[ratios > 0])) & (ratios > 0)
     return "\n".join(line.text for line in _regions(lines, eligible, is_content, standing))
 
 
