@@ -103,11 +103,11 @@ def fit_quality(
     """Train on examples whose label is 1 for good texts. Without examples, every text scores 0.5."""
     bias_feature = 1 << hashing.bits
     learner = Ftrl(bias_feature + 1, alpha=alpha, beta=beta, l1=l1, l2=l2)
-    vectors = list(hashing.vectors(examples.texts))
     shuffler = np.random.default_rng(0)
     for _ in range(epochs):
-        for row in shuffler.permutation(len(examples)):
-            features, values = vectors[row]
+        # Vectors take several times the room of their texts, so each epoch makes them anew.
+        order = shuffler.permutation(len(examples))
+        for row, (features, values) in zip(order, hashing.vectors(examples.texts.take(order))):
             with_bias = np.append(features, bias_feature), np.append(values, 1.0)
             learner.update(*with_bias, examples.labels[row], examples.weights[row])
     weights = learner.weights()
