@@ -22,11 +22,11 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventferry.llm.arrays import owners_of, runs, sums
+from eventferry.llm.arrays import lists, offsets_of, owners_of, runs, sums
 from eventferry.llm.memo import WordMemo
 from eventferry.llm.tasks import Columns, plain_text, unused_name, with_computed
 from eventferry.llm.text_rules import BASE_COUNTS, base_counts, fails_base_rules
-from eventferry.llm.words import ByteClass, Words
+from eventferry.llm.words import ByteClass, Words, scramble
 from eventferry.operators.joins import lookup
 from eventferry.scratch import materialize
 
@@ -37,6 +37,8 @@ MEASURES = ("chars_per_token", "fallback_share", "entropy", "collision_entropy")
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,1000}(?!\S)|\s{1,1000}"""
 _SCRIPTS = "None Latin Cyrillic Greek Arabic Hebrew Devanagari Thai Hangul Han Hiragana Katakana Other".split()
 _ASCII_LETTERS = ByteClass(rb"[A-Za-z]")
+# Texts with 80% of their word triples in common share a key 9,998 times in 10,000; with 10%, once in 100.
+_COPY_KEYS, _HASHES_PER_KEY, _SHINGLE_WIDTH = 12, 3, 3
 
 
 class Vocabulary(ABC):
@@ -119,7 +121,8 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
     ``fertility`` maps ``<vocabulary>_<measure>`` to a value, for each of the ``MEASURES``. Entropies are
     in bits. Shannon's grows with the length of a text; the collision entropy, from the chance that two of
     its tokens are equal, does not, and so has the tighter band. A null or wordless text has all
-    counts and measures 0, and the script ``None``.
+    counts and measures 0, and the script ``None``. ``text_hash`` and ``copy_keys`` let :func:`fit_bands`
+    recognise copies and near copies without the text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(list(vocabularies))
     names = [name for vocabulary in vocabularies for name in vocabulary.measures]
@@ -130,9 +133,10 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
         columns = [column for each in shared.value for column in each.measure(words, counts["word_chars"]).values()]
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(names)
         fertility = pa.MapArray.from_arrays(offsets, pa.array(names * len(texts)), np.column_stack(columns).ravel())
-        return {**counts, "script": _main_scripts(words), "fertility": fertility}
+        return {**counts, "script": _main_scripts(words), "fertility": fertility, "copy_keys": _copy_keys(words)}
 
-    return with_computed(docs, measure, f"{BASE_COUNTS}, script string, fertility map<string, double>", plain_text())
+    added = f"{BASE_COUNTS}, script string, fertility map<string, double>, copy_keys array<long>"
+    return with_computed(docs, measure, added, plain_text()).withColumn("text_hash", F.xxhash64(plain_text()))
 
 
 def fit_bands(measured: DataFrame, *, spread: float = 4.0, min_texts: int = 30) -> DataFrame:
@@ -142,9 +146,13 @@ def fit_bands(measured: DataFrame, *, spread: float = 4.0, min_texts: int = 30)
     texts that pass the base rules. However alike those are, it reaches a fifth of the median (a tenth
     for entropies), and 0.05. Low fallback and high entropy are never faults. A cohort is ``<script>`` or
     ``<script>/<lang>``; a ``lang`` column is optional. Bands may also be written by hand, or stored and reused.
+
+    Copies and near copies of a text count once in a cohort, towards its quartiles and towards ``min_texts``,
+    so that much-copied junk does not become what is usual.
     """
     members = measured.where(~fails_base_rules()).withColumn("cohort", F.explode(F.array(*_cohorts(measured))))
-    values = members.dropna(subset="cohort").select("cohort", F.explode("fertility").alias("measure", "value"))
+    originals = _without_copies(members.dropna(subset="cohort"))
+    values = originals.select("cohort", F.explode("fertility").alias("measure", "value"))
     # Rounding bounds the number of distinct values, and with it what a cohort of any size sends to one task.
     histogram = values.groupBy("cohort", "measure", F.round("value", 3).alias("value")).count()
     quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles")
@@ -185,6 +193,29 @@ def _cohorts(measured: DataFrame) -> tuple[Column, Column]:
     return F.concat("script", F.lit("/"), language.cast("string")), F.col("script")
 
 
+def _without_copies(members: DataFrame) -> DataFrame:
+    """One row for each text that has the least hash in its cohort under every one of its copy keys.
+
+    Copies are merged by aggregation before the join, so no task receives a whole group of them.
+    """
+    keyed = members.select("cohort", "text_hash", F.explode("copy_keys").alias("key"))
+    firsts = keyed.groupBy("cohort", "key").agg(F.min("text_hash").alias("text_hash"))
+    originals = firsts.groupBy("cohort", "text_hash").count().where(F.col("count") == _COPY_KEYS)
+    distinct = members.select("cohort", "text_hash", "fertility").dropDuplicates(["cohort", "text_hash"])
+    return distinct.join(originals, ["cohort", "text_hash"], "left_semi")
+
+
+def _copy_keys(words: Words) -> pa.Array:
+    """Banded MinHash keys over all the word triples of each text. A text without a triple has none."""
+    shingles = words.windows(_SHINGLE_WIDTH)
+    starts = runs(shingles.rows)[:-1]
+    keys = np.zeros((len(starts), _COPY_KEYS), np.uint64)
+    for factors in scramble(np.arange(_HASHES_PER_KEY * _COPY_KEYS)).reshape(-1, _COPY_KEYS) | np.uint64(1):
+        least = [np.minimum.reduceat(shingles.hashes * factor, starts) for factor in factors]
+        keys = scramble(keys ^ np.column_stack(least))
+    return lists(keys.view(np.int64).ravel(), offsets_of((words.counts >= _SHINGLE_WIDTH) * _COPY_KEYS))
+
+
 def _main_scripts(words: Words) -> pa.Array:
     """The script that most of each text's letters are in."""
     counts = np.zeros((len(words.counts), len(_SCRIPTS)), np.int64)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventferry.llm.fertility import PieceVocabulary, RankVocabulary, fit_bands, judge_texts, measure_texts
 from eventferry.llm.jobs import PIECE_MODEL, RANK_MODEL
 from eventferry.llm.pieces import vocabulary_file
-from tests.llm.corpus import DOCS, odd_documents, prose, words
+from tests.llm.corpus import DOCS, edited, odd_documents, prose, words
 from tests.support import stored_rows
 
 
@@ -77,6 +77,21 @@ def test_each_language_has_its_own_bands_and_a_rare_one_those_of_its_script(spar
     assert "pieces_entropy" in faults["filler"][1]
 
 
+@pytest.mark.parametrize("n_edits", [0, 3])
+def test_a_third_of_the_rows_as_copies_of_one_junk_text_do_not_loosen_the_bands(spark, vocabularies, n_edits):
+    chance = random.Random(3)
+    # Junk made up for the test.
+    junk = [" ".join(base64.b64encode(chance.randbytes(12)).decode() for _ in range(100)) for _ in range(10)]
+    texts = [prose(chance, chance.randint(60, 400)) for _ in range(190)] + junk
+    texts += [edited(chance, junk[0], n_edits) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumn("lang", F.lit("aa"))
+    measured = measure_texts(docs, vocabularies).drop("text").cache()
+    judged = judge_texts(measured, fit_bands(measured)).orderBy("doc_id").collect()
+    assert [row.kept for row in judged] == [True] * 190 + [False] * 110
+    fitted = [fit_bands(measured, min_texts=n).where(F.col("cohort") == "Latin/aa") for n in (200, 201)]
+    assert [bands.isEmpty() for bands in fitted] == [False, True]
+
+
 def test_bands_by_hand_no_bands_and_no_rows(spark, vocabularies):
     measured = measure_texts(spark.createDataFrame([(1, prose(random.Random(2), 80))] * 2, DOCS), vocabularies).cache()
     entropy = measured.first().fertility["ranks_entropy"]
