@@ -3,7 +3,8 @@
 Prose takes few tokens for its characters, seldom needs byte fallback and uses varied tokens.
 Encoded data, symbol spam and mis-decoded text take many tokens, and machine-made filler keeps using
 the same ones. What is usual depends on the language, so each measure has a band per language, or
-per script where the language is unknown or rare, and a text outside a band is rejected.
+per script where the language is unknown or rare, and a text outside a band is rejected. Texts in a
+rare script, and those without letters, are held to fixed limits instead.
 
     measured = measure_texts(docs, vocabularies)
     judged = judge_texts(measured, fit_bands(measured))
@@ -39,6 +40,13 @@ _SCRIPTS = "None Latin Cyrillic Greek Arabic Hebrew Devanagari Thai Hangul Han H
 _ASCII_LETTERS = ByteClass(rb"[A-Za-z]")
 # Texts with 80% of their word triples in common share a key 9,998 times in 10,000; with 10%, once in 100.
 _COPY_KEYS, _HASHES_PER_KEY, _SHINGLE_WIDTH = 12, 3, 3
+# Limits for texts without a band, as (usual limit, exceptions by script). Vocabularies know the words of
+# Latin text, the letters of the other named scripts, and perhaps only the bytes of the rest.
+_FIXED_LIMITS = {
+    "chars_per_token": (0.5, {"None": 2.0, "Latin": 1.4, "Other": 0.28}),
+    "fallback_share": (0.5, {"None": 0.1, "Other": 1.0}),
+    "collision_entropy": (2.0, {"None": 6.0, "Latin": 5.0}),
+}
 
 
 class Vocabulary(ABC):
@@ -148,9 +156,10 @@ def fit_bands(measured: DataFrame, *, spread: float = 4.0, min_texts: int = 30)
     ``<script>/<lang>``; a ``lang`` column is optional. Bands may also be written by hand, or stored and reused.
 
     Copies and near copies of a text count once in a cohort, towards its quartiles and towards ``min_texts``,
-    so that much-copied junk does not become what is usual.
+    so that much-copied junk does not become what is usual. Texts without letters set no band, however many.
     """
-    members = measured.where(~fails_base_rules()).withColumn("cohort", F.explode(F.array(*_cohorts(measured))))
+    eligible = measured.where(~fails_base_rules() & (F.col("script") != "None"))
+    members = eligible.withColumn("cohort", F.explode(F.array(*_cohorts(measured))))
     originals = _without_copies(members.dropna(subset="cohort"))
     values = originals.select("cohort", F.explode("fertility").alias("measure", "value"))
     # Rounding bounds the number of distinct values, and with it what a cohort of any size sends to one task.
@@ -168,8 +177,8 @@ def judge_texts(measured: DataFrame, bands: DataFrame) -> DataFrame:
     """Add ``base_failed``, the measures that are ``out_of_band``, and ``kept`` if there is neither.
 
     A text fails the base rules with fewer than 50 words, or with more than half of them repeated. It
-    is held to the bands of its language, else of its script, else to none. A null limit is no limit,
-    and a value on a limit is inside.
+    is held to the bands of its language, else of its script, else to wide fixed limits, which it fails
+    only if it does so under every vocabulary. A null limit is no limit, and a value on a limit is inside.
     """
     limits = F.collect_list(F.struct("measure", "low", "high"))
     by_cohort = materialize(bands.groupBy("cohort").agg(limits.alias("limits")))
@@ -183,7 +192,8 @@ def judge_texts(measured: DataFrame, bands: DataFrame) -> DataFrame:
         value = F.try_element_at("fertility", band["measure"])
         return (value < band["low"]) | (value > band["high"])
 
-    faults = F.coalesce(F.array_sort(F.filter(F.coalesce(*chosen), is_outside)["measure"]), F.array())
+    unbanded = F.concat(*map(_beyond_fixed_limit, _FIXED_LIMITS))
+    faults = F.array_sort(F.coalesce(F.filter(F.coalesce(*chosen), is_outside)["measure"], unbanded))
     judged = banded.withColumns({"base_failed": fails_base_rules(), "out_of_band": faults}).drop(*chosen)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))
 
@@ -193,6 +203,15 @@ def _cohorts(measured: DataFrame) -> tuple[Column, Column]:
     return F.concat("script", F.lit("/"), language.cast("string")), F.col("script")
 
 
+def _beyond_fixed_limit(measure: str) -> Column:
+    """The names of this measure under all vocabularies if each is beyond the script's limit, and else none."""
+    usual, by_script = _FIXED_LIMITS[measure]
+    limit = F.coalesce(*(F.when(F.col("script") == script, own) for script, own in by_script.items()), F.lit(usual))
+    values = F.map_filter("fertility", lambda name, _: name.endswith(f"_{measure}"))
+    beyond = F.forall(F.map_values(values), lambda each: each > limit if measure == "fallback_share" else each < limit)
+    return F.when(beyond, F.map_keys(values)).otherwise(F.array())
+
+
 def _without_copies(members: DataFrame) -> DataFrame:
     """One row for each text that has the least hash in its cohort under every one of its copy keys.
 

@@ -92,6 +92,29 @@ def test_a_third_of_the_rows_as_copies_of_one_junk_text_do_not_loosen_the_bands(
     assert [bands.isEmpty() for bands in fitted] == [False, True]
 
 
+@pytest.mark.parametrize("n_letterless", [2, 40])
+def test_junk_without_letters_or_in_a_rare_script_is_rejected_but_prose_is_kept(spark, vocabularies, n_letterless):
+    chance = random.Random(4)
+
+    def noise(first, last):
+        return " ".join("".join(chr(chance.randint(ord(first), ord(last))) for _ in range(6)) for _ in range(80))
+
+    # Junk and sentences made up for the test.
+    junk = [noise(*ends) for ends in ["09", "!/"] * n_letterless + ["Az", "Ѐӿ", "一鿿", "𒀀𒌀"]]
+    sentences = [
+        "Sáng nay chúng tôi đi chợ mua rau và trái cây, sau đó về nhà nấu bữa trưa cho cả gia đình. Buổi chiều "
+        "trời mưa to nên mọi người ngồi đọc sách, uống trà rồi kể chuyện ngày xưa.",
+        "Сегодня утром мы пошли на рынок за овощами и фруктами, а потом вернулись домой готовить обед.",
+        "आज सुबह हम सब्ज़ी और फल खरीदने बाज़ार गए और फिर खाना बनाने घर लौट आए",
+        "ዛሬ ጠዋት አትክልትና ፍራፍሬ ለመግዛት ወደ ገበያ ሄድን ከዚያም ወደ ቤት ተመለስን",
+    ]
+    clean = [" ".join(chance.choices(sentence.split(), k=60)) for sentence in sentences]
+    measured = measure_texts(spark.createDataFrame(list(enumerate(clean + junk)), DOCS), vocabularies).cache()
+    judged = judge_texts(measured, fit_bands(measured)).orderBy("doc_id").collect()
+    assert not any(row.base_failed for row in judged)
+    assert [row.kept for row in judged] == [True] * len(clean) + [False] * len(junk)
+
+
 def test_bands_by_hand_no_bands_and_no_rows(spark, vocabularies):
     measured = measure_texts(spark.createDataFrame([(1, prose(random.Random(2), 80))] * 2, DOCS), vocabularies).cache()
     entropy = measured.first().fertility["ranks_entropy"]
