@@ -12,7 +12,7 @@ no text at all, like the text of links.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import cache, lru_cache
 from html.parser import HTMLParser
@@ -57,12 +57,21 @@ _FURNITURE_WORDS = _names(
 _ARTICLE_WORDS = _names("article articlebody content entry main post story")
 _STATE_WORDS = _names("category has is layout no tag with without")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# As in browsers, nesting has a limit; deeper elements count as tags but open nothing.
-_DEEPEST = 256
 _FEED_CHARS = 1 << 16
 _TEASER_FACTOR = 10
 
 
+@dataclass(eq=False, repr=False, slots=True)
+class _Region:
+    """A container, and the one that it is part of. A container declared to be the content is part of none."""
+
+    parent: "_Region | None" = None
+
+
+# The page as a whole is no region's parent: it stands only for the text that is in no container.
+_PAGE = _Region()
+
+
 class _Place(NamedTuple):
     """What the open elements say about the text inside them."""
 
@@ -73,7 +82,8 @@ class _Place(NamedTuple):
     block: str = ""
     # 3 inside an article, 2 inside the main element, 1 inside an element that is merely named so.
     standing: int = 0
-    regions: tuple[int, ...] = (0,)
+    region: _Region = _PAGE
+    declared_region: _Region = _PAGE
 
 
 @dataclass(frozen=True)
@@ -173,20 +183,29 @@ def _content_standing(lines: list[Line]) -> int:
 
 def _regions(lines: list[Line], eligible: np.ndarray, is_content: np.ndarray, standing: int) -> list[Line]:
     """The lines of the regions that have content, and the headings that lead up to them, but no lists of links."""
-    content = [line.place.regions for line, chosen in zip(lines, is_content) if chosen and _is_prose(line)]
-    regions = {nested[0] if standing else nested[-1] for nested in content}
+    content = [line.place for line, chosen in zip(lines, is_content) if chosen and _is_prose(line)]
+    verdicts = {None: False} | {place.declared_region if standing else place.region: True for place in content}
     chosen, was_chosen = [], False
     for line, is_eligible in zip(reversed(lines), eligible[::-1]):
         if line.place.furniture:
             continue
-        # The page as a whole, region 0, stands only for the text that is in no container.
-        inside = is_eligible and not regions.isdisjoint(line.place.regions[not standing :] or (0,))
+        inside = is_eligible and _inherited(line.place.region, verdicts)
         introduces_next = was_chosen and line.place.block in _HEADINGS and _is_prose(line)
         if was_chosen := (inside and not _is_menu(line)) or introduces_next:
             chosen.append(line)
     return chosen[::-1]
 
 
+def _inherited(region: _Region | None, verdicts: dict[_Region | None, bool]) -> bool:
+    """The verdict on the nearest region that has one. Those on the way get it too, so none is passed twice."""
+    passed = []
+    while region not in verdicts:
+        passed.append(region)
+        region = region.parent
+    verdicts.update(dict.fromkeys(passed, verdicts[region]))
+    return verdicts[region]
+
+
 class _LineReader(HTMLParser):
     """Turns parser events into lines. Only the open elements are remembered."""
 
@@ -195,11 +214,11 @@ class _LineReader(HTMLParser):
         self._furniture = furniture
         self.lines: list[Line] = []
         self._open = [_Place("")]
-        self._n_open: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._first_place = self._open[0]
         self._link_sizes: list[int] = []
-        self._n_tags = self._n_regions = 0
+        self._n_tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].unread:
@@ -207,9 +226,9 @@ class _LineReader(HTMLParser):
             if tag != "br":
                 self._close_implied(tag)
         self._n_tags += 1
-        if tag not in _VOID and (len(self._open) < _DEEPEST or (tag in _UNREAD and not self._open[-1].unread)):
+        if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(self._inner_place(tag, dict(attrs)))
-            self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._n_tags += 1
@@ -236,7 +255,7 @@ class _LineReader(HTMLParser):
         self._end_line()
 
     def _inner_place(self, tag: str, attributes: dict[str, str | None]) -> _Place:
-        _, unread, furniture, link, block, standing, regions = self._open[-1]
+        _, unread, furniture, link, block, standing, region, declared_region = self._open[-1]
         named_furniture = named_article = False
         if attributes and tag not in ("html", "body"):
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
@@ -246,30 +265,31 @@ class _LineReader(HTMLParser):
         is_furniture = named_furniture or (tag in self._furniture and not (tag == "header" and standing > 1))
         unread |= tag in _UNREAD or (is_furniture and tag not in _BLOCKS)
         if tag in _CONTAINERS and tag != "body":
-            self._n_regions += 1
             declared = 3 if tag == "article" else 2 if "main" in (tag, attributes.get("role")) else int(named_article)
-            regions = (self._n_regions,) if declared >= max(standing, 1) else (*regions, self._n_regions)
+            if declared >= max(standing, 1):
+                region = declared_region = _Region()
+            else:
+                region = _Region(None if region is _PAGE else region)
             standing = max(standing, declared)
         link |= tag == "a" and "href" in attributes
         furniture = (furniture or is_furniture) and tag != "main"
-        return _Place(tag, unread, furniture, link, tag if tag in _BLOCKS else block, standing, regions)
+        return _Place(tag, unread, furniture, link, tag if tag in _BLOCKS else block, standing, region, declared_region)
 
     def _close_implied(self, tag: str) -> None:
         """A block ends an open paragraph, and an item, cell or row ends the one before it."""
         self._close("p")
-        for place in reversed(self._open if tag in _SIBLINGS else ()):
-            if place.tag in _SCOPES:
-                break
-            if place.tag in _SIBLINGS[tag].split():
-                self._close(place.tag)
-                break
+        if tag in _SIBLINGS:
+            depths = (self._depths[name] for name in (*_SCOPES, *_SIBLINGS[tag].split()))
+            nearest = self._open[max((each[-1] for each in depths if each), default=0)].tag
+            if nearest in _SIBLINGS:
+                self._close(nearest)
 
     def _close(self, tag: str) -> None:
         """Close the innermost element of this name, if any is open, with all that it left open."""
         closed = None
-        while self._n_open[tag] and closed != tag:
+        while self._depths[tag] and closed != tag:
             closed = self._open.pop().tag
-            self._n_open[closed] -= 1
+            self._depths[closed].pop()
 
     def _end_line(self) -> None:
         if self._pieces:

@@ -46,6 +46,18 @@ def test_the_article_and_nothing_else(build):
     assert main_text(PAGES[build]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<font>"])
+@pytest.mark.parametrize("build", ["semantic", "named", "furniture inside"])
+def test_furniture_is_left_out_at_any_depth(build, unclosed):
+    assert main_text(unclosed * 1_000 + PAGES[build]).split("\n") == BLOCKS
+
+
+def test_deep_end_tags_do_not_end_the_article():
+    deep = "<div>" * 30_000 + "<li>deep</li>" * 30_000 + "</div>" * 30_000
+    page = f'<div class="entry">{deep}{BODY}</div><div>{OTHER}</div>'
+    assert main_text(page).split("\n") == ["deep"] * 30_000 + BLOCKS
+
+
 def test_references_white_space_inline_markup_and_scripts():
     page = '<p> a&amp;b&#33;\n &lt;i&gt;\tun<b>bro</b>ken <a href=x>link</a>'
     page += '<script>"</p>"</script> on<!-- <p> --><p>two'
