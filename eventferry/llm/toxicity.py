@@ -8,6 +8,7 @@ the other. There is no word list. Inserted letters (``idiiot``) are bridged by t
 inserted marks (``i.d.i.o.t``) and spaces (``i d i o t``) are closed when terms are made.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,10 +29,6 @@ from eventferry.llm.training import Examples, sigmoid
 _SENTENCE_END = r"[.!?]+\s+|\n"
 # The suspicion from which a term marks its sentence as toxic.
 _TELLING = 0.25
-_PASSES = 3
-_RANDOM_NEGATIVES = 4_000
-_HARD_NEGATIVES = 3_000
-_DISGUISED_POSITIVES = 3_000
 
 
 @dataclass(frozen=True)
@@ -91,14 +88,26 @@ def label_sentences(documents: Examples) -> Examples:
 
 
 def fit_toxicity(
-    sentences: Examples, kernel: SubsequenceKernel = SubsequenceKernel(), *, n_landmarks: int = 512, cost: float = 10.0
+    sentences: Examples,
+    kernel: SubsequenceKernel = SubsequenceKernel(),
+    *,
+    n_landmarks: int = 512,
+    cost: float = 10.0,
+    witness_passes: int = 3,
+    n_random_negatives: int = 4_000,
+    n_hard_negatives: int = 3_000,
+    n_disguised: int = 3_000,
 ) -> ToxicityModel:
     """Train on sentences whose label is 1 if they are toxic. Unless both labels have terms, no text is toxic.
 
-    ``cost`` is the penalty on margin violations. Each pass adds the clean terms that the machine so
-    far finds most toxic, and chooses the witnesses anew. The landmarks are the commonest witnesses
-    and the hardest clean terms.
+    ``cost`` is the penalty on margin violations. The machine is solved on a working set that begins with
+    ``n_random_negatives`` clean terms. Each pass adds up to ``n_hard_negatives`` more, those that look most
+    toxic so far, until no clean term outside the set violates the margin; the solution is then that for all
+    of them. The first ``witness_passes`` also choose the witnesses anew, ``n_disguised`` misspellings of them
+    at most, and the landmarks: the commonest witnesses and the hardest clean terms.
     """
+    if min(witness_passes, n_hard_negatives, n_disguised) < 1:
+        raise ValueError("witness_passes, n_hard_negatives and n_disguised must be at least 1")
     bags = bags_of(sentences.texts)
     terms = np.array(python_values(bags.terms), object)
     toxic = sentences.labels == 1
@@ -107,29 +116,36 @@ def fit_toxicity(
         return ToxicityModel(KernelSum(kernel, pd.Index([], np.uint64), np.zeros(0)), 0.0, -np.inf)
     chance = np.random.default_rng(0)
     clean_terms = chance.permutation(np.flatnonzero(clean_sightings))
-    negatives = clean_terms[:_RANDOM_NEGATIVES]
+    negatives = clean_terms[:n_random_negatives]
     margins = suspicion_of(bags, sentences.labels)
     precedence = np.where(margins >= _TELLING, 1e6, 0)
-    for _ in range(_PASSES):
+    for _ in range(witness_passes):
         worst = bags.worst(precedence + margins)[1]
         witnesses, sightings = np.unique(worst[toxic & (worst >= 0)], return_counts=True)
-        hardest = clean_terms[np.argsort(-margins[clean_terms], kind="stable")[:_HARD_NEGATIVES]]
+        hardest = clean_terms[np.argsort(-margins[clean_terms], kind="stable")[:n_hard_negatives]]
         negatives = np.union1d(negatives, hardest)
         commonest = witnesses[np.argsort(-sightings, kind="stable")[: n_landmarks // 2]]
         space = Nystroem(terms[factorize(np.concatenate([commonest, hardest]))[1][:n_landmarks]], kernel)
-        disguised, disguise_weight = _disguised(terms[witnesses], sightings, chance)
+        disguised, disguise_weight = _disguised(terms[witnesses], sightings, n_disguised, chance)
         strings = [*terms[witnesses], *disguised, *terms[negatives]]
         signs = np.where(np.arange(len(strings)) < len(witnesses) + len(disguised), 1.0, -1.0)
         weights = [np.sqrt(sightings), np.full(len(disguised), disguise_weight), np.sqrt(clean_sightings[negatives])]
-        direction, bias = fit_svm(space.embed(strings), signs, cost * np.concatenate(weights))
-        margin = space.linear_function(direction)
+        machine = _Machine(space, cost)
+        margin, bias = machine.learn(strings, signs, np.concatenate(weights))
+        margins = margin(terms)
+    while len(violators := np.setdiff1d(clean_terms[margins[clean_terms] + bias > -1], negatives)):
+        hardest = violators[np.argsort(-margins[violators], kind="stable")[:n_hard_negatives]]
+        negatives = np.union1d(negatives, hardest)
+        margin, bias = machine.learn(terms[hardest], -np.ones(len(hardest)), np.sqrt(clean_sightings[hardest]))
         margins = margin(terms)
     greatest, worst = bags.worst(margins)
     slope = _calibrate(greatest[worst >= 0] + bias, toxic[worst >= 0])
     return ToxicityModel(margin, slope, slope * bias)
 
 
-def fit_svm(vectors: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_svm(
+    vectors: np.ndarray, signs: np.ndarray, costs: np.ndarray, start: tuple[np.ndarray, float] | None = None
+) -> tuple[np.ndarray, float]:
     """The direction and bias of a linear SVM with squared hinge loss, by Newton's method (Chapelle, 2007)."""
 
     def slack(solution: np.ndarray) -> np.ndarray:
@@ -138,7 +154,7 @@ def fit_svm(vectors: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[
     def loss(solution: np.ndarray) -> float:
         return solution[:-1] @ solution[:-1] + costs @ slack(solution) ** 2
 
-    solution = np.zeros(vectors.shape[1] + 1)
+    solution = np.append(*start) if start else np.zeros(vectors.shape[1] + 1)
     penalty = np.diag(np.append(np.ones(vectors.shape[1]), 1e-9))
     while True:
         curvature, pull = penalty.copy(), np.zeros(len(solution))
@@ -154,6 +170,21 @@ def fit_svm(vectors: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[
         solution = better
 
 
+class _Machine:
+    """An SVM whose examples grow. Each solution is the start for the next."""
+
+    def __init__(self, space: Nystroem, cost: float):
+        self._space, self._cost, self._solution = space, cost, None
+        self._examples = [space.embed([]), np.zeros(0), np.zeros(0)]
+
+    def learn(self, strings: Sequence[str], signs: np.ndarray, weights: np.ndarray) -> tuple[KernelSum, float]:
+        """The margin and bias that fit these examples and all earlier ones."""
+        added = self._space.embed(strings), signs, self._cost * weights
+        self._examples = list(map(np.concatenate, zip(self._examples, added)))
+        direction, bias = self._solution = fit_svm(*self._examples, self._solution)
+        return self._space.linear_function(direction), bias
+
+
 def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> float:
     """The slope of Platt's sigmoid. It is centred on the machine's own boundary, which thus scores 0.5."""
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
@@ -164,10 +195,12 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> float:
     return float(min(np.geomspace(0.5, 8, 25), key=loss))
 
 
-def _disguised(terms: np.ndarray, sightings: np.ndarray, chance: np.random.Generator) -> tuple[list[str], float]:
+def _disguised(
+    terms: np.ndarray, sightings: np.ndarray, limit: int, chance: np.random.Generator
+) -> tuple[list[str], float]:
     """Witnesses with a character doubled or put in, and a weight that makes them count as much as the plain ones."""
     shares, disguised = np.sqrt(sightings), []
-    for term in chance.choice(terms, min(_DISGUISED_POSITIVES, 50 * len(terms)), p=shares / shares.sum()):
+    for term in chance.choice(terms, min(limit, 50 * len(terms)), p=shares / shares.sum()):
         place = chance.integers(len(term))
         inserted = term[place] if chance.random() < 0.3 else chr(chance.integers(ord("a"), ord("z") + 1))
         disguised.append(term[: place + 1] + inserted + term[place + 1 :])

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,15 @@ def test_one_disguised_insult_in_a_long_text_is_found(toxicity, insult):
     assert toxicity.judge(pa.array([text]))["score"][0] >= 0.5
 
 
+def test_training_goes_on_until_no_clean_term_is_left_on_the_toxic_side():
+    alike = [insult + "".join(ending) for insult in INSULTS for ending in product("aeiost", repeat=2)]
+    clean = alike + prose(random.Random(5), 2_000).split()
+    sentences = Examples.of(clean + INSULTS * 20, [0] * len(clean) + [1] * 60)
+    model = fit_toxicity(sentences, n_landmarks=64, witness_passes=1, n_random_negatives=5, n_hard_negatives=20)
+    assert (model.judge(pa.array(clean))["score"] < 0.5).all()
+    assert (model.judge(pa.array(INSULTS))["score"] >= 0.5).all()
+
+
 def test_classifiers_are_right_on_unseen_texts(toxicity, quality):
     chance = random.Random(4)
     clean = pa.array([prose(chance, chance.randint(20, 2_000)) for _ in range(100)])
