@@ -9,7 +9,7 @@ kernel is normalised to 1 for equal strings.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import combinations
 
 import numpy as np
@@ -19,6 +19,7 @@ from eventferry.llm.arrays import offsets_of, ranges, runs
 from eventferry.llm.words import scramble
 
 _BLOCK_CELLS = 1 << 17
+_GAIN_SLOTS = 1 << 18
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C13)
 
 
@@ -40,6 +41,16 @@ class SubsequenceKernel:
     max_gaps: int = 2
     decay: float = 0.7
 
+    @cached_property
+    def shapes(self) -> list[tuple[np.ndarray, float]]:
+        """Every way to pick a subsequence from a given first character on, and its weight."""
+        picks = (steps for length in self.lengths for steps in _picks(length + self.max_gaps, length, self.max_gaps).T)
+        return [(steps, self.decay ** (steps[-1] + 1 - len(steps))) for steps in picks if not steps[0]]
+
+    def least_norm(self, width: int) -> float:
+        """The norm of a framed string in which no subsequence occurs twice."""
+        return sum(max(width - steps[-1], 0) * decay**2 for steps, decay in self.shapes) ** 0.5
+
     def blocks(self, strings: Sequence[str]) -> Iterator[_Block]:
         """The strings in blocks of equal length, whose subsequences numpy can pick all at once."""
         sizes = np.fromiter(map(len, strings), np.int64, len(strings))
@@ -73,6 +84,46 @@ class KernelSum:
             values[block.places] = weights[_find(block.keys, self.keys)] @ block.decays / block.norms
         return values
 
+    def ceilings(self, letters: str, cuts: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """Upper bounds on the values of the strings ``letters[cuts[first] : cuts[last]]``, in one pass over all.
+
+        The bound leaves out negative weights, and takes the least norm that a string of its length can have.
+        """
+        reach = max(self.kernel.lengths) + self.kernel.max_gaps
+        padded = np.frombuffer(f"{' ' * reach}{letters}{' ' * reach}".encode("utf-32-le"), np.uint32)
+        characters = scramble(padded).astype(np.uint32)
+        frame = np.full(len(cuts), characters[0])
+        inner = self._gains([characters[reach + step :][: len(letters)] for step in range(reach)])
+        opening = self._gains([frame, *(characters[cuts + reach + step] for step in range(reach - 1))])
+        closing = self._gains([*(characters[cuts + step] for step in range(1, reach)), frame], at_end=True)
+        totals, starts, ends = np.append(0, np.cumsum(inner, dtype=np.float64)), cuts[firsts], cuts[lasts]
+        within = totals[np.maximum(ends + 1 - min(self.kernel.lengths), starts)] - totals[starts]
+        widths = ends - starts + 2
+        norms = np.array([self.kernel.least_norm(max(width, reach)) for width in range(widths.max(initial=0) + 1)])
+        # The last summand covers rounding. In a short string, one subsequence may hold both ends of the frame.
+        return np.where(widths > reach, (opening[firsts] + within + closing[lasts]) / norms[widths] + 1e-4, np.inf)
+
+    def _gains(self, columns: list[np.ndarray], at_end: bool = False) -> np.ndarray:
+        """Per row, the most that subsequences can add which begin in the first column, or else end in the last."""
+        gains = np.zeros(len(columns[0]), np.float32)
+        for start in range(0, len(gains), _BLOCK_CELLS // 4):
+            part = slice(start, start + _BLOCK_CELLS // 4)
+            for steps, decay in self.kernel.shapes:
+                first, *rest = steps + (len(columns) - 1 - steps[-1]) * at_end
+                keys = columns[first][part].copy()
+                for step in rest:
+                    keys *= _MULTIPLIER.astype(np.uint32)
+                    keys += columns[step][part]
+                gains[part] += np.float32(decay) * self._gain_table.take(keys & (_GAIN_SLOTS - 1), mode="wrap")
+        return gains
+
+    @cached_property
+    def _gain_table(self) -> np.ndarray:
+        """By the last bits of a key, the greatest weight of any such subsequence, or 0."""
+        table = np.zeros(_GAIN_SLOTS, np.float32)
+        np.maximum.at(table, (self.keys.to_numpy() % _GAIN_SLOTS).astype(np.int64), self.weights.astype(np.float32))
+        return table
+
 
 class Nystroem:
     """Vectors whose dot products approximate the kernel, exactly so where one string is a landmark."""

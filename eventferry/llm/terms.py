@@ -11,9 +11,9 @@ from eventferry.llm.arrays import factorize, lists, offsets_of, python_values, r
 from eventferry.llm.tasks import value_slices
 from eventferry.llm.words import Words
 
-_MARKS = r"[^\pL\pM\pN]+"
+MARKS = r"[^\pL\pM\pN]+"
 # A longer word, such as a link or text in a script without spaces, is read in pieces that overlap by half.
-_LONGEST_TERM = 20
+LONGEST_TERM = 20
 _SHORTEST_SPACED_WORD = 3
 _STEM_LENGTHS = range(3, 9)
 # Stems are judged as if this many more clean texts had them, and this share of texts were toxic for no reason.
@@ -96,14 +96,14 @@ def suspicion_of(bags: Bags, labels: np.ndarray) -> np.ndarray:
 def _terms(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct terms, and the row and term of every sighting."""
     lower = pc.utf8_lower(words.vocabulary)
-    parted = pc.utf8_trim(pc.replace_substring_regex(lower, _MARKS, " "), " ")
+    parted = pc.utf8_trim(pc.replace_substring_regex(lower, MARKS, " "), " ")
     spaced_rows, spaced = _spaced_out(words, parted)
     spellings = pa.concat_arrays([parted, spaced])
     rows = np.concatenate([words.rows, spaced_rows])
     codes = np.concatenate([words.codes, len(parted) + np.arange(len(spaced))])
 
     lengths = pc.utf8_length(spellings).to_numpy()
-    compound = (lengths > _LONGEST_TERM) | pc.match_substring(spellings, " ").to_numpy(zero_copy_only=False)
+    compound = (lengths > LONGEST_TERM) | pc.match_substring(spellings, " ").to_numpy(zero_copy_only=False)
     simple = (lengths > 0) & ~compound
     readings = [_readings(spelling) for spelling in python_values(spellings.filter(compound))]
     counts, starts = simple.astype(np.int64), np.cumsum(simple) - 1
@@ -126,6 +126,6 @@ def _spaced_out(words: Words, spellings: pa.Array) -> tuple[np.ndarray, pa.Array
 
 def _readings(spelling: str) -> list[str]:
     """A word with marks inside is read both without them and part by part."""
-    half = _LONGEST_TERM // 2
+    half = LONGEST_TERM // 2
     wholes = dict.fromkeys([spelling.replace(" ", ""), *spelling.split(" ")])
-    return [whole[at : at + _LONGEST_TERM] for whole in wholes for at in range(0, max(len(whole) - half, 1), half)]
+    return [whole[at : at + LONGEST_TERM] for whole in wholes for at in range(0, max(len(whole) - half, 1), half)]

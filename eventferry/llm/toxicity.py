@@ -6,9 +6,12 @@ in ten thousand. The machine is a multiple-instance one (Andrews and others, 200
 clean sentence must fall on the clean side, and one term of each toxic sentence, its *witness*, on
 the other. There is no word list. Inserted letters (``idiiot``) are bridged by the kernel's gaps;
 inserted marks (``i.d.i.o.t``) and spaces (``i d i o t``) are closed when terms are made.
+
+Every two and three neighbouring words are also read as one term, a *phrase*, so that subsequences
+cross spaces. That finds a split insult (``stu pid``), and one whose words are harmless alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,9 +24,16 @@ from pyspark.sql import functions as F
 
 from eventferry.llm.arrays import factorize, lists, python_values
 from eventferry.llm.memo import WordMemo
+from eventferry.llm.phrases import (
+    count_possible_phrases,
+    explaining_terms,
+    phrases_among,
+    possible_phrases,
+    with_phrases,
+)
 from eventferry.llm.string_kernel import KernelSum, Nystroem, SubsequenceKernel
 from eventferry.llm.tasks import Columns, plain_text, with_computed
-from eventferry.llm.terms import bags_of, suspicion_of
+from eventferry.llm.terms import bags_of
 from eventferry.llm.training import Examples, sigmoid
 
 _SENTENCE_END = r"[.!?]+\s+|\n"
@@ -42,13 +52,23 @@ class ToxicityModel:
     def __reduce__(self) -> tuple:
         return ToxicityModel, (self.margin, self.slope, self.intercept)
 
-    def judge(self, texts: pa.Array) -> Columns:
-        bags = bags_of(texts)
+    def judge(self, texts: pa.Array, threshold: float = 0.5) -> Columns:
+        bags = with_phrases(bags_of(texts), list(self._toxic_phrases(texts, min(threshold, 0.5))))
         margins, codes = bags.worst(self._memo(bags.terms, np.arange(len(bags.terms))).values.to_numpy())
         scores = np.zeros(len(texts))
         scores[codes >= 0] = sigmoid(self.slope * margins[codes >= 0] + self.intercept)
         return {"score": scores, "worst_term": bags.terms.take(pa.array(codes, mask=codes < 0))}
 
+    def _toxic_phrases(self, texts: pa.Array, threshold: float) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """The rows and spellings of all phrases that score ``threshold`` or more."""
+        if not self.slope:
+            return
+        floor = (np.log(threshold / (1 - threshold)) - self.intercept) / self.slope if threshold > 0 else -np.inf
+        for rows, spelt in possible_phrases(texts, self.margin, floor):
+            distinct = spelt.dictionary_encode()
+            toxic = self._memo(distinct.dictionary, distinct.indices.to_numpy()).values.to_numpy() >= floor
+            yield rows[toxic], spelt.filter(toxic)
+
     @cached_property
     def _memo(self) -> WordMemo:
         return WordMemo(
@@ -60,11 +80,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add the whole ``text``'s ``score`` from 0 to 1, ``predicted`` (1 from ``threshold`` on) and its ``worst_term``.
 
     Rows are scored where they lie, each on its own. A text without letters or digits, like a null
-    one, scores 0 and has no worst term.
+    one, scores 0 and has no worst term. A phrase counts once it reaches ``threshold`` or 0.5; a lower
+    score is that of the worst single word.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     judged = with_computed(
-        docs, lambda texts: shared.value.judge(texts), "score double, worst_term string", plain_text()
+        docs, lambda texts: shared.value.judge(texts, threshold), "score double, worst_term string", plain_text()
     )
     return judged.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -78,10 +99,10 @@ def label_sentences(documents: Examples) -> Examples:
     by_document = pc.split_pattern_regex(documents.texts, _SENTENCE_END)
     sentences, origins = by_document.flatten(), pc.list_parent_indices(by_document).to_numpy()
     toxic = documents.labels[origins] == 1
-    in_documents, in_sentences = bags_of(documents.texts), bags_of(sentences.filter(toxic))
-    by_term = np.append(suspicion_of(in_documents, documents.labels), 0.0)
+    in_documents, by_term, phrases = explaining_terms(documents.texts, documents.labels)
+    in_sentences = with_phrases(bags_of(sentences.filter(toxic)), phrases_among(sentences.filter(toxic), phrases))
     places = pc.index_in(in_sentences.terms, in_documents.terms).fill_null(-1).to_numpy()
-    suspicion, _ = in_sentences.worst(by_term[places])
+    suspicion, _ = in_sentences.worst(np.append(by_term, 0.0)[places])
     labelled = ~toxic
     labelled[toxic] = suspicion >= min(_TELLING, suspicion.max(initial=0))
     return Examples.of(sentences.filter(labelled), toxic[labelled])
@@ -104,11 +125,12 @@ def fit_toxicity(
     ``n_random_negatives`` clean terms. Each pass adds up to ``n_hard_negatives`` more, those that look most
     toxic so far, until no clean term outside the set violates the margin; the solution is then that for all
     of them. The first ``witness_passes`` also choose the witnesses anew, ``n_disguised`` misspellings of them
-    at most, and the landmarks: the commonest witnesses and the hardest clean terms.
+    at most, and the landmarks: the commonest witnesses and the hardest clean terms. Phrases of clean
+    sentences join the set too, until none outside it is on the toxic side.
     """
     if min(witness_passes, n_hard_negatives, n_disguised) < 1:
         raise ValueError("witness_passes, n_hard_negatives and n_disguised must be at least 1")
-    bags = bags_of(sentences.texts)
+    bags, margins, _ = explaining_terms(sentences.texts, sentences.labels)
     terms = np.array(python_values(bags.terms), object)
     toxic = sentences.labels == 1
     clean_sightings = np.bincount(bags.codes[~toxic[bags.rows]], minlength=len(terms))
@@ -117,7 +139,6 @@ def fit_toxicity(
     chance = np.random.default_rng(0)
     clean_terms = chance.permutation(np.flatnonzero(clean_sightings))
     negatives = clean_terms[:n_random_negatives]
-    margins = suspicion_of(bags, sentences.labels)
     precedence = np.where(margins >= _TELLING, 1e6, 0)
     for _ in range(witness_passes):
         worst = bags.worst(precedence + margins)[1]
@@ -133,10 +154,20 @@ def fit_toxicity(
         machine = _Machine(space, cost)
         margin, bias = machine.learn(strings, signs, np.concatenate(weights))
         margins = margin(terms)
-    while len(violators := np.setdiff1d(clean_terms[margins[clean_terms] + bias > -1], negatives)):
-        hardest = violators[np.argsort(-margins[violators], kind="stable")[:n_hard_negatives]]
-        negatives = np.union1d(negatives, hardest)
-        margin, bias = machine.learn(terms[hardest], -np.ones(len(hardest)), np.sqrt(clean_sightings[hardest]))
+    clean_texts, learnt = sentences.texts.filter(~toxic), set(terms[clean_terms])
+    while True:
+        if len(violators := np.setdiff1d(clean_terms[margins[clean_terms] + bias > -1], negatives)):
+            hardest = violators[np.argsort(-margins[violators], kind="stable")[:n_hard_negatives]]
+            negatives = np.union1d(negatives, hardest)
+            strings, sightings = terms[hardest], clean_sightings[hardest]
+        else:
+            counts = count_possible_phrases(clean_texts, margin, -bias)
+            phrases = np.array([phrase for phrase in counts if phrase not in learnt], object)
+            if not len(strings := phrases[margin(phrases) + bias >= 0][:n_hard_negatives]):
+                break
+            learnt.update(strings)
+            sightings = [counts[phrase] for phrase in strings]
+        margin, bias = machine.learn(strings, -np.ones(len(strings)), np.sqrt(sightings))
         margins = margin(terms)
     greatest, worst = bags.worst(margins)
     slope = _calibrate(greatest[worst >= 0] + bias, toxic[worst >= 0])

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from eventferry.llm.phrases import possible_phrases
 from eventferry.llm.quality import Ftrl, Hashing, fit_quality, score_quality
 from eventferry.llm.string_kernel import Nystroem, SubsequenceKernel
 from eventferry.llm.toxicity import fit_svm, fit_toxicity, label_sentences, score_toxicity
@@ -96,6 +97,34 @@ def test_one_disguised_insult_in_a_long_text_is_found(toxicity, insult):
     assert toxicity.judge(pa.array([text]))["score"][0] >= 0.5
 
 
+@pytest.mark.parametrize("insult", ["snor kwit", "blun drel", "gri tchp ate", "Sno - rkw it!"])
+def test_an_insult_split_by_spaces_is_read_whole(toxicity, insult):
+    judged = toxicity.judge(pa.array([f"{prose(random.Random(3), 1_000)} {insult} end"]))
+    assert judged["score"][0] >= 0.5 and judged["worst_term"][0].as_py() in INSULTS
+
+
+def test_an_insult_of_two_harmless_words_is_learnt():
+    chance = random.Random(6)
+
+    def texts(n, *parts):
+        return [" ".join(f"{prose(chance, 20)} {part} {prose(chance, 20)}" for part in parts) for _ in range(n)]
+
+    documents = Examples.of(texts(200, "soggy", "turnip") + texts(40, "soggy turnip"), [0] * 200 + [1] * 40)
+    model = fit_toxicity(label_sentences(documents), n_landmarks=128)
+    assert (model.judge(pa.array(texts(20, "soggy turnip")))["score"] >= 0.5).all()
+    assert (model.judge(pa.array([*texts(20, "turnip", "soggy"), "soggy", "turnip"]))["score"] < 0.5).all()
+
+
+def test_no_phrase_that_reaches_the_floor_is_skipped(toxicity):
+    chance = random.Random(7)
+    texts = pa.array([*(insulting(chance, 30) for _ in range(50)), "snor kwit 字é a a a", "blundrel" * 9])
+    (_, every), = possible_phrases(texts, toxicity.margin, -np.inf)
+    margins = toxicity.margin(every.to_pylist())
+    for floor in np.quantile(margins, [0.5, 0.9, 0.97, 0.99, 1]):
+        (_, possible), = possible_phrases(texts, toxicity.margin, floor)
+        assert set(every.filter(margins >= floor).to_pylist()) <= set(possible.to_pylist())
+
+
 def test_training_goes_on_until_no_clean_term_is_left_on_the_toxic_side():
     alike = [insult + "".join(ending) for insult in INSULTS for ending in product("aeiost", repeat=2)]
     clean = alike + prose(random.Random(5), 2_000).split()
