@@ -12,6 +12,9 @@ A window costs one entry per home however often it occurs, and both kinds of gro
 numerous with the corpus, not larger. Within its tally a window is known by only 32 bits, so about
 one in 5,000 shares its count with another. Counts are thus never too low, and equal windows get
 equal answers everywhere, which is all that the operators rely on for exact results.
+
+The larger a corpus, the larger the share of its windows that recur, so full answers grow faster than
+it does. An operator that only orders windows by frequency asks for *levels*: one byte for each entry.
 """
 
 import math
@@ -24,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventferry.llm.arrays import factorize, offsets_of, pack, runs, sums, unpack
+from eventferry.llm.arrays import factorize, offsets_of, owners_of, pack, runs, sums, unpack
 from eventferry.llm.tasks import Columns, arrow_schema, plain_text, supply_library
 from eventferry.llm.words import Windows, Words
 from eventferry.session import shuffle_partitions
@@ -34,6 +37,8 @@ _SMALLEST_HOME_BYTES = 128 << 10
 # What a row weighs beside its text, so that a home of empty texts is bounded too.
 _ROW_BYTES = 32
 _COUNTS = "home long, tally long, keys binary, holders binary, first_holders binary"
+_LEVELS = "home long, tally long, levels binary"
+LEVEL_BITS = 6
 
 WindowFinder = Callable[[pa.ChunkedArray], tuple[Words, Windows]]
 
@@ -52,6 +57,15 @@ class Home:
     first_holders: np.ndarray
 
 
+@dataclass(frozen=True)
+class GradedHome:
+    """Some documents and, for each of their windows, its level: 0 for one holder and two more per doubling."""
+
+    docs: pa.Table
+    windows: Windows
+    levels: np.ndarray
+
+
 class Census:
     """The windows of ``doc_id, text`` rows. A home's documents also have a ``text_key``, the hash of the text."""
 
@@ -67,16 +81,28 @@ class Census:
 
     def map_homes(self, use: Callable[[Home], Columns], ddl: str) -> DataFrame:
         """The rows that ``use`` makes of each home."""
-        counter, schema = self._counter, arrow_schema(ddl)
+        answers = self._counts().groupBy("tally").applyInArrow(_add_up, _COUNTS)
+        return self._meet(answers, self._counter.answered, use, ddl)
+
+    def map_graded_homes(self, use: Callable[[GradedHome], Columns], ddl: str) -> DataFrame:
+        """The rows that ``use`` makes of each home, given only its windows' levels."""
+        answers = self._counts().drop("first_holders").groupBy("tally").applyInArrow(_grade, _LEVELS)
+        return self._meet(answers, self._counter.graded, use, ddl)
+
+    def _counts(self) -> DataFrame:
+        counter = self._counter
 
         def count(docs: pa.Table) -> pa.Table:
             return counter.count(docs)
 
+        return self._homes.groupBy("home").applyInArrow(count, _COUNTS)
+
+    def _meet(self, answers: DataFrame, read: Callable, use: Callable[..., Columns], ddl: str) -> DataFrame:
+        schema = arrow_schema(ddl)
+
         def answered(docs: pa.Table, answers: pa.Table) -> pa.Table:
-            return pa.table(dict(use(counter.answered(docs, answers))), schema)
+            return pa.table(dict(use(read(docs, answers))), schema)
 
-        counts = self._homes.groupBy("home").applyInArrow(count, _COUNTS)
-        answers = counts.groupBy("tally").applyInArrow(_add_up, _COUNTS)
         return self._homes.groupBy("home").cogroup(answers.groupBy("home")).applyInArrow(answered, ddl)
 
 
@@ -126,6 +152,14 @@ class _Counter:
         first_holders = np.append(unpack(answers["first_holders"], np.int64)[0], 0)
         return Home(docs, words, windows, holders[places], first_holders[places])
 
+    def graded(self, docs: pa.Table, answers: pa.Table) -> GradedHome:
+        _, windows = self.find_windows(docs["text"])
+        cells, places = np.unique(self._cells(windows), return_inverse=True)
+        levels, _ = unpack(answers.sort_by("tally")["levels"])
+        if len(levels) != len(cells):
+            raise ValueError("the documents changed while their windows were counted")
+        return GradedHome(docs, windows, levels[places])
+
     def _cells(self, windows: Windows) -> np.ndarray:
         """Each window's tally in the upper 32 bits, and its key within the tally in the lower."""
         tallies = (windows.hashes >> 32) * np.uint64(self.n_tallies) >> 32
@@ -145,3 +179,15 @@ def _add_up(counts: pa.Table) -> pa.Table:
     answers = {"keys": keys[shared], "holders": holders[codes], "first_holders": first_holders[codes]}
     packed = {name: pack(values, offsets_of(lengths)) for name, values in answers.items()}
     return pa.table({"home": counts["home"], "tally": counts["tally"], **packed}).filter(lengths > 0)
+
+
+def _grade(counts: pa.Table) -> pa.Table:
+    """Each home's levels in the order of its keys, which it can work out again and so is not sent."""
+    keys, offsets = unpack(counts["keys"], np.uint32)
+    codes, _ = factorize(keys)
+    totals = np.bincount(codes, unpack(counts["holders"], np.uint32)[0])
+    highest = (1 << LEVEL_BITS) - 1
+    levels = np.minimum(np.ceil(2 * np.log2(totals, dtype=np.float32)), highest).astype(np.uint8)
+    entries = np.sort((owners_of(np.diff(offsets)) << 32 | keys) << LEVEL_BITS | levels[codes])
+    packed = pack((entries & highest).astype(np.uint8), offsets)
+    return pa.table({"home": counts["home"], "tally": counts["tally"], "levels": packed})

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.llm.arrays import python_values
-from eventferry.llm.census import Census, Home
+from eventferry.llm.census import LEVEL_BITS, Census, GradedHome
 from eventferry.llm.steps import materialize_counting, run_steps
 from eventferry.llm.tasks import Columns, with_computed
 from eventferry.llm.words import Windows, Words, window_hashes
@@ -30,7 +30,8 @@ from eventferry.operators.joins import lookup
 from eventferry.scratch import materialize
 
 # A token is a shingle's hash under six bits for its frequency, so that sorting tokens puts rare ones first.
-_HASH_BITS = 58
+_HASH_BITS = 64 - LEVEL_BITS
+_ID_FILTER_WORDS = 1 << 20
 _PARITY_WORDS = 8
 _SUFFIX_DEPTH = 2
 _TILE = 1_024
@@ -125,7 +126,7 @@ class _Join:
             raise ValueError("the threshold must be above 0 and at most 1")
         self._threshold = Threshold(Fraction(threshold).limit_denominator(1_000_000))
         census = Census(docs, partial(_shingles, width=width))
-        self._all = materialize(census.map_homes(partial(_describe, threshold=self._threshold), _SETS))
+        self._all = materialize(census.map_graded_homes(partial(_describe, threshold=self._threshold), _SETS))
         members = self._all.where(F.col("set_key").isNotNull()).select("set_key", "doc_id")
         firsts = members.groupBy("set_key").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
         copies = lookup(members, firsts.where(F.col("other_id") < F.col("last_id")), ["set_key"])
@@ -229,7 +230,8 @@ class _Join:
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Those of the distinct pairs that reach the threshold, with their similarity."""
-        sets = self._described.select("doc_id", "tokens", "size")
+        named = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
+        sets = _narrowed(self._described, named).select("doc_id", "tokens", "size")
         others = sets.toDF("other_id", "other_tokens", "other_size")
         both = lookup(lookup(pairs, others, ["other_id"]), sets, ["doc_id"], keys_like=pairs)
         inputs = map(F.col, ("tokens", "size", "other_tokens", "other_size"))
@@ -243,6 +245,18 @@ def _pair(one: Column, other: Column) -> tuple[Column, Column]:
     return F.greatest(one, other).alias("doc_id"), F.least(one, other).alias("other_id")
 
 
+def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows with a wanted ``doc_id``, and the few others that share its hash, found without shuffling ``rows``.
+
+    The ids are broadcast as a bitmap, whose size is bounded however many they are.
+    """
+    hashed = F.xxhash64("doc_id")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_ID_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def _likeliest_per_components(candidates: DataFrame) -> DataFrame:
     likeliest = candidates.groupBy("components").agg(F.min(F.struct("distance", "doc_id", "other_id")).alias("pair"))
     return likeliest.select("pair.doc_id", "pair.other_id")
@@ -268,13 +282,13 @@ def _shingles(texts: pa.ChunkedArray, width: int) -> tuple[Words, Windows]:
     return words, Windows(*(np.insert(column, places, values) for column, values in added))
 
 
-def _describe(home: Home, threshold: Threshold) -> Columns:
+def _describe(home: GradedHome, threshold: Threshold) -> Columns:
     """Each document's set size and, unless its whole prefix is its own, what the join needs to know of it.
 
     Of a home's equal sets only the first is described in full. ``centrality`` is high if even a
     document's rarest shingles are common, as those of an original are among its edited copies.
     """
-    levels = np.minimum(np.ceil(2 * np.log2(home.holders, dtype=np.float32)), 63).astype(np.uint64)
+    levels = home.levels.astype(np.uint64)
     all_tokens = levels << np.uint64(_HASH_BITS) | home.windows.hashes >> np.uint64(64 - _HASH_BITS)
     offsets = np.searchsorted(home.windows.rows, np.arange(len(home.docs) + 1))
     ids = home.docs["doc_id"].to_pylist()

@@ -1,7 +1,7 @@
 """Word splitting, the word memo, sliced computation and the census."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -90,3 +90,22 @@ def test_census_counts_documents_over_many_homes(spark, monkeypatch):
     reported = counted.map_homes(report, "word string, n long, first long")
     found = reported.select("word", "n", F.when(F.col("n") > 1, F.col("first"))).distinct().collect()
     assert set(found) == {(word, len(ids), min(ids) if len(ids) > 1 else None) for word, ids in holders.items()}
+
+
+def test_census_grades_windows_over_many_homes_whatever_the_ids(spark, monkeypatch):
+    monkeypatch.setattr(census, "_HOME_BYTES", 2_000)
+    chance = random.Random(3)
+    rows = [(chance.choice([None, 1, 2]), "common " + prose(chance, 30)) for _ in range(200)] + [(3, None)]
+    holders = Counter(word for _, text in rows for word in set(words(text)))
+
+    def single_words(texts):
+        found = Words(texts)
+        return found, found.windows(1)
+
+    def report(home):
+        found = Words(home.docs["text"])
+        return {"word": found.vocabulary.take(found.codes), "level": home.levels}
+
+    counted = census.Census(spark.createDataFrame(rows, DOCS), single_words)
+    found = counted.map_graded_homes(report, "word string, level long").distinct().collect()
+    assert set(found) == {(word, (n * n - 1).bit_length()) for word, n in holders.items()}

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 
 from eventferry.llm import census, jaccard
 from eventferry.llm.jaccard import least_difference, similar_pairs, similarity_groups
@@ -87,6 +88,41 @@ def test_large_groups_of_copies_cost_about_one_verification_each(spark, monkeypa
     assert sum(verified) <= 3_100
 
 
+def twins(n_pairs):
+    """Texts of 60 words under even ids, each followed by itself with one word more."""
+    chance = random.Random(6)
+    texts = [prose(chance, 60) for _ in range(n_pairs)]
+    return list(enumerate(text + ending for text in texts for ending in ("", " more")))
+
+
+def test_verification_moves_only_the_sets_that_its_pairs_name(spark, monkeypatch):
+    join, moved, lookup = jaccard._Join(spark.createDataFrame(twins(100), DOCS), 3, 0.9), set(), jaccard.lookup
+
+    def watched(pairs, sets, keys, **options):
+        moved.update(doc_id for (doc_id,) in sets.select(*keys).collect())
+        return lookup(pairs, sets, keys, **options)
+
+    monkeypatch.setattr(jaccard, "lookup", watched)
+    links = join._links(spark.createDataFrame([(1, 0), (7, 4)], "doc_id long, other_id long"))
+    assert_same_rows(links, [(1, 0, 58 / 59)])
+    assert moved == {0, 1, 4, 7}
+
+
+def test_ids_that_share_a_filter_bit_neither_lose_nor_add_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_ID_FILTER_WORDS", 1)
+    pairs = [(doc_id + 1, doc_id) for doc_id in range(0, 1_000, 4)]
+    join = jaccard._Join(spark.createDataFrame(twins(500), DOCS), 3, 0.9)
+    assert_same_rows(join._links(spark.createDataFrame(pairs, "doc_id long, other_id long")).drop("similarity"), pairs)
+
+
+def test_a_shingles_frequency_comes_back_in_one_byte_even_if_all_recur(spark, small_parts, monkeypatch):
+    rows, answers, cogroup = twins(100), [], GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda homes, other: answers.append(other._df) or cogroup(homes, other))
+    jaccard._Join(spark.createDataFrame(rows, DOCS), 3, 0.9)
+    n_bytes = sum(len(value) for row in answers[0].collect() for value in row if not isinstance(value, int))
+    assert 0 < n_bytes <= sum(len(shingles(text, 3)) for _, text in rows)
+
+
 @settings(max_examples=300)
 @given(st.sets(st.integers(0, 30)), st.sets(st.integers(0, 30)), st.integers(0, 6))
 def test_suffix_filter_never_overstates_a_difference(one, other, depth):
