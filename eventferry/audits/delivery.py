compare_fields_by_event_id: shuffle the source rows once

Symptom: Comparing fields shuffled over five times the size of the two tables it reads.
Evidence: Of 307 MB shuffled for 0.06 GB of input, 125 MB picked each id's latest source row and 118 MB moved those same rows again to join them on a salted key.
Fix: Join the latest rows where they already are. latest_per_key keeps its partitioning, and lookup(answers_grouped=True) salts only hot ids, in a join of their own; null and empty ids, which never match, are dropped first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 338 -> 256 s, shuffle 3.09 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 222 -> 201 MB; at 6 GB of input CPU 1170 -> 786 s, shuffle 18.57 -> 10.72 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.04 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 300 -> 297 s, shuffle 2.94 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 222 -> 201 MB.

@@ -120,7 +120,7 @@ def field_mismatches(source: DataFrame, warehouse: DataFrame) -> DataFrame:
         )
 
     per_id = (
-        lookup(warehouse, expected, ["event_id"])
+        lookup(warehouse.where(has_event_id()), expected, ["event_id"], answers_grouped=True)
         .groupBy("row_seq", utc_date(F.col("expected.event_time")).alias("event_date"))
         .agg(*(column for field in _COMPARED_FIELDS for column in verdict(field)))
     )

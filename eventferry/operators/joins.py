@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.jvm import is_small_enough_to_broadcast
@@ -20,6 +20,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     keys_like: DataFrame | None = None,
+    answers_grouped: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``answers`` (inner, left, left_semi or left_anti) with no key confined to one task.
 
@@ -29,15 +30,17 @@ def lookup(
     measures bytes and copies of one row compress to almost none.
 
     ``keys_like`` stands in for ``rows`` in the sketch when it has the same keys and is cheaper to read.
+
+    Set ``answers_grouped`` if ``answers`` were just grouped by ``keys`` and both sides are cheap to scan.
+    A salt would make Spark shuffle them all again, so the hot keys, if any, get a scan and a join of their own.
     """
     if is_small_enough_to_broadcast(answers):
         return _join(rows, answers, keys, how, nulls_match)
-    n_salts = shuffle_partitions(rows.sparkSession)
     is_hot = is_hot_key(rows if keys_like is None else keys_like, keys)
-    # Copies differ only in where they are. A rerun task reads the same rows, so it salts them alike.
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
-    repeated = answers.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
-    return _join(salted, repeated, [*keys, _SALT], how, nulls_match).drop(_SALT)
+    if not answers_grouped:
+        return _salted_join(rows, answers, keys, how, nulls_match, is_hot)
+    hot = _salted_join(rows.where(is_hot), answers.where(is_hot), keys, how, nulls_match, is_hot)
+    return _join(rows.where(~is_hot), answers, keys, how, nulls_match).unionByName(hot)
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,6 +53,16 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return _join(rows, other.select(*keys), keys, "left_anti", nulls_match=True)
 
 
+def _salted_join(
+    rows: DataFrame, answers: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, is_hot: Column
+) -> DataFrame:
+    n_salts = shuffle_partitions(rows.sparkSession)
+    # Copies differ only in where they are. A rerun task reads the same rows, so it salts them alike.
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    repeated = answers.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+    return _join(salted, repeated, [*keys, _SALT], how, nulls_match).drop(_SALT)
+
+
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     renamed = {key: f"_answered_{key}" for key in keys}
     pairs = [(F.col(key), F.col(other_key)) for key, other_key in renamed.items()]

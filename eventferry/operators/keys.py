@@ -9,12 +9,15 @@ from eventferry.session import shuffle_partitions
 
 _MIN_HOT_ROWS = 32
 _MIN_SKETCHED_KEYS = 200
+_RECENCY = "_recency"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``order`` columns per key; each task sends on one candidate per key."""
-    latest = F.max_by(F.struct(*rows.columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(latest.alias("latest")).select("latest.*")
+    """The row with the greatest ``order`` columns per key; each task sends on one candidate per key.
+
+    The result stays partitioned and sorted by ``keys``, so a join on them need not shuffle it again.
+    """
+    return top_per_key(rows, keys, [F.desc(column) for column in order], 1, _RECENCY).drop(_RECENCY)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str) -> DataFrame:

@@ -83,6 +83,19 @@ def test_lookup_spreads_hot_and_null_keys_without_adaptive_execution(spark, skew
         assert max(n for _, n in tuples(sizes)) < 24_000 / 8
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_lookup_of_grouped_answers_gives_the_same_rows_and_spreads_hot_keys(spark, skewed, how, nulls_match):
+    keys = spark.range(12_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    answers = keys.groupBy("key").agg(F.count("*").alias("answer"))
+    unaided = {**NOTHING_IS_SMALL, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, unaided):
+        joined = lookup(skewed, answers, ["key"], how, nulls_match=nulls_match, answers_grouped=True)
+        assert_same_rows(joined, lookup(skewed, answers, ["key"], how, nulls_match=nulls_match))
+        sizes = joined.select(F.spark_partition_id().alias("task"), "*").groupBy("task").agg(F.count(F.struct("*")))
+        assert max(n for _, n in tuples(sizes)) < 24_000 / 8
+
+
 def test_encoding_and_parsing_neither_shuffle_nor_leave_the_jvm(spark, sample_dir):
     chain = read_events(to_messages(read_dataset(spark, sample_dir, "source_events")))
     assert not re.search("Exchange|Python", final_plan(chain))
