report_repeated_event_ids: find repeats in one shuffle

Symptom: Listing repeated ids shuffled over six times the size of the warehouse table.
Evidence: Grouping by all fields wrote 58 MB and removed few rows; regrouping by id wrote another 76 MB, with a minimum and maximum of every field for ids that mostly occur once.
Fix: Shuffle the rows once, by id, and number their versions in a window. A sketch of the id column finds hot ids, which keep the two-step grouping so that none overloads a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 219 -> 159 s, shuffle 1.35 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.30 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 659 -> 392 s, shuffle 8.08 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.81 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 117 MB; with hot keys, at 1 GB of input CPU 197 -> 140 s, shuffle 1.28 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.30 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -2,14 +2,14 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventferry.functions.record import has_event_id, row_hash
 from eventferry.functions.times import HOUR, as_wall_clock, slot_start, utc_date
 from eventferry.operators.delivery import DELIVERED, LOST, PENDING, UNTRACEABLE, with_delivery
 from eventferry.operators.joins import lookup
-from eventferry.operators.keys import latest_per_key
+from eventferry.operators.keys import is_hot_key, latest_per_key
 from eventferry.operators.messages import to_warehouse_form
 from eventferry.operators.running import max_before, with_running
 from eventferry.schemas import EVENT_FIELDS
@@ -129,19 +129,33 @@ def field_mismatches(source: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 
 def repeated_ids(events: DataFrame) -> DataFrame:
-    """The ids with several rows: how many, how many distinct, and the fields in which those differ."""
+    """The ids with several rows: how many, how many distinct, and the fields in which those differ.
+
+    Rows are shuffled once, by id. Only a hot id, which would overload its task, is first reduced to its versions.
+    """
 
     def if_differing(field: str) -> Column:
         is_partly_null = F.count(field).between(1, F.count("*") - 1)
         return F.when(is_partly_null | (F.min(field) != F.max(field)), field)
 
-    versions = events.where(has_event_id()).groupBy(*EVENT_FIELDS).agg(F.count("*").alias("n_rows"))
-    ids = versions.groupBy("event_id").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_versions"),
-        F.concat_ws(",", *map(if_differing, _COMPARED_FIELDS)).alias("differing_fields"),
+    def per_id(rows: DataFrame, n_rows: Column, n_versions: Column) -> DataFrame:
+        return rows.groupBy("event_id").agg(
+            n_rows.alias("n_rows"),
+            n_versions.alias("n_versions"),
+            F.concat_ws(",", *map(if_differing, _COMPARED_FIELDS)).alias("differing_fields"),
+        )
+
+    traceable = events.where(has_event_id())
+    is_hot, is_repeated = is_hot_key(traceable, ["event_id"]), F.col("n_rows") > 1
+    by_version = Window.partitionBy("event_id").orderBy(*_COMPARED_FIELDS)
+    whole_id = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = traceable.where(~is_hot).withColumns(
+        {"version_no": F.dense_rank().over(by_version).cast("long"), "n_rows": F.count("*").over(whole_id)}
     )
-    return ids.where(F.col("n_rows") > 1)
+    ordinary = per_id(numbered.where(is_repeated), n_rows=F.count("*"), n_versions=F.max("version_no"))
+    versions = traceable.where(is_hot).groupBy(*EVENT_FIELDS).agg(F.count("*").alias("n_rows"))
+    hot = per_id(versions, n_rows=F.sum("n_rows"), n_versions=F.count("*")).where(is_repeated)
+    return ordinary.unionByName(hot)
 
 
 def reconcile_source_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from eventferry.audits.delivery import field_mismatches
+from eventferry.audits.delivery import field_mismatches, repeated_ids
 from eventferry.functions.times import as_wall_clock
 from eventferry.operators.keys import latest_per_key
 from eventferry.schemas import EVENT_FIELDS
@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, frame, settings
 
 N_ROWS = 24_000
 NOON = datetime(2024, 3, 10, 12, tzinfo=UTC)
+ONE_EVENT = {"event_id": "hot", "name": "Guest", "category": "Food", "item_id": "0", "event_time": NOON}
 
 
 @pytest.fixture(autouse=True)
@@ -108,3 +109,27 @@ def test_field_comparison_treats_nulls_and_repeats_alike_for_ordinary_and_hot_id
         field_mismatches(frame(spark, "source_events", source), frame(spark, "warehouse_events", held)),
         [(on, field, 1, *faults.get((on, field), (0, 0))) for on in (day, None) for field in EVENT_FIELDS[1:]],
     )
+
+
+def test_repeated_ids_are_found_in_one_shuffle(spark):
+    assert shuffled(repeated_ids(purchases(spark))).n_rows <= N_ROWS
+
+
+def test_repeated_ids_merge_a_hot_ids_copies_before_the_shuffle_and_spread_its_versions(spark):
+    assert shuffled(repeated_ids(purchases(spark, **ONE_EVENT))).n_rows < 0.7 * N_ROWS
+    assert shuffled(repeated_ids(purchases(spark, event_id="hot"))).busiest_share < 1 / 12
+
+
+@pytest.mark.parametrize("n_copies", [1, 40])
+def test_repeated_ids_treat_nulls_and_repeats_alike_for_ordinary_and_hot_ids(spark, n_copies):
+    rows = [{"event_id": "single"}, {"event_id": "A"}] + n_copies * [
+        {"event_id": "a", "name": "Ann", "category": "", "event_time": NOON},
+        {"event_id": "a", "name": "Ann", "item_id": "", "event_time": NOON},
+        {"event_id": "a", "name": "Ann", "category": "", "event_time": NOON},
+        {"event_id": "a", "name": "Ann", "category": "", "event_time": NOON.replace(microsecond=1)},
+        *(2 * [{"event_id": "bare"}, {"event_id": ""}, {}]),
+    ]
+    assert_same_rows(
+        repeated_ids(frame(spark, "warehouse_events", rows)),
+        [("a", 4 * n_copies, 3, "category,item_id,event_time"), ("bare", 2 * n_copies, 1, "")],
+    )
