rollup_daily_category_activity: shuffle events once, by shopper

Symptom: Building the summary table shuffled over four times the size of the warehouse table.
Evidence: Dropping copies wrote 57 MB and scattered each shopper over all tasks, so totals per shopper took 11 MB more and counting shoppers at four grains another 17 MB.
Fix: Shuffle by name, then drop copies and mark each shopper's first row per group in one sorted pass; only the category grain still needs a distinct count. Hot names keep the stepwise rollup, and the two parts are added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 199 -> 205 s, shuffle 0.89 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.45 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 159 -> 153 MB; at 6 GB of input CPU 564 -> 475 s, shuffle 5.44 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 2.71 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 570 -> 222 MB; with hot keys, at 1 GB of input CPU 194 -> 201 s, shuffle 0.83 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.45 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 159 -> 111 MB.

@@ -1,11 +1,14 @@
 """What was sold, when and in which category. Redelivered copies of a row count once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventferry.functions.record import PURCHASE, activity_totals, all_present, labelled, summed_activity, total
 from eventferry.functions.times import utc_date, utc_week
-from eventferry.operators.keys import top_per_key
+from eventferry.operators.keys import is_hot_key, top_per_key
 from eventferry.schemas import EVENT_FIELDS
 from eventferry.sources.datasets import read_dataset
 from eventferry.sources.tables import Table
@@ -18,18 +21,69 @@ _GRAINS = ["day_category", "day", "category", "all"]
 def activity_rollup(events: DataFrame) -> DataFrame:
     """Events, shoppers, purchases and units by day and category, with all subtotals.
 
-    Rows are reduced to one per day, category and shopper before the cube copies them fourfold.
+    Hot names, which would overload a task, are rolled up apart from the rest. No name is in both
+    parts, so their numbers of shoppers add up like the other totals.
+    """
+    timed = events.where(all_present("event_time")).select(*EVENT_FIELDS)
+    is_hot = is_hot_key(timed, ["name"])
+    parts = _ordinary_rollup(timed.where(~is_hot)).unionByName(_hot_rollup(timed.where(is_hot)))
+    summary = parts.groupBy("grain", "event_date", "category").agg(
+        total("n_shoppers").alias("n_shoppers"), *summed_activity()
+    )
+    return summary.select("grain", "event_date", "category", "n_events", "n_shoppers", "n_purchases", "units")
+
+
+def _ordinary_rollup(events: DataFrame) -> DataFrame:
+    """One shuffle by name serves both to drop copies and to count shoppers.
+
+    With a shopper's rows in order of day and category, copies are neighbours, and the shopper counts
+    at their first row in each group. Only a category recurs from day to day and needs a distinct count.
     """
-    distinct = events.where(all_present("event_time")).select(*EVENT_FIELDS).distinct()
+    details = [field for field in EVENT_FIELDS if field not in ("name", "category")]
+    in_order = Window.partitionBy("name").orderBy("event_date", "category", *details)
+
+    def is_first_of_day(*columns: str) -> Column:
+        # The day is never null, so a shopper's first row always differs from the nulls before it.
+        unchanged = (F.col(column).eqNullSafe(F.lag(column).over(in_order)) for column in ("event_date", *columns))
+        return ~reduce(and_, unchanged)
+
+    def count_named(is_first: str) -> Column:
+        return F.count_if(F.col(is_first) & all_present("name"))
+
+    # The day is added after the shuffle, which would otherwise carry it.
+    dated = events.repartition("name").withColumn("event_date", utc_date("event_time"))
+    marked = dated.withColumns(
+        {
+            "is_first_copy": is_first_of_day("category", *details),
+            "is_first_of_day_category": is_first_of_day("category"),
+            "is_first_of_day": is_first_of_day(),
+            "is_first_of_all": F.row_number().over(in_order) == 1,
+        }
+    )
+    grain = _grain()
+    n_shoppers = (
+        F.when(grain == "day_category", count_named("is_first_of_day_category"))
+        .when(grain == "day", count_named("is_first_of_day"))
+        .when(grain == "all", count_named("is_first_of_all"))
+        .otherwise(F.count_distinct(F.when(grain == "category", F.col("name"))))
+    )
+    cube = marked.where("is_first_copy").cube("event_date", "category")
+    return cube.agg(grain.alias("grain"), n_shoppers.alias("n_shoppers"), *activity_totals())
+
+
+def _hot_rollup(events: DataFrame) -> DataFrame:
+    """Rows are spread over all tasks, and reduced to one per day, category and shopper before the cube."""
+    distinct = events.distinct()
     per_shopper = distinct.groupBy(utc_date("event_time").alias("event_date"), "category", "name").agg(
         *activity_totals()
     )
-    cube = per_shopper.cube("event_date", "category").agg(
-        F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
-        F.count_distinct("name").alias("n_shoppers"),
-        *summed_activity(),
+    return per_shopper.cube("event_date", "category").agg(
+        _grain().alias("grain"), F.count_distinct("name").alias("n_shoppers"), *summed_activity()
     )
-    return cube.select("grain", "event_date", "category", "n_events", "n_shoppers", "n_purchases", "units")
+
+
+def _grain() -> Column:
+    return F.get(F.lit(_GRAINS), F.grouping_id().cast("int"))
 
 
 def publish_activity_rollup(events: DataFrame, table_name: str) -> DataFrame:

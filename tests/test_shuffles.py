@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from eventferry.analytics.sales import activity_rollup
 from eventferry.audits.delivery import field_mismatches, repeated_ids
 from eventferry.functions.times import as_wall_clock
 from eventferry.operators.keys import latest_per_key
@@ -133,3 +134,48 @@ def test_repeated_ids_treat_nulls_and_repeats_alike_for_ordinary_and_hot_ids(spa
         repeated_ids(frame(spark, "warehouse_events", rows)),
         [("a", 4 * n_copies, 3, "category,item_id,event_time"), ("bare", 2 * n_copies, 1, "")],
     )
+
+
+def test_rollup_shuffles_each_event_once(spark):
+    # The events, a row per shopper and category, and the tasks' totals.
+    assert shuffled(activity_rollup(purchases(spark))).n_rows < 1.1 * N_ROWS
+
+
+def test_rollup_merges_a_hot_names_copies_before_the_shuffle_and_spreads_its_events(spark):
+    assert shuffled(activity_rollup(purchases(spark, **ONE_EVENT))).n_rows < 0.8 * N_ROWS
+    stuck_clock = purchases(spark, name="Guest", category="Food", event_time=NOON)
+    assert shuffled(activity_rollup(stuck_clock)).busiest_share < 1 / 12
+
+
+@pytest.mark.parametrize("hot_names", [[], ["Ann"], [None], ["Ann", "", None]])
+def test_rollup_treats_nulls_and_repeats_alike_for_ordinary_and_hot_names(spark, hot_names):
+    next_noon = NOON.replace(day=11)
+    bought = {"event_name": "Purchase item", "category": "Food", "event_time": NOON}
+    events = [
+        {**bought, "name": "Ann", "event_id": "a", "item_quantity": 3},
+        {**bought, "name": "Ann", "event_id": "a", "item_quantity": -1},
+        {**bought, "name": "Ann", "event_id": "a"},
+        {**bought, "name": "Ann", "item_id": "a"},
+        {**bought, "name": "Ann", "event_time": next_noon},
+        {"name": "Ann", "event_time": NOON},
+        {"name": "", "event_time": NOON},
+        {"category": "", "event_time": next_noon},
+        {"name": "Timeless"},
+        {},
+    ]
+    rows = [event for event in events for _ in range(40 if event.get("name") in hot_names else 2)]
+    assert_same_rows(
+        activity_rollup(frame(spark, "warehouse_events", rows)),
+        [
+            ("day_category", NOON.date(), "Food", 4, 1, 4, 2),
+            ("day_category", NOON.date(), None, 2, 2, 0, 0),
+            ("day_category", next_noon.date(), "Food", 1, 1, 1, 0),
+            ("day_category", next_noon.date(), "", 1, 0, 0, 0),
+            ("day", NOON.date(), None, 6, 2, 4, 2),
+            ("day", next_noon.date(), None, 2, 1, 1, 0),
+            ("category", None, "Food", 5, 1, 5, 2),
+            ("category", None, None, 2, 2, 0, 0),
+            ("category", None, "", 1, 0, 0, 0),
+            ("all", None, None, 8, 2, 5, 2),
+        ],
+    )
